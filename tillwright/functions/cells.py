@@ -23,12 +23,14 @@ WHITE_SPACE = "".join(
 
 # The years 1678 to 2261, which nanosecond timestamps in downstream tools can hold.
 _YEAR = r"167[89]|16[89]\d|1[7-9]\d\d|2[01]\d\d|22[0-5]\d|226[01]"
-TIME_OF_DAY = r"[ T](?:[01]?\d|2[0-3]):[0-5]\d:[0-5]\d"
-_DATE = rf"^(?:({_YEAR})-(\d\d)-(\d\d)|(\d\d?)/(\d\d?)/({_YEAR}))(?:{TIME_OF_DAY})?\z"
+_TIME = r"[ T](?:[01]?\d|2[0-3]):[0-5]\d:[0-5]\d"
+_DAY = rf"({_YEAR})-(\d\d)-(\d\d)|(\d\d?)/(\d\d?)/({_YEAR})"
+_PADDING = r"[\pZ\t-\r\x1c-\x1f\x85]*+"
+_DATE = rf"^{_PADDING}(?:{_DAY})(?:{_TIME})?{_PADDING}\z"
 
 _PLAIN_NUMBER = r"^\d++\.?\d*+\z"
-_NUMBER = r"^[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d\d?)?\z"
-_ZERO_WITH_EXPONENT = r"^[+-]?[0.]++e.*"
+# Matches a whole valid number, except that zero loses its exponent: 0e99 fits any column.
+_NUMBER = r"^(?=[+-]?(?:\d++\.?\d*+|\.\d++)(?:e[+-]?\d\d?)?\z)(?:[+-]?[0.]++(?=e)|.+)"
 
 
 def quoted(name: str) -> str:
@@ -36,6 +38,16 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def _in_own_method(sql: str) -> Column:
+    """The expression, such that its generated code gets a method of its own.
+
+    Spark puts all cells of a row into one Java method, and the JVM only ever interprets methods
+    above 8 KB, which nine cells exceed. An expression that appears twice is moved out of that
+    method and still evaluated once.
+    """
+    return F.expr(f"greatest({sql}, {sql})")
+
+
 def strip(text: Column) -> Column:
     """`text` without leading and trailing white space."""
     return F.btrim(text, F.lit(WHITE_SPACE))
@@ -48,31 +60,30 @@ def trimmed(name: str) -> Column:
     times cheaper than trimming by a character set.
     """
     cell = quoted(name)
-    return F.expr(
-        f"""CASE WHEN {cell} >= '!' AND {cell} < '~' AND substr({cell}, -1) BETWEEN '!' AND '~'
-                 THEN {cell}
-                 ELSE nullif(btrim({cell}, '{WHITE_SPACE}'), '') END"""
+    last = f"substr({cell}, -1)"
+    return _in_own_method(
+        f"""if({cell} >= '!' AND {cell} < '~' AND {last} >= '!' AND {last} < '~',
+               {cell}, nullif(btrim({cell}, '{WHITE_SPACE}'), ''))"""
     )
 
 
 def date_value(name: str) -> Column:
-    """Trimmed `yyyy-MM-dd` or `M/d/yyyy` text as a date. A valid time of day is dropped."""
-    year_first = f"regexp_replace({quoted(name)}, r'{_DATE}|(?s)^.+', '$1$6-$2$4-$3$5')"
+    """A `yyyy-MM-dd` or `M/d/yyyy` cell as a date. Padding and a valid time of day are dropped."""
+    year_first = f"regexp_replace({quoted(name)}, r'{_DATE}|(?s)^.*', '$1$6-$2$4-$3$5')"
     return F.expr(f"try_cast(nullif({year_first}, '--') AS date)")
 
 
 def number_text(name: str) -> Column:
-    """Trimmed text as a numeric literal without commas, or null if it is no number.
+    """A cell as a numeric literal without padding and commas, or null if it is no number.
 
     The result stays text, so that a number too large for its column can be told from a cell
     that is unreadable.
     """
-    text = quoted(name)
-    return F.expr(
-        f"""CASE WHEN {text} RLIKE r'{_PLAIN_NUMBER}' THEN {text}
-                 WHEN replace({text}, ',') RLIKE r'{_NUMBER}'
-                 THEN regexp_replace(translate({text}, 'E,', 'e'), r'{_ZERO_WITH_EXPONENT}', '0')
-            END"""
+    cell = quoted(name)
+    bare = f"replace(replace(btrim({cell}, '{WHITE_SPACE}'), ','), 'E', 'e')"
+    return _in_own_method(
+        f"""if({cell} RLIKE r'{_PLAIN_NUMBER}',
+               {cell}, nullif(regexp_extract({bare}, r'{_NUMBER}', 0), ''))"""
     )
 
 

@@ -67,7 +67,7 @@ def read_cells(raw: DataFrame, sheet: Sheet) -> DataFrame:
     numeric = [field.name for field in sheet.fields if field.sql_type not in (TEXT, DATE)]
     return (
         raw.withColumns({text_of(name): cells.trimmed(name) for name in sheet.columns})
-        .withColumns({number_of(name): cells.number_text(text_of(name)) for name in numeric})
+        .withColumns({number_of(name): cells.number_text(name) for name in numeric})
         .withColumns({number_of(name): cells.whole_number_text(number_of(name)) for name in whole})
         .withColumns({value_of(field.name): _typed_value(field) for field in sheet.fields})
     )
@@ -77,7 +77,7 @@ def _typed_value(field: Field) -> Column:
     if field.sql_type == TEXT:
         return F.expr(f"nvl2({text_of(field.name)}, {field.name}, NULL)")
     if field.sql_type == DATE:
-        return cells.date_value(text_of(field.name))
+        return cells.date_value(field.name)
     if field.sql_type == FLAG:
         return cells.flag_value(number_of(field.name))
     if field.sql_type == INTEGER:
@@ -100,7 +100,8 @@ def type_rows(raw: DataFrame, sheet: Sheet, trim: bool = False) -> DataFrame:
     """Replace the sheet's cells by typed values, and flag rows with a cell in `over_limit`.
 
     Blank and unreadable cells become null. Text keeps its padding unless `trim` is set.
-    Columns that are not the sheet's pass through.
+    Columns that are not the sheet's pass through. Shuffle or store the result before filtering
+    on `over_limit`, or Spark copies every cell expression into the filter and plans for long.
     """
     carried = [name for name in raw.columns if name not in sheet.columns]
     source = {name: value_of(name) for name in sheet.columns}

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwright.operators.joins import lookup
-from tillwright.session import checkpoint
+from tillwright.session import checkpoint_table
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -22,14 +22,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     components cost nothing more. No node's neighbours are ever gathered in one place.
     """
     merges = []
-    edges = checkpoint(edges.select("a", "b"))
+    edges = checkpoint_table(edges.select("a", "b"))
     while not merges or not edges.isEmpty():
-        merges.append(checkpoint(_first_neighbours(edges, step=len(merges))))
+        merges.append(checkpoint_table(_first_neighbours(edges, step=len(merges))))
         for end in ("a", "b"):
             renamed = lookup(edges, merges[-1].toDF(end, "merged"), end, "inner")
             edges = renamed.drop(end).withColumnRenamed("merged", end)
         between = edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
-        edges = checkpoint(between.distinct())
+        edges = checkpoint_table(between.distinct())
 
     labels = merges.pop()
     for earlier in reversed(merges):

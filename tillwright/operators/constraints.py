@@ -24,8 +24,7 @@ FAULT_REPEATED_KEY = "repeated key"
 def loadable_rows(raw: DataFrame, sheet: Sheet) -> DataFrame:
     """The typed rows that meet the constraints, with text trimmed: one scan and one shuffle."""
     blank_key_row = F.when(F.isnull(sheet.key), F.col(SHEET_ROW))
-    # Sorting over-limit rows last, rather than filtering them first, keeps Spark from copying
-    # every cell expression into a pushed-down filter.
+    # Over-limit rows sort last, so one of them comes first only if its key has no other row.
     firsts = first_per_group(
         type_rows(raw, sheet, trim=True), [sheet.key, blank_key_row], [OVER_LIMIT, SHEET_ROW]
     )

@@ -35,8 +35,11 @@ def literal_frame(
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
-def repeat_rows(rows: DataFrame, times: str, chunk: int = 4096) -> DataFrame:
-    """Repeat each row by its positive count in `times`, in chunks so that no array gets huge."""
+def repeat_rows(rows: DataFrame, times: str, number: str = "copy", chunk: int = 4096) -> DataFrame:
+    """Repeat each row by its positive count in `times`, numbered from 1 in the column `number`.
+
+    The numbers are generated in chunks, so that no array gets huge.
+    """
     chunks = rows.selectExpr("*", f"explode(sequence(1L, {times}, {chunk}L)) AS _first")
-    copies = f"explode(sequence(_first, least(_first + {chunk - 1}, {times}))) AS _copy"
-    return chunks.selectExpr("*", copies).drop("_first", "_copy")
+    copies = f"explode(sequence(_first, least(_first + {chunk - 1}, {times}))) AS {number}"
+    return chunks.selectExpr("*", copies).drop("_first")

@@ -67,7 +67,9 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def checkpoint_table(rows: DataFrame) -> DataFrame:
-    """Like `checkpoint`, but as Parquet, so that later reads skip columns and row groups."""
+    """Like `checkpoint`, but as Parquet: later reads skip columns and row groups, and joins are
+    planned on the true size, where a checkpoint inherits an estimate that loops would compound.
+    """
     spark = rows.sparkSession
     path = scratch_folder(spark, "table")
     rows.write.parquet(path)
