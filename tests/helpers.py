@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import io
 import math
 import os
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from tillwright import crosscheck
 
 
 def data_folder(scale: str) -> str:
@@ -25,6 +30,11 @@ def run_sql(source: str, sql: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+def ask(source: str, sql: str) -> pa.Table:
+    """Like `run_sql`, for SQL that uses the library's cross-check results as tables."""
+    return run_sql(source, crosscheck.standalone(sql))
+
+
 def rows_of(table: DataFrame | pa.Table) -> list[tuple]:
     """All rows as tuples, in an order that rounding noise in doubles does not disturb."""
     if isinstance(table, DataFrame):
@@ -50,3 +60,27 @@ def _same_value(got, wanted) -> bool:
     if isinstance(got, float) and isinstance(wanted, float):
         return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-14)
     return got == wanted
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def executed_plan(rows: DataFrame) -> str:
+    """Run the query, and return the plan that adaptive execution ended up with."""
+    rows.toArrow()
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain()
+    return text.getvalue().split("== Initial Plan ==")[0]

@@ -49,6 +49,6 @@ def header_fits(names: Column, allowed: Sequence[str], required: Sequence[str])
     return (F.size(distinct_allowed) == F.size(names)) & (F.size(missing) == 0)
 
 
-def field_named(record: Column, names: Column, name: str) -> Column:
-    """The record's field under a header name; null if the header lacks it."""
-    return F.get(record, F.array_position(names, name).cast("int") - 1)
+def positions(names: Column, wanted: Sequence[str]) -> Column:
+    """A struct with the index of each wanted name in a header, -1 if the header lacks it."""
+    return F.struct(*((F.array_position(names, name) - 1).cast("int").alias(name) for name in wanted))

@@ -16,8 +16,8 @@ SIGNALS = ("list_price", "product_orders", "customer_orders", "all_orders")
 
 # A product's or customer's other orders are a yardstick once there are this many.
 _FEWEST_PEERS = 3
-# The width of a normal distribution between its percentiles 2.5 and 97.5, in deviations.
-_NORMAL_WIDTH = 3.92
+# How far a normal distribution's percentiles 2.5 and 97.5 are from its median, in deviations.
+_NORMAL_REACH = 1.96
 # Log amounts are never taken to vary less than this, so that a few cents are no anomaly.
 _SMALLEST_DEVIATION = 0.05
 
@@ -27,7 +27,8 @@ def score_amounts(products: DataFrame, orders: DataFrame) -> DataFrame:
 
     The log amount is set against four yardsticks: the product's discounted list price, the
     product's other orders, the customer's other orders, and all orders. What is a normal gap is
-    learned per yardstick from its median and central 95%, which the anomalies cannot distort.
+    learned per yardstick from its median and central 95%, which the anomalies cannot distort,
+    and for each side apart: buying three of a thing is usual, paying a third of its price is not.
     The score is the root mean square of the gaps, in such deviations, over the yardsticks that
     an order has. A dear product or a big spender thus explains a high amount in part.
     """
@@ -49,8 +50,11 @@ def score_amounts(products: DataFrame, orders: DataFrame) -> DataFrame:
     deviations = {}
     for signal, quantiles in zip(SIGNALS, usual, strict=True):
         low, median, high = quantiles or (0.0, 0.0, 0.0)
-        scale = max((high - low) / _NORMAL_WIDTH, _SMALLEST_DEVIATION)
-        deviations[signal] = F.abs(F.col(signal) - median) / scale
+        below, above = (
+            max(abs(end - median) / _NORMAL_REACH, _SMALLEST_DEVIATION) for end in (low, high)
+        )
+        excess = F.col(signal) - median
+        deviations[signal] = F.greatest(excess / above, -excess / below)
     squares = " + ".join(f"nvl(pow({signal}, 2), 0)" for signal in SIGNALS)
     present = " + ".join(f"nvl2({signal}, 1, 0)" for signal in SIGNALS)
     named = ", ".join(f"struct({signal} AS size, '{signal}' AS name)" for signal in SIGNALS)

@@ -2,20 +2,18 @@
 
 from __future__ import annotations
 
-import uuid
 from datetime import date
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwright.models.training import DEFAULT_CUTOFF, fit_classifier, with_probability
+from tillwright.models.training import DEFAULT_CUTOFF, train_classifier, with_probability
 from tillwright.operators.joins import lookup
 from tillwright.plans.cleaning import clean_tables
 from tillwright.session import checkpoint
 from tillwright.sources.warehouse import Warehouse
 
-_MODEL = "model.cancellation_risk"
+MODEL = "cancellation_risk"
 
 # Inputs are held to their usual ranges, since no cleaning rule checks them.
 _RANGES = {
@@ -46,20 +44,6 @@ def order_features(products: DataFrame, orders: DataFrame) -> DataFrame:
     )
 
 
-def train_model(warehouse: Warehouse, features: DataFrame) -> None:
-    """Fit the model on `order_features`, and make it the warehouse's current one."""
-    path = f"models/cancellation_risk-{uuid.uuid4().hex}"
-    fit_classifier(features, FEATURES, "cancelled").save(warehouse.folder.path(path))
-    with warehouse.transaction() as tx:
-        tx.marks[_MODEL] = path
-
-
-def score_orders(warehouse: Warehouse, features: DataFrame) -> DataFrame:
-    """Each order's `risk` by the stored model, beside whether it was in fact cancelled."""
-    model = PipelineModel.load(warehouse.folder.path(warehouse.snapshot().marks[_MODEL]))
-    return with_probability(model, features, "risk").select("order_id", "cancelled", "risk")
-
-
 def cancellation_risk(
     spark: SparkSession, source: str, target: str | None = None, cutoff: date = DEFAULT_CUTOFF
 ) -> DataFrame:
@@ -74,5 +58,7 @@ def cancellation_risk(
         ],
     )
     warehouse, features = Warehouse(spark, target), checkpoint(order_features(**clean))
-    train_model(warehouse, features.where(F.col("order_date") < cutoff))
-    return score_orders(warehouse, features.where(F.col("order_date") >= cutoff))
+    is_past = F.col("order_date") < cutoff
+    train_classifier(warehouse, MODEL, features.where(is_past), FEATURES, "cancelled")
+    scored = with_probability(warehouse, MODEL, features.where(~is_past), "risk")
+    return scored.select("order_id", "cancelled", "risk")

@@ -7,10 +7,12 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwright.models.training import DEFAULT_CUTOFF, fit_classifier, with_probability
+from tillwright.models.training import DEFAULT_CUTOFF, train_classifier, with_probability
 from tillwright.plans.cleaning import clean_tables
 from tillwright.session import checkpoint
+from tillwright.sources.warehouse import Warehouse
 
+MODEL = "repeat_purchase"
 HORIZON_MONTHS = 12
 
 FEATURES = {
@@ -51,27 +53,22 @@ def buyers_as_of(customers: DataFrame, orders: DataFrame, days: list[Column]) ->
     )
 
 
-def predict_repeat_purchases(customers: DataFrame, orders: DataFrame, cutoff: date) -> DataFrame:
+def repeat_purchase_propensity(
+    spark: SparkSession, source: str, target: str | None = None, cutoff: date = DEFAULT_CUTOFF
+) -> DataFrame:
     """The `propensity` of everyone who bought before `cutoff`, beside what then happened.
 
     The model learns on the buyers of one horizon earlier, whose outcome is known by `cutoff`.
     """
-    today = F.lit(cutoff)
-    days = [F.add_months(today, -HORIZON_MONTHS), today]
-    buyers = checkpoint(buyers_as_of(customers, orders, days))
-    model = fit_classifier(buyers.where(F.col("as_of") < today), FEATURES, "ordered_again")
-    scored = with_probability(model, buyers.where(F.col("as_of") == today), "propensity")
-    return scored.select("customer_id", "prior_orders", "ordered_again", "propensity")
-
-
-def repeat_purchase_propensity(
-    spark: SparkSession, source: str, cutoff: date = DEFAULT_CUTOFF
-) -> DataFrame:
-    """Predict which buyers from before `cutoff` order again in the following twelve months."""
     clean = clean_tables(
         spark,
         source,
         customers=["customer_id", "customer_satisfaction_score", "loyalty_points"],
         orders=["customer_id", "order_date"],
     )
-    return predict_repeat_purchases(**clean, cutoff=cutoff)
+    days = [F.add_months(F.lit(cutoff), -HORIZON_MONTHS), F.lit(cutoff)]
+    warehouse, buyers = Warehouse(spark, target), checkpoint(buyers_as_of(**clean, days=days))
+    is_past = F.col("as_of") < cutoff
+    train_classifier(warehouse, MODEL, buyers.where(is_past), FEATURES, "ordered_again")
+    scored = with_probability(warehouse, MODEL, buyers.where(~is_past), "propensity")
+    return scored.select("customer_id", "prior_orders", "ordered_again", "propensity")

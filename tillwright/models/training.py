@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -12,28 +13,35 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 
 from tillwright.operators.frames import literal_frame, stack
+from tillwright.sources.warehouse import Warehouse
 
 # Models learn from the days before this one, and are measured on the days from it on.
 DEFAULT_CUTOFF = date(2024, 9, 1)
 
 
-def fit_classifier(examples: DataFrame, features: Sequence[str], label: str) -> PipelineModel:
-    """Fit a logistic regression of a boolean `label` on numeric and text `features`.
+def train_classifier(
+    warehouse: Warehouse, name: str, examples: DataFrame, features: Collection[str], label: str
+) -> None:
+    """Fit a logistic regression of a boolean `label`, and store it as the current model `name`.
 
-    Features are hashed, so the model has a fixed size and takes null and unseen values. One
-    featureless example of each class acts as Laplace's prior: the model is defined even with
-    one class or no example at all.
+    Numeric and text features are hashed, so the model has a fixed size and takes null and unseen
+    values. One featureless example of each class acts as Laplace's prior: the model is defined
+    even with one class or no example at all.
     """
-    prior = literal_frame(examples.sparkSession, [(0.0,), (1.0,)], "label double")
+    prior = literal_frame(warehouse.spark, [(0.0,), (1.0,)], "label double")
     labelled = examples.selectExpr(*features, f"double({label}) AS label")
     stages = [
         FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=1 << 13),
         LogisticRegression(regParam=1e-3, tol=1e-5),
     ]
-    return Pipeline(stages=stages).fit(stack([labelled, prior]))
+    path = f"models/{name}-{uuid.uuid4().hex}"
+    Pipeline(stages=stages).fit(stack([labelled, prior])).save(warehouse.folder.path(path))
+    with warehouse.transaction() as tx:
+        tx.marks[f"model.{name}"] = path
 
 
-def with_probability(model: PipelineModel, rows: DataFrame, name: str) -> DataFrame:
-    """Add the classifier's probability of a true label as the column `name`."""
+def with_probability(warehouse: Warehouse, name: str, rows: DataFrame, column: str) -> DataFrame:
+    """Add the probability of a true label, by the stored model `name`, as `column`."""
+    model = PipelineModel.load(warehouse.folder.path(warehouse.snapshot().marks[f"model.{name}"]))
     probability = vector_to_array("probability")[1]
-    return model.transform(rows).select(*rows.columns, probability.alias(name))
+    return model.transform(rows).select(*rows.columns, probability.alias(column))

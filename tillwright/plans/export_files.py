@@ -71,10 +71,10 @@ def sort_files(tx: Transaction, files: DataFrame) -> dict[str, Part]:
 
 def file_records(parsed: DataFrame, sheet: Sheet, carried: Sequence[str]) -> DataFrame:
     """One row of text cells per data record of a sheet's sound files, numbered in `record_no`."""
-    record, names = F.col("record"), F.col("names")
-    cells = [csv_text.field_named(record, names, name).alias(name) for name in sheet.columns]
+    cells = [F.get("record", f"positions.{name}").alias(name) for name in sheet.columns]
     return (
-        parsed.select(*carried, "names", F.posexplode("records").alias("record_no", "record"))
+        parsed.withColumn("positions", csv_text.positions(F.col("names"), sheet.columns))
+        .select(*carried, "positions", F.posexplode("records").alias("record_no", "record"))
         .where("record_no > 0")
         .select(*carried, F.col("record_no").cast("bigint"), *cells)
         .withColumns({name: csv_text.unquote(F.col(name)) for name in sheet.columns})

@@ -93,14 +93,16 @@ def _clean(judged: dict[str, DataFrame]) -> dict[str, DataFrame]:
 def quarantine_release(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Apply the customer edits; list the rows that now pass and those that no longer do.
 
-    A warehouse that has never taken customer edits is first loaded from the worksheets.
+    A warehouse without bronze and silver tables is first loaded from the worksheets.
     """
     warehouse = Warehouse(spark, target)
-    if "current.customers" not in warehouse.snapshot().tables:
-        with warehouse.transaction() as tx:
+    with warehouse.transaction() as tx:
+        needed = {f"{layer}.{name}" for layer in ("bronze", "silver") for name in CHAIN}
+        if not needed <= tx.tables.keys():
             load_bronze(tx, read_sheets(spark, source, CHAIN))
-            bronze = stored_bronze(tx, CHAIN)
-            load_silver(tx, bronze)
-            start_current(tx, CUSTOMERS, bronze["customers"])
+            load_silver(tx, stored_bronze(tx, CHAIN))
+        if not is_started(tx, CUSTOMERS, "silver.customers"):
+            bronze = stored_bronze(tx, ["customers"])
+            start_current(tx, CUSTOMERS, bronze["customers"], "silver.customers")
     with warehouse.transaction() as tx:
         return apply_customer_edits(tx, read_input(spark, source, "customer_edits"))

@@ -22,7 +22,7 @@ from tillwright.sources.warehouse import Warehouse
 _RULE = ["table_name", "reason"]
 
 
-def read_history(spark: SparkSession, source: str) -> DataFrame:
+def _read_history(spark: SparkSession, source: str) -> DataFrame:
     """A warehouse's own audit table, or else the input table `audit_history`."""
     stored = Warehouse(spark, source).snapshot()
     if AUDIT_TABLE in stored.tables:
@@ -109,14 +109,14 @@ def resolution_status(history: DataFrame, judged: Mapping[str, DataFrame]) -> Da
 
 def audit_run_trend(spark: SparkSession, source: str) -> DataFrame:
     """Rejections from run to run, telling new faults from those that every rerun repeats."""
-    return run_trend(read_history(spark, source))
+    return run_trend(_read_history(spark, source))
 
 
 def audit_payload_restore(spark: SparkSession, source: str) -> DataFrame:
     """Rejected orders as typed rows that can be inspected, fixed and loaded again."""
-    return restore_payloads(read_history(spark, source), ORDERS)
+    return restore_payloads(_read_history(spark, source), ORDERS)
 
 
 def audit_resolution_status(spark: SparkSession, source: str) -> DataFrame:
     """Which rows rejected in earlier runs are clean today, still fail or are gone."""
-    return resolution_status(read_history(spark, source), verdicts(read_sheets(spark, source)))
+    return resolution_status(_read_history(spark, source), verdicts(read_sheets(spark, source)))

@@ -10,7 +10,7 @@ WITH members AS (
                AS numbers,
            map_from_entries(list((key, text)) FILTER (regexp_full_match(text, '\d{4}-\d\d-\d\d')))
                AS dates
-    FROM members GROUP BY id
+    FROM members WHERE key IS NOT NULL GROUP BY id
 )
 SELECT id, reason, texts['order_id'] AS order_id, texts['customer_id'] AS customer_id,
        texts['product_id'] AS product_id, TRY_CAST(dates['order_date'] AS DATE) AS order_date,

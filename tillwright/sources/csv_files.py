@@ -10,7 +10,7 @@ from tillwright.functions import csv_text
 from tillwright.operators.coercion import HeaderError, header_problems
 from tillwright.operators.joins import lookup
 from tillwright.schemas import SHEET_ROW, Sheet
-from tillwright.session import checkpoint
+from tillwright.session import checkpoint_table
 
 # Quotes are doubled, an empty field is null, and nothing is trimmed.
 DIALECT = {
@@ -49,7 +49,8 @@ def read_sheet_csv(
     Every file's first row is its own header, in any case, padding and order. Spark's reader
     would apply one file's header to all, so fields are read by position and matched to columns
     per file. Line ends are detected per file too, which turns CRLF inside the cells of a CRLF
-    file into LF; name the `line_end` to keep them. Files are not split, as cells span lines.
+    file into LF; name the `line_end` to keep them. As cells span lines, a file cannot be split
+    over tasks, so the folder is parsed just once, into a scratch table.
     """
     columns = [SHEET_ROW, *sheet.columns]
     by_position = ", ".join(f"_{number} string" for number in range(len(columns) + 1))
@@ -57,29 +58,34 @@ def read_sheet_csv(
         path, by_position, header=True, multiLine=True, lineSep=line_end, **DIALECT
     ).select(F.array("*").alias("record"), "_metadata.file_path")
 
-    record, names = F.col("record"), F.col("names")
-    fits = names.isNotNull() & F.get(record, F.array_size(names)).isNull()
+    fits = F.expr("width IS NOT NULL AND get(record, width) IS NULL")
     misfit = F.raise_error(F.concat(F.lit("A record does not match a header in "), "file_path"))
-    position = csv_text.field_named(record, names, SHEET_ROW).cast("bigint")
-    return lookup(records, _file_headers(spark, path, sheet), "file_path").select(
-        F.when(fits, position).otherwise(misfit).alias(SHEET_ROW),
-        *(csv_text.field_named(record, names, name).alias(name) for name in sheet.columns),
+    cells = lookup(records, _file_headers(spark, path, sheet), "file_path").select(
+        F.when(fits, F.get("record", f"positions.{SHEET_ROW}").cast("bigint"))
+        .otherwise(misfit)
+        .alias(SHEET_ROW),
+        *(F.get("record", f"positions.{name}").alias(name) for name in sheet.columns),
     )
+    return checkpoint_table(cells)
 
 
 def _file_headers(spark: SparkSession, path: str, sheet: Sheet) -> DataFrame:
-    """The header `names` per `file_path`. One that does not fit raises `HeaderError`."""
+    """Where each file has the sheet's columns. A header that does not fit raises `HeaderError`."""
     candidates = (
         spark.read.text(path)
         .where(f"_metadata.file_block_start = 0 AND contains(lower(value), '{SHEET_ROW}')")
         .select("_metadata.file_path", "value", F.monotonically_increasing_id().alias("line"))
     )
     names = csv_text.header_names(csv_text.fields(F.min_by("value", "line")))
-    headers = checkpoint(candidates.groupBy("file_path").agg(names.alias("names")))
+    headers = checkpoint_table(candidates.groupBy("file_path").agg(names.alias("names")))
     fits = csv_text.header_fits(
         F.col("names"), [SHEET_ROW, *sheet.columns], [SHEET_ROW, *sheet.required_columns]
     )
     if misfit := headers.where(~fits).first():
         problems = header_problems(misfit.names, sheet, [SHEET_ROW])
         raise HeaderError(f"{misfit.file_path}: {'; '.join(problems)}")
-    return headers
+    return headers.select(
+        "file_path",
+        F.size("names").alias("width"),
+        csv_text.positions(F.col("names"), [SHEET_ROW, *sheet.columns]).alias("positions"),
+    )

@@ -34,6 +34,10 @@ MAX_PATCH_SHARE = 0.5
 _REMOVED = "_removed"
 
 
+class MissingTableError(LookupError):
+    """A job needs a table that no earlier job has stored."""
+
+
 @dataclass(frozen=True)
 class Part:
     """Rows that have been written to a folder, and that a table can be made of."""
@@ -52,6 +56,7 @@ class Table:
 
     schema: dict
     run_id: str
+    generation: str
     parts: dict[str, int] = field(default_factory=dict)
     patches: dict[str, int] = field(default_factory=dict)
     key: str | None = None
@@ -109,7 +114,7 @@ class Snapshot:
         if name not in self.tables:
             if or_empty:
                 return literal_frame(self.spark, [], or_empty)
-            raise LookupError(f"No table {name} in {self.warehouse.folder.root}")
+            raise MissingTableError(f"No table {name} in {self.warehouse.folder.root}")
         table = self.tables[name]
         rows = self._scan(table.parts, StructType.fromJson(table.schema))
         if not table.patches:
@@ -124,9 +129,20 @@ class Snapshot:
             patches = first_per_group(patches, [table.key], [F.desc("_patch")])
         return stack([untouched, patches.where(~F.col(_REMOVED))]).select(*rows.columns)
 
+    def read_layer(self, layer: str) -> dict[str, DataFrame]:
+        """All tables of a layer, by their names within it."""
+        names = [name for name in self.tables if name.startswith(f"{layer}.")]
+        if not names:
+            raise MissingTableError(f"No {layer} layer in {self.warehouse.folder.root}")
+        return {name.removeprefix(f"{layer}."): self.read(name) for name in names}
+
     def read_part(self, part: Part) -> DataFrame:
         return self._scan({part.path: part.row_count}, part.schema)
 
+    def generation(self, name: str) -> str | None:
+        """A token that changes when the table is replaced, but not when it is only changed."""
+        return self.tables[name].generation if name in self.tables else None
+
     def register_views(self) -> None:
         """Make every table a temporary view for SQL: `silver.orders` becomes `silver_orders`."""
         for name in self.tables:
@@ -176,7 +192,10 @@ class Transaction(Snapshot):
         """Create the table, or replace its data and schema."""
         part = rows if isinstance(rows, Part) else self.write(name, rows)
         self.tables[name] = Table(
-            part.schema.jsonValue(), self.warehouse.run_id, {part.path: part.row_count}
+            part.schema.jsonValue(),
+            self.warehouse.run_id,
+            generation=uuid.uuid4().hex,
+            parts={part.path: part.row_count},
         )
         log.info("%s: wrote %d rows", name, part.row_count)
 
@@ -224,7 +243,12 @@ class Transaction(Snapshot):
 
     def compact(self, name: str) -> None:
         """Rewrite a table's parts and patches as one part."""
-        self.replace(name, self.read(name))
+        part = self.write(name, self.read(name))
+        self.tables[name].parts, self.tables[name].patches = {part.path: part.row_count}, {}
+
+    def drop(self, name: str) -> None:
+        """Forget a table if it exists. Its folders become unlisted."""
+        self.tables.pop(name, None)
 
     def commit(self) -> None:
         version = self.version + 1
