@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+import itertools
 import math
 from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from tillwright.operators.frames import stack
 from tillwright.operators.ranking import scan_in_order
 from tillwright.session import checkpoint_table
 
+# The code generated for a longer filter is too large for the JVM to compile.
+_CONDITIONS_PER_FILTER = 24
+
 
 class SortedValues:
     """The non-null `value`s of each integer `series`, counted, sorted and stored once.
@@ -80,5 +85,6 @@ class SortedValues:
 
     def _find(self, conditions: Iterable[str]) -> list[Row]:
         """Fetch the rows that meet any of the conditions, each of which fits one row at most."""
-        conditions = sorted(conditions)
-        return self.rows.where(" OR ".join(conditions)).collect() if conditions else []
+        batches = itertools.batched(sorted(conditions), _CONDITIONS_PER_FILTER)
+        scans = [self.rows.where(" OR ".join(batch)) for batch in batches]
+        return stack(scans).collect() if scans else []

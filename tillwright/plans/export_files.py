@@ -53,11 +53,12 @@ def sort_files(tx: Transaction, files: DataFrame) -> dict[str, Part]:
     """Parse every file once, into one part per sheet and the parts `EMPTY` and `REFUSED`."""
     status = F.col("status")
     destination = F.when(status == "ok", F.col("sheet_name")).when(status == EMPTY, EMPTY)
+    unquoted = F.transform("records", lambda record: F.transform(record, csv_text.unquote))
     parsed = parse_files(files).select(
         *FILE_COLUMNS,
         "status",
         "names",
-        F.when(status == "ok", F.col("records")).alias("records"),
+        F.when(status == "ok", unquoted).alias("records"),
         F.when(status != "ok", F.col("content")).alias("content"),
         destination.otherwise(REFUSED).alias("destination"),
     )
@@ -77,7 +78,6 @@ def file_records(parsed: DataFrame, sheet: Sheet, carried: Sequence[str]) -> Dat
         .select(*carried, "positions", F.posexplode("records").alias("record_no", "record"))
         .where("record_no > 0")
         .select(*carried, F.col("record_no").cast("bigint"), *cells)
-        .withColumns({name: csv_text.unquote(F.col(name)) for name in sheet.columns})
     )
 
 

@@ -11,7 +11,7 @@ from tillwright.operators.rules import REJECTED
 from tillwright.plans.audit import append_audit, audit_entries
 from tillwright.plans.bronze import load_bronze
 from tillwright.plans.cleaning import PARENTS, judge, with_ancestors
-from tillwright.plans.edits import IS_DELETE, merge_edits, start_current
+from tillwright.plans.edits import IS_DELETE, is_started, merge_edits, start_current
 from tillwright.plans.silver import load_silver, stored_bronze
 from tillwright.schemas import CUSTOMERS, SHEET_ROW, SHEETS
 from tillwright.session import checkpoint, concurrently
