@@ -6,7 +6,6 @@ from pathlib import Path
 import pytest
 from pyspark.errors import PySparkException
 
-from tests import shops
 from tests.helpers import ask, assert_same_table, rows_of
 from tests.shops import customer
 from tillwright.operators.coercion import HeaderError

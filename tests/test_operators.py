@@ -19,10 +19,13 @@ from tillwright.operators.ranking import scan_in_order
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_lookup_equals_a_plain_join(spark, how):
-    rows = spark.range(200).selectExpr("if(id % 3 = 0, NULL, id % 7) AS key", "id")
-    parent = literal_frame(spark, [(1, "a"), (2, "b"), (None, "c")], "key bigint, label string")
-    assert_same_table(lookup(rows, parent, "key", how, "id"), rows.join(parent, "key", how))
+@pytest.mark.parametrize(("salt_by", "find_hot_keys"), [(None, False), (None, True), ("id", True)])
+def test_lookup_equals_a_plain_join(spark, how, salt_by, find_hot_keys):
+    rows = spark.range(9000).selectExpr("nullif(if(id % 4 > 0, id % 4, id % 50), 3) AS key", "id")
+    labels = [(1, "hot"), (1, "hot again"), (8, "rare"), (None, "null")]
+    parent = literal_frame(spark, labels, "key bigint, label string")
+    joined = lookup(rows, parent, "key", how, salt_by=salt_by, find_hot_keys=find_hot_keys)
+    assert_same_table(joined, rows.join(parent, "key", how))
 
 
 @pytest.mark.parametrize("group", [["g"], []])

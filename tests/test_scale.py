@@ -10,23 +10,26 @@ from pyspark.sql import functions as F
 from tests.helpers import executed_plan, settings
 from tillwright.operators.constraints import loadable_rows, tag_faults
 from tillwright.operators.joins import lookup
-from tillwright.plans.cleaning import clean_sheets, clean_tables, judge
-from tillwright.reports.dashboard import dashboard_source_refresh
+from tillwright.plans.cleaning import clean_sheets, clean_tables, derived_bronze, judge, read_clean
+from tillwright.plans.silver import load_silver
+from tillwright.reports.customers import order_sequence
+from tillwright.reports.dashboard import dashboard_source_refresh, order_facts
 from tillwright.schemas import ORDERS, SHEETS
-from tillwright.session import checkpoint_table
+from tillwright.session import checkpoint
 from tillwright.sources.inputs import read_sheet
 from tillwright.sources.synthetic import SheetGenerator
+from tillwright.sources.warehouse import Warehouse
+
+ROWS = 60_000
 
 
 @pytest.fixture
 def large_cluster(spark):
-    """Thresholds under which these small tables are too big to broadcast or to leave skewed."""
+    """Many partitions, nothing small enough to broadcast, and no help against skew."""
     thresholds = {
         "spark.sql.shuffle.partitions": 32,
         "spark.sql.autoBroadcastJoinThreshold": -1,
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
-        "spark.sql.adaptive.forceOptimizeSkewedJoin": False,
+        "spark.sql.adaptive.skewJoin.enabled": False,
     }
     with settings(spark, thresholds):
         yield
@@ -34,43 +37,66 @@ def large_cluster(spark):
 
 @pytest.fixture(scope="module")
 def sheets(spark):
-    generated = SheetGenerator(rows=60_000).sheets(spark)
-    return {name: checkpoint_table(rows.repartition(4)) for name, rows in generated.items()}
+    generated = SheetGenerator(ROWS, clean_share=1).sheets(spark)
+    return {name: checkpoint(rows.repartition(32)) for name, rows in generated.items()}
 
 
 def with_hot(rows, column, value):
     return rows.withColumn(column, F.expr(f"if(sheet_row % 3 = 0, {value}, {column})"))
 
 
-def test_a_hot_key_is_split_even_between_two_aggregations_by_it(large_cluster, sheets):
-    orders = with_hot(sheets["orders"], "customer_id", "'CUST001'")
-    joined = lookup(orders, orders.groupBy("customer_id").count(), "customer_id")
-    total = joined.groupBy("customer_id").agg(F.max("order_id"), F.sum("count"))
-    assert "skew=true" in executed_plan(total)
-
-
-def test_null_references_do_not_meet_in_one_task(large_cluster, sheets):
-    orders = with_hot(sheets["orders"], "customer_id", "NULL")
-    joined = lookup(orders, sheets["customers"].drop("sheet_row"), "customer_id", "left", "sheet_row")
-    assert "skew=true" not in executed_plan(joined)
-
-
-def test_cleaning_splits_a_hot_customer(large_cluster, sheets):
-    hot = {**sheets, "orders": with_hot(sheets["orders"], "customer_id", "'CUST001'")}
-    assert "skew=true" in executed_plan(clean_sheets(hot, orders=ORDERS.columns)["orders"])
-
+def assert_balanced(rows):
+    """No task of the last stage holds anywhere near the third of all rows that one key has."""
+    sizes = [size for _, size in checkpoint(rows).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == ROWS
+    assert max(sizes) < ROWS / 10
 
-@pytest.mark.parametrize("name", ["payments", "delivery"])
-def test_cleaning_splits_a_hot_order(large_cluster, sheets, name):
-    parents = clean_sheets(sheets, orders=ORDERS.columns, payments=["order_id", "paymnt_date"])
-    rows = loadable_rows(with_hot(sheets[name], "order_id", "'ORD001'"), SHEETS[name])
-    assert "skew=true" in executed_plan(judge(name, rows, parents))
 
-
-def test_copies_of_one_key_are_cut_before_the_shuffle_or_split_after_it(large_cluster, sheets):
+def test_unmeasured_skew_is_split_even_between_aggregations_by_the_key(spark, large_cluster, sheets):
+    orders = with_hot(sheets["orders"], "customer_id", "'CUST001'")
+    joined = lookup(orders, orders.groupBy("customer_id").count(), "customer_id")
+    adaptive = {
+        "spark.sql.adaptive.skewJoin.enabled": True,
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": False,
+    }
+    with settings(spark, adaptive):
+        total = joined.groupBy("customer_id").agg(F.max("order_id"), F.sum("count"))
+        assert "skew=true" in executed_plan(total)
+
+
+@pytest.mark.parametrize(
+    ("name", "reference", "value"),
+    [
+        ("orders", "customer_id", "' CUST001'"),
+        ("orders", "customer_id", "NULL"),
+        ("payments", "order_id", "'ORD001'"),
+        ("delivery", "order_id", "'ORD001'"),
+    ],
+)
+def test_judging_spreads_a_hot_reference(large_cluster, sheets, name, reference, value):
+    bronze = derived_bronze({**sheets, name: with_hot(sheets[name], reference, value)})
+    assert_balanced(judge(name, bronze[name], bronze))
+
+
+def test_a_hot_product_is_remembered_by_the_stored_orders(spark, large_cluster, sheets):
+    hot = {**sheets, "orders": with_hot(sheets["orders"], "product_id", "'PROD001'")}
+    clean = clean_sheets(hot, products=["product_id", "brand"], orders=[*ORDERS.columns, "age"])
+    warehouse = Warehouse(spark)
+    warehouse.publish("silver.orders", clean["orders"])
+    assert_balanced(order_facts(warehouse.read("silver.orders"), clean["products"]))
+
+
+def test_copies_of_one_key_are_cut_before_the_shuffle_or_spread(large_cluster, sheets):
     orders = with_hot(sheets["orders"], "order_id", "'ORD001'")
     assert re.search("WindowGroupLimit.*Partial", executed_plan(loadable_rows(orders, ORDERS)))
-    assert "skew=true" in executed_plan(tag_faults(orders, ORDERS))
+    assert_balanced(tag_faults(orders, ORDERS))
+
+
+def test_the_orders_of_one_customer_on_one_day_are_sequenced_by_many_tasks(large_cluster, sheets):
+    orders = with_hot(loadable_rows(sheets["orders"], ORDERS), "customer_id", "'CUST001'")
+    assert_balanced(order_sequence(with_hot(orders, "order_date", "DATE '2024-01-01'")))
 
 
 @pytest.mark.parametrize("name", SHEETS)
@@ -89,6 +115,14 @@ def test_long_feedback_is_not_read_unless_it_is_wanted(spark, small_shop):
         assert "customer_feedback" not in executed_plan(delivery)
 
 
+def test_a_filter_passes_a_salted_join_to_reach_the_scan(spark, sheets):
+    with Warehouse(spark).transaction() as tx:
+        hot = with_hot(sheets["orders"], "customer_id", "'CUST001'")
+        load_silver(tx, derived_bronze({"customers": sheets["customers"], "orders": hot}))
+    orders = read_clean(tx, "orders", ["order_status", "city"]).where("order_status = 'Pending'")
+    assert "EqualTo(order_status,Pending)" in executed_plan(orders)
+
+
 def test_a_year_filter_prunes_the_stored_dashboard_table(spark, small_shop):
     one_year = dashboard_source_refresh(spark, small_shop).where("order_year = 2024")
     assert re.search(r"PartitionFilters: \[[^]]*order_year", executed_plan(one_year))

@@ -12,10 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from tillwright import jobs
 from tillwright.operators.coercion import HeaderError
 from tillwright.plans.bronze import LoadRefusedError, load_bronze, load_bronze_strictly
+from tillwright.plans.cleaning import stored_bronze
 from tillwright.plans.gold import load_gold, stored_gold
 from tillwright.plans.publish import export_csv, publish_to_database
 from tillwright.plans.refresh import refresh
-from tillwright.plans.silver import load_silver, stored_bronze
+from tillwright.plans.silver import load_silver
 from tillwright.reports.profiles import profile_exports
 from tillwright.session import build_session
 from tillwright.sources.database import Database

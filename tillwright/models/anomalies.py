@@ -36,13 +36,13 @@ def score_amounts(products: DataFrame, orders: DataFrame) -> DataFrame:
     prices = products.selectExpr(
         "product_id", "double(price * (1 - nvl(discount_percent, 0) / 100)) AS expected_amount"
     )
-    gaps = lookup(amounts, prices, "product_id", spread_nulls_by="order_id").selectExpr(
+    gaps = lookup(amounts, prices, "product_id", salt_by="order_id").selectExpr(
         "*", "all_orders - ln(expected_amount) AS list_price"
     )
     for key, signal in (("product_id", "product_orders"), ("customer_id", "customer_orders")):
         peers = amounts.groupBy(key).agg(F.count("*").alias("n"), F.sum("all_orders").alias("sum"))
         gap = f"if(n > {_FEWEST_PEERS}, all_orders - (sum - all_orders) / (n - 1), NULL)"
-        gaps = lookup(gaps, peers, key, spread_nulls_by="order_id")
+        gaps = lookup(gaps, peers, key, salt_by="order_id")
         gaps = gaps.withColumn(signal, F.expr(gap)).drop("n", "sum")
     gaps = checkpoint(gaps)
 

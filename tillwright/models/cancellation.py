@@ -36,7 +36,7 @@ FEATURES = {
 def order_features(products: DataFrame, orders: DataFrame) -> DataFrame:
     """The model's inputs per dated order; `orders` carry their customer's columns."""
     dated = orders.where("order_date IS NOT NULL")
-    return lookup(dated, products, "product_id", spread_nulls_by="order_id").selectExpr(
+    return lookup(dated, products, "product_id", salt_by="order_id").selectExpr(
         "order_id",
         "order_date",
         "cancellation_flag AS cancelled",

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwright.operators.joins import lookup
+from tillwright.operators.joins import lookup, note_hot_keys
 from tillwright.session import checkpoint_table
 
 
@@ -25,6 +25,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = checkpoint_table(edges.select("a", "b"))
     while not merges or not edges.isEmpty():
         merges.append(checkpoint_table(_first_neighbours(edges, step=len(merges))))
+        edges = note_hot_keys(edges, ["a", "b"])
         for end in ("a", "b"):
             renamed = lookup(edges, merges[-1].toDF(end, "merged"), end, "inner")
             edges = renamed.drop(end).withColumnRenamed("merged", end)
@@ -33,7 +34,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     labels = merges.pop()
     for earlier in reversed(merges):
-        labels = lookup(earlier, labels.toDF("component", "final"), "component").selectExpr(
+        later = labels.toDF("component", "final")
+        labels = lookup(earlier, later, "component", find_hot_keys=True).selectExpr(
             "node", "coalesce(final, component) AS component"
         )
     return labels

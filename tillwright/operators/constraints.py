@@ -56,7 +56,8 @@ def tag_faults(raw: DataFrame, sheet: Sheet, position: Sequence[str] = (SHEET_RO
         .agg(F.min("_place").alias("_first"), F.count("_place").alias("_copies"))
         .where("_copies > 1")
     )
-    typed = type_rows(lookup(keyed, repeated, "_key", spread_nulls_by=position[-1]), sheet)
+    matched = lookup(keyed, repeated, "_key", salt_by=position[0], find_hot_keys=True)
+    typed = type_rows(matched, sheet)
     return typed.withColumn("reason", fault(place > F.col("_first"))).select(
         *position, *sheet.columns, "reason", F.expr("nvl2(reason, cells, NULL) AS cells")
     )

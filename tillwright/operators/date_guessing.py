@@ -71,7 +71,7 @@ def guess_dates(cells: DataFrame, column: Sequence[str], text: str) -> DataFrame
                     ELSE 'ambiguous' END AS status""",
         )
     )
-    return lookup(cells, decided, [*column, text]).select(
+    return lookup(cells, decided, [*column, text], find_hot_keys=True).select(
         *cells.columns, "parsed_date", "field_order", "status"
     )
 

@@ -4,9 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwright.session import shuffle_partitions
+
+# A key is hot if it would fill half a shuffle partition by itself and has at least this many rows.
+FEWEST_HOT_ROWS = 1_000
+MOST_HOT_KEYS = 256
+
+_HOT = "hot_key_hashes"
 _ROUTE = "_route"
 
 
@@ -15,23 +22,42 @@ def lookup(
     parent: DataFrame,
     on: str | Sequence[str],
     how: str = "left",
-    spread_nulls_by: str | None = None,
+    *,
+    salt_by: str | None = None,
+    find_hot_keys: bool = False,
 ) -> DataFrame:
-    """Join `rows` to a `parent` of any size that has one row, or a few, per key.
+    """An inner, left, semi or anti join to a `parent` of any size with one row, or a few, per key.
 
-    Nothing is forced to broadcast; Spark does that where it finds the parent small. For the
-    shuffled case both sides get a hash of the key as an extra join column, for two reasons:
+    Nothing is forced to broadcast; Spark does that where it finds the parent small. Otherwise
+    both sides are shuffled by a salted hash of the key:
 
-    * Adaptive execution splits a hot key over many tasks only if both sides come straight
-      from a shuffle and no later step relies on the join's partitioning. Nothing else is ever
-      partitioned by the extra column, so this holds even between two aggregations by the key.
-    * Rows with a null key match nothing but would meet in one task. They hash the column
-      `spread_nulls_by` instead, typically their own id.
+    * Rows with a hot or a null key are salted, and the parent rows of hot keys are copied to
+      every salt. The hot keys are those that `note_hot_keys` left on the column, or with
+      `find_hot_keys` are measured now, which takes an extra pass over `rows`.
+    * The salt comes from `salt_by`, the rows' own id. Rows without an id use the number of the
+      task they come from, which is as even but keeps filters from being pushed past the join.
+    * Skew that nobody measured is left to adaptive execution. That splits a partition only if
+      both sides come straight from a shuffle and no later step relies on their partitioning.
+      Nothing else is partitioned by the salted hash, so this holds wherever the join stands.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    route = parent_route = F.xxhash64(*keys)
-    if spread_nulls_by:
-        route = F.when(F.isnull(keys[0]), F.xxhash64(spread_nulls_by)).otherwise(route)
+    key_hash = F.xxhash64(*keys)
+    if find_hot_keys:
+        (hot,) = _hot_hashes(rows, [key_hash])
+    else:
+        hot = rows.schema[keys[0]].metadata.get(_HOT, [])
+
+    salts = shuffle_partitions(rows.sparkSession)
+    salt = F.pmod(F.xxhash64(salt_by) if salt_by else F.spark_partition_id(), salts)
+    route = parent_route = key_hash
+    if how in ("left", "left_anti"):
+        route = F.when(F.isnull(keys[0]), salt).otherwise(route)
+    if hot:
+        is_hot = key_hash.isin(hot)
+        route = F.when(is_hot, key_hash.bitwiseXOR(salt)).otherwise(route)
+        every_salt = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
+        parent = parent.withColumn(_ROUTE, F.explode(every_salt))
+        parent_route = key_hash.bitwiseXOR(F.col(_ROUTE))
     return (
         rows.withColumn(_ROUTE, route)
         .join(parent.withColumn(_ROUTE, parent_route), [_ROUTE, *keys], how)
@@ -39,6 +65,33 @@ def lookup(
     )
 
 
+def note_hot_keys(
+    rows: DataFrame, columns: Sequence[str], measured_on: DataFrame | None = None
+) -> DataFrame:
+    """Find the hot values of join columns in one narrow pass, for every later `lookup` on them.
+
+    The note is column metadata, so it follows the column through joins and into stored tables.
+    It only steers rows to tasks: a stale or lost note never changes a result. If `rows` are
+    costly to compute, `measured_on` is a cheaper frame with about the same values.
+    """
+    if not columns:
+        return rows
+    found = _hot_hashes(measured_on or rows, [F.xxhash64(name) for name in columns])
+    for name, hot in zip(columns, found, strict=True):
+        rows = rows.withMetadata(name, {_HOT: hot}) if hot else rows
+    return rows
+
+
+def _hot_hashes(rows: DataFrame, hashes: Sequence[Column]) -> list[list[int]]:
+    """The hot values of each hash, from frequent-item sketches of a fixed size."""
+    named = rows.select(*(column.alias(f"_{number}") for number, column in enumerate(hashes)))
+    total, *sketches = named.selectExpr(
+        "count(*)", *(f"approx_top_k({name}, {MOST_HOT_KEYS})" for name in named.columns)
+    ).first()
+    fewest = max(total / shuffle_partitions(rows.sparkSession) / 2, FEWEST_HOT_ROWS)
+    return [[value for value, count in sketch if count >= fewest] for sketch in sketches]
+
+
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwright.operators.joins import join_null_safe
-from tillwright.session import checkpoint
+from tillwright.session import checkpoint, shuffle_partitions
 
 type Columns = Sequence[Column | str]
 
@@ -72,7 +72,8 @@ def scan_in_order(
     }
     # Only a block's first and last group can cross a border: at most two rows per partition.
     carries = F.broadcast(_border_carries(blocks, group, totals, previous, following))
-    return join_null_safe(blocks, carries, piece, "left").select(
+    one_per_task = blocks.repartitionById(shuffle_partitions(rows.sparkSession), "_block")
+    return join_null_safe(one_per_task, carries, piece, "left").select(
         *rows.columns, *(column.alias(name) for name, column in scanned.items())
     )
 

@@ -12,11 +12,13 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwright.functions.cells import trimmed
+from tillwright.operators.coercion import trim_text
 from tillwright.operators.constraints import loadable_rows
-from tillwright.operators.joins import lookup
+from tillwright.operators.joins import lookup, note_hot_keys
 from tillwright.operators.rules import DROPPED, Rule, apply_rules, passing_rows
 from tillwright.schemas import CUSTOMERS, DATE, ORDERS, SHEET_ROW, SHEETS
-from tillwright.session import checkpoint
+from tillwright.session import checkpoint, concurrently
 from tillwright.sources.inputs import read_sheets
 from tillwright.sources.warehouse import Snapshot, Warehouse
 
@@ -71,6 +73,27 @@ def with_ancestors(names: Iterable[str]) -> list[str]:
     return [name for name in SHEETS if name in needed]
 
 
+def stored_bronze(stored: Snapshot, names: Iterable[str] = SHEETS) -> dict[str, DataFrame]:
+    """Stored bronze tables, ready to be judged: text trimmed, and hot references noted."""
+
+    def prepare(name: str) -> DataFrame:
+        rows = trim_text(stored.read(f"bronze.{name}"), SHEETS[name])
+        return note_hot_keys(rows, SHEETS[name].references)
+
+    return concurrently(stored.spark, prepare, names)
+
+
+def derived_bronze(sheets: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """The same as `stored_bronze`, but computed from raw worksheets without storing anything."""
+
+    def prepare(name: str) -> DataFrame:
+        raw, sheet = sheets[name], SHEETS[name]
+        references = raw.withColumns({column: trimmed(column) for column in sheet.references})
+        return note_hot_keys(loadable_rows(raw, sheet), sheet.references, measured_on=references)
+
+    return concurrently(next(iter(sheets.values())).sparkSession, prepare, sheets)
+
+
 def _with_parent(
     name: str, rows: DataFrame, clean: Mapping[str, DataFrame], inherited: Sequence[str] = ()
 ) -> DataFrame:
@@ -85,7 +108,7 @@ def _with_parent(
         latest = F.max("paymnt_date").alias("paymnt_date")
         parents = parents.join(clean["payments"].groupBy(sheet.key).agg(latest), sheet.key, "left")
     own_id = SHEET_ROW if SHEET_ROW in rows.columns else SHEETS[name].key
-    return lookup(rows, parents, sheet.key, spread_nulls_by=own_id)
+    return lookup(rows, parents, sheet.key, salt_by=own_id)
 
 
 def judge(name: str, rows: DataFrame, clean: Mapping[str, DataFrame]) -> DataFrame:
@@ -110,10 +133,10 @@ def verdicts(sheets: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     Only the keys, references and dates come along, for reports on the cleaning itself.
     """
     judged, clean = {}, {}
-    for name, raw in sheets.items():
+    for name, bronze in derived_bronze(sheets).items():
         sheet = SHEETS[name]
         reference = [PARENTS[name].key] if name in PARENTS else []
-        rows = judge(name, loadable_rows(raw, sheet), clean).selectExpr(
+        rows = judge(name, bronze, clean).selectExpr(
             SHEET_ROW, sheet.key, *reference, *sheet.columns_of(DATE), "outcome", "reason"
         )
         if reference and any(name in RULE_INPUTS.get(other, {}) for other in sheets):
@@ -141,7 +164,7 @@ def read_clean(stored: Snapshot, name: str, columns: Sequence[str]) -> DataFrame
     if inherited := _inherited(name, columns):
         parent = PARENTS[name]
         parents = read_clean(stored, parent.name, [parent.key, *inherited])
-        rows = lookup(rows, parents, parent.key, "inner")
+        rows = lookup(rows, parents, parent.key, "inner", salt_by=SHEETS[name].key)
     return rows.selectExpr(*columns)
 
 
@@ -162,8 +185,7 @@ def clean_sheets(sheets: Mapping[str, DataFrame], **wanted: Sequence[str]) -> di
             needed[PARENTS[name].name] += inherited
 
     clean = {}
-    for name in names:
-        bronze = loadable_rows(sheets[name], SHEETS[name])
+    for name, bronze in derived_bronze({name: sheets[name] for name in names}).items():
         joined = _with_parent(name, bronze, clean, _inherited(name, needed[name]))
         rows = passing_rows(joined, RULES[name]).selectExpr(*dict.fromkeys(needed[name]))
         clean[name] = checkpoint(rows) if name in PARENTS and readers[name] > 1 else rows

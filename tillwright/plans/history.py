@@ -10,13 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwright.operators.constraints import loadable_rows
 from tillwright.operators.frames import stack
 from tillwright.operators.joins import lookup
 from tillwright.operators.ranking import first_per_group, scan_in_order
 from tillwright.plans.edits import IS_DELETE, type_edits
-from tillwright.plans.silver import bronze_from_sheets
 from tillwright.schemas import CUSTOMERS
-from tillwright.sources.inputs import read_input
+from tillwright.sources.inputs import read_input, read_sheet
 from tillwright.sources.warehouse import Transaction, Warehouse
 
 HISTORY = "history.customers"
@@ -66,14 +66,16 @@ def update_history(tx: Transaction, edits: DataFrame) -> None:
     )
     touched = tx.append_new(_EVENTS, events, "edit_id").select("customer_id").distinct()
     starts = tx.read(_STARTS).selectExpr("customer_id", "struct(city, age) AS state")
-    rebuilt = versions(lookup(stack([starts, tx.read(_EVENTS)]), touched, "customer_id", "left_semi"))
-    tx.replace(HISTORY, stack([tx.read(HISTORY).join(touched, "customer_id", "left_anti"), rebuilt]))
+    known = stack([starts, tx.read(_EVENTS)])
+    rebuilt = versions(lookup(known, touched, "customer_id", "left_semi", find_hot_keys=True))
+    untouched = lookup(tx.read(HISTORY), touched, "customer_id", "left_anti")
+    tx.replace(HISTORY, stack([untouched, rebuilt]))
 
 
 def customer_history(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Apply the customer edits to the history table, starting it if absent, and return it."""
     with Warehouse(spark, target).transaction() as tx:
         if HISTORY not in tx.tables:
-            start_history(tx, bronze_from_sheets(spark, source, ["customers"])["customers"])
+            start_history(tx, loadable_rows(read_sheet(spark, source, "customers"), CUSTOMERS))
         update_history(tx, read_input(spark, source, "customer_edits"))
     return tx.read(HISTORY)

@@ -10,9 +10,9 @@ from tillwright.operators.joins import lookup
 from tillwright.operators.rules import REJECTED
 from tillwright.plans.audit import append_audit, audit_entries
 from tillwright.plans.bronze import load_bronze
-from tillwright.plans.cleaning import PARENTS, judge, with_ancestors
+from tillwright.plans.cleaning import PARENTS, judge, stored_bronze, with_ancestors
 from tillwright.plans.edits import IS_DELETE, is_started, merge_edits, start_current
-from tillwright.plans.silver import load_silver, stored_bronze
+from tillwright.plans.silver import load_silver
 from tillwright.schemas import CUSTOMERS, SHEET_ROW, SHEETS
 from tillwright.session import checkpoint, concurrently
 from tillwright.sources.inputs import read_input, read_sheets
@@ -33,7 +33,8 @@ def apply_customer_edits(tx: Transaction, edits: DataFrame) -> DataFrame:
     judged = {"customers": _rejudge_customers(tx, edits)}
     for name, rows in stored_bronze(tx, CHAIN[1:]).items():
         parent = PARENTS[name]
-        reached = lookup(rows, _to_merge(parent.name, judged), parent.key, "left_semi", SHEET_ROW)
+        changed = _to_merge(parent.name, judged)
+        reached = lookup(rows, changed, parent.key, "left_semi", salt_by=SHEET_ROW)
         was_clean = {table: old.where("reason_before IS NULL") for table, old in judged.items()}
         was_clean["customers"] = was_clean["customers"].selectExpr(
             "customer_id", "signup_date_before AS signup_date"

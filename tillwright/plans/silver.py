@@ -3,39 +3,24 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwright.operators.coercion import trim_text
-from tillwright.operators.constraints import loadable_rows
 from tillwright.operators.frames import stack
 from tillwright.operators.rules import DROPPED, KEPT, REJECTED
 from tillwright.plans import audit
 from tillwright.plans.bronze import load_bronze
-from tillwright.plans.cleaning import judge, with_ancestors
+from tillwright.plans.cleaning import derived_bronze, judge, stored_bronze, with_ancestors
 from tillwright.schemas import SHEET_ROW, SHEETS
 from tillwright.session import checkpoint, concurrently
 from tillwright.sources.inputs import read_input, read_sheets
-from tillwright.sources.warehouse import Part, Snapshot, Transaction, Warehouse
+from tillwright.sources.warehouse import Part, Transaction, Warehouse
 
 log = logging.getLogger(__name__)
 
 
-def stored_bronze(stored: Snapshot, names: Iterable[str] = SHEETS) -> dict[str, DataFrame]:
-    """Stored bronze tables with all text trimmed, as the rules expect it."""
-    return {name: trim_text(stored.read(f"bronze.{name}"), SHEETS[name]) for name in names}
-
-
-def bronze_from_sheets(
-    spark: SparkSession, source: str, names: Iterable[str] = SHEETS
-) -> dict[str, DataFrame]:
-    """The same rows as `stored_bronze`, computed from the worksheets without storing them."""
-    sheets = read_sheets(spark, source, names)
-    return {name: loadable_rows(raw, SHEETS[name]) for name, raw in sheets.items()}
-
-
 def load_silver(tx: Transaction, bronze: Mapping[str, DataFrame]) -> dict[str, dict[str, Part]]:
     """Replace the silver tables of trimmed `bronze`, parents first, and audit the rejections.
 
@@ -44,8 +29,8 @@ def load_silver(tx: Transaction, bronze: Mapping[str, DataFrame]) -> dict[str, d
     """
     parts, clean = {}, {}
 
-    def load(chain: list[str]) -> None:
-        for name in chain:
+    def load(last: str) -> None:
+        for name in [name for name in with_ancestors([last]) if name in bronze]:
             table, judged = f"silver.{name}", judge(name, bronze[name], clean)
             parts[name] = tx.write_split(table, judged, "outcome", [KEPT, REJECTED, DROPPED])
             tx.replace(table, parts[name][KEPT].select(*SHEETS[name].columns))
@@ -54,8 +39,7 @@ def load_silver(tx: Transaction, bronze: Mapping[str, DataFrame]) -> dict[str, d
                 log.info("%s: dropped %d rows without audit", table, dropped)
 
     # Products have no parent and no child, so they are cleaned beside the chain of the others.
-    chains = [[n for n in bronze if n == "products"], [n for n in bronze if n != "products"]]
-    concurrently(tx.spark, load, chains)
+    concurrently(tx.spark, load, ["products", "delivery"])
     rejected = {name: tx.read_part(parts[name][REJECTED]) for name in bronze}
     audit.append_audit(tx, audit.audit_entries(rejected, clean))
     return parts
@@ -84,7 +68,7 @@ def silver_load(spark: SparkSession, source: str, target: str | None = None) ->
 def _load_one(spark: SparkSession, source: str, target: str | None, name: str) -> DataFrame:
     """Replace a silver table along with its ancestors, so that its references stay valid."""
     with Warehouse(spark, target).transaction() as tx:
-        load_silver(tx, bronze_from_sheets(spark, source, with_ancestors([name])))
+        load_silver(tx, derived_bronze(read_sheets(spark, source, with_ancestors([name]))))
     return tx.read(f"silver.{name}")
 
 
@@ -116,7 +100,7 @@ def silver_delivery(spark: SparkSession, source: str, target: str | None = None)
 def audit_rejected_rows(spark: SparkSession, source: str) -> DataFrame:
     """The audit entries that a refresh would append today, without storing anything."""
     clean, rejected = {}, {}
-    for name, rows in bronze_from_sheets(spark, source).items():
+    for name, rows in derived_bronze(read_sheets(spark, source)).items():
         judged = judge(name, rows, clean)
         if name == "delivery":
             judged = judged.where(F.col("outcome") == REJECTED)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillwright.functions.measures import money, money_sum, month_number, month_of, ratio
+from tillwright.functions.measures import count_sum, money, money_sum, month_number, month_of, ratio
 from tillwright.operators.components import connected_components
 from tillwright.operators.joins import lookup
 from tillwright.operators.order_statistics import SortedValues
@@ -15,6 +15,7 @@ from tillwright.session import checkpoint
 
 TOP_SCORE = 5
 
+_IDENTITY = ["customer_id", "first_name", "last_name", "email", "city", "age"]
 _USABLE_EMAIL = r"^[^@]+@[^@]+\z"
 
 
@@ -105,19 +106,41 @@ def group_duplicates(customers: DataFrame) -> DataFrame:
     traits = accounts.selectExpr("customer_id AS a", "explode(array(by_email, by_person)) AS trait")
     traits = traits.where("trait IS NOT NULL")
     shared = traits.groupBy("trait").agg(F.min("a").alias("b"), F.count("*").alias("accounts"))
-    edges = lookup(traits, shared.where("accounts > 1"), "trait", "inner").where("a != b")
+    ties = lookup(traits, shared.where("accounts > 1"), "trait", "inner", find_hot_keys=True)
 
-    linked = checkpoint(connected_components(edges)).withColumnRenamed("node", "customer_id")
+    linked = checkpoint(connected_components(ties.where("a != b"))).toDF("customer_id", "component")
     groups = linked.groupBy("component").agg(
         F.min("customer_id").alias("group_id"), F.count("*").alias("group_size")
     )
-    return accounts.join(lookup(linked, groups, "component"), "customer_id", "left").selectExpr(
+    grouped = lookup(linked, groups, "component", find_hot_keys=True)
+    return accounts.join(grouped, "customer_id", "left").selectExpr(
         "customer_id",
         "coalesce(group_id, customer_id) AS group_id",
         "coalesce(group_size, 1) AS group_size",
     )
 
 
+def person_aggregate(customers: DataFrame, orders: DataFrame) -> DataFrame:
+    """One row per group of `group_duplicates`, with the orders of all its accounts together."""
+    per_account = orders.groupBy("customer_id").agg(
+        F.count("*").alias("orders"), F.sum("total_amount").alias("amount")
+    )
+    customers = checkpoint(customers)
+    return (
+        group_duplicates(customers)
+        .join(customers, "customer_id")
+        .join(per_account, "customer_id", "left")
+        .groupBy("group_id")
+        .agg(
+            F.count("*").alias("accounts"),
+            F.min("signup_date").alias("first_signup_date"),
+            count_sum("orders").alias("total_orders"),
+            money_sum("amount").alias("revenue"),
+            F.expr("coalesce(sum(orders) > 1 AND max(orders) = 1, false) AS is_hidden_repeat"),
+        )
+    )
+
+
 def signup_cohort_retention(spark: SparkSession, source: str) -> DataFrame:
     """How many of each month's new customers order in each later month, and what they spent."""
     clean = clean_tables(
@@ -143,5 +166,16 @@ def customer_order_sequence(spark: SparkSession, source: str) -> DataFrame:
 
 def duplicate_customer_groups(spark: SparkSession, source: str) -> DataFrame:
     """Accounts grouped by the person they belong to, so that unique customers can be counted."""
-    columns = ["customer_id", "first_name", "last_name", "email", "city", "age"]
-    return group_duplicates(**clean_tables(spark, source, customers=columns))
+    return group_duplicates(**clean_tables(spark, source, customers=_IDENTITY))
+
+
+def unique_customer_agg(spark: SparkSession, source: str) -> DataFrame:
+    """Orders and revenue per person rather than per account.
+
+    `is_hidden_repeat` marks repeat buyers whom the dashboard misses, because none of their
+    accounts has more than one order.
+    """
+    clean = clean_tables(
+        spark, source, customers=[*_IDENTITY, "signup_date"], orders=["customer_id", "total_amount"]
+    )
+    return person_aggregate(**clean)

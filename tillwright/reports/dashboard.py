@@ -59,7 +59,7 @@ def order_facts(orders: DataFrame, products: DataFrame) -> DataFrame:
     """Orders with their age group, their year and, if it is clean, their product's columns."""
     labelled = orders.withColumns({"age_group": age_group(), "order_year": F.year("order_date")})
     products = products.withColumnRenamed("name", "product_name")
-    return lookup(labelled, products, "product_id", spread_nulls_by="order_id")
+    return lookup(labelled, products, "product_id", salt_by="order_id")
 
 
 def _slice_customers(customers: DataFrame, slices: DataFrame) -> DataFrame:

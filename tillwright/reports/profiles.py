@@ -57,7 +57,7 @@ def profile_exports(tx: Transaction) -> None:
     def read(name: str) -> DataFrame:
         return checkpoint(read_csv(tx.spark, export_path(tx.warehouse, name)))
 
-    tables = dict(zip(GOLD_KEYS, concurrently(tx.spark, read, GOLD_KEYS), strict=True))
+    tables = concurrently(tx.spark, read, GOLD_KEYS)
     profile = Profile(tables)
     results = {
         "profile.columns": overview(tables),
@@ -78,8 +78,11 @@ def _correlations(tables: Mapping[str, DataFrame]) -> DataFrame:
 def _rereadable_gold(spark: SparkSession, source: str) -> dict[str, DataFrame]:
     """The keys and numbers of gold, computed once for statistics that take two passes."""
     gold = gold_tables(spark, source)
-    narrow = [rows.select(GOLD_KEYS[name], *numeric_columns(rows)) for name, rows in gold.items()]
-    return dict(zip(gold, concurrently(spark, checkpoint, narrow), strict=True))
+
+    def store(name: str) -> DataFrame:
+        return checkpoint(gold[name].select(GOLD_KEYS[name], *numeric_columns(gold[name])))
+
+    return concurrently(spark, store, gold)
 
 
 def eda_report(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:

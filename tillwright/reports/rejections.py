@@ -14,7 +14,7 @@ from tillwright.operators.rules import DROPPED, KEPT, REJECTED
 from tillwright.plans.audit import EARLY_DELIVERY, later_payments
 from tillwright.plans.cleaning import PARENTS, RULES, clean_tables, verdicts, with_ancestors
 from tillwright.plans.gold import product_sales
-from tillwright.schemas import SHEET_ROW, SHEETS
+from tillwright.schemas import SHEETS
 from tillwright.session import checkpoint
 from tillwright.sources.inputs import read_sheets
 
@@ -91,7 +91,7 @@ def _trace(name: str, judged: Mapping[str, DataFrame], faulty_parents: DataFrame
     key, reference = SHEETS[name].key, PARENTS[name].key
     orphans = judged[name].where(f"reason = 'Invalid {reference} FK'")
     parents = faulty_parents.withColumnRenamed("row_key", reference)
-    return lookup(orphans, parents, reference, spread_nulls_by=SHEET_ROW).selectExpr(
+    return lookup(orphans, parents, reference, salt_by=key).selectExpr(
         f"{key} AS row_key",
         f"coalesce(root_table, '{name}') AS root_table",
         f"coalesce(root_key, {key}) AS root_key",

@@ -92,6 +92,28 @@ def brand_lift(products: DataFrame, orders: DataFrame) -> DataFrame:
     )
 
 
+def days_of_stock(products: DataFrame, orders: DataFrame, window_days: int = 365) -> DataFrame:
+    """How long each product's stock lasts at the pace of the days up to the latest order.
+
+    An order counts as one unit, as the worksheet has no quantities, and cancelled orders take
+    nothing from stock. A product without recent orders has a null `days_of_cover`.
+    """
+    orders = checkpoint(orders.where(~is_cancelled()).select("product_id", "order_date"))
+    latest = orders.agg(F.max("order_date")).scalar()
+    recent = (
+        orders.where(F.datediff(latest, "order_date") < window_days)
+        .groupBy("product_id")
+        .agg(F.count("*").alias("recent_orders"))
+    )
+    cover = F.col("stock") / F.col("recent_orders") * window_days
+    return (
+        products.join(recent, "product_id", "left")
+        .withColumns({"days_of_cover": cover, "stock_value": money(F.expr("stock * price"))})
+        .na.fill({"recent_orders": 0})
+        .drop("price")
+    )
+
+
 def realized_revenue_trend(spark: SparkSession, source: str) -> DataFrame:
     """Monthly revenue after cancellations and refunds, with year-to-date total and growth."""
     clean = clean_tables(
@@ -125,3 +147,14 @@ def brand_affinity(spark: SparkSession, source: str) -> DataFrame:
         spark, source, products=["product_id", "brand"], orders=["customer_id", "product_id"]
     )
     return brand_lift(**clean)
+
+
+def product_stock_cover(spark: SparkSession, source: str) -> DataFrame:
+    """Days of stock left per product, showing what to reorder and what ties up money unsold."""
+    clean = clean_tables(
+        spark,
+        source,
+        products=["product_id", "category", "brand", "stock", "price"],
+        orders=["product_id", "order_date", "order_status", "cancellation_flag"],
+    )
+    return days_of_stock(**clean)

@@ -28,10 +28,14 @@ class Field:
 
 @dataclass(frozen=True)
 class Sheet:
-    """A worksheet and the typed table made from it. The first field is the primary key."""
+    """A worksheet and the typed table made from it.
+
+    The first field is the primary key, and `references` hold the keys of other worksheets.
+    """
 
     name: str
     fields: tuple[Field, ...]
+    references: tuple[str, ...] = ()
 
     @property
     def key(self) -> str:
@@ -93,6 +97,7 @@ ORDERS = Sheet(
         Field("repeat_customer", FLAG),
         Field("cancellation_flag", FLAG),
     ),
+    references=("customer_id", "product_id"),
 )
 
 PAYMENTS = Sheet(
@@ -105,6 +110,7 @@ PAYMENTS = Sheet(
         Field("payment_status", TEXT, 50),
         Field("refund_flag", FLAG),
     ),
+    references=("order_id",),
 )
 
 DELIVERY = Sheet(
@@ -117,6 +123,7 @@ DELIVERY = Sheet(
         Field("delivery_status", TEXT, 50),
         Field("customer_feedback", TEXT),
     ),
+    references=("order_id",),
 )
 
 # Parents come before their children.

@@ -17,6 +17,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Beyond 2,000 partitions Spark averages block sizes, which would hide a skewed partition.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A refresh generates several hundred classes; the default cache of 100 recompiles them.
     "spark.sql.codegen.cache.maxEntries": "4000",
@@ -39,6 +41,12 @@ def runs_in_one_process(spark: SparkSession) -> bool:
     return master == "local" or master.startswith("local[")
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that a shuffle starts with, before small ones are coalesced."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by `spark.checkpoint.dir`.
 
@@ -66,11 +74,13 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def checkpoint_table(rows: DataFrame) -> DataFrame:
+def checkpoint_table(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Like `checkpoint`, but as Parquet: later reads skip columns and row groups, and joins are
     planned on the true size, where a checkpoint inherits an estimate that loops would compound.
+
+    The table is read back in the session `spark`, if one is given.
     """
-    spark = rows.sparkSession
+    spark = spark or rows.sparkSession
     path = scratch_folder(spark, "table")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
@@ -78,11 +88,13 @@ def checkpoint_table(rows: DataFrame) -> DataFrame:
 
 def concurrently[T, R](
     spark: SparkSession, action: Callable[[T], R], items: Iterable[T]
-) -> list[R]:
-    """Run one independent Spark action per item side by side, and return the results in order.
+) -> dict[T, R]:
+    """Run one independent Spark action per item side by side; return the results by item.
 
     If one fails, the others still run to their end before the error is raised.
     """
     with ThreadPoolExecutor() as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
-    return [future.result() for future in futures]
+        futures = {
+            item: pool.submit(inheritable_thread_target(spark)(action), item) for item in items
+        }
+    return {item: future.result() for item, future in futures.items()}

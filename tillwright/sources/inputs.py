@@ -27,17 +27,14 @@ def read_sheets(
     spark: SparkSession, source: str, names: Iterable[str] = SHEETS
 ) -> dict[str, DataFrame]:
     """Several worksheets by name. All their headers are checked before this returns."""
-    names = list(names)
-    sheets = concurrently(spark, lambda name: read_sheet(spark, source, name), names)
-    return dict(zip(names, sheets, strict=True))
+    return concurrently(spark, lambda name: read_sheet(spark, source, name), names)
 
 
 def read_csv_sheets(spark: SparkSession, source: str) -> dict[str, DataFrame]:
     """All worksheets from CSV exports in the folders `<source>/customers`, and so on."""
-    sheets = concurrently(
+    return concurrently(
         spark, lambda name: read_sheet_csv(spark, f"{source}/{name}", SHEETS[name]), SHEETS
     )
-    return dict(zip(SHEETS, sheets, strict=True))
 
 
 def sheets_fingerprint(spark: SparkSession, source: str) -> int:

@@ -12,7 +12,7 @@ from tillwright.functions.measures import count_sum
 from tillwright.operators.coercion import OVER_LIMIT, type_rows
 from tillwright.operators.constraints import fault, with_raw_cells
 from tillwright.operators.frames import stack
-from tillwright.operators.joins import lookup
+from tillwright.operators.joins import lookup, note_hot_keys
 from tillwright.operators.rules import DROPPED, KEPT, REJECTED
 from tillwright.plans.audit import append_audit, audit_entries
 from tillwright.plans.bronze import write_tagged
@@ -48,12 +48,9 @@ def validate_orders(
 
     def route(tx: Transaction, batch: DataFrame) -> None:
         rows, state = runner.split_state(batch)
-        rows = lookup(
-            rows.select(*typed.columns),
-            state.select(*first_rows.columns),
-            "order_id",
-            spread_nulls_by=SHEET_ROW,
-        ).withColumn("fault", fault(F.col(SHEET_ROW) > F.col("first_row")))
+        rows, state = rows.select(*typed.columns), state.select(*first_rows.columns)
+        rows = lookup(note_hot_keys(rows, ["order_id", "customer_id"]), state, "order_id")
+        rows = rows.withColumn("fault", fault(F.col(SHEET_ROW) > F.col("first_row")))
         outcome = F.expr(f"nvl2(fault, '{SET_ASIDE}', outcome)")
         judged = judge("orders", rows, {"customers": customers}).select(
             *(SHEET_ROW, *ORDERS.columns, "parent_date"),
@@ -112,7 +109,7 @@ def _land_files(tx: Transaction, files: DataFrame) -> None:
 
     counted = [("empty_files", parts[EMPTY]), ("refused_files", parts[REFUSED])]
     counted += [("ok_files", parts[name]) for name in SHEETS]
-    for landed in concurrently(tx.spark, land, SHEETS.values()):
+    for landed in concurrently(tx.spark, land, SHEETS.values()).values():
         counted += landed
     entries = [
         tx.read_part(part).selectExpr("date(exported_at) AS export_day", "sheet_name", f"1L {name}")

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tillwright.operators.frames import stack
-from tillwright.session import checkpoint, concurrently, runs_in_one_process, scratch_folder
+from tillwright.session import checkpoint_table, concurrently, runs_in_one_process, scratch_folder
 from tillwright.sources.files import Folder
 from tillwright.sources.warehouse import Transaction, Warehouse
 
@@ -47,7 +47,8 @@ def start_stream(
     def commit_batch(batch: DataFrame, number: int) -> None:
         if stateful:
             # State advances only when the batch is evaluated: exactly once, even if skipped.
-            batch = checkpoint(batch)
+            # Reading it back outside the stream's session also restores adaptive execution.
+            batch = checkpoint_table(batch, warehouse.spark)
         if number > warehouse.snapshot().marks.get(mark, -1):
             with warehouse.transaction() as tx:
                 apply_batch(tx, batch)
