@@ -111,7 +111,10 @@ _LABELS = {
     "delivery_status": ["Delivered", "Delivered", "Delayed", "Returned", "In Transit"],
     "customer_feedback": ["Good", 'said "no",\r\nthen\rleft\\', "long " * 3000],
 }
-_ODD_TEXTS = ["***", "x" * 10, "x" * 11, "\N{GRINNING FACE}" * 50, "y" * 151, "\N{ZERO WIDTH SPACE}"]
+_ODD_TEXTS = [
+    *("***", "x" * 10, "x" * 11, "y" * 151),
+    *("\N{GRINNING FACE}" * 50, "\N{ZERO WIDTH SPACE}"),
+]
 _ODD_DATES = [
     *("2021-02-30", "13/13/2021", "2021-1-5", "1677-12-31", "2262-01-01", "soon", "5/6/21"),
     *("2021-03-04 24:00:00", "2021-03-04T9:05:00", "3/4/2021 23:59:59", "2021-03-04 10:00"),

@@ -89,7 +89,8 @@ def python_number(text: str) -> Decimal | None:
 
 def test_random_numbers_read_as_in_exact_decimal_arithmetic(spark):
     draw = random.Random(1)
-    texts = ["".join(draw.choices("0000115599..,eE+- ", k=draw.randint(1, 9))) for _ in range(20_000)]
+    alphabet = "0000115599..,eE+- "
+    texts = ["".join(draw.choices(alphabet, k=draw.randint(1, 9))) for _ in range(20_000)]
     numbers = [python_number(text) for text in texts]
 
     def as_integer(number):
@@ -138,7 +139,11 @@ def test_columns_are_matched_by_normalized_name_and_absent_text_is_null(spark):
 
 @pytest.mark.parametrize(
     ("names", "problem"),
-    [([*HEADER, "note"], "unknown"), ([*HEADER, "payment_id"], "repeated"), (HEADER[1:], "missing")],
+    [
+        ([*HEADER, "note"], "unknown"),
+        ([*HEADER, "payment_id"], "repeated"),
+        (HEADER[1:], "missing"),
+    ],
 )
 def test_a_header_that_does_not_fit_is_refused(spark, names, problem):
     with pytest.raises(HeaderError, match=problem):

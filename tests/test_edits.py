@@ -23,13 +23,18 @@ def half_the_edits(shop):
 
 
 @pytest.mark.parametrize("job", [orders_upsert, customer_history])
-def test_edits_in_pieces_and_twice_equal_edits_at_once(spark, half_the_edits, hostile_shop, target, job):
+def test_edits_in_pieces_and_twice_equal_edits_at_once(
+    spark, half_the_edits, hostile_shop, target, job
+):
+    expected = ask(hostile_shop, f"FROM {job.__name__}")
     job(spark, half_the_edits, target)
     for _ in range(2):
-        assert_same_table(job(spark, hostile_shop, target), ask(hostile_shop, f"FROM {job.__name__}"))
+        assert_same_table(job(spark, hostile_shop, target), expected)
 
 
-def test_incremental_totals_equal_a_rebuild_and_then_stay(spark, half_the_edits, hostile_shop, target):
+def test_incremental_totals_equal_a_rebuild_and_then_stay(
+    spark, half_the_edits, hostile_shop, target
+):
     gold_incremental_refresh(spark, half_the_edits, target)
     gold_incremental_refresh(spark, hostile_shop, target)
     again = rows_of(gold_incremental_refresh(spark, hostile_shop, target))
@@ -38,7 +43,10 @@ def test_incremental_totals_equal_a_rebuild_and_then_stay(spark, half_the_edits,
 
 
 def test_a_late_edit_does_not_bring_back_a_deleted_order(spark, shop, target):
-    unusable = [edit(9, order(" "), edit_id=7), edit(9, order("O2", total_amount="1e30"), edit_id=8)]
+    unusable = [
+        edit(9, order(" "), edit_id=7),
+        edit(9, order("O2", total_amount="1e30"), edit_id=8),
+    ]
     deleted = [edit(5, order("O1"), "delete"), *unusable]
     orders_upsert(spark, shop(orders=[order("O1"), order("O2")], order_edits=deleted), target)
     late = shop(order_edits=[edit(4, order("O1"), edit_id=9), *unusable])
@@ -56,7 +64,8 @@ def test_history_has_one_version_per_unbroken_stretch(spark, shop):
         edit(4, customer("C1", city=None, age=None)),
     ]
     day = [None, *(datetime(2025, 9, number) for number in range(1, 5))]
-    assert rows_of(customer_history(spark, shop(customers=[customer("C1")], customer_edits=edits))) == [
+    source = shop(customers=[customer("C1")], customer_edits=edits)
+    assert rows_of(customer_history(spark, source)) == [
         ("C1", 1, "Ashby", 30, None, day[2]),
         ("C1", 2, None, None, day[2], day[3]),
         ("C1", 3, None, None, day[4], None),
@@ -67,7 +76,11 @@ def test_release_leaves_silver_as_a_reload_of_the_corrected_sheet_would(spark, s
     facts = {
         "orders": [order("O1"), order("O2", "C2"), order("O3", "C3")],
         "payments": [payment("Y1"), payment("Y2", "O2"), payment("Y3", "O2")],
-        "delivery": [shipment("D1"), shipment("D2", "O2"), shipment("D3", "O2", deliver_date="1/1/2021")],
+        "delivery": [
+            shipment("D1"),
+            shipment("D2", "O2"),
+            shipment("D3", "O2", deliver_date="1/1/2021"),
+        ],
     }
     before = [customer("C1"), customer("C2", age="300"), customer("C3")]
     after = [customer("C1", signup_date="2022-01-01"), customer("C2"), customer("C3", city="Moved")]

@@ -17,7 +17,10 @@ from tillwright.sources.database import Database
 from tillwright.sources.warehouse import Warehouse
 
 # Deliberately awkward text, made up for the tests.
-AWKWARD = ["a,b", '"', '""x', "\\", '\\"', "a\rb", "a\r\nb", "\n", " padded ", "#1", "\\N", "Zoë", None]
+AWKWARD = [
+    *("a,b", '"', '""x', "\\", '\\"', "\\N", "#1"),
+    *("a\rb", "a\r\nb", "\n", " padded ", "Zoë", None),
+]
 HEADER = "payment_id,paymnt_date,refund_flag"
 
 
@@ -42,14 +45,16 @@ def test_bronze_from_csv_files_with_differing_headers_equals_bronze(spark, hosti
         (tmp_path / name).mkdir()
         for turn in range(3):
             columns = sheet.column_names[turn:] + sheet.column_names[:turn]
-            with (tmp_path / name / f"part {turn}.csv").open("w", newline="", encoding="utf-8") as file:
+            path = tmp_path / name / f"part {turn}.csv"
+            with path.open("w", newline="", encoding="utf-8") as file:
                 writer = csv.writer(file, lineterminator="\n", quoting=csv.QUOTE_NOTNULL)
                 writer.writerow(" " * turn + column.title() for column in columns)
-                writer.writerows(rows_of(sheet.select(columns).take(list(range(turn, len(sheet), 3)))))
+                writer.writerows(rows_of(sheet.select(columns))[turn::3])
     warehouse = Warehouse(spark)
     bronze.bronze_load_csv(spark, str(tmp_path), warehouse.folder.root)
     for name in SHEETS:
-        assert_same_table(warehouse.read(f"bronze.{name}"), ask(hostile_shop, f"FROM bronze_{name}"))
+        expected = ask(hostile_shop, f"FROM bronze_{name}")
+        assert_same_table(warehouse.read(f"bronze.{name}"), expected)
 
 
 def test_a_file_with_a_byte_order_mark_and_crlf_line_ends(spark, tmp_path):

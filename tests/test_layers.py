@@ -15,7 +15,7 @@ from tillwright import jobs
 from tillwright.plans import bronze, refresh, silver
 from tillwright.plans.audit import AUDIT_TABLE
 from tillwright.plans.cleaning import judge
-from tillwright.schemas import SHEETS
+from tillwright.schemas import PAYMENTS, SHEETS
 from tillwright.sources.inputs import read_input
 from tillwright.sources.warehouse import Warehouse
 
@@ -37,7 +37,8 @@ def test_rows_set_aside_are_quarantined_with_their_raw_cells(spark, shop, target
         product(None),
     ]
     loaded = bronze.bronze_products(spark, shop(products=products), target)
-    assert rows_of(loaded["sheet_row", "product_id"]) == [(2, " P1"), (4, "p1"), (5, None), (6, None)]
+    keys = rows_of(loaded["sheet_row", "product_id"])
+    assert keys == [(2, " P1"), (4, "p1"), (5, None), (6, None)]
     held = Warehouse(spark, target).read("quarantine.products")
     assert rows_of(held.select("sheet_row", "reason", "cells.price", "cells.rating")) == [
         (1, "over limit", "10", " 9.95"),
@@ -48,7 +49,7 @@ def test_rows_set_aside_are_quarantined_with_their_raw_cells(spark, shop, target
 def test_an_empty_sheet_gives_a_warning_and_a_typed_table(spark, empty_shop, caplog):
     loaded = bronze.bronze_payments(spark, empty_shop)
     assert "payments sheet is empty" in caplog.text
-    assert loaded.dtypes[1:] == [(field.name, field.sql_type) for field in SHEETS["payments"].fields]
+    assert loaded.dtypes[1:] == [(field.name, field.sql_type) for field in PAYMENTS.fields]
 
 
 def test_a_refused_strict_load_leaves_bronze_as_it_was(spark, shop, target):
@@ -74,7 +75,11 @@ def test_the_first_failing_rule_decides_and_rejections_cascade(spark, shop, targ
             *(payment(f"Y{day}", paymnt_date=f"2021-01-0{day}") for day in (4, 6, 7)),
             payment("Y9", "O2"),
         ],
-        delivery=[shipment("D1"), shipment("D2", "O2"), shipment("D3", "O4", deliver_date="1/1/2000")],
+        delivery=[
+            shipment("D1"),
+            shipment("D2", "O2"),
+            shipment("D3", "O4", deliver_date="1/1/2000"),
+        ],
     )
     with caplog.at_level(logging.INFO, "tillwright"):
         fates = silver.silver_load(spark, source, target)
@@ -107,7 +112,9 @@ def test_audit_entries_hold_the_whole_typed_row(spark, hostile_shop, refreshed):
         for row in ask(hostile_shop, f"FROM judged_{name}").to_pylist()
     }
     for name, sheet_row, reason, parent_date, row_data in rows_of(entries):
-        row = {**typed[name, sheet_row], **({reason.split()[-1]: parent_date} if parent_date else {})}
+        row = dict(typed[name, sheet_row])
+        if parent_date:
+            row[reason.split(" < ")[1]] = parent_date
         expected = {key: str(v) if isinstance(v, date) else v for key, v in row.items()}
         assert json.loads(row_data, parse_float=Decimal) == expected
     columns = ["table_name", "reason", "row_data"]
@@ -151,7 +158,8 @@ def stopped_before_gold(spark, shop, target, monkeypatch):
 
 
 def test_a_restart_finishes_the_run_without_auditing_twice(spark, target, stopped_before_gold):
-    counts = {row[:2]: row[2] for row in rows_of(refresh.full_refresh(spark, stopped_before_gold, target))}
+    outputs = refresh.full_refresh(spark, stopped_before_gold, target)
+    counts = {row[:2]: row[2] for row in rows_of(outputs)}
     assert counts["audit", "rejected_rows"] == counts["csv", "customer_agg"] == 1
 
 

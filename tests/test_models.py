@@ -84,7 +84,8 @@ def test_recommendations_beat_the_best_sellers(spark, medium_shop):
     chart = sorted(buyers, key=lambda item: (-buyers[item], item))
     popular = {buyer: [item for item in chart if item not in past[buyer]][:10] for buyer in past}
     hits, popular_hits = (
-        sum(not later[buyer].isdisjoint(lists[buyer]) for buyer in past) for lists in (advice, popular)
+        sum(not later[buyer].isdisjoint(lists[buyer]) for buyer in past)
+        for lists in (advice, popular)
     )
     assert hits > 1.2 * popular_hits
 
@@ -132,7 +133,9 @@ def test_the_shop_forecast_repeats_a_steady_season_and_survives_short_histories(
 
 
 def test_planted_inflated_amounts_rank_first(spark):
-    products = spark.range(50).selectExpr("id AS product_id", "10 + id * id AS price", "10 discount_percent")
+    products = spark.range(50).selectExpr(
+        "id AS product_id", "10 + id * id AS price", "10 AS discount_percent"
+    )
     orders = spark.range(5000).selectExpr(
         "id AS order_id",
         "id % 701 AS customer_id",

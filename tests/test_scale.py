@@ -52,7 +52,7 @@ def assert_balanced(rows):
     assert max(sizes) < ROWS / 10
 
 
-def test_unmeasured_skew_is_split_even_between_aggregations_by_the_key(spark, large_cluster, sheets):
+def test_unmeasured_skew_is_split_even_between_aggregations(spark, large_cluster, sheets):
     orders = with_hot(sheets["orders"], "customer_id", "'CUST001'")
     joined = lookup(orders, orders.groupBy("customer_id").count(), "customer_id")
     adaptive = {

@@ -75,9 +75,10 @@ def test_exact_and_approximate_density(profile, columns):
         grid = np.linspace(values.min(), values.max(), 200)
         kernels = np.exp(-(((grid[:, None] - values) / width) ** 2) / 2)
         expected = kernels.mean(axis=1) / (width * math.sqrt(2 * math.pi))
-        assert exact.get_group(name).density.tolist() == pytest.approx(expected, rel=1e-6, abs=1e-30)
+        curve = exact.get_group(name)
+        assert curve.density.tolist() == pytest.approx(expected, rel=1e-6, abs=1e-30)
         estimate = approximate.get_group(name)
-        assert estimate.x.tolist() == exact.get_group(name).x.tolist()
+        assert estimate.x.tolist() == curve.x.tolist()
         assert estimate.density.tolist() == pytest.approx(expected, abs=0.01 * expected.max())
 
 
@@ -105,7 +106,7 @@ def test_small_constant_and_empty_columns(spark):
         ("t", "void", 0, *[None] * 7),
     ]
     assert rows_of(small.histogram())[-1] == ("t", "same", 0, 0.1, 0.1, 5)
-    assert [row for row in rows_of(correlations(table)) if row[-1] is not None] == [("few", "few", 5, 1)]
+    assert rows_of(correlations(table).dropna()) == [("few", "few", 5, 1)]
 
 
 def test_statistics_of_the_exports_equal_those_of_gold(spark, hostile_shop, target):
@@ -150,6 +151,7 @@ def test_sketches_estimate_customers_of_longer_periods(spark):
     assert len(estimates) == 2 * (24 + 2 + 1)
     for brand, grain, start, total_orders, estimate in estimates:
         period = str(start)[: {"month": 7, "year": 4, "all": 0}[grain]]
-        buyers = orders.customer_id[(orders.brand == brand) & orders.order_date.str.startswith(period)]
+        in_period = orders.order_date.str.startswith(period)
+        buyers = orders.customer_id[(orders.brand == brand) & in_period]
         assert total_orders == len(buyers)
         assert estimate == pytest.approx(buyers.nunique(), rel=0.05)

@@ -17,7 +17,11 @@ def generated(spark, tmp_path_factory) -> str:
 
 def test_junk_cascades_into_the_expected_survival_rates(spark, generated):
     rates = {row[0]: row[-1] for row in rows_of(layer_reconciliation(spark, generated))}
-    expected = {"customers": 0.9, "products": 0.9, "orders": 0.81, "payments": 0.73, "delivery": 0.73}
+    expected = {
+        **dict.fromkeys(["customers", "products"], 0.9),
+        "orders": 0.81,
+        **dict.fromkeys(["payments", "delivery"], 0.73),
+    }
     assert rates == pytest.approx(expected, abs=0.015)
 
 
@@ -39,6 +43,8 @@ def test_rows_depend_on_the_seed_but_not_on_partitioning(spark):
 
 def test_keys_stay_unique_and_within_their_width_past_a_million_rows(spark):
     customers = SheetGenerator(rows=1_200_000).sheets(spark)["customers"]
-    keys, widest = customers.selectExpr("count(DISTINCT customer_id)", "max(length(customer_id))").first()
+    keys, widest = customers.selectExpr(
+        "count(DISTINCT customer_id)", "max(length(customer_id))"
+    ).first()
     assert keys == 1_200_000
     assert widest <= 10

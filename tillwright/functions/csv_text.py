@@ -51,4 +51,5 @@ def header_fits(names: Column, allowed: Sequence[str], required: Sequence[str])
 
 def positions(names: Column, wanted: Sequence[str]) -> Column:
     """A struct with the index of each wanted name in a header, -1 if the header lacks it."""
-    return F.struct(*((F.array_position(names, name) - 1).cast("int").alias(name) for name in wanted))
+    indexes = [(F.array_position(names, name) - 1).cast("int").alias(name) for name in wanted]
+    return F.struct(*indexes)

@@ -28,7 +28,10 @@ FEATURES = {
     "log_amount": "ln(total_amount)",
     "payment_type": "lower(payment_type)",
     "category": "lower(category)",
-    **{name: f"double(least(greatest({name}, {low}), {high}))" for name, (low, high) in _RANGES.items()},
+    **{
+        name: f"double(least(greatest({name}, {low}), {high}))"
+        for name, (low, high) in _RANGES.items()
+    },
     **{f"no_{name}": f"double({name} IS NULL)" for name in _RANGES},
 }
 

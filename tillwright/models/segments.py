@@ -34,17 +34,17 @@ def standardize(rows: DataFrame, columns: list[str]) -> DataFrame:
 
 def segment_customers(customer_agg: DataFrame, segments: int = 5, seed: int = 1) -> DataFrame:
     """Each customer's `segment`, and their `distance` from the mean of its members."""
-    described = checkpoint(
-        customer_agg.selectExpr("customer_id", *(f"{sql} AS {name}" for name, sql in FEATURES.items()))
-    )
+    features = [f"{formula} AS {name}" for name, formula in FEATURES.items()]
+    described = checkpoint(customer_agg.selectExpr("customer_id", *features))
     if described.isEmpty():
         return described.selectExpr("customer_id", "0 AS segment", "0D AS distance")
     vector = array_to_vector(F.array(*FEATURES))
     points = standardize(described, list(FEATURES)).withColumn("features", vector)
-    model = KMeans(k=segments, seed=seed, maxIter=100, tol=0.01, predictionCol="segment").fit(points)
-    members = model.transform(points)
+    k_means = KMeans(k=segments, seed=seed, maxIter=100, tol=0.01, predictionCol="segment")
+    members = k_means.fit(points).transform(points)
     # The model's centres lag one step behind its assignment, so the means are taken afresh.
-    means = members.groupBy("segment").agg(*(F.avg(name).alias(f"mean_{name}") for name in FEATURES))
+    averages = [F.avg(name).alias(f"mean_{name}") for name in FEATURES]
+    means = members.groupBy("segment").agg(*averages)
     squares = " + ".join(f"pow({name} - mean_{name}, 2)" for name in FEATURES)
     return members.join(F.broadcast(means), "segment").selectExpr(
         "customer_id", "segment", f"sqrt({squares}) AS distance"

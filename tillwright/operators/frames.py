@@ -38,8 +38,8 @@ def literal_frame(
 def repeat_rows(rows: DataFrame, times: str, number: str = "copy", chunk: int = 4096) -> DataFrame:
     """Repeat each row by its positive count in `times`, numbered from 1 in the column `number`.
 
-    The numbers are generated in chunks, so that no array gets huge.
+    The numbers are generated in chunks that are dealt out over tasks, so a count can be huge.
     """
     chunks = rows.selectExpr("*", f"explode(sequence(1L, {times}, {chunk}L)) AS _first")
     copies = f"explode(sequence(_first, least(_first + {chunk - 1}, {times}))) AS {number}"
-    return chunks.selectExpr("*", copies).drop("_first")
+    return chunks.hint("rebalance").selectExpr("*", copies).drop("_first")

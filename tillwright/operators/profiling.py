@@ -27,6 +27,7 @@ FENCE_TOLERANCE = 1e-7
 SMALLEST_DENSITY = 1e-30
 
 _NAMES = ["table_name", "column_name"]
+_CURVE = "n bigint, low double, spread double, bandwidth double"
 
 
 def numeric_columns(rows: DataFrame) -> list[str]:
@@ -38,6 +39,11 @@ def _finite(name: str) -> str:
     return f"if(abs({number}) < double('Infinity'), {number}, NULL)"
 
 
+def _one_row_each(structs: Sequence[str], fields: str) -> str:
+    """SQL that turns structs into rows; the cast gives it a type even if there are none."""
+    return f"inline(cast(array({', '.join(structs)}) AS array<struct<{fields}>>))"
+
+
 def overview(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per column of any type: its position, type and missing values, and its table's shape."""
 
@@ -79,11 +85,11 @@ def correlations(rows: DataFrame) -> DataFrame:
         for number, pair in enumerate(pairs)
         for a, b in (pair, pair[::-1])
     }
-    paired = ", ".join(f"struct({n} AS pair, _{a} AS x, _{b} AS y)" for n, (a, b) in enumerate(pairs))
+    paired = [f"struct({n} AS pair, _{a} AS x, _{b} AS y)" for n, (a, b) in enumerate(pairs)]
     coefficient = "try_divide(covar_pop(x, y), sqrt(var_pop(x) * var_pop(y)))"
     measured = (
         rows.selectExpr(*(f"{_finite(name)} AS _{number}" for number, name in enumerate(names)))
-        .selectExpr(f"inline(cast(array({paired}) AS array<struct<pair int, x double, y double>>))")
+        .selectExpr(_one_row_each(paired, "pair int, x double, y double"))
         .where("x IS NOT NULL AND y IS NOT NULL")
         .groupBy("pair")
         .agg(
@@ -207,7 +213,8 @@ class Profile:
             .groupBy("series", F.expr(f"{bin_of_value} AS bin"))
             .agg(F.sum("copies").alias("copies"))
         )
-        bins = self._figures(schema, shapes).selectExpr("*", "explode(sequence(0, bins - 1)) AS bin")
+        every_bin = F.expr("explode(sequence(0, bins - 1))")
+        bins = self._figures(schema, shapes).withColumn("bin", every_bin)
         return bins.join(counts, ["series", "bin"], "left").selectExpr(
             *_NAMES,
             "bin",
@@ -336,14 +343,14 @@ class Profile:
         """One row per value, with the index of its column as `series`."""
 
         def unpivot(table: str, rows: DataFrame) -> DataFrame:
-            entries = ", ".join(
-                f"struct({series}, {_finite(name)})"
+            entries = [
+                f"struct({series} AS series, {_finite(name)} AS value)"
                 for series, (owner, name) in enumerate(self.columns)
                 if owner == table
-            )
+            ]
             return rows.selectExpr(
                 f"string({quoted(keys[table]) if keys else 'NULL'}) AS row_key",
-                f"inline(cast(array({entries}) AS array<struct<series int, value double>>))",
+                _one_row_each(entries, "series int, value double"),
             )
 
         return stack(itertools.starmap(unpivot, self.tables.items())).where("value IS NOT NULL")
@@ -388,7 +395,8 @@ class Profile:
             .groupBy("series", "point")
             .agg(F.expr(f"sum(copies * exp(-pow(({x} - value) / bandwidth, 2) / 2)) AS mass"))
         )
-        grid = self._figures(_CURVE, curves).selectExpr("*", f"explode(sequence(0, {last})) AS point")
+        every_point = F.expr(f"explode(sequence(0, {last}))")
+        grid = self._figures(_CURVE, curves).withColumn("point", every_point)
         density = "mass / (n * bandwidth * sqrt(2 * pi()))"
         return grid.join(sums, ["series", "point"], "left").selectExpr(
             "series",
@@ -399,9 +407,6 @@ class Profile:
         )
 
 
-_CURVE = "n bigint, low double, spread double, bandwidth double"
-
-
 def _bandwidth(deviation: float, count: int) -> float:
     """Scott's rule."""
     return deviation * count ** (-1 / 5)

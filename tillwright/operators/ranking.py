@@ -41,19 +41,20 @@ def scan_in_order(
 ) -> DataFrame:
     """Running sums, lags and leads per group, without putting a whole group in one task.
 
-    Each mapping names new columns. `totals` sums a non-null value up to and including the row;
-    `previous` and `following` take a value from the neighbouring row of the group.
+    Without `group` columns, the whole table is one group. Each mapping names new columns.
+    `totals` sums a non-null value up to and including the row; `previous` and `following` take
+    a value from the neighbouring row of the group.
 
     The rows are cut into evenly sized, consecutive blocks by range partitioning, and windows
     run within a block. What crosses a block border is worked out from per-block subtotals.
     The blocks are checkpointed because range borders are sampled anew on every evaluation.
     """
     totals, previous, following = totals or {}, previous or {}, following or {}
-    blocks = checkpoint(
-        rows.repartitionByRange(*group, *order)
-        .sortWithinPartitions(*group, *order)
-        .withColumns({"_block": F.spark_partition_id(), "_row": F.monotonically_increasing_id()})
-    )
+    labels = {"_block": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}
+    ordered = rows.repartitionByRange(*group, *order).sortWithinPartitions(*group, *order)
+    if not group:
+        labels["_whole_table"], group = F.lit(True), ["_whole_table"]
+    blocks = checkpoint(ordered.withColumns(labels))
     piece = ["_block", *group]
     within = Window.partitionBy(*piece).orderBy("_row")
     so_far = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)

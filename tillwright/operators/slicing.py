@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from tillwright.operators.joins import lookup
 
+# Slices are broadcast up to this size as JSON, and joined by a salted shuffle beyond it.
+BROADCAST_BYTES = 8 << 20
+
 
 def in_slices(rows: DataFrame, slices: DataFrame, filters: Mapping[str, str]) -> DataFrame:
     """Each row once per slice that it passes, with that `slice_id`.
@@ -21,15 +24,16 @@ def in_slices(rows: DataFrame, slices: DataFrame, filters: Mapping[str, str]) ->
     """
     (entries, value), *others = filters.items()
     wildcard = F.lit("*")
-    offered = F.when(_is_open(entries), F.array(wildcard)).otherwise(
+    keys = F.when(_is_open(entries), F.array(wildcard)).otherwise(
         F.transform(F.array_distinct(entries), _as_key)
     )
-    matched = lookup(
-        rows.withColumn("_key", F.explode(F.array(wildcard, _as_key(F.col(value))))),
-        slices.select("slice_id", *dict(others), F.explode(offered).alias("_key")),
-        "_key",
-        "inner",
-    )
+    offers = slices.select("slice_id", *dict(others), F.explode(keys).alias("_key"))
+    asks = rows.withColumn("_key", F.explode(F.array(wildcard, _as_key(F.col(value)))))
+    (size,) = offers.selectExpr("nvl(sum(octet_length(to_json(struct(*)))), 0)").first()
+    if size <= BROADCAST_BYTES:
+        matched = asks.join(F.broadcast(offers), "_key")
+    else:
+        matched = lookup(asks, offers, "_key", "inner", find_hot_keys=True)
     for entries, value in others:
         matched = matched.where(_is_open(entries) | F.array_contains(entries, F.col(value)))
     return matched.select("slice_id", *rows.columns)

@@ -14,13 +14,14 @@ from tillwright.plans.cleaning import PARENTS, judge, stored_bronze, with_ancest
 from tillwright.plans.edits import IS_DELETE, is_started, merge_edits, start_current
 from tillwright.plans.silver import load_silver
 from tillwright.schemas import CUSTOMERS, SHEET_ROW, SHEETS
-from tillwright.session import checkpoint, concurrently
+from tillwright.session import checkpoint_table, concurrently
 from tillwright.sources.inputs import read_input, read_sheets
 from tillwright.sources.warehouse import Transaction, Warehouse
 
 CHAIN = with_ancestors(["delivery"])
 
 _FLIPPED = "(reason IS NULL) != (reason_before IS NULL)"
+_NEWLY_REJECTED = f"outcome = '{REJECTED}' AND reason IS DISTINCT FROM reason_before"
 
 
 def apply_customer_edits(tx: Transaction, edits: DataFrame) -> DataFrame:
@@ -31,26 +32,16 @@ def apply_customer_edits(tx: Transaction, edits: DataFrame) -> DataFrame:
     against its parents as they were and as they are now.
     """
     judged = {"customers": _rejudge_customers(tx, edits)}
-    for name, rows in stored_bronze(tx, CHAIN[1:]).items():
-        parent = PARENTS[name]
-        changed = _to_merge(parent.name, judged)
-        reached = lookup(rows, changed, parent.key, "left_semi", salt_by=SHEET_ROW)
-        was_clean = {table: old.where("reason_before IS NULL") for table, old in judged.items()}
-        was_clean["customers"] = was_clean["customers"].selectExpr(
-            "customer_id", "signup_date_before AS signup_date"
-        )
-        before = judge(name, reached, was_clean).withColumnRenamed("reason", "reason_before")
-        judged[name] = checkpoint(judge(name, before.drop("outcome", "parent_date"), _clean(judged)))
-
-    def store(name: str) -> None:
-        if name == "audit":
-            newly = f"outcome = '{REJECTED}' AND reason IS DISTINCT FROM reason_before"
-            rejected = {table: rows.where(newly) for table, rows in judged.items()}
-            append_audit(tx, audit_entries(rejected, _clean(judged)))
-        else:
-            tx.merge(f"silver.{name}", _to_merge(name, judged), SHEETS[name].key, F.isnotnull("reason"))
-
-    concurrently(tx.spark, store, [*CHAIN, "audit"])
+    for name, bronze in stored_bronze(tx, CHAIN[1:]).items():
+        judged[name] = _rejudge_children(name, bronze, judged)
+
+    def update_silver(name: str) -> None:
+        changes = _to_merge(name, judged)
+        tx.merge(f"silver.{name}", changes, SHEETS[name].key, remove=F.isnotnull("reason"))
+
+    concurrently(tx.spark, update_silver, CHAIN)
+    rejected = {name: rows.where(_NEWLY_REJECTED) for name, rows in judged.items()}
+    append_audit(tx, audit_entries(rejected, _clean(judged)))
     return stack_tables(
         {
             name: rows.where(_FLIPPED).selectExpr(
@@ -68,10 +59,13 @@ def _rejudge_customers(tx: Transaction, edits: DataFrame) -> DataFrame:
     stored = tx.read("current.customers")
     effective = merge_edits(tx, CUSTOMERS, edits)
     before = judge("customers", stored.join(effective, "customer_id", "left_semi"), {}).selectExpr(
-        "customer_id", *(f"{name} AS {name}_before" for name in ("outcome", "reason", "signup_date"))
+        "customer_id",
+        "outcome AS outcome_before",
+        "reason AS reason_before",
+        "signup_date AS signup_date_before",
     )
     after = judge("customers", effective.where(f"NOT ({IS_DELETE})"), {})
-    return checkpoint(
+    return checkpoint_table(
         after.join(before, "customer_id", "full").withColumns(
             {
                 SHEET_ROW: F.lit(None).cast("bigint"),
@@ -82,6 +76,19 @@ def _rejudge_customers(tx: Transaction, edits: DataFrame) -> DataFrame:
     )
 
 
+def _rejudge_children(name: str, bronze: DataFrame, judged: dict[str, DataFrame]) -> DataFrame:
+    """The bronze rows under changed parents, with their `reason_before` and their `reason` now."""
+    parent = PARENTS[name]
+    changed = _to_merge(parent.name, judged)
+    reached = lookup(bronze, changed, parent.key, "left_semi", salt_by=SHEET_ROW)
+    was_clean = {table: rows.where("reason_before IS NULL") for table, rows in judged.items()}
+    was_clean["customers"] = was_clean["customers"].selectExpr(
+        "customer_id", "signup_date_before AS signup_date"
+    )
+    before = judge(name, reached, was_clean).selectExpr(*bronze.columns, "reason AS reason_before")
+    return checkpoint_table(judge(name, before, _clean(judged)))
+
+
 def _to_merge(name: str, judged: dict[str, DataFrame]) -> DataFrame:
     """The rows that differ from stored silver: any edited customer, and other rows that flipped."""
     return judged[name] if name == "customers" else judged[name].where(_FLIPPED)

@@ -30,7 +30,8 @@ def load_silver(tx: Transaction, bronze: Mapping[str, DataFrame]) -> dict[str, d
     parts, clean = {}, {}
 
     def load(last: str) -> None:
-        for name in [name for name in with_ancestors([last]) if name in bronze]:
+        chain = [name for name in with_ancestors([last]) if name in bronze]
+        for name in chain:
             table, judged = f"silver.{name}", judge(name, bronze[name], clean)
             parts[name] = tx.write_split(table, judged, "outcome", [KEPT, REJECTED, DROPPED])
             tx.replace(table, parts[name][KEPT].select(*SHEETS[name].columns))

@@ -64,10 +64,10 @@ def rfm_scores(orders: DataFrame) -> DataFrame:
     ranks = [(step * count - 1) // TOP_SCORE for step in range(1, TOP_SCORE) if count]
     values = buyers.select(F.posexplode(F.array(*measures.values())).alias("series", "value"))
     cut_offs = SortedValues(values).at((s, rank) for s in range(len(measures)) for rank in ranks)
-    scores = [
-        sum(((F.col(measure) > cut_offs[s, rank]).cast("int") for rank in ranks), F.lit(1)).alias(name)
-        for s, (name, measure) in enumerate(measures.items())
-    ]
+    scores = []
+    for series, (name, measure) in enumerate(measures.items()):
+        beaten = [(F.col(measure) > cut_offs[series, rank]).cast("int") for rank in ranks]
+        scores.append(sum(beaten, F.lit(1)).alias(name))
     recency = (F.lit(today) - F.col("last_day")).alias("recency_days")
     return buyers.select("customer_id", recency, "frequency", "monetary", *scores)
 

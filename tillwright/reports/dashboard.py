@@ -159,7 +159,7 @@ def revenue_by_category(slices: DataFrame, products: DataFrame, orders: DataFram
     """Revenue of clean products per product name, with category and overall totals."""
     sold = _slice_orders(orders, products.withColumn("is_clean", F.lit(True)), slices)
     levels = ["slice_id", "category", "product_name"]
-    level = F.expr("CASE grouping_id() WHEN 0 THEN 'product' WHEN 1 THEN 'category' ELSE 'total' END")
+    level = F.expr("decode(grouping_id(), 0, 'product', 1, 'category', 'total')")
     return (
         sold.where("is_clean")
         .groupBy(*levels)
@@ -181,16 +181,13 @@ def category_ratings(slices: DataFrame, products: DataFrame) -> DataFrame:
         F.count("rating").alias("rated_products"),
         F.sum("rating").alias("points"),
     )
+    slice_points = F.sum("points").over(Window.partitionBy("slice_id"))
     return (
         in_slices(rated, slices, PRODUCT_FILTERS)
         .groupBy("slice_id", "category")
         .agg(*(F.sum(name).alias(name) for name in ("products", "rated_products", "points")))
-        .withColumns(
-            {
-                "avg_rating": ratio("points", "rated_products"),
-                "rating_share": ratio("points", F.sum("points").over(Window.partitionBy("slice_id"))),
-            }
-        )
+        .withColumn("avg_rating", ratio("points", "rated_products"))
+        .withColumn("rating_share", ratio("points", slice_points))
         .drop("points")
     )
 
@@ -258,16 +255,15 @@ def filter_options(customers: DataFrame, products: DataFrame, orders: DataFrame)
     """Every value that a filter offers, with the orders and revenue behind it, possibly 0."""
     facts = order_facts(orders, products).withColumn("year", F.col("order_year").cast("string"))
     buyers = customers.withColumn("age_group", age_group())
+    option = ["filter_name", "value"]
     offered = [
-        facts.unpivot("total_amount", ["age_group", "city", "brand", "year"], "filter_name", "value"),
-        buyers.unpivot([], ["age_group", "city"], "filter_name", "value"),
-        products.unpivot([], ["brand"], "filter_name", "value"),
+        facts.unpivot("total_amount", ["age_group", "city", "brand", "year"], *option),
+        buyers.unpivot([], ["age_group", "city"], *option),
+        products.unpivot([], ["brand"], *option),
     ]
-    return (
-        stack(offered)
-        .where("value IS NOT NULL")
-        .groupBy("filter_name", "value")
-        .agg(F.count("total_amount").alias("order_count"), money_sum("total_amount").alias("revenue"))
+    options = stack(offered).where("value IS NOT NULL").groupBy(*option)
+    return options.agg(
+        F.count("total_amount").alias("order_count"), money_sum("total_amount").alias("revenue")
     )
 
 

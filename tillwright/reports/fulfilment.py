@@ -22,20 +22,21 @@ def follow_orders(orders: DataFrame, payments: DataFrame, delivery: DataFrame) -
     records = stack(
         [
             orders.select("order_id", is_cancelled().alias("cancelled")),
-            payments.selectExpr("*", "true AS is_payment", "payment_status = 'Success' AS success"),
-            delivery.selectExpr("*", "true AS is_delivery", "delivery_status = 'Delivered' AS done"),
+            payments.withColumn("is_payment", F.lit(True)),
+            delivery.withColumn("is_delivery", F.lit(True)),
         ]
     )
+    success, done = F.col("payment_status") == "Success", F.col("delivery_status") == "Delivered"
     per_order = records.groupBy("order_id").agg(
         F.bool_or("cancelled").alias("cancelled"),
         F.count("is_payment").alias("payment_count"),
-        F.count_if("success").alias("success_count"),
-        F.expr("min(if(success, paymnt_date, NULL)) AS paid_date"),
-        F.expr("count_if(refund_flag) > 0 AS refunded"),
+        F.count_if(success).alias("success_count"),
+        F.min(F.when(success, F.col("paymnt_date"))).alias("paid_date"),
+        (F.count_if("refund_flag") > 0).alias("refunded"),
         F.count("is_delivery").alias("delivery_count"),
-        F.expr("min(if(done, deliver_date, NULL)) AS delivered_date"),
-        F.expr("count_if(done) > 0 AS delivered"),
-        F.expr("count_if(delivery_status = 'Returned') > 0 AS returned"),
+        F.min(F.when(done, F.col("deliver_date"))).alias("delivered_date"),
+        (F.count_if(done) > 0).alias("delivered"),
+        (F.count_if(F.col("delivery_status") == "Returned") > 0).alias("returned"),
     )
     return per_order.selectExpr(
         *("order_id", "payment_count", "success_count", "paid_date"),

@@ -33,7 +33,8 @@ def count_labels(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Each value of each text column, with its share and the usual spelling of its letters."""
     column = ["table_name", "column_name"]
     cells = {
-        name: rows.unpivot([], rows.columns, "column_name", "value") for name, rows in tables.items()
+        name: rows.unpivot([], rows.columns, "column_name", "value")
+        for name, rows in tables.items()
     }
     counts = checkpoint(
         stack_tables(cells).groupBy(*column, "value").agg(F.count("*").alias("row_count"))

@@ -18,21 +18,18 @@ from tillwright.schemas import SHEETS
 from tillwright.session import checkpoint
 from tillwright.sources.inputs import read_sheets
 
+_IS_KEPT = f"outcome <=> '{KEPT}'"
+
 
 def count_rejections(judged: Mapping[str, DataFrame]) -> DataFrame:
     """Per rejection rule: the rows it was first to fail, their audit entries and their share."""
     judged = {**judged, "delivery": checkpoint(judged["delivery"])}
-    rules = [
-        (name, rule.reason, number)
-        for name, rules in RULES.items()
-        for number, rule in enumerate((rule for rule in rules if rule.outcome == REJECTED), 1)
-    ]
     early = f"reason = '{EARLY_DELIVERY}'"
     rows = stack_tables({name: table.select("reason") for name, table in judged.items()})
-    pairs = later_payments(judged["delivery"].where(early), _kept(judged["payments"]))
+    pairs = later_payments(judged["delivery"].where(early), judged["payments"].where(_IS_KEPT))
     counts = stack(
         [
-            literal_frame(rows.sparkSession, rules, "table_name string, reason string, rule_no int"),
+            _rejection_rules(rows.sparkSession),
             rows.selectExpr("*", "1 AS rows", f"if({early}, 0L, 1L) AS entries"),
             pairs.selectExpr("'delivery' AS table_name", "reason", "payments AS entries"),
         ]
@@ -50,6 +47,15 @@ def count_rejections(judged: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def _rejection_rules(spark: SparkSession) -> DataFrame:
+    numbered = [
+        (name, rule.reason, number)
+        for name, rules in RULES.items()
+        for number, rule in enumerate((rule for rule in rules if rule.outcome == REJECTED), 1)
+    ]
+    return literal_frame(spark, numbered, "table_name string, reason string, rule_no int")
+
+
 def reconcile(raw: DataFrame, judged: DataFrame) -> DataFrame:
     """One row that accounts for all rows of a worksheet, given the verdicts on its bronze rows."""
     return stack([raw.selectExpr("true AS in_sheet"), judged.select("outcome")]).selectExpr(
@@ -105,7 +111,7 @@ def orphan_sales(products: DataFrame, orders: DataFrame) -> DataFrame:
     return (
         product_sales(orders)
         .join(products.where("product_id IS NOT NULL"), "product_id", "left")
-        .where(f"outcome IS DISTINCT FROM '{KEPT}'")
+        .where(f"NOT ({_IS_KEPT})")
         .selectExpr(
             "product_id",
             f"coalesce(reason, {_dangling('product_id')}) AS cause",
@@ -119,10 +125,6 @@ def _dangling(reference: str) -> str:
     return f"nvl2({reference}, 'unknown reference', 'blank reference')"
 
 
-def _kept(judged: DataFrame) -> DataFrame:
-    return judged.where(F.col("outcome") == KEPT)
-
-
 def rejection_summary(spark: SparkSession, source: str) -> DataFrame:
     """What each of the 15 rejection rules caught, including those that caught nothing."""
     return count_rejections(verdicts(read_sheets(spark, source)))

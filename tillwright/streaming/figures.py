@@ -27,8 +27,10 @@ PRODUCT_SALES_SCHEMA = (
     "product_id string, total_sold bigint, total_revenue decimal(28,2), last_order_date date"
 )
 MONTHLY_KPIS = "dashboard.monthly_kpis"
-MONTHLY_KPIS_SCHEMA = """month date, city string, total_orders bigint, revenue decimal(28,2),
-                         avg_order_amount double, active_customers bigint, repeat_customers bigint"""
+MONTHLY_KPIS_SCHEMA = (
+    "month date, city string, total_orders bigint, revenue decimal(28,2), "
+    "avg_order_amount double, active_customers bigint, repeat_customers bigint"
+)
 PAYMENT_MATCHES = "gold.payment_matches"
 PAYMENT_MATCHES_SCHEMA = (
     "order_id string, order_date date, status string, payment_id string, days_to_pay int"
@@ -83,7 +85,8 @@ def track_monthly_kpis(
                 "bigint(after >= 2 AND after - total_orders < 2) AS repeat_customers",
             )
         )
-        figures = stack([tx.read(MONTHLY_KPIS, MONTHLY_KPIS_SCHEMA), gains]).groupBy("month", "city")
+        stored = tx.read(MONTHLY_KPIS, MONTHLY_KPIS_SCHEMA)
+        figures = stack([stored, gains]).groupBy("month", "city")
         updated = figures.agg(
             F.sum("total_orders").alias("total_orders"),
             money_sum("revenue").alias("revenue"),

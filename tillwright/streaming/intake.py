@@ -17,7 +17,7 @@ from tillwright.operators.rules import DROPPED, KEPT, REJECTED
 from tillwright.plans.audit import append_audit, audit_entries
 from tillwright.plans.bronze import write_tagged
 from tillwright.plans.cleaning import clean_tables, judge
-from tillwright.plans.edits import current_orders_warehouse, merge_edits
+from tillwright.plans.edits import ensure_current_orders, merge_edits
 from tillwright.plans.export_files import EMPTY, FILE_COLUMNS, REFUSED, file_records, sort_files
 from tillwright.schemas import ORDERS, SHEET_ROW, SHEETS, Sheet
 from tillwright.session import checkpoint, concurrently
@@ -59,7 +59,8 @@ def validate_orders(
             outcome.alias("outcome"),
             outcome.alias("route"),
         )
-        parts = tx.write_split("silver.orders", judged, "route", [KEPT, REJECTED, DROPPED, SET_ASIDE])
+        routes = [KEPT, REJECTED, DROPPED, SET_ASIDE]
+        parts = tx.write_split("silver.orders", judged, "route", routes)
         tx.append("silver.orders", parts[KEPT].select(*ORDERS.columns))
         tx.append("quarantine.orders", parts[SET_ASIDE].select(SHEET_ROW, "reason", "cells"))
         append_audit(tx, audit_entries({"orders": tx.read_part(parts[REJECTED])}, {}))
@@ -78,6 +79,7 @@ def apply_order_edits(
     """Merge a stream of raw edits, late and repeated ones included, into `current.orders`."""
 
     def merge(tx: Transaction, batch: DataFrame) -> None:
+        ensure_current_orders(tx)
         merge_edits(tx, ORDERS, batch)
 
     return runner.start_stream(warehouse, "order_edits", edits, merge, interval=interval)
@@ -132,7 +134,9 @@ def stream_order_validation(spark: SparkSession, source: str) -> DataFrame:
 
 def stream_order_edits_upsert(spark: SparkSession, source: str) -> DataFrame:
     """Replay the order edits, out of order, through `apply_order_edits`; return the orders."""
-    warehouse = current_orders_warehouse(spark, source, target=None)
+    warehouse = Warehouse(spark)
+    with warehouse.transaction() as tx:
+        ensure_current_orders(tx, source)
     feeds = {"edits": (read_input(spark, source, "order_edits"), runner.batch_by_hash("edit_id"))}
     runner.replay(spark, partial(apply_order_edits, warehouse), feeds)
     return warehouse.read("current.orders")
