@@ -49,7 +49,7 @@ def test_bronze_from_csv_files_with_differing_headers_equals_bronze(spark, hosti
             with path.open("w", newline="", encoding="utf-8") as file:
                 writer = csv.writer(file, lineterminator="\n", quoting=csv.QUOTE_NOTNULL)
                 writer.writerow(" " * turn + column.title() for column in columns)
-                writer.writerows(rows_of(sheet.select(columns))[turn::3])
+                writer.writerows(map(row.get, columns) for row in sheet.to_pylist()[turn::3])
     warehouse = Warehouse(spark)
     bronze.bronze_load_csv(spark, str(tmp_path), warehouse.folder.root)
     for name in SHEETS:

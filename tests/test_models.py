@@ -132,9 +132,9 @@ def test_the_shop_forecast_repeats_a_steady_season_and_survives_short_histories(
     assert forecast.shop_forecast({-24: 9.0}) == [0.0] * 12
 
 
-def test_planted_inflated_amounts_rank_first(spark):
+def test_planted_inflated_amounts_rank_first_despite_a_wrong_list_price(spark):
     products = spark.range(50).selectExpr(
-        "id AS product_id", "10 + id * id AS price", "10 AS discount_percent"
+        "id AS product_id", "if(id = 25, 50000, 10 + id * id) AS price", "10 AS discount_percent"
     )
     orders = spark.range(5000).selectExpr(
         "id AS order_id",

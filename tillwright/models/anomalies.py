@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwright.operators.joins import lookup
@@ -14,6 +14,7 @@ ANOMALY_SCORE = 4.0
 
 SIGNALS = ("list_price", "product_orders", "customer_orders", "all_orders")
 
+_PEERS = {"product_orders": "product_id", "customer_orders": "customer_id"}
 # A product's or customer's other orders are a yardstick once there are this many.
 _FEWEST_PEERS = 3
 # How far a normal distribution's percentiles 2.5 and 97.5 are from its median, in deviations.
@@ -26,26 +27,55 @@ def score_amounts(products: DataFrame, orders: DataFrame) -> DataFrame:
     """Each order's `anomaly_score`, its `place` by it, and the `main_signal` behind it.
 
     The log amount is set against four yardsticks: the product's discounted list price, the
-    product's other orders, the customer's other orders, and all orders. What is a normal gap is
-    learned per yardstick from its median and central 95%, which the anomalies cannot distort,
-    and for each side apart: buying three of a thing is usual, paying a third of its price is not.
-    The score is the root mean square of the gaps, in such deviations, over the yardsticks that
-    an order has. A dear product or a big spender thus explains a high amount in part.
+    product's other orders, the customer's other orders, and all orders. The score is a geometric
+    mean of how unusual those gaps are, over the yardsticks that an order has. It is high only if
+    they agree, so a dear product, a big spender or a wrong list price makes no anomaly alone.
+    """
+    gaps = _gaps(products, orders)
+    logs = " + ".join(f"nvl(log1p({signal}), 0)" for signal in SIGNALS)
+    present = " + ".join(f"nvl2({signal}, 1, 0)" for signal in SIGNALS)
+    named = ", ".join(f"struct({signal} AS size, '{signal}' AS name)" for signal in SIGNALS)
+    scored = gaps.withColumns(_in_deviations(gaps)).selectExpr(
+        *("order_id", "customer_id", "product_id", "total_amount", "expected_amount"),
+        f"expm1(({logs}) / ({present})) AS anomaly_score",
+        f"greatest({named}).name AS main_signal",
+    )
+    ranked = scan_in_order(
+        scored, [], [F.desc("anomaly_score"), "order_id"], totals={"place": F.lit(1)}
+    )
+    return ranked.withColumn("is_anomaly", F.col("anomaly_score") >= ANOMALY_SCORE)
+
+
+def _gaps(products: DataFrame, orders: DataFrame) -> DataFrame:
+    """Orders with one column per signal: what that yardstick leaves of their log amount.
+
+    The mean of a few other orders is noisy, so it counts only as far as a regression shows it to
+    predict amounts: fully where habits are strong, and not at all where there are none.
     """
     amounts = checkpoint(orders.withColumn("all_orders", F.ln("total_amount")))
     prices = products.selectExpr(
         "product_id", "double(price * (1 - nvl(discount_percent, 0) / 100)) AS expected_amount"
     )
-    gaps = lookup(amounts, prices, "product_id", salt_by="order_id").selectExpr(
-        "*", "all_orders - ln(expected_amount) AS list_price"
-    )
-    for key, signal in (("product_id", "product_orders"), ("customer_id", "customer_orders")):
+    rows = lookup(amounts, prices, "product_id", salt_by="order_id")
+    others = F.expr(f"if(n > {_FEWEST_PEERS}, (sum - all_orders) / (n - 1), NULL)")
+    for signal, key in _PEERS.items():
         peers = amounts.groupBy(key).agg(F.count("*").alias("n"), F.sum("all_orders").alias("sum"))
-        gap = f"if(n > {_FEWEST_PEERS}, all_orders - (sum - all_orders) / (n - 1), NULL)"
-        gaps = lookup(gaps, peers, key, salt_by="order_id")
-        gaps = gaps.withColumn(signal, F.expr(gap)).drop("n", "sum")
-    gaps = checkpoint(gaps)
+        rows = lookup(rows, peers, key, salt_by="order_id")
+        rows = rows.withColumn(signal, others).drop("n", "sum")
+    rows = checkpoint(rows)
 
+    slopes = rows.agg(*(F.regr_slope("all_orders", name).alias(name) for name in _PEERS)).first()
+    expected = {name: F.col(name) * (slopes[name] or 0.0) for name in _PEERS}
+    expected["list_price"] = F.ln("expected_amount")
+    return rows.withColumns({name: F.col("all_orders") - value for name, value in expected.items()})
+
+
+def _in_deviations(gaps: DataFrame) -> dict[str, Column]:
+    """Each signal's distance from its usual value, in deviations.
+
+    Both are learned from the median and the central 95%, which anomalies cannot distort, and for
+    each side apart: buying three of a thing is usual, paying a third of its price is not.
+    """
     usual = gaps.select(*(F.percentile_approx(s, [0.025, 0.5, 0.975]) for s in SIGNALS)).first()
     deviations = {}
     for signal, quantiles in zip(SIGNALS, usual, strict=True):
@@ -55,18 +85,7 @@ def score_amounts(products: DataFrame, orders: DataFrame) -> DataFrame:
         )
         excess = F.col(signal) - median
         deviations[signal] = F.greatest(excess / above, -excess / below)
-    squares = " + ".join(f"nvl(pow({signal}, 2), 0)" for signal in SIGNALS)
-    present = " + ".join(f"nvl2({signal}, 1, 0)" for signal in SIGNALS)
-    named = ", ".join(f"struct({signal} AS size, '{signal}' AS name)" for signal in SIGNALS)
-    scored = gaps.withColumns(deviations).selectExpr(
-        *("order_id", "customer_id", "product_id", "total_amount", "expected_amount"),
-        f"sqrt(({squares}) / ({present})) AS anomaly_score",
-        f"greatest({named}).name AS main_signal",
-    )
-    ranked = scan_in_order(
-        scored, [], [F.desc("anomaly_score"), "order_id"], totals={"place": F.lit(1)}
-    )
-    return ranked.withColumn("is_anomaly", F.col("anomaly_score") >= ANOMALY_SCORE)
+    return deviations
 
 
 def order_anomaly_scores(spark: SparkSession, source: str) -> DataFrame:
