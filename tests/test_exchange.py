@@ -47,7 +47,7 @@ def test_bronze_from_csv_files_with_differing_headers_equals_bronze(spark, hosti
             columns = sheet.column_names[turn:] + sheet.column_names[:turn]
             path = tmp_path / name / f"part {turn}.csv"
             with path.open("w", newline="", encoding="utf-8") as file:
-                writer = csv.writer(file, lineterminator="\n", quoting=csv.QUOTE_NOTNULL)
+                writer = csv.writer(file, lineterminator="\n", quoting=csv.QUOTE_ALL)
                 writer.writerow(" " * turn + column.title() for column in columns)
                 writer.writerows(map(row.get, columns) for row in sheet.to_pylist()[turn::3])
     warehouse = Warehouse(spark)

@@ -69,6 +69,11 @@ def test_segments_are_tight_and_stable(spark, medium_shop):
     assert (found.distance**2).sum() <= 0.5 * (points**2).sum()
 
 
+def test_identical_customers_make_one_segment(spark, shop):
+    source = shop(customers=[customer("C1"), customer("C2")])
+    assert rows_of(customer_segments(spark, source)) == [("C1", 0, 0), ("C2", 0, 0)]
+
+
 def test_recommendations_beat_the_best_sellers(spark, medium_shop):
     purchases = f"""SELECT customer_id, product_id, {IS_PAST} FROM silver_orders
                     JOIN silver_products USING (product_id) WHERE order_date IS NOT NULL"""

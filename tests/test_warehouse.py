@@ -67,6 +67,18 @@ def test_merges_equal_a_dictionary_before_and_after_compaction(spark, warehouse)
     assert len(warehouse.snapshot().tables["t.a"].patches) == 1
 
 
+def test_small_parts_are_combined_and_the_large_one_is_left_alone(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("tillwright.sources.warehouse.MAX_PARTS", 3)
+    (large,) = warehouse.snapshot().tables["t.a"].parts
+    with warehouse.transaction() as tx:
+        for key in range(100, 106):
+            tx.append("t.a", literal_frame(spark, [(key, "new")], "id bigint, label string"))
+            tx.combine_small_parts("t.a")
+    assert large in tx.tables["t.a"].parts
+    assert len(tx.tables["t.a"].parts) == 3
+    assert [key for key, _ in rows_of(warehouse.read("t.a"))] == list(range(106))
+
+
 def test_scratch_folders_are_new_and_lie_in_the_shared_folder(spark):
     first, second = scratch_folder(spark, "test"), scratch_folder(spark, "test")
     assert first != second

@@ -101,7 +101,8 @@ def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Start or resume a streaming job."""
     warehouse = Warehouse(spark, args.warehouse)
-    start_live(warehouse, args.job, args.inbox, args.interval).awaitTermination()
+    silver = Warehouse(spark, args.silver or args.warehouse)
+    start_live(warehouse, args.job, args.inbox, args.interval, silver).awaitTermination()
 
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -164,6 +165,7 @@ def build_parser() -> argparse.ArgumentParser:
     stream.add_argument("job", choices=LIVE_JOBS)
     stream.add_argument("inbox", help="holds one folder of arriving Parquet files per feed")
     stream.add_argument("warehouse")
+    stream.add_argument("--silver", help="another warehouse to read customers and products from")
     stream.add_argument("--interval", help='keep running, with a batch every "1 minute", say')
 
     command(_compact, "warehouse", "table")

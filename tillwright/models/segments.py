@@ -40,8 +40,9 @@ def segment_customers(customer_agg: DataFrame, segments: int = 5, seed: int = 1)
         return described.selectExpr("customer_id", "0 AS segment", "0D AS distance")
     vector = array_to_vector(F.array(*FEATURES))
     points = standardize(described, list(FEATURES)).withColumn("features", vector)
-    k_means = KMeans(k=segments, seed=seed, maxIter=100, tol=0.01, predictionCol="segment")
-    members = k_means.fit(points).transform(points)
+    # Only the row solver copes with fewer distinct customers than segments.
+    k_means = KMeans(k=segments, seed=seed, maxIter=100, tol=0.01, solver="row")
+    members = k_means.fit(points).transform(points).withColumnRenamed("prediction", "segment")
     # The model's centres lag one step behind its assignment, so the means are taken afresh.
     averages = [F.avg(name).alias(f"mean_{name}") for name in FEATURES]
     means = members.groupBy("segment").agg(*averages)

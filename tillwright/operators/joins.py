@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,8 +13,9 @@ from tillwright.session import shuffle_partitions
 # A key is hot if it would fill half a shuffle partition by itself and has at least this many rows.
 FEWEST_HOT_ROWS = 1_000
 MOST_HOT_KEYS = 256
+SALTS_PER_PARTITION = 8
 
-_HOT = "hot_key_hashes"
+_HOT = "hot_key_shares"
 _ROUTE = "_route"
 
 
@@ -43,21 +45,19 @@ def lookup(
     keys = [on] if isinstance(on, str) else list(on)
     key_hash = F.xxhash64(*keys)
     if find_hot_keys:
-        (hot,) = _hot_hashes(rows, [key_hash])
+        (hot,) = _hot_shares(rows, [key_hash])
     else:
-        hot = rows.schema[keys[0]].metadata.get(_HOT, [])
+        hot = rows.schema[keys[0]].metadata.get(_HOT)
 
-    salts = shuffle_partitions(rows.sparkSession)
-    salt = F.pmod(F.xxhash64(salt_by) if salt_by else F.spark_partition_id(), salts)
+    spread = F.xxhash64(salt_by) if salt_by else F.spark_partition_id()
     route = parent_route = key_hash
-    if how in ("left", "left_anti"):
-        route = F.when(F.isnull(keys[0]), salt).otherwise(route)
     if hot:
-        is_hot = key_hash.isin(hot)
-        route = F.when(is_hot, key_hash.bitwiseXOR(salt)).otherwise(route)
-        every_salt = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
-        parent = parent.withColumn(_ROUTE, F.explode(every_salt))
+        salts = _salt_count(key_hash, hot, shuffle_partitions(rows.sparkSession))
+        route = key_hash.bitwiseXOR(F.pmod(spread, salts))
+        parent = parent.withColumn(_ROUTE, F.explode(F.sequence(F.lit(0), salts - 1)))
         parent_route = key_hash.bitwiseXOR(F.col(_ROUTE))
+    if how in ("left", "left_anti"):
+        route = F.when(F.isnull(keys[0]), spread).otherwise(route)
     return (
         rows.withColumn(_ROUTE, route)
         .join(parent.withColumn(_ROUTE, parent_route), [_ROUTE, *keys], how)
@@ -76,20 +76,42 @@ def note_hot_keys(
     """
     if not columns:
         return rows
-    found = _hot_hashes(measured_on or rows, [F.xxhash64(name) for name in columns])
+    found = _hot_shares(measured_on or rows, [F.xxhash64(name) for name in columns])
     for name, hot in zip(columns, found, strict=True):
         rows = rows.withMetadata(name, {_HOT: hot}) if hot else rows
     return rows
 
 
-def _hot_hashes(rows: DataFrame, hashes: Sequence[Column]) -> list[list[int]]:
-    """The hot values of each hash, from frequent-item sketches of a fixed size."""
+def _hot_shares(rows: DataFrame, hashes: Sequence[Column]) -> list[dict[str, float]]:
+    """The hot values of each hash with their shares of the rows, from fixed-size sketches."""
     named = rows.select(*(column.alias(f"_{number}") for number, column in enumerate(hashes)))
     total, *sketches = named.selectExpr(
         "count(*)", *(f"approx_top_k({name}, {MOST_HOT_KEYS})" for name in named.columns)
     ).first()
     fewest = max(total / shuffle_partitions(rows.sparkSession) / 2, FEWEST_HOT_ROWS)
-    return [[value for value, count in sketch if count >= fewest] for sketch in sketches]
+    return [
+        {str(value): count / total for value, count in sketch if count >= fewest}
+        for sketch in sketches
+    ]
+
+
+def _salt_count(key_hash: Column, shares: Mapping[str, float], partitions: int) -> Column:
+    """Salts in proportion to a key's share, so that all keys together have few per partition."""
+    counts = ", ".join(
+        f"{value}L, {math.ceil(share * partitions * SALTS_PER_PARTITION)}"
+        for value, share in shares.items()
+    )
+    is_hot = key_hash.isin([int(value) for value in shares])
+    return F.when(is_hot, F.expr(f"map({counts})")[key_hash]).otherwise(1)
+
+
+def only_keys_of(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """The rows of a large table whose key occurs in a batch.
+
+    Spark cannot broadcast the batch as the left side of an outer or anti join, and would shuffle
+    the whole table for it. Here it can, if the batch is small, and the table is only scanned.
+    """
+    return table.join(batch.select(key).distinct(), key, "left_semi")
 
 
 def join_null_safe(

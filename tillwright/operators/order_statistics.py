@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import itertools
 import math
 from collections.abc import Iterable, Mapping, Sequence
 
@@ -85,6 +84,9 @@ class SortedValues:
 
     def _find(self, conditions: Iterable[str]) -> list[Row]:
         """Fetch the rows that meet any of the conditions, each of which fits one row at most."""
-        batches = itertools.batched(sorted(conditions), _CONDITIONS_PER_FILTER)
-        scans = [self.rows.where(" OR ".join(batch)) for batch in batches]
+        conditions = sorted(conditions)
+        scans = [
+            self.rows.where(" OR ".join(conditions[start : start + _CONDITIONS_PER_FILTER]))
+            for start in range(0, len(conditions), _CONDITIONS_PER_FILTER)
+        ]
         return stack(scans).collect() if scans else []

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillwright.operators.joins import join_null_safe
 from tillwright.session import checkpoint, shuffle_partitions
 
-type Columns = Sequence[Column | str]
+Columns = Sequence[Column | str]
 
 
 def top_per_group(

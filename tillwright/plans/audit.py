@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping
-from datetime import UTC, datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -61,7 +61,7 @@ def audit_entries(rejected: Mapping[str, DataFrame], clean: Mapping[str, DataFra
 
 def append_audit(tx: Transaction, entries: DataFrame) -> None:
     """Append entries with one UTC timestamp and with new, not necessarily consecutive, ids."""
-    now = datetime.now(UTC).replace(tzinfo=None).isoformat()
+    now = datetime.now(timezone.utc).replace(tzinfo=None).isoformat()
     first_id = max(last_audit_id(tx) or 0, 0) + 1
     rows = entries.select(
         (F.monotonically_increasing_id() + first_id).alias("id"),

@@ -127,6 +127,14 @@ def judge(name: str, rows: DataFrame, clean: Mapping[str, DataFrame]) -> DataFra
     )
 
 
+def keep_clean(
+    name: str, rows: DataFrame, clean: Mapping[str, DataFrame], inherited: Sequence[str] = ()
+) -> DataFrame:
+    """The rows that `judge` keeps, by an inner join that also brings `inherited` columns along."""
+    joined = _with_parent(name, rows, clean, inherited)
+    return passing_rows(joined, RULES[name]).selectExpr(*rows.columns, *inherited)
+
+
 def verdicts(sheets: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     """What the rules say about every bronze row of raw worksheets, given parents first.
 
@@ -186,8 +194,8 @@ def clean_sheets(sheets: Mapping[str, DataFrame], **wanted: Sequence[str]) -> di
 
     clean = {}
     for name, bronze in derived_bronze({name: sheets[name] for name in names}).items():
-        joined = _with_parent(name, bronze, clean, _inherited(name, needed[name]))
-        rows = passing_rows(joined, RULES[name]).selectExpr(*dict.fromkeys(needed[name]))
+        columns = list(dict.fromkeys(needed[name]))
+        rows = keep_clean(name, bronze, clean, _inherited(name, columns)).selectExpr(*columns)
         clean[name] = checkpoint(rows) if name in PARENTS and readers[name] > 1 else rows
     return {name: clean[name].selectExpr(*columns) for name, columns in wanted.items()}
 

@@ -17,5 +17,6 @@ SELECT order_id, payment_count, success_count, paid_date, delivery_count, delive
             WHEN delivered THEN 'delivered' WHEN delivery_count > 0 THEN 'shipped'
             WHEN success_count > 0 THEN 'paid' ELSE 'placed' END AS stage,
        refunded,
-       success_count > 1 OR (cancelled AND delivered) OR (delivered AND success_count = 0) AS conflict
+       success_count > 1 OR (cancelled AND delivered) OR (delivered AND success_count = 0)
+           AS conflict
 FROM paid JOIN shipped USING (order_id)

@@ -5,5 +5,6 @@ WITH measured AS (
     FROM gold_values a JOIN gold_values b USING (table_name, row_key) GROUP BY ALL
 )
 SELECT table_name, column_a, column_b, coalesce(pairs, 0) AS pair_count, correlation
-FROM gold_columns a(table_name, column_a) JOIN gold_columns b(table_name, column_b) USING (table_name)
+FROM gold_columns a(table_name, column_a)
+JOIN gold_columns b(table_name, column_b) USING (table_name)
 LEFT JOIN measured USING (table_name, column_a, column_b)

@@ -14,6 +14,7 @@ WITH dated AS (
     LEFT JOIN dated USING (month) GROUP BY ALL
 )
 SELECT *,
-       (sum(realized) OVER (PARTITION BY year(month) ORDER BY month))::DECIMAL(28, 2) AS realized_ytd,
+       (sum(realized) OVER (PARTITION BY year(month) ORDER BY month))::DECIMAL(28, 2)
+           AS realized_ytd,
        realized::DOUBLE / nullif(lag(realized, 12) OVER (ORDER BY month), 0) - 1 AS yearly_growth
 FROM monthly

@@ -14,6 +14,7 @@ WITH RECURSIVE links(table_name, row_key, reason, parent_table, parent_key) AS (
 SELECT start_table AS table_name, start_key AS row_key, walk.table_name AS root_table,
        walk.row_key AS root_key,
        CASE WHEN reason NOT LIKE '% FK' THEN reason
-            WHEN parent_key IS NULL THEN 'blank reference' ELSE 'unknown reference' END AS root_cause,
+            WHEN parent_key IS NULL THEN 'blank reference'
+            ELSE 'unknown reference' END AS root_cause,
        depth
 FROM walk QUALIFY depth = max(depth) OVER (PARTITION BY start_table, start_key)

@@ -1,5 +1,6 @@
 SELECT order_year, category,
-       (row_number() OVER (PARTITION BY order_year, category ORDER BY revenue DESC, product_id))::INT
+       (row_number() OVER (PARTITION BY order_year, category
+                           ORDER BY revenue DESC, product_id))::INT
            AS place,
        product_id, name, total_sold, revenue,
        revenue::DOUBLE / sum(revenue) OVER (PARTITION BY order_year, category) AS revenue_share

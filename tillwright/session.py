@@ -6,10 +6,14 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+T = TypeVar("T")
+R = TypeVar("R")
+
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -86,9 +90,7 @@ def checkpoint_table(rows: DataFrame, spark: SparkSession | None = None) -> Data
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def concurrently[T, R](
-    spark: SparkSession, action: Callable[[T], R], items: Iterable[T]
-) -> dict[T, R]:
+def concurrently(spark: SparkSession, action: Callable[[T], R], items: Iterable[T]) -> dict[T, R]:
     """Run one independent Spark action per item side by side; return the results by item.
 
     If one fails, the others still run to their end before the error is raised.

@@ -30,6 +30,7 @@ log = logging.getLogger(__name__)
 # A merged table is rewritten once its patches pass this number, or this share of its rows.
 MAX_PATCHES = 8
 MAX_PATCH_SHARE = 0.5
+MAX_PARTS = 64
 
 _REMOVED = "_removed"
 
@@ -246,6 +247,14 @@ class Transaction(Snapshot):
         part = self.write(name, self.read(name))
         self.tables[name].parts, self.tables[name].patches = {part.path: part.row_count}, {}
 
+    def combine_small_parts(self, name: str) -> None:
+        """If appends have left a table with too many parts, rewrite the smaller half as one."""
+        table = self.tables[name]
+        if len(table.parts) > MAX_PARTS:
+            smallest = sorted(table.parts, key=table.parts.get)[: MAX_PARTS // 2 + 1]
+            folders = {path: table.parts.pop(path) for path in smallest}
+            self.append(name, self._scan(folders, StructType.fromJson(table.schema)))
+
     def drop(self, name: str) -> None:
         """Forget a table if it exists. Its folders become unlisted."""
         self.tables.pop(name, None)

@@ -12,7 +12,7 @@ from tillwright.functions.measures import count_sum
 from tillwright.operators.coercion import OVER_LIMIT, type_rows
 from tillwright.operators.constraints import fault, with_raw_cells
 from tillwright.operators.frames import stack
-from tillwright.operators.joins import lookup, note_hot_keys
+from tillwright.operators.joins import lookup, note_hot_keys, only_keys_of
 from tillwright.operators.rules import DROPPED, KEPT, REJECTED
 from tillwright.plans.audit import append_audit, audit_entries
 from tillwright.plans.bronze import write_tagged
@@ -52,7 +52,8 @@ def validate_orders(
         rows = lookup(note_hot_keys(rows, ["order_id", "customer_id"]), state, "order_id")
         rows = rows.withColumn("fault", fault(F.col(SHEET_ROW) > F.col("first_row")))
         outcome = F.expr(f"nvl2(fault, '{SET_ASIDE}', outcome)")
-        judged = judge("orders", rows, {"customers": customers}).select(
+        parents = {"customers": only_keys_of(customers, batch, "customer_id")}
+        judged = judge("orders", rows, parents).select(
             *(SHEET_ROW, *ORDERS.columns, "parent_date"),
             F.expr("nvl2(fault, cells, NULL) AS cells"),
             F.coalesce("fault", "reason").alias("reason"),

@@ -51,11 +51,18 @@ LIVE_JOBS = {
 
 
 def start_live(
-    warehouse: Warehouse, name: str, inbox: str, interval: str | None = None
+    warehouse: Warehouse,
+    name: str,
+    inbox: str,
+    interval: str | None = None,
+    silver: Warehouse | None = None,
 ) -> StreamingQuery:
-    """Start or resume a job of `LIVE_JOBS`, reading each feed from `<inbox>/<feed>`."""
+    """Start or resume a job of `LIVE_JOBS`, reading each feed from `<inbox>/<feed>`.
+
+    Fixed tables are read as they are at the start, from `silver` or else the job's own warehouse.
+    """
     job = LIVE_JOBS[name]
-    inputs = {table: warehouse.read(f"silver.{table}") for table in job.fixed_tables}
+    inputs = {table: (silver or warehouse).read(f"silver.{table}") for table in job.fixed_tables}
     for feed, schema in job.feeds.items():
         inputs[feed] = read_inbox(warehouse.spark, f"{inbox}/{feed}", schema)
     return job.start(warehouse, **inputs, interval=interval)

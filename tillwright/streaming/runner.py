@@ -52,6 +52,8 @@ def start_stream(
         if number > warehouse.snapshot().marks.get(mark, -1):
             with warehouse.transaction() as tx:
                 apply_batch(tx, batch)
+                for table in tx.tables:
+                    tx.combine_small_parts(table)
                 tx.marks[mark] = number
 
     writer = (
