@@ -36,6 +36,11 @@ def hostile_shop(tmp_path_factory) -> str:
     return shops.write_shop(tmp_path_factory.mktemp("hostile"), **shops.hostile_tables(seed=7))
 
 
+@pytest.fixture(scope="session")
+def extreme_shop(tmp_path_factory) -> str:
+    return shops.write_shop(tmp_path_factory.mktemp("extreme"), **shops.extreme_tables())
+
+
 @pytest.fixture(scope="session")
 def empty_shop(tmp_path_factory) -> str:
     return shops.write_shop(tmp_path_factory.mktemp("empty"))

@@ -89,6 +89,32 @@ def edit(day: int, row: dict, edit_type: str = "upsert", **columns) -> dict:
     return {"edited_at": datetime(2025, 9, day), "edit_type": edit_type, **row, **columns}
 
 
+def extreme_tables() -> dict[str, list[dict]]:
+    """One customer and one product, with values at the very ends of their types."""
+    most, first_day, last_day = "9999999999999999.99", "1678-01-01", "2261-12-31"
+    highest, lowest = str(2**31 - 1), str(-(2**31))
+    labels = {"brand": "Arvo", "category": "Hats"}
+    return {
+        "customers": [
+            customer(
+                "C1", signup_date=None, loyalty_points=highest, customer_satisfaction_score=lowest
+            )
+        ],
+        "products": [product("P1", price=most, stock=highest, discount_percent="999.99", **labels)],
+        "orders": [
+            order("O1", total_amount=most, order_date=first_day),
+            order("O2", total_amount=most, order_date=last_day),
+            order("O3", total_amount="0.01", order_date=None, sheet_row=2**63 - 1),
+        ],
+        "payments": [payment("Y1", sheet_row=-(2**63))],
+        "delivery": [shipment("D1"), shipment("D2", "O2", deliver_date=last_day)],
+        "order_edits": [edit(1, order(key), "delete") for key in ("O1", "O2", "O3")],
+        "customer_edits": [edit(1, customer("C1"), "delete")],
+        "audit_history": [{"id": -5, "table_name": "orders", "reason": "old", "row_data": "{}"}],
+        "dashboard_slices": [{}],
+    }
+
+
 _KEYS = {
     "customer_id": ("C", 70),
     "product_id": ("P", 40),

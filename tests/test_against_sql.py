@@ -4,22 +4,25 @@ import pytest
 
 from tests.helpers import assert_same_table, run_sql
 from tillwright import crosscheck, jobs
+from tillwright.session import concurrently
 
 STATEMENTS = crosscheck.statements()
 JOBS = jobs.catalog()
 
 
-@pytest.mark.parametrize("data", ["small_shop", "hostile_shop", "empty_shop"])
+def run_on_each(spark, name, sources):
+    return concurrently(spark, lambda source: JOBS[name](spark, source).toArrow(), sources)
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_job_matches_its_sql(spark, request, name, data):
-    source = request.getfixturevalue(data)
-    assert_same_table(JOBS[name](spark, source), run_sql(source, STATEMENTS[name]))
+def test_job_matches_its_sql(spark, small_shop, hostile_shop, extreme_shop, empty_shop, name):
+    results = run_on_each(spark, name, [small_shop, hostile_shop, extreme_shop, empty_shop])
+    for source, result in results.items():
+        assert_same_table(result, run_sql(source, STATEMENTS[name]))
 
 
 @pytest.mark.parametrize("name", sorted(JOBS.keys() - STATEMENTS.keys() - {"bronze_load_csv"}))
-def test_job_without_sql_keeps_its_columns_on_odd_and_empty_input(
-    spark, hostile_shop, empty_shop, name
-):
-    hostile, empty = (JOBS[name](spark, source).toArrow() for source in (hostile_shop, empty_shop))
-    assert hostile.num_rows > 0
-    assert (hostile.schema.names, hostile.schema.types) == (empty.schema.names, empty.schema.types)
+def test_job_without_sql_survives_odd_input(spark, hostile_shop, extreme_shop, empty_shop, name):
+    results = run_on_each(spark, name, [hostile_shop, extreme_shop, empty_shop])
+    assert results[hostile_shop].num_rows > 0
+    assert len({(*rows.schema.names, *rows.schema.types) for rows in results.values()}) == 1

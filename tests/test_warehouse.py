@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tests.helpers import rows_of
 from tillwright.operators.frames import literal_frame
 from tillwright.session import scratch_folder, shared_folder
+from tillwright.sources.files import Folder, temporary_folder
 from tillwright.sources.warehouse import MAX_PATCHES, MissingTableError, Warehouse
 
 
@@ -79,6 +80,14 @@ def test_small_parts_are_combined_and_the_large_one_is_left_alone(spark, warehou
     assert [key for key, _ in rows_of(warehouse.read("t.a"))] == list(range(106))
 
 
+def test_a_temporary_folder_goes_and_its_neighbours_stay(spark):
+    neighbour = Warehouse(spark).publish("t.a", spark.range(1))
+    with temporary_folder(spark) as path:
+        Folder(spark, path).create_text("note", "text")
+    assert not Folder(spark, path).exists("")
+    assert neighbour.count() == 1
+
+
 def test_scratch_folders_are_new_and_lie_in_the_shared_folder(spark):
     first, second = scratch_folder(spark, "test"), scratch_folder(spark, "test")
     assert first != second

@@ -16,6 +16,7 @@ from tillwright.operators.coercion import OVER_LIMIT, type_rows
 from tillwright.operators.joins import lookup
 from tillwright.operators.ranking import first_per_group
 from tillwright.schemas import SHEET_ROW, Sheet
+from tillwright.session import checkpoint_table
 
 FAULT_OVER_LIMIT = "over limit"
 FAULT_REPEATED_KEY = "repeated key"
@@ -31,33 +32,44 @@ def loadable_rows(raw: DataFrame, sheet: Sheet) -> DataFrame:
     return firsts.where(f"NOT {OVER_LIMIT}").drop(OVER_LIMIT)
 
 
-def with_raw_cells(raw: DataFrame, sheet: Sheet) -> DataFrame:
-    """Copy the sheet's cells into the struct `cells`, which typing leaves alone."""
-    return raw.withColumn("cells", F.struct(*sheet.columns))
+def type_keeping_cells(raw: DataFrame, sheet: Sheet, trim: bool = False) -> DataFrame:
+    """`type_rows`, with the raw cells kept in the struct `cells` in case of quarantine."""
+    return type_rows(raw.withColumn("cells", F.struct(*sheet.columns)), sheet, trim)
 
 
-def fault(is_repeat: Column) -> Column:
-    """Why a row of `type_rows` is set aside, or null if it can be loaded."""
-    return F.when(F.col(OVER_LIMIT), FAULT_OVER_LIMIT).when(is_repeat, FAULT_REPEATED_KEY)
+def with_row_key(raw: DataFrame, sheet: Sheet) -> DataFrame:
+    """Add the trimmed key as `row_key`."""
+    return raw.withColumn("row_key", trimmed(sheet.key))
+
+
+def first_positions(keyed: DataFrame, sheet: Sheet, position: Column) -> DataFrame:
+    """Per `row_key`, the `first_position` and the `copies` among rows within their limits."""
+    place = F.when(~F.col(OVER_LIMIT), position).alias("place")
+    return (
+        type_rows(keyed, sheet)
+        .select("row_key", place)
+        .groupBy("row_key")
+        .agg(F.min("place").alias("first_position"), F.count("place").alias("copies"))
+    )
+
+
+def with_fault(typed: DataFrame, is_repeat: Column) -> DataFrame:
+    """Give rows of `type_keeping_cells` a `reason` to be set aside, or else clear their `cells`."""
+    reason = F.when(F.col(OVER_LIMIT), FAULT_OVER_LIMIT).when(is_repeat, FAULT_REPEATED_KEY)
+    cells = F.when(reason.isNotNull(), F.col("cells"))
+    return typed.withColumns({"reason": reason, "cells": cells}).drop(OVER_LIMIT)
 
 
 def tag_faults(raw: DataFrame, sheet: Sheet, position: Sequence[str] = (SHEET_ROW,)) -> DataFrame:
     """Type every row. Those to set aside also get a `reason` and their raw `cells`.
 
-    Repeated keys are found by a narrow aggregate and joined back, because a window over the
-    key would send all copies of a hot key to one task.
+    A window over the key would send all copies of a hot key to one task. The repeated keys are
+    instead found by a narrow aggregate and stored; if they are few, Spark broadcasts them and
+    the wide rows are never shuffled.
     """
     place = F.struct(*position) if len(position) > 1 else F.col(position[0])
-    keyed = with_raw_cells(raw, sheet).withColumn("_key", trimmed(sheet.key))
-    repeated = (
-        type_rows(keyed, sheet)
-        .select("_key", F.when(~F.col(OVER_LIMIT), place).alias("_place"))
-        .groupBy("_key")
-        .agg(F.min("_place").alias("_first"), F.count("_place").alias("_copies"))
-        .where("_copies > 1")
-    )
-    matched = lookup(keyed, repeated, "_key", salt_by=position[0], find_hot_keys=True)
-    typed = type_rows(matched, sheet)
-    return typed.withColumn("reason", fault(place > F.col("_first"))).select(
-        *position, *sheet.columns, "reason", F.expr("nvl2(reason, cells, NULL) AS cells")
-    )
+    keyed = with_row_key(raw, sheet)
+    repeated = checkpoint_table(first_positions(keyed, sheet, place).where("copies > 1"))
+    matched = lookup(keyed, repeated, "row_key", salt_by=position[0], find_hot_keys=True)
+    tagged = with_fault(type_keeping_cells(matched, sheet), place > F.col("first_position"))
+    return tagged.selectExpr(*position, *sheet.columns, "reason", "cells")

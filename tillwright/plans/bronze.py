@@ -55,28 +55,27 @@ def load_bronze(tx: Transaction, sheets: Mapping[str, DataFrame]) -> None:
     concurrently(tx.spark, load, sheets)
 
 
-def check_sheets(sheets: Mapping[str, DataFrame]) -> DataFrame:
+def check_sheets(spark: SparkSession, sheets: Mapping[str, DataFrame]) -> DataFrame:
     """Per worksheet, whether it is valid, invalid or empty, and its first bad row."""
     bad_row = F.when(F.isnotnull("reason"), F.col(SHEET_ROW))
     status = (
         F.when(F.count("*") == 0, "empty").when(F.count("reason") > 0, "invalid").otherwise("valid")
     )
-    return stack_tables(
-        {
-            name: tag_faults(raw, SHEETS[name]).agg(
-                status.alias("status"),
-                F.count("reason").alias("bad_rows"),
-                F.min(bad_row).alias("first_bad_row"),
-                F.min_by("reason", bad_row).alias("first_fault"),
-            )
-            for name, raw in sheets.items()
-        }
-    )
+
+    def check(name: str) -> DataFrame:
+        return tag_faults(sheets[name], SHEETS[name]).agg(
+            status.alias("status"),
+            F.count("reason").alias("bad_rows"),
+            F.min(bad_row).alias("first_bad_row"),
+            F.min_by("reason", bad_row).alias("first_fault"),
+        )
+
+    return stack_tables(concurrently(spark, check, sheets))
 
 
 def load_bronze_strictly(tx: Transaction, sheets: Mapping[str, DataFrame]) -> DataFrame:
     """Load bronze only if no row would be set aside; else raise `LoadRefusedError`."""
-    checks = check_sheets(sheets)
+    checks = check_sheets(tx.spark, sheets)
     findings = checks.collect()
     report = literal_frame(tx.spark, findings, checks.schema)
     faults = [

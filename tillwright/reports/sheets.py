@@ -9,26 +9,35 @@ from pyspark.sql import functions as F
 
 from tillwright.functions.cells import integer_value, trimmed
 from tillwright.operators.coercion import limit_tests, number_of, read_cells, text_of, value_of
+from tillwright.operators.constraints import with_row_key
 from tillwright.operators.date_guessing import guess_dates
 from tillwright.operators.frames import literal_frame, stack, stack_tables
+from tillwright.operators.joins import lookup
 from tillwright.schemas import DATE, FLAG, SHEET_ROW, SHEETS, TEXT, Field, Sheet
+from tillwright.session import checkpoint_table, concurrently
 from tillwright.sources.inputs import read_sheet, read_sheets
 
 
 def repeated_keys(raw: DataFrame, sheet: Sheet) -> DataFrame:
-    """Keys that occur more than once, and the blank key, with how many `versions` they have."""
-    contents = raw.groupBy(*(trimmed(name).alias(name) for name in sheet.columns)).agg(
+    """Keys that occur more than once, and the blank key, with how many `versions` they have.
+
+    The keys are counted alone first, so that only the offending rows are compared cell by cell.
+    """
+    keyed = with_row_key(raw, sheet).na.fill({"row_key": ""})
+    counts = keyed.groupBy("row_key").count()
+    offending = checkpoint_table(counts.where("count > 1 OR row_key = ''"))
+    rows = lookup(keyed, offending, "row_key", "left_semi", salt_by=SHEET_ROW, find_hot_keys=True)
+    contents = rows.groupBy(*(trimmed(name).alias(name) for name in sheet.columns)).agg(
         F.count("*").alias("row_count"),
         F.min(SHEET_ROW).alias("first_sheet_row"),
         F.max(SHEET_ROW).alias("last_sheet_row"),
     )
-    keys = contents.groupBy(F.col(sheet.key).alias("row_key")).agg(
+    return contents.groupBy(F.col(sheet.key).alias("row_key")).agg(
         F.sum("row_count").alias("row_count"),
         F.count("*").alias("versions"),
         F.min("first_sheet_row").alias("first_sheet_row"),
         F.max("last_sheet_row").alias("last_sheet_row"),
     )
-    return keys.where("row_count > 1 OR row_key IS NULL")
 
 
 def over_limit_cells(raw: DataFrame, sheet: Sheet) -> DataFrame:
@@ -124,7 +133,7 @@ def _for_each_sheet(
     spark: SparkSession, source: str, check: Callable[[DataFrame, Sheet], DataFrame]
 ) -> DataFrame:
     sheets = read_sheets(spark, source)
-    return stack_tables({name: check(raw, SHEETS[name]) for name, raw in sheets.items()})
+    return stack_tables(concurrently(spark, lambda name: check(sheets[name], SHEETS[name]), sheets))
 
 
 def key_violations(spark: SparkSession, source: str) -> DataFrame:

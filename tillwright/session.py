@@ -78,16 +78,15 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def checkpoint_table(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
-    """Like `checkpoint`, but as Parquet: later reads skip columns and row groups, and joins are
-    planned on the true size, where a checkpoint inherits an estimate that loops would compound.
+def checkpoint_table(rows: DataFrame) -> DataFrame:
+    """Like `checkpoint`, but as Parquet.
 
-    The table is read back in the session `spark`, if one is given.
+    Later reads skip columns and row groups. Joins are planned on the table's true size, whereas
+    a checkpoint inherits an estimate, which a loop would compound.
     """
-    spark = spark or rows.sparkSession
-    path = scratch_folder(spark, "table")
+    path = scratch_folder(rows.sparkSession, "table")
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def concurrently(spark: SparkSession, action: Callable[[T], R], items: Iterable[T]) -> dict[T, R]:

@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+from tillwright.session import scratch_folder
+
 
 class Folder:
     """A folder on a Hadoop-compatible file system. Names are relative to it."""
@@ -61,3 +65,15 @@ class Folder:
 
     def _entries(self, name: str):
         return self._fs.globStatus(self._resolve(f"{name}/*"))
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession) -> Iterator[str]:
+    """Make a new scratch folder, and remove that folder again at the end of the block."""
+    folder = Folder(spark, scratch_folder(spark, "temporary"))
+    made = folder._hadoop_path(folder.root)
+    folder._fs.mkdirs(made)
+    try:
+        yield folder.root
+    finally:
+        folder._fs.delete(made, True)

@@ -9,8 +9,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillwright.functions.measures import count_sum
-from tillwright.operators.coercion import OVER_LIMIT, type_rows
-from tillwright.operators.constraints import fault, with_raw_cells
+from tillwright.operators.constraints import (
+    first_positions,
+    type_keeping_cells,
+    with_fault,
+    with_row_key,
+)
 from tillwright.operators.frames import stack
 from tillwright.operators.joins import lookup, note_hot_keys, only_keys_of
 from tillwright.operators.rules import DROPPED, KEPT, REJECTED
@@ -42,24 +46,14 @@ def validate_orders(
 
     Each key's first loadable row is remembered for good, as a repeat may come at any time.
     """
-    typed = type_rows(with_raw_cells(orders, ORDERS), ORDERS, trim=True)
-    loadable_row = F.when(~F.col(OVER_LIMIT), F.col(SHEET_ROW))
-    first_rows = typed.groupBy("order_id").agg(F.min(loadable_row).alias("first_row"))
+    keyed = with_row_key(orders, ORDERS)
+    typed = type_keeping_cells(keyed, ORDERS, trim=True)
+    firsts = first_positions(keyed, ORDERS, F.col(SHEET_ROW))
 
     def route(tx: Transaction, batch: DataFrame) -> None:
         rows, state = runner.split_state(batch)
-        rows, state = rows.select(*typed.columns), state.select(*first_rows.columns)
-        rows = lookup(note_hot_keys(rows, ["order_id", "customer_id"]), state, "order_id")
-        rows = rows.withColumn("fault", fault(F.col(SHEET_ROW) > F.col("first_row")))
-        outcome = F.expr(f"nvl2(fault, '{SET_ASIDE}', outcome)")
-        parents = {"customers": only_keys_of(customers, batch, "customer_id")}
-        judged = judge("orders", rows, parents).select(
-            *(SHEET_ROW, *ORDERS.columns, "parent_date"),
-            F.expr("nvl2(fault, cells, NULL) AS cells"),
-            F.coalesce("fault", "reason").alias("reason"),
-            outcome.alias("outcome"),
-            outcome.alias("route"),
-        )
+        rows, state = rows.select(*typed.columns), state.select(*firsts.columns)
+        judged = _judge_arrivals(rows, state, customers).withColumn("route", F.col("outcome"))
         routes = [KEPT, REJECTED, DROPPED, SET_ASIDE]
         parts = tx.write_split("silver.orders", judged, "route", routes)
         tx.append("silver.orders", parts[KEPT].select(*ORDERS.columns))
@@ -68,12 +62,25 @@ def validate_orders(
         for part in parts.values():
             tx.append(ORDER_OUTCOMES, part.select(SHEET_ROW, "order_id", "outcome", "reason"))
 
-    stream = runner.beside_state(typed, first_rows)
+    stream = runner.beside_state(typed, firsts)
     return runner.start_stream(
         warehouse, "order_validation", stream, route, stateful=True, interval=interval
     )
 
 
+def _judge_arrivals(typed: DataFrame, firsts: DataFrame, customers: DataFrame) -> DataFrame:
+    """A batch's rows with their outcome, which is `SET_ASIDE` before any rule applies."""
+    typed = note_hot_keys(typed, ["row_key", "customer_id"])
+    matched = lookup(typed, firsts, "row_key", salt_by=SHEET_ROW)
+    tagged = with_fault(matched, is_repeat=F.col(SHEET_ROW) > F.col("first_position"))
+    parents = {"customers": only_keys_of(customers, typed, "customer_id")}
+    return judge("orders", tagged.withColumnRenamed("reason", "fault"), parents).selectExpr(
+        *(SHEET_ROW, *ORDERS.columns, "parent_date", "cells"),
+        "coalesce(fault, reason) AS reason",
+        f"nvl2(fault, '{SET_ASIDE}', outcome) AS outcome",
+    )
+
+
 def apply_order_edits(
     warehouse: Warehouse, edits: DataFrame, interval: str | None = None
 ) -> StreamingQuery:
@@ -99,12 +106,7 @@ def _land_files(tx: Transaction, files: DataFrame) -> None:
 
     def land(sheet: Sheet) -> list[tuple[str, Part]]:
         raw = file_records(tx.read_part(parts[sheet.name]), sheet, FILE_COLUMNS)
-        tagged = (
-            type_rows(with_raw_cells(raw, sheet), sheet)
-            .withColumn("reason", fault(is_repeat=F.lit(False)))
-            .withColumn("cells", F.when(F.col(OVER_LIMIT), F.col("cells")))
-            .drop(OVER_LIMIT)
-        )
+        tagged = with_fault(type_keeping_cells(raw, sheet), is_repeat=F.lit(False))
         landed, over_limit = write_tagged(tx, f"landing.{sheet.name}", tagged, sheet)
         tx.append(f"landing.{sheet.name}", landed)
         tx.append(f"quarantine.landing_{sheet.name}", over_limit)

@@ -11,8 +11,8 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tillwright.operators.frames import stack
-from tillwright.session import checkpoint_table, concurrently, runs_in_one_process, scratch_folder
-from tillwright.sources.files import Folder
+from tillwright.session import concurrently, runs_in_one_process, scratch_folder
+from tillwright.sources.files import Folder, temporary_folder
 from tillwright.sources.warehouse import Transaction, Warehouse
 
 REPLAY_BATCHES = 3
@@ -44,11 +44,7 @@ def start_stream(
     """
     mark = f"stream.{name}"
 
-    def commit_batch(batch: DataFrame, number: int) -> None:
-        if stateful:
-            # State advances only when the batch is evaluated: exactly once, even if skipped.
-            # Reading it back outside the stream's session also restores adaptive execution.
-            batch = checkpoint_table(batch, warehouse.spark)
+    def commit(batch: DataFrame, number: int) -> None:
         if number > warehouse.snapshot().marks.get(mark, -1):
             with warehouse.transaction() as tx:
                 apply_batch(tx, batch)
@@ -56,8 +52,15 @@ def start_stream(
                     tx.combine_small_parts(table)
                 tx.marks[mark] = number
 
+    def store_and_commit(batch: DataFrame, number: int) -> None:
+        # State advances when a batch is evaluated, which must happen exactly once, even if it
+        # is skipped. Reading it back outside the stream's session restores adaptive execution.
+        with temporary_folder(warehouse.spark) as folder:
+            batch.write.parquet(f"{folder}/batch")
+            commit(warehouse.spark.read.schema(batch.schema).parquet(f"{folder}/batch"), number)
+
     writer = (
-        stream.writeStream.foreachBatch(commit_batch)
+        stream.writeStream.foreachBatch(store_and_commit if stateful else commit)
         .outputMode("update" if stateful else "append")
         .option("checkpointLocation", warehouse.folder.path(f"streams/{name}"))
         .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
