@@ -21,7 +21,7 @@ def test_job_matches_its_sql(spark, small_shop, hostile_shop, extreme_shop, empt
         assert_same_table(result, run_sql(source, STATEMENTS[name]))
 
 
-@pytest.mark.parametrize("name", sorted(JOBS.keys() - STATEMENTS.keys() - {"bronze_load_csv"}))
+@pytest.mark.parametrize("name", sorted(JOBS.keys() - STATEMENTS.keys()))
 def test_job_without_sql_survives_odd_input(spark, hostile_shop, extreme_shop, empty_shop, name):
     results = run_on_each(spark, name, [hostile_shop, extreme_shop, empty_shop])
     assert results[hostile_shop].num_rows > 0

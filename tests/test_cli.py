@@ -35,6 +35,14 @@ def test_a_refused_load_and_a_missing_layer_are_failures(spark, shop, target, ca
     assert main(["silver", target]) == 1
 
 
+def test_dashboard_filters_replace_the_saved_slices(spark, shop, target):
+    source = shop(customers=[customer("C1"), customer("C2", city="Elsewhere")])
+    filters = ["--cities", "Ashby", "Nowhere", "--years", "2020"]
+    assert main(["run", "dashboard_new_customers", source, *filters, "--output", target]) == 0
+    assert spark.read.parquet(target).first().new_customers == 1
+    assert main(["run", "key_violations", source, *filters]) == 1
+
+
 def test_jobs_are_listed_with_their_purpose(capsys):
     assert main(["jobs"]) == 0
     assert "Replace the customer aggregate" in capsys.readouterr().out

@@ -5,7 +5,6 @@ import pytest
 from tests.helpers import ask, assert_same_table, rows_of
 from tests.shops import customer, order, product
 from tillwright.operators import slicing
-from tillwright.plans.cleaning import clean_tables
 from tillwright.reports import dashboard
 
 
@@ -36,9 +35,7 @@ def test_an_ad_hoc_slice(spark, shop, filters, customers, orders):
             order("O4", "C3"),
         ],
     )
-    wanted = {name: dashboard.INPUTS[name] for name in ("customers", "products", "orders")}
-    slices = dashboard.one_slice(spark, **filters)
-    figures = dashboard.kpis(slices, **clean_tables(spark, source, **wanted))
+    figures = dashboard.dashboard_kpis(spark, source, dashboard.one_slice(spark, **filters))
     assert rows_of(figures["total_customers", "total_orders"]) == [(customers, orders)]
 
 

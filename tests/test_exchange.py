@@ -11,6 +11,7 @@ from tests.shops import customer
 from tillwright.operators.coercion import HeaderError
 from tillwright.operators.frames import literal_frame
 from tillwright.plans import bronze, export_files, publish
+from tillwright.plans.refresh import full_refresh
 from tillwright.schemas import PAYMENTS, SHEETS
 from tillwright.sources.csv_files import read_csv, read_sheet_csv, write_csv
 from tillwright.sources.database import Database
@@ -51,12 +52,27 @@ def test_bronze_from_csv_files_with_differing_headers_equals_bronze(spark, hosti
                 writer.writerow(" " * turn + column.title() for column in columns)
                 writer.writerows(map(row.get, columns) for row in sheet.to_pylist()[turn::3])
     warehouse = Warehouse(spark)
-    bronze.bronze_load_csv(spark, str(tmp_path), warehouse.folder.root)
+    bronze.bronze_load(spark, str(tmp_path), warehouse.folder.root)
     for name in SHEETS:
         expected = ask(hostile_shop, f"FROM bronze_{name}")
         assert_same_table(warehouse.read(f"bronze.{name}"), expected)
 
 
+def test_plain_exports_are_numbered_by_file_name_and_record(spark, tmp_path):
+    (tmp_path / "payments").mkdir()
+    (tmp_path / "payments" / "a.csv").write_text(f"{HEADER}\nY1,,1\nY1,,0\n")
+    (tmp_path / "payments" / "b.csv").write_text(f"{HEADER}\nY2,,1\n" + "Y1,,0\nY2,,0\n" * 99)
+    loaded = bronze.bronze_payments(spark, str(tmp_path))
+    assert rows_of(loaded["payment_id", "refund_flag"]) == [("Y1", True), ("Y2", True)]
+
+
+def test_a_refresh_reads_one_csv_file_per_worksheet(spark, tmp_path):
+    for name, sheet in SHEETS.items():
+        (tmp_path / f"{name}.csv").write_text(",".join(sheet.columns) + "\nK1\n")
+    counts = {row[:2]: row[2] for row in rows_of(full_refresh(spark, str(tmp_path)))}
+    assert (counts["csv", "customer_agg"], counts["audit", "rejected_rows"]) == (1, 3)
+
+
 def test_a_file_with_a_byte_order_mark_and_crlf_line_ends(spark, tmp_path):
     text = f'sheet_row,{HEADER}\r\n7,"a\r\nb",,1\r\n'
     (tmp_path / "a.csv").write_bytes(text.encode("utf-8-sig"))

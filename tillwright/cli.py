@@ -6,7 +6,9 @@ import argparse
 import logging
 import os
 from collections.abc import Callable, Sequence
+from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwright import jobs
@@ -17,10 +19,11 @@ from tillwright.plans.gold import load_gold, stored_gold
 from tillwright.plans.publish import export_csv, publish_to_database
 from tillwright.plans.refresh import refresh
 from tillwright.plans.silver import load_silver
+from tillwright.reports.dashboard import ORDER_FILTERS, one_slice
 from tillwright.reports.profiles import profile_exports
 from tillwright.session import build_session
 from tillwright.sources.database import Database
-from tillwright.sources.inputs import read_csv_sheets, read_sheets
+from tillwright.sources.inputs import read_sheets
 from tillwright.sources.synthetic import SheetGenerator
 from tillwright.sources.warehouse import MissingTableError, Warehouse
 from tillwright.streaming.live import LIVE_JOBS, start_live
@@ -31,6 +34,21 @@ log = logging.getLogger(__name__)
 CREDENTIAL_VARIABLES = {"user": "TILLWRIGHT_DB_USER", "password": "TILLWRIGHT_DB_PASSWORD"}
 
 
+class UsageError(ValueError):
+    """The options do not fit the chosen job."""
+
+
+# Faults in the input or the arguments, which need a message rather than a stack trace.
+_EXPECTED_ERRORS = (
+    AnalysisException,
+    FileNotFoundError,
+    HeaderError,
+    LoadRefusedError,
+    MissingTableError,
+    UsageError,
+)
+
+
 def _generate(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write five related, partly dirty worksheets of any size."""
     SheetGenerator(args.rows, args.clean_share, args.seed).write(spark, args.source)
@@ -43,10 +61,9 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _bronze(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load the worksheets into bronze."""
-    read = read_csv_sheets if args.csv else read_sheets
     load = load_bronze_strictly if args.strict else load_bronze
     with Warehouse(spark, args.warehouse).transaction() as tx:
-        load(tx, read(spark, args.source))
+        load(tx, read_sheets(spark, args.source))
 
 
 def _silver(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -88,8 +105,16 @@ def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run any job or report by name."""
     job = jobs.catalog()[args.job]
-    location = {"target": args.warehouse} if jobs.stores_tables(job) else {}
-    _deliver(job(spark, args.source, **location), args)
+    filters = {name: getattr(args, name) for name in ORDER_FILTERS if getattr(args, name)}
+    given = {
+        "target": args.target,
+        "cutoff": args.cutoff,
+        "slices": one_slice(spark, **filters) if filters else None,
+    }
+    options = {name: value for name, value in given.items() if value is not None}
+    if unknown := [name for name in options if not jobs.accepts(job, name)]:
+        raise UsageError(f"{args.job} takes no {' or '.join(unknown)}")
+    _deliver(job(spark, args.source, **options), args)
 
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -143,7 +168,6 @@ def build_parser() -> argparse.ArgumentParser:
 
     command(_refresh, "source", "warehouse")
     bronze = command(_bronze, "source", "warehouse")
-    bronze.add_argument("--csv", action="store_true", help="read one CSV folder per worksheet")
     bronze.add_argument("--strict", action="store_true", help="fail rather than set rows aside")
     for stage in (_silver, _gold, _export, _profile):
         command(stage, "warehouse")
@@ -156,7 +180,12 @@ def build_parser() -> argparse.ArgumentParser:
     run = command(_run)
     run.add_argument("job", choices=jobs.catalog(), metavar="job")
     run.add_argument("source", help="a folder of raw inputs, or a warehouse for reports")
-    run.add_argument("--warehouse", help="where the job stores tables; a scratch folder by default")
+    run.add_argument("--target", help="the warehouse to store tables in; a scratch one by default")
+    run.add_argument("--cutoff", type=date.fromisoformat, help="models learn from before this day")
+    filters = run.add_argument_group("dashboard filters, in place of the saved slices")
+    for flag in ("--age-groups", "--cities", "--brands"):
+        filters.add_argument(flag, nargs="+")
+    filters.add_argument("--years", type=int, nargs="+")
     for query in (run, command(_sql, "warehouse", "query")):
         query.add_argument("--output", help="write the result to this new Parquet folder")
         query.add_argument("--show", type=int, default=20, help="rows to print otherwise")
@@ -183,7 +212,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("tillwright").setLevel(logging.INFO)
     try:
         args.action(build_session(args.master), args)
-    except (HeaderError, LoadRefusedError, MissingTableError) as error:
+    except _EXPECTED_ERRORS as error:
         log.error("%s", error)
         return 1
     return 0

@@ -23,9 +23,9 @@ def catalog() -> dict[str, Callable[..., DataFrame]]:
     return jobs
 
 
-def stores_tables(job: Callable[..., DataFrame]) -> bool:
-    """Whether the job takes a warehouse location as `target`."""
-    return "target" in inspect.signature(job).parameters
+def accepts(job: Callable[..., DataFrame], option: str) -> bool:
+    """Whether the job has an optional argument, such as a `target` to store tables in."""
+    return option in inspect.signature(job).parameters
 
 
 def _is_job(function: Callable) -> bool:

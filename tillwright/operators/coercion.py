@@ -18,23 +18,18 @@ class HeaderError(ValueError):
     """A source's column names do not match its sheet."""
 
 
-def header_problems(names: Sequence[str], sheet: Sheet, carried: Sequence[str] = ()) -> list[str]:
-    """What is wrong with normalized column names, for a sheet with extra `carried` columns."""
-    found = {
-        "repeated": [name for name, count in Counter(names).items() if count > 1],
-        "unknown": [name for name in names if name not in (*carried, *sheet.columns)],
-        "missing": [name for name in (*carried, *sheet.required_columns) if name not in names],
-    }
-    return [f"{problem} columns {columns}" for problem, columns in found.items() if columns]
-
-
 def match_columns(raw: DataFrame, sheet: Sheet, carried: Sequence[str] = (SHEET_ROW,)) -> DataFrame:
     """Match columns by trimmed, lower-cased name and put them in the sheet's order, as text.
 
     An absent text column is null. Any other difference raises `HeaderError`.
     """
     names = [name.strip(cells.WHITE_SPACE).lower() for name in raw.columns]
-    if problems := header_problems(names, sheet, carried):
+    found = {
+        "repeated": [name for name, count in Counter(names).items() if count > 1],
+        "unknown": [name for name in names if name not in (*carried, *sheet.columns)],
+        "missing": [name for name in (*carried, *sheet.required_columns) if name not in names],
+    }
+    if problems := [f"{kind} columns {columns}" for kind, columns in found.items() if columns]:
         raise HeaderError(f"{sheet.name}: {'; '.join(problems)}")
     return raw.toDF(*names).selectExpr(
         *carried,

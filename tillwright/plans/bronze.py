@@ -16,7 +16,7 @@ from tillwright.operators.constraints import FAULT_OVER_LIMIT, FAULT_REPEATED_KE
 from tillwright.operators.frames import literal_frame, stack, stack_tables
 from tillwright.schemas import SHEET_ROW, SHEETS, TEXT, Sheet
 from tillwright.session import concurrently
-from tillwright.sources.inputs import read_csv_sheets, read_sheets
+from tillwright.sources.inputs import read_sheets
 from tillwright.sources.warehouse import Part, Snapshot, Transaction, Warehouse
 
 log = logging.getLogger(__name__)
@@ -90,7 +90,7 @@ def load_bronze_strictly(tx: Transaction, sheets: Mapping[str, DataFrame]) -> Da
 
 
 def column_statistics(stored: Snapshot) -> DataFrame:
-    """Rows, values and total text length per bronze column: control totals for a transfer."""
+    """Rows, values and total text length per bronze column."""
 
     def measure(sheet: Sheet) -> DataFrame:
         columns = [
@@ -147,10 +147,12 @@ def bronze_load_strict(spark: SparkSession, source: str, target: str | None = No
     return report.withColumn("published", F.lit(True))
 
 
-def bronze_load_csv(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Load bronze from one CSV folder per worksheet, and return its `column_statistics`."""
+def bronze_load_with_totals(
+    spark: SparkSession, source: str, target: str | None = None
+) -> DataFrame:
+    """Load bronze, and return control totals per column to check a transfer such as a CSV one."""
     with Warehouse(spark, target).transaction() as tx:
-        load_bronze(tx, read_csv_sheets(spark, source))
+        load_bronze(tx, read_sheets(spark, source))
     return column_statistics(tx)
 
 

@@ -297,8 +297,12 @@ def _clean(spark: SparkSession, source: str, *names: str) -> dict[str, DataFrame
     return clean_tables(spark, source, **{name: INPUTS[name] for name in names})
 
 
-def _sliced(spark: SparkSession, source: str, *names: str) -> dict[str, DataFrame]:
-    slices = read_input(spark, source, "dashboard_slices")
+def _sliced(
+    spark: SparkSession, source: str, slices: DataFrame | None, *names: str
+) -> dict[str, DataFrame]:
+    """The named clean tables, and the given slices or else the source's saved ones."""
+    if slices is None:
+        slices = read_input(spark, source, "dashboard_slices")
     return {"slices": slices, **_clean(spark, source, *names)}
 
 
@@ -314,39 +318,53 @@ def dashboard_source_refresh(
     return Warehouse(spark, target).publish("dashboard.orders", facts, ["order_year"])
 
 
-def dashboard_kpis(spark: SparkSession, source: str) -> DataFrame:
+def dashboard_kpis(
+    spark: SparkSession, source: str, slices: DataFrame | None = None
+) -> DataFrame:
     """Customers, orders, active and repeat customers and three averages, per slice."""
-    return kpis(**_sliced(spark, source, "customers", "products", "orders"))
+    return kpis(**_sliced(spark, source, slices, "customers", "products", "orders"))
 
 
-def dashboard_new_customers(spark: SparkSession, source: str) -> DataFrame:
+def dashboard_new_customers(
+    spark: SparkSession, source: str, slices: DataFrame | None = None
+) -> DataFrame:
     """New customers per slice and month."""
-    return new_customers(**_sliced(spark, source, "customers"))
+    return new_customers(**_sliced(spark, source, slices, "customers"))
 
 
-def dashboard_order_frequency(spark: SparkSession, source: str) -> DataFrame:
+def dashboard_order_frequency(
+    spark: SparkSession, source: str, slices: DataFrame | None = None
+) -> DataFrame:
     """Each slice's customers, split into inactive, active and repeat customers."""
-    return order_frequency(dashboard_kpis(spark, source))
+    return order_frequency(dashboard_kpis(spark, source, slices))
 
 
-def dashboard_orders_vs_deliveries(spark: SparkSession, source: str) -> DataFrame:
+def dashboard_orders_vs_deliveries(
+    spark: SparkSession, source: str, slices: DataFrame | None = None
+) -> DataFrame:
     """Orders placed beside successful deliveries, per slice and month."""
-    return orders_vs_deliveries(**_sliced(spark, source, "products", "orders", "delivery"))
+    return orders_vs_deliveries(**_sliced(spark, source, slices, "products", "orders", "delivery"))
 
 
-def dashboard_revenue_by_category(spark: SparkSession, source: str) -> DataFrame:
+def dashboard_revenue_by_category(
+    spark: SparkSession, source: str, slices: DataFrame | None = None
+) -> DataFrame:
     """Each slice's revenue by category and product name, with totals."""
-    return revenue_by_category(**_sliced(spark, source, "products", "orders"))
+    return revenue_by_category(**_sliced(spark, source, slices, "products", "orders"))
 
 
-def dashboard_category_ratings(spark: SparkSession, source: str) -> DataFrame:
+def dashboard_category_ratings(
+    spark: SparkSession, source: str, slices: DataFrame | None = None
+) -> DataFrame:
     """How product ratings are spread over categories, per slice."""
-    return category_ratings(**_sliced(spark, source, "products"))
+    return category_ratings(**_sliced(spark, source, slices, "products"))
 
 
-def dashboard_net_revenue(spark: SparkSession, source: str) -> DataFrame:
+def dashboard_net_revenue(
+    spark: SparkSession, source: str, slices: DataFrame | None = None
+) -> DataFrame:
     """Revenue against list prices per slice, product and brand. Nothing is deducted."""
-    return net_revenue(**_sliced(spark, source, "products", "orders"))
+    return net_revenue(**_sliced(spark, source, slices, "products", "orders"))
 
 
 def dashboard_kpi_cube(spark: SparkSession, source: str) -> DataFrame:

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillwright.functions import csv_text
-from tillwright.operators.coercion import HeaderError, header_problems
+from tillwright.operators.coercion import HeaderError
 from tillwright.operators.joins import lookup
+from tillwright.operators.ranking import scan_in_order
 from tillwright.schemas import SHEET_ROW, Sheet
 from tillwright.session import checkpoint_table
 
@@ -20,6 +21,10 @@ DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# A file is read from start to end by one task, so this number rises with its records.
+_MOST_RECORDS = 2**33
+_PLACE_IN_TASK = f"monotonically_increasing_id() % {_MOST_RECORDS}"
+
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write a new folder of CSV files, each with a header. The folder must not exist."""
@@ -44,26 +49,35 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -
 def read_sheet_csv(
     spark: SparkSession, path: str, sheet: Sheet, line_end: str | None = None
 ) -> DataFrame:
-    """Read a folder of worksheet exports as `sheet_row` and text cells.
+    """Read a worksheet export, one file or a folder of them, as `sheet_row` and text cells.
 
     Every file's first row is its own header, in any case, padding and order. Spark's reader
     would apply one file's header to all, so fields are read by position and matched to columns
-    per file. Line ends are detected per file too, which turns CRLF inside the cells of a CRLF
-    file into LF; name the `line_end` to keep them. As cells span lines, a file cannot be split
-    over tasks, so the folder is parsed just once, into a scratch table.
+    per file. Unless all files have a `sheet_row` column, rows are numbered in the order of the
+    file names and their records.
+
+    Line ends are detected per file, which turns CRLF inside the cells of a CRLF file into LF;
+    name the `line_end` to keep them. As cells span lines, a file cannot be split over tasks, so
+    the export is parsed just once, into a scratch table.
     """
-    columns = [SHEET_ROW, *sheet.columns]
-    by_position = ", ".join(f"_{number} string" for number in range(len(columns) + 1))
+    one_too_many = range(len(sheet.columns) + 2)
+    by_position = ", ".join(f"_{number} string" for number in one_too_many)
     records = spark.read.csv(
         path, by_position, header=True, multiLine=True, lineSep=line_end, **DIALECT
-    ).select(F.array("*").alias("record"), "_metadata.file_path")
+    ).selectExpr("array(*) AS record", "_metadata.file_path", f"{_PLACE_IN_TASK} AS place")
+
+    headers = _file_headers(spark, path, sheet)
+    if headers.where(f"positions.{SHEET_ROW} < 0").isEmpty():
+        sheet_row = F.get("record", f"positions.{SHEET_ROW}").cast("bigint")
+    else:
+        numbered = scan_in_order(headers, [], ["file_path"], totals={"file_no": F.lit(1)})
+        headers = checkpoint_table(numbered)
+        sheet_row = (F.col("file_no") - 1) * _MOST_RECORDS + F.col("place") + 1
 
     fits = F.expr("width IS NOT NULL AND get(record, width) IS NULL")
     misfit = F.raise_error(F.concat(F.lit("A record does not match a header in "), "file_path"))
-    cells = lookup(records, _file_headers(spark, path, sheet), "file_path").select(
-        F.when(fits, F.get("record", f"positions.{SHEET_ROW}").cast("bigint"))
-        .otherwise(misfit)
-        .alias(SHEET_ROW),
+    cells = lookup(records, headers, "file_path").select(
+        F.when(fits, sheet_row).otherwise(misfit).alias(SHEET_ROW),
         *(F.get("record", f"positions.{name}").alias(name) for name in sheet.columns),
     )
     return checkpoint_table(cells)
@@ -71,21 +85,22 @@ def read_sheet_csv(
 
 def _file_headers(spark: SparkSession, path: str, sheet: Sheet) -> DataFrame:
     """Where each file has the sheet's columns. A header that does not fit raises `HeaderError`."""
+    columns = [SHEET_ROW, *sheet.columns]
     candidates = (
         spark.read.text(path)
-        .where(f"_metadata.file_block_start = 0 AND contains(lower(value), '{SHEET_ROW}')")
-        .select("_metadata.file_path", "value", F.monotonically_increasing_id().alias("line"))
+        .where(f"_metadata.file_block_start = 0 AND contains(lower(value), '{sheet.key}')")
+        .selectExpr("_metadata.file_path", "value", f"{_PLACE_IN_TASK} AS place")
     )
-    names = csv_text.header_names(csv_text.fields(F.min_by("value", "line")))
+    names = csv_text.header_names(csv_text.fields(F.min_by("value", "place")))
     headers = checkpoint_table(candidates.groupBy("file_path").agg(names.alias("names")))
-    fits = csv_text.header_fits(
-        F.col("names"), [SHEET_ROW, *sheet.columns], [SHEET_ROW, *sheet.required_columns]
-    )
+    fits = csv_text.header_fits(F.col("names"), columns, sheet.required_columns)
     if misfit := headers.where(~fits).first():
-        problems = header_problems(misfit.names, sheet, [SHEET_ROW])
-        raise HeaderError(f"{misfit.file_path}: {'; '.join(problems)}")
+        raise HeaderError(
+            f"{misfit.file_path} has the header {misfit.names}. It needs "
+            f"{sheet.required_columns}, and may have each of {columns} once."
+        )
     return headers.select(
         "file_path",
         F.size("names").alias("width"),
-        csv_text.positions(F.col("names"), [SHEET_ROW, *sheet.columns]).alias("positions"),
+        csv_text.positions(F.col("names"), columns).alias("positions"),
     )

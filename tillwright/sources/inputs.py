@@ -1,4 +1,4 @@
-"""Read the raw inputs from a source folder that holds one `<name>.parquet` per table."""
+"""Read the raw inputs from a source folder."""
 
 from __future__ import annotations
 
@@ -11,16 +11,29 @@ from tillwright.operators.coercion import match_columns
 from tillwright.schemas import SHEETS
 from tillwright.session import concurrently
 from tillwright.sources.csv_files import read_sheet_csv
+from tillwright.sources.files import Folder
 
 
 def read_input(spark: SparkSession, source: str, name: str) -> DataFrame:
-    """One input table, which may be a single Parquet file or a folder of them."""
+    """The table `<name>.parquet`, which may be a single file or a folder of them."""
     return spark.read.parquet(f"{source}/{name}.parquet")
 
 
+def sheet_path(spark: SparkSession, source: str, name: str) -> str:
+    """Where a worksheet is: as Parquet, as one CSV file or as a folder of CSV files."""
+    folder, candidates = Folder(spark, source), [f"sheet_{name}.parquet", f"{name}.csv", name]
+    for candidate in candidates:
+        if folder.exists(candidate):
+            return folder.path(candidate)
+    raise FileNotFoundError(f"{source} has none of {candidates}")
+
+
 def read_sheet(spark: SparkSession, source: str, name: str) -> DataFrame:
     """One worksheet: `sheet_row` and its text cells, matched to the declared columns by name."""
-    return match_columns(read_input(spark, source, f"sheet_{name}"), SHEETS[name])
+    path = sheet_path(spark, source, name)
+    if path.endswith(".parquet"):
+        return match_columns(spark.read.parquet(path), SHEETS[name])
+    return read_sheet_csv(spark, path, SHEETS[name])
 
 
 def read_sheets(
@@ -30,16 +43,8 @@ def read_sheets(
     return concurrently(spark, lambda name: read_sheet(spark, source, name), names)
 
 
-def read_csv_sheets(spark: SparkSession, source: str) -> dict[str, DataFrame]:
-    """All worksheets from CSV exports in the folders `<source>/customers`, and so on."""
-    return concurrently(
-        spark, lambda name: read_sheet_csv(spark, f"{source}/{name}", SHEETS[name]), SHEETS
-    )
-
-
 def sheets_fingerprint(spark: SparkSession, source: str) -> int:
     """A hash of the names, sizes and change times of the worksheets' files. Reads no content."""
-    files = spark.read.format("binaryFile").load(
-        [f"{source}/sheet_{name}.parquet" for name in SHEETS], recursiveFileLookup=True
-    )
+    paths = [sheet_path(spark, source, name) for name in SHEETS]
+    files = spark.read.format("binaryFile").load(paths, recursiveFileLookup=True)
     return files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
