@@ -7,11 +7,13 @@ from datetime import date
 from decimal import Decimal
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.helpers import ask, assert_same_table, rows_of
-from tests.shops import customer, order, payment, product, shipment
+from tests.shops import arrow_table, customer, order, payment, product, shipment
 from tillwright import jobs
+from tillwright.operators.coercion import HeaderError
 from tillwright.plans import bronze, refresh, silver
 from tillwright.plans.audit import AUDIT_TABLE
 from tillwright.plans.cleaning import judge
@@ -142,6 +144,22 @@ def test_a_report_reads_a_warehouse_as_it_reads_worksheets(spark, hostile_shop,
     assert_same_table(from_warehouse, ask(hostile_shop, f"FROM {name}"))
 
 
+def test_a_second_refresh_changes_only_the_audit_table_with_new_ids(spark, small_shop, target):
+    first, second = (rows_of(refresh.full_refresh(spark, small_shop, target)) for _ in range(2))
+    (_, _, entries, _), *others = first
+    assert second == [("audit", "rejected_rows", 2 * entries, None), *others]
+    assert Warehouse(spark, target).read(AUDIT_TABLE).select("id").distinct().count() == 2 * entries
+
+
+def test_an_unknown_column_fails_the_refresh_before_anything_is_written(spark, shop, target):
+    source = shop()
+    sheet = arrow_table("delivery", [shipment("D1")]).append_column("note", [["fragile"]])
+    pq.write_table(sheet, f"{source}/sheet_delivery.parquet")
+    with pytest.raises(HeaderError, match="note"):
+        refresh.full_refresh(spark, source, target)
+    assert not Path(target).exists()
+
+
 @pytest.fixture
 def stopped_before_gold(spark, shop, target, monkeypatch):
     """The source of a refresh into `target` whose gold stage failed."""

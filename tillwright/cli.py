@@ -152,6 +152,9 @@ def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillwright")
     parser.add_argument("--master", help="Spark master, if spark-submit does not set one")
+    parser.add_argument(
+        "--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting"
+    )
     commands = parser.add_subparsers(dest="command", required=True)
 
     def command(action: Callable, *positional: str) -> argparse.ArgumentParser:
@@ -210,8 +213,9 @@ def main(argv: Sequence[str] | None = None) -> int:
         return 0
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tillwright").setLevel(logging.INFO)
+    spark = build_session(args.master, dict(setting.split("=", 1) for setting in args.conf))
     try:
-        args.action(build_session(args.master), args)
+        args.action(spark, args)
     except _EXPECTED_ERRORS as error:
         log.error("%s", error)
         return 1

@@ -48,7 +48,7 @@ def predict_days(past: DataFrame, deliveries: DataFrame) -> DataFrame:
             *_LANE, "median", "n", "estimate + effect AS estimate"
         )
     estimates = lanes.selectExpr(*_LANE, "greatest(estimate, 0) AS predicted_days")
-    return lookup(asked, estimates, _LANE, find_hot_keys=True).drop(*_LANE)
+    return lookup(asked, estimates, _LANE, salt_by="delivery_id", find_hot_keys=True).drop(*_LANE)
 
 
 def delivery_time_estimate(

@@ -75,7 +75,7 @@ def product_recommendations(
         spark,
         source,
         products=["product_id", "brand"],
-        orders=["customer_id", "product_id", "order_date"],
+        orders=["order_id", "customer_id", "product_id", "order_date"],
     )
     past = clean["orders"].where(F.col("order_date") < cutoff)
-    return recommend(lookup(past, clean["products"], "product_id", "inner"))
+    return recommend(lookup(past, clean["products"], "product_id", "inner", salt_by="order_id"))

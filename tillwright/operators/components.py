@@ -26,8 +26,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while not merges or not edges.isEmpty():
         merges.append(checkpoint_table(_first_neighbours(edges, step=len(merges))))
         edges = note_hot_keys(edges, ["a", "b"])
-        for end in ("a", "b"):
-            renamed = lookup(edges, merges[-1].toDF(end, "merged"), end, "inner")
+        for end, other in (("a", "b"), ("b", "a")):
+            renamed = lookup(edges, merges[-1].toDF(end, "merged"), end, "inner", salt_by=other)
             edges = renamed.drop(end).withColumnRenamed("merged", end)
         between = edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
         edges = checkpoint_table(between.distinct())
@@ -35,7 +35,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     labels = merges.pop()
     for earlier in reversed(merges):
         later = labels.toDF("component", "final")
-        labels = lookup(earlier, later, "component", find_hot_keys=True).selectExpr(
+        labels = lookup(earlier, later, "component", salt_by="node", find_hot_keys=True).selectExpr(
             "node", "coalesce(final, component) AS component"
         )
     return labels

@@ -34,7 +34,8 @@ def later_payments(deliveries: DataFrame, payments: DataFrame) -> DataFrame:
     Payments are counted per day first, so an order with many of both is not paired row by row.
     """
     days = payments.groupBy("order_id", "paymnt_date").agg(F.count("*").alias("payments"))
-    return lookup(deliveries, days, "order_id", "inner").where("deliver_date < paymnt_date")
+    paired = lookup(deliveries, days, "order_id", "inner", salt_by=SHEET_ROW)
+    return paired.where("deliver_date < paymnt_date")
 
 
 def audit_entries(rejected: Mapping[str, DataFrame], clean: Mapping[str, DataFrame]) -> DataFrame:

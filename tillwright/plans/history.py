@@ -67,8 +67,10 @@ def update_history(tx: Transaction, edits: DataFrame) -> None:
     touched = tx.append_new(_EVENTS, events, "edit_id").select("customer_id").distinct()
     starts = tx.read(_STARTS).selectExpr("customer_id", "struct(city, age) AS state")
     known = stack([starts, tx.read(_EVENTS)])
-    rebuilt = versions(lookup(known, touched, "customer_id", "left_semi", find_hot_keys=True))
-    untouched = lookup(tx.read(HISTORY), touched, "customer_id", "left_anti")
+    rebuilt = versions(
+        lookup(known, touched, "customer_id", "left_semi", salt_by="edit_id", find_hot_keys=True)
+    )
+    untouched = lookup(tx.read(HISTORY), touched, "customer_id", "left_anti", salt_by="version")
     tx.replace(HISTORY, stack([untouched, rebuilt]))
 
 

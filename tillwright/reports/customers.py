@@ -105,14 +105,15 @@ def group_duplicates(customers: DataFrame) -> DataFrame:
     )
     traits = accounts.selectExpr("customer_id AS a", "explode(array(by_email, by_person)) AS trait")
     traits = traits.where("trait IS NOT NULL")
-    shared = traits.groupBy("trait").agg(F.min("a").alias("b"), F.count("*").alias("accounts"))
-    ties = lookup(traits, shared.where("accounts > 1"), "trait", "inner", find_hot_keys=True)
+    firsts = traits.groupBy("trait").agg(F.min("a").alias("b"), F.count("*").alias("accounts"))
+    shared = firsts.where("accounts > 1")
+    ties = lookup(traits, shared, "trait", "inner", salt_by="a", find_hot_keys=True)
 
     linked = checkpoint(connected_components(ties.where("a != b"))).toDF("customer_id", "component")
     groups = linked.groupBy("component").agg(
         F.min("customer_id").alias("group_id"), F.count("*").alias("group_size")
     )
-    grouped = lookup(linked, groups, "component", find_hot_keys=True)
+    grouped = lookup(linked, groups, "component", salt_by="customer_id", find_hot_keys=True)
     return accounts.join(grouped, "customer_id", "left").selectExpr(
         "customer_id",
         "coalesce(group_id, customer_id) AS group_id",

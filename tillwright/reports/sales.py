@@ -79,7 +79,8 @@ def abc_classes(product_agg: DataFrame) -> DataFrame:
 
 def brand_lift(products: DataFrame, orders: DataFrame) -> DataFrame:
     """Per pair of brands with a common buyer: how much more often than by chance that happens."""
-    bought = lookup(orders, products.where("brand IS NOT NULL"), "product_id", "inner")
+    branded = products.where("brand IS NOT NULL")
+    bought = lookup(orders, branded, "product_id", "inner", salt_by="order_id")
     baskets = checkpoint(distinct_baskets(bought, "customer_id", "brand"))
     buyers = baskets.select(F.explode("items").alias("brand"), "owners").groupBy("brand").sum()
     pairs = pair_counts(baskets).toDF("brand_a", "brand_b", "shared_buyers")
@@ -144,7 +145,10 @@ def product_abc_classes(spark: SparkSession, source: str) -> DataFrame:
 def brand_affinity(spark: SparkSession, source: str) -> DataFrame:
     """Which brands the same customers buy more often than chance would have it."""
     clean = clean_tables(
-        spark, source, products=["product_id", "brand"], orders=["customer_id", "product_id"]
+        spark,
+        source,
+        products=["product_id", "brand"],
+        orders=["order_id", "customer_id", "product_id"],
     )
     return brand_lift(**clean)
 
