@@ -25,12 +25,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = checkpoint_table(edges.select("a", "b"))
     while not merges or not edges.isEmpty():
         merges.append(checkpoint_table(_first_neighbours(edges, step=len(merges))))
-        edges = note_hot_keys(edges, ["a", "b"])
-        for end, other in (("a", "b"), ("b", "a")):
-            renamed = lookup(edges, merges[-1].toDF(end, "merged"), end, "inner", salt_by=other)
-            edges = renamed.drop(end).withColumnRenamed("merged", end)
-        between = edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
-        edges = checkpoint_table(between.distinct())
+        edges = checkpoint_table(_edges_after(merges[-1], edges))
 
     labels = merges.pop()
     for earlier in reversed(merges):
@@ -49,3 +44,12 @@ def _first_neighbours(edges: DataFrame, step: int) -> DataFrame:
         "explode(array(a, b)) AS node", f"least({rank('a')}, {rank('b')}) AS first"
     )
     return ends.groupBy("node").agg(F.min("first")["node"].alias("component"))
+
+
+def _edges_after(merges: DataFrame, edges: DataFrame) -> DataFrame:
+    """The distinct edges that remain between the merged nodes."""
+    edges = note_hot_keys(edges, ["a", "b"]).withColumn("edge", F.xxhash64("a", "b"))
+    for end in ("a", "b"):
+        renamed = lookup(edges, merges.toDF(end, "merged"), end, "inner", salt_by="edge")
+        edges = renamed.drop(end).withColumnRenamed("merged", end)
+    return edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()

@@ -138,19 +138,18 @@ def orders_vs_deliveries(
     slices: DataFrame, products: DataFrame, orders: DataFrame, delivery: DataFrame
 ) -> DataFrame:
     """Orders and completed deliveries, each in its own month. A delivery follows its order."""
-    delivered = delivery.where("delivery_status = 'Delivered'")
-    events = stack(
-        [
-            orders.withColumns({"month": month_of("order_date"), "is_order": F.lit(True)}),
-            delivered.withColumns({"month": month_of("deliver_date"), "is_order": F.lit(False)}),
-        ]
+    placed = orders.withColumns({"month": month_of("order_date"), "orders": F.lit(1)})
+    delivered = (
+        delivery.where("delivery_status = 'Delivered'")
+        .groupBy(*_FILTERED, "city", "age", month_of("deliver_date").alias("month"))
+        .agg(F.count("*").alias("deliveries"))
     )
     return (
-        _slice_orders(events.where("month IS NOT NULL"), products, slices)
+        _slice_orders(stack([placed, delivered]).where("month IS NOT NULL"), products, slices)
         .groupBy("slice_id", "month")
         .agg(
-            F.count_if("is_order").alias("total_orders"),
-            F.count_if(~F.col("is_order")).alias("total_deliveries"),
+            count_sum("orders").alias("total_orders"),
+            count_sum("deliveries").alias("total_deliveries"),
         )
     )
 
