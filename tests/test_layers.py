@@ -14,10 +14,12 @@ from tests.helpers import ask, assert_same_table, rows_of
 from tests.shops import arrow_table, customer, order, payment, product, shipment
 from tillwright import jobs
 from tillwright.operators.coercion import HeaderError
+from tillwright.operators.frames import literal_frame
 from tillwright.plans import bronze, refresh, silver
 from tillwright.plans.audit import AUDIT_TABLE
 from tillwright.plans.cleaning import judge
-from tillwright.schemas import PAYMENTS, SHEETS
+from tillwright.reports.audit_history import restore_payloads
+from tillwright.schemas import ORDERS, PAYMENTS, SHEETS
 from tillwright.sources.inputs import read_input
 from tillwright.sources.warehouse import Warehouse
 
@@ -123,6 +125,32 @@ def test_audit_entries_hold_the_whole_typed_row(spark, hostile_shop, refreshed):
     assert_same_table(refreshed.read(AUDIT_TABLE).select(columns), entries.select(columns))
 
 
+def test_audited_orders_are_restored_as_they_were_rejected(hostile_shop, refreshed):
+    restored = restore_payloads(refreshed.read(AUDIT_TABLE), ORDERS)
+    rejected = "SELECT * EXCLUDE (sheet_row) FROM judged_orders WHERE reason <> 'NULL total_amount'"
+    assert_same_table(restored.select(*ORDERS.columns, "reason"), ask(hostile_shop, rejected))
+
+
+def test_an_odd_json_member_leaves_the_others_intact(spark):
+    # Deliberately corrupted payloads, made up for the test.
+    expected = {
+        '{"total_amount": 1.005, "order_id": " O\\u0031"}': (" O1", Decimal("1.01")),
+        '{"order_id": "O1", "total_amount": -2.675e0, "x": 1, "x": 2}': ("O1", Decimal("-2.68")),
+        '{"order_id": 7, "total_amount": 5}': (None, 5),
+        '{"order_id": "O1", "total_amount": "5"}': ("O1", None),
+        '{"order_id": "O1", "total_amount": 1e400}': ("O1", None),
+        '{"ORDER_ID": "O1"}': (None, None),
+        "{'order_id': 'O1'}": (None, None),
+        '{"order_id": "O1"}}': (None, None),
+        '{"order_id": "O1"': (None, None),
+    }
+    rows = [(number, "orders", "any", text) for number, text in enumerate(expected)]
+    schema = "id int, table_name string, reason string, row_data string"
+    history = literal_frame(spark, rows, schema)
+    restored = restore_payloads(history, ORDERS)["id", "order_id", "total_amount"]
+    assert [row[1:] for row in rows_of(restored)] == list(expected.values())
+
+
 def test_appending_keeps_history_and_gives_greater_ids(spark, hostile_shop):
     table = silver.audit_append(spark, hostile_shop)
     history = read_input(spark, hostile_shop, "audit_history")

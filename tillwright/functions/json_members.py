@@ -2,31 +2,34 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tillwright.schemas import DATE, FLAG, TEXT
 
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _ISO_DATE = r"^(?!0000)\d{4}-\d\d-\d\d\z"
 
 
-def parse_json(text: Column | str) -> Column:
-    """JSON text as a variant; null unless the whole text is one JSON value.
+def parse_members(text: str, names: Iterable[str]) -> Column:
+    """The named members of the JSON object in the column `text`, for `member` to read.
 
-    The parser stops after the first value and ignores any rest, so the text is parsed inside an
-    array in which an end marker has to follow it.
+    Spark's parser stops after the first value and ignores any rest, so the text is parsed inside
+    a wrapper in which an end marker has to follow it.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"end"]')))
-    complete = F.try_variant_get(wrapped, "$[1]", "string") == "end"
-    return F.when(complete, F.try_variant_get(wrapped, "$[0]", "variant"))
+    members = ", ".join(f"{name} variant" for name in dict.fromkeys(names))
+    wrapped = F.concat(F.lit('{"object":'), text, F.lit(',"complete":true}'))
+    return F.from_json(wrapped, f"object struct<{members}>, complete boolean", _STRICT)
 
 
-def member(document: Column, name: str, sql_type: str) -> Column:
+def member(parsed: Column, name: str, sql_type: str) -> Column:
     """Text and dates from JSON strings, flags from booleans, anything else from numbers."""
-    path = f"$.{name}"
-    json_type = F.schema_of_variant(F.try_variant_get(document, path, "variant"))
+    value = F.when(parsed["complete"], parsed["object"][name])
+    json_type = F.schema_of_variant(value)
     if sql_type in (TEXT, DATE):
-        text = F.when(json_type == "STRING", F.try_variant_get(document, path, TEXT))
+        text = F.when(json_type == "STRING", value.try_cast(TEXT))
         return text if sql_type == TEXT else F.regexp_substr(text, F.lit(_ISO_DATE)).try_cast(DATE)
     fits = json_type.rlike("^BOOLEAN" if sql_type == FLAG else "^(BIGINT|DECIMAL|DOUBLE)")
-    return F.when(fits, F.try_variant_get(document, path, sql_type))
+    return F.when(fits, value.try_cast(sql_type))

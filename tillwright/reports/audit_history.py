@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwright.functions.json_members import member, parse_json
+from tillwright.functions.json_members import member, parse_members
 from tillwright.functions.measures import count_sum
 from tillwright.operators.frames import stack, stack_tables
 from tillwright.operators.joins import lookup
@@ -68,24 +68,25 @@ def run_trend(history: DataFrame) -> DataFrame:
 def restore_payloads(history: DataFrame, sheet: Sheet) -> DataFrame:
     """One table's audit entries as typed rows again, with the parent date of a date rule."""
     evidence = [Field(rule.evidence, DATE) for rule in RULES[sheet.name] if rule.evidence]
-    members = [
-        member(F.col("document"), field.name, field.sql_type).alias(field.name)
-        for field in (*sheet.fields, *evidence)
-    ]
-    entries = history.where(F.col("table_name") == sheet.name)
-    return entries.withColumn("document", parse_json("row_data")).select("id", "reason", *members)
+    fields = [*sheet.fields, *evidence]
+    members = [member(F.col("parsed"), f.name, f.sql_type).alias(f.name) for f in fields]
+    return (
+        history.where(F.col("table_name") == sheet.name)
+        .withColumn("parsed", parse_members("row_data", [field.name for field in fields]))
+        .select("id", "reason", *members)
+    )
 
 
 def resolution_status(history: DataFrame, judged: Mapping[str, DataFrame]) -> DataFrame:
     """Per key that was ever rejected: its record, and whether it is clean, failing or absent."""
     keys = [
-        F.when(F.col("table_name") == name, member(F.col("document"), sheet.key, TEXT))
+        F.when(F.col("table_name") == name, member(F.col("parsed"), sheet.key, TEXT))
         for name, sheet in SHEETS.items()
     ]
     # Exploding one element is a barrier that keeps the null filter from parsing the JSON again.
     row_key = F.explode(F.array(F.coalesce(*keys)))
     records = (
-        history.withColumn("document", parse_json("row_data"))
+        history.withColumn("parsed", parse_members("row_data", [s.key for s in SHEETS.values()]))
         .withColumn("row_key", row_key)
         .where("row_key IS NOT NULL")
         .groupBy("table_name", "row_key")
