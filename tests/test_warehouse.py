@@ -68,6 +68,14 @@ def test_merges_equal_a_dictionary_before_and_after_compaction(spark, warehouse)
     assert len(warehouse.snapshot().tables["t.a"].patches) == 1
 
 
+def test_a_row_appended_after_its_key_was_deleted_is_visible(spark, warehouse):
+    row = literal_frame(spark, [(0, "again")], "id bigint, label string")
+    with warehouse.transaction() as tx:
+        tx.merge("t.a", row, "id", remove=F.lit(True))
+        tx.append("t.a", row)
+    assert rows_of(warehouse.read("t.a"))[:2] == [(0, "again"), (1, "old")]
+
+
 def test_small_parts_are_combined_and_the_large_one_is_left_alone(spark, warehouse, monkeypatch):
     monkeypatch.setattr("tillwright.sources.warehouse.MAX_PARTS", 3)
     (large,) = warehouse.snapshot().tables["t.a"].parts

@@ -201,11 +201,16 @@ class Transaction(Snapshot):
         log.info("%s: wrote %d rows", name, part.row_count)
 
     def append(self, name: str, rows: DataFrame | Part) -> None:
-        """Add rows by column name, creating the table if it is absent. Old files stay as is."""
+        """Add rows by column name, creating the table if it is absent.
+
+        Old files stay as they are, unless there are patches, which must not cover newer rows.
+        """
         if name not in self.tables:
             self.replace(name, rows)
             return
         table = self._matching_table(name, rows.schema)
+        if table.patches:
+            self.compact(name)
         part = rows if isinstance(rows, Part) else self.write(name, rows)
         if part.row_count:
             table.parts[part.path] = part.row_count
@@ -253,7 +258,8 @@ class Transaction(Snapshot):
         if len(table.parts) > MAX_PARTS:
             smallest = sorted(table.parts, key=table.parts.get)[: MAX_PARTS // 2 + 1]
             folders = {path: table.parts.pop(path) for path in smallest}
-            self.append(name, self._scan(folders, StructType.fromJson(table.schema)))
+            part = self.write(name, self._scan(folders, StructType.fromJson(table.schema)))
+            table.parts[part.path] = part.row_count
 
     def drop(self, name: str) -> None:
         """Forget a table if it exists. Its folders become unlisted."""
