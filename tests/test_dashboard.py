@@ -2,10 +2,12 @@
 
 import pytest
 
-from tests.helpers import ask, assert_same_table, rows_of
+from tests.helpers import ask, assert_same_table, executed_plan, rows_of
 from tests.shops import customer, order, product
 from tillwright.operators import slicing
+from tillwright.plans.refresh import full_refresh
 from tillwright.reports import dashboard
+from tillwright.sources.inputs import read_input
 
 
 @pytest.mark.parametrize(
@@ -43,3 +45,17 @@ def test_slices_too_large_to_broadcast_give_the_same_figures(spark, small_shop,
     monkeypatch.setattr(slicing, "BROADCAST_BYTES", 0)
     expected = ask(small_shop, "FROM dashboard_kpis")
     assert_same_table(dashboard.dashboard_kpis(spark, small_shop), expected)
+
+
+def test_stored_facts_are_used_until_silver_changes(spark, hostile_shop, shop, target):
+    full_refresh(spark, hostile_shop, target)
+    dashboard.dashboard_source_refresh(spark, target, target)
+    assert "Join" not in executed_plan(dashboard.dashboard_kpi_cube(spark, target))
+    slices = read_input(spark, hostile_shop, "dashboard_slices")
+    for job in (dashboard.dashboard_kpis, dashboard.dashboard_net_revenue):
+        assert_same_table(job(spark, target, slices), ask(hostile_shop, f"FROM {job.__name__}"))
+
+    later = shop(customers=[customer("C1")], orders=[order("O1")])
+    full_refresh(spark, later, target)
+    expected = ask(later, "FROM dashboard_kpi_cube")
+    assert_same_table(dashboard.dashboard_kpi_cube(spark, target), expected)

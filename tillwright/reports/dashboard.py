@@ -18,7 +18,7 @@ from tillwright.operators.joins import lookup
 from tillwright.operators.slicing import in_slices
 from tillwright.plans.cleaning import clean_tables
 from tillwright.sources.inputs import read_input
-from tillwright.sources.warehouse import Warehouse
+from tillwright.sources.warehouse import Snapshot, Warehouse
 
 CUSTOMER_FILTERS = {"cities": "city", "age_groups": "age_group"}
 PRODUCT_FILTERS = {"brands": "brand"}
@@ -35,6 +35,8 @@ INPUTS = {
     "delivery": [*_FILTERED, "city", "age", "deliver_date", "delivery_status"],
 }
 
+FACTS_TABLE = "dashboard.orders"
+
 # 2^14 registers give a standard error of 0.8% in about 8 KB.
 SKETCH_PRECISION = 14
 
@@ -66,13 +68,7 @@ def _slice_customers(customers: DataFrame, slices: DataFrame) -> DataFrame:
     return in_slices(customers.withColumn("age_group", age_group()), slices, CUSTOMER_FILTERS)
 
 
-def _slice_orders(orders: DataFrame, products: DataFrame, slices: DataFrame) -> DataFrame:
-    return in_slices(order_facts(orders, products), slices, ORDER_FILTERS)
-
-
-def kpis(
-    slices: DataFrame, customers: DataFrame, products: DataFrame, orders: DataFrame
-) -> DataFrame:
+def kpis(slices: DataFrame, customers: DataFrame, facts: DataFrame) -> DataFrame:
     """The headline figures. Repeat customers are those with two orders, whatever their flag."""
     population = (
         _slice_customers(customers, slices)
@@ -83,7 +79,7 @@ def kpis(
         )
     )
     activity = (
-        _slice_orders(orders, products, slices)
+        in_slices(facts, slices, ORDER_FILTERS)
         .groupBy("slice_id", "customer_id")
         .agg(
             F.count("*").alias("orders"),
@@ -144,8 +140,9 @@ def orders_vs_deliveries(
         .groupBy(*_FILTERED, "city", "age", month_of("deliver_date").alias("month"))
         .agg(F.count("*").alias("deliveries"))
     )
+    events = order_facts(stack([placed, delivered]).where("month IS NOT NULL"), products)
     return (
-        _slice_orders(stack([placed, delivered]).where("month IS NOT NULL"), products, slices)
+        in_slices(events, slices, ORDER_FILTERS)
         .groupBy("slice_id", "month")
         .agg(
             count_sum("orders").alias("total_orders"),
@@ -156,11 +153,11 @@ def orders_vs_deliveries(
 
 def revenue_by_category(slices: DataFrame, products: DataFrame, orders: DataFrame) -> DataFrame:
     """Revenue of clean products per product name, with category and overall totals."""
-    sold = _slice_orders(orders, products.withColumn("is_clean", F.lit(True)), slices)
+    sold = order_facts(orders, products.withColumn("is_clean", F.lit(True))).where("is_clean")
     levels = ["slice_id", "category", "product_name"]
     level = F.expr("decode(grouping_id(), 0, 'product', 1, 'category', 'total')")
     return (
-        sold.where("is_clean")
+        in_slices(sold, slices, ORDER_FILTERS)
         .groupBy(*levels)
         .agg(F.count("*").alias("orders"), F.sum("total_amount").alias("amount"))
         .groupingSets([levels, levels[:2], levels[:1]], *levels)
@@ -191,10 +188,10 @@ def category_ratings(slices: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
-def net_revenue(slices: DataFrame, products: DataFrame, orders: DataFrame) -> DataFrame:
+def net_revenue(slices: DataFrame, products: DataFrame, facts: DataFrame) -> DataFrame:
     """Revenue beside list price per product, unsold ones included, and summed per brand."""
     sales = (
-        _slice_orders(orders, products, slices)
+        in_slices(facts, slices, ORDER_FILTERS)
         .groupBy("slice_id", "product_id")
         .agg(F.count("*").alias("orders"), F.sum("total_amount").alias("amount"))
     )
@@ -250,9 +247,9 @@ def kpi_cube(facts: DataFrame) -> DataFrame:
     )
 
 
-def filter_options(customers: DataFrame, products: DataFrame, orders: DataFrame) -> DataFrame:
+def filter_options(customers: DataFrame, products: DataFrame, facts: DataFrame) -> DataFrame:
     """Every value that a filter offers, with the orders and revenue behind it, possibly 0."""
-    facts = order_facts(orders, products).withColumn("year", F.col("order_year").cast("string"))
+    facts = facts.withColumn("year", F.col("order_year").cast("string"))
     buyers = customers.withColumn("age_group", age_group())
     option = ["filter_name", "value"]
     offered = [
@@ -292,36 +289,56 @@ def active_customers_by_period(sketches: DataFrame) -> DataFrame:
     )
 
 
-def _clean(spark: SparkSession, source: str, *names: str) -> dict[str, DataFrame]:
-    return clean_tables(spark, source, **{name: INPUTS[name] for name in names})
+def _inputs(spark: SparkSession, source: str, *names: str) -> dict[str, DataFrame]:
+    """The named clean tables, and under the name "facts" the `order_facts`.
+
+    A warehouse's stored facts save both joins, and are used for as long as silver is unchanged.
+    """
+    stored = Warehouse(spark, source).snapshot()
+    joins_needed = "facts" in names and stored.marks.get(FACTS_TABLE) != _silver_folders(stored)
+    needed = {*names, "products", "orders"} if joins_needed else names
+    tables = clean_tables(spark, source, **{n: INPUTS[n] for n in INPUTS if n in needed})
+    if joins_needed:
+        tables["facts"] = order_facts(tables["orders"], tables["products"])
+    elif "facts" in names:
+        tables["facts"] = stored.read(FACTS_TABLE)
+    return {name: tables[name] for name in names}
+
+
+def _silver_folders(stored: Snapshot) -> list[str]:
+    return stored.folders(["silver.customers", "silver.products", "silver.orders"])
 
 
 def _sliced(
     spark: SparkSession, source: str, slices: DataFrame | None, *names: str
 ) -> dict[str, DataFrame]:
-    """The named clean tables, and the given slices or else the source's saved ones."""
+    """The named `_inputs`, and the given slices or else the source's saved ones."""
     if slices is None:
         slices = read_input(spark, source, "dashboard_slices")
-    return {"slices": slices, **_clean(spark, source, *names)}
+    return {"slices": slices, **_inputs(spark, source, *names)}
 
 
 def dashboard_source_refresh(
     spark: SparkSession, source: str, target: str | None = None
 ) -> DataFrame:
     """Replace the order-level table behind the dashboard, stored in one folder per year."""
-    facts = order_facts(**_clean(spark, source, "products", "orders")).select(
+    built_from = _silver_folders(Warehouse(spark, source).snapshot())
+    facts = order_facts(**_inputs(spark, source, "products", "orders")).select(
         *("order_id", "customer_id", "product_id", "order_date", "order_year", "total_amount"),
         *("order_status", "age_group", "city", "customer_satisfaction_score"),
         *("product_name", "category", "brand", "rating"),
     )
-    return Warehouse(spark, target).publish("dashboard.orders", facts, ["order_year"])
+    with Warehouse(spark, target).transaction() as tx:
+        tx.replace(FACTS_TABLE, tx.write(FACTS_TABLE, facts, partition_by=["order_year"]))
+        tx.marks[FACTS_TABLE] = built_from
+    return tx.read(FACTS_TABLE)
 
 
 def dashboard_kpis(
     spark: SparkSession, source: str, slices: DataFrame | None = None
 ) -> DataFrame:
     """Customers, orders, active and repeat customers and three averages, per slice."""
-    return kpis(**_sliced(spark, source, slices, "customers", "products", "orders"))
+    return kpis(**_sliced(spark, source, slices, "customers", "facts"))
 
 
 def dashboard_new_customers(
@@ -363,23 +380,23 @@ def dashboard_net_revenue(
     spark: SparkSession, source: str, slices: DataFrame | None = None
 ) -> DataFrame:
     """Revenue against list prices per slice, product and brand. Nothing is deducted."""
-    return net_revenue(**_sliced(spark, source, slices, "products", "orders"))
+    return net_revenue(**_sliced(spark, source, slices, "products", "facts"))
 
 
 def dashboard_kpi_cube(spark: SparkSession, source: str) -> DataFrame:
     """Order figures for every combination of one value, or all values, of the four filters."""
-    return kpi_cube(order_facts(**_clean(spark, source, "products", "orders")))
+    return kpi_cube(**_inputs(spark, source, "facts"))
 
 
 def dashboard_filter_options(spark: SparkSession, source: str) -> DataFrame:
     """The values that each of the four filters offers, with the orders behind each."""
-    return filter_options(**_clean(spark, source, "customers", "products", "orders"))
+    return filter_options(**_inputs(spark, source, "customers", "products", "facts"))
 
 
 def approx_active_customers(
     spark: SparkSession, source: str, target: str | None = None
 ) -> DataFrame:
     """Store monthly customer sketches per brand, and estimate any period's customers from them."""
-    sketches = monthly_sketches(order_facts(**_clean(spark, source, "products", "orders")))
+    sketches = monthly_sketches(**_inputs(spark, source, "facts"))
     stored = Warehouse(spark, target).publish("dashboard.customer_sketches", sketches)
     return active_customers_by_period(stored)

@@ -12,7 +12,7 @@ from __future__ import annotations
 import json
 import logging
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
 
@@ -88,10 +88,10 @@ class Warehouse:
         yield changes
         changes.commit()
 
-    def publish(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Create or replace one table, and return it as stored."""
         with self.transaction() as tx:
-            tx.replace(name, tx.write(name, rows, partition_by))
+            tx.replace(name, rows)
         return tx.read(name)
 
     def write_folder(self, path: str, rows: DataFrame, partition_by: Sequence[str]) -> None:
@@ -144,6 +144,11 @@ class Snapshot:
         """A token that changes when the table is replaced, but not when it is only changed."""
         return self.tables[name].generation if name in self.tables else None
 
+    def folders(self, names: Iterable[str]) -> list[str]:
+        """The folders of those of the named tables that exist; any change to them shows here."""
+        tables = [self.tables[name] for name in names if name in self.tables]
+        return [path for table in tables for path in (*table.parts, *table.patches)]
+
     def register_views(self) -> None:
         """Make every table a temporary view for SQL: `silver.orders` becomes `silver_orders`."""
         for name in self.tables:
@@ -152,11 +157,7 @@ class Snapshot:
     def unlisted_folders(self) -> list[str]:
         """Data folders that no table uses any more, for a retention job to expire."""
         folder = self.warehouse.folder
-        used = {
-            path.split("/")[1]
-            for table in self.tables.values()
-            for path in (*table.parts, *table.patches)
-        }
+        used = {path.split("/")[1] for path in self.folders(self.tables)}
         return [folder.path(f"data/{name}") for name in folder.children("data") if name not in used]
 
     def _scan(self, folders: dict[str, int], schema: StructType) -> DataFrame:
