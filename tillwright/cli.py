@@ -150,6 +150,7 @@ def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """One subcommand per action, named after it and described by its docstring."""
     parser = argparse.ArgumentParser(prog="tillwright")
     parser.add_argument("--master", help="Spark master, if spark-submit does not set one")
     parser.add_argument(
@@ -164,6 +165,13 @@ def build_parser() -> argparse.ArgumentParser:
             added.add_argument(name)
         return added
 
+    _add_layer_commands(command)
+    commands.add_parser("jobs", help="List the jobs and reports that can be run by name.")
+    _add_job_commands(command)
+    return parser
+
+
+def _add_layer_commands(command: Callable[..., argparse.ArgumentParser]) -> None:
     generate = command(_generate, "source")
     generate.add_argument("--rows", type=int, default=SheetGenerator.rows)
     generate.add_argument("--clean-share", type=float, default=SheetGenerator.clean_share)
@@ -172,14 +180,16 @@ def build_parser() -> argparse.ArgumentParser:
     command(_refresh, "source", "warehouse")
     bronze = command(_bronze, "source", "warehouse")
     bronze.add_argument("--strict", action="store_true", help="fail rather than set rows aside")
-    for stage in (_silver, _gold, _export, _profile):
-        command(stage, "warehouse")
+    for action in (_silver, _gold, _export, _profile, _unlisted):
+        command(action, "warehouse")
+    command(_compact, "warehouse", "table")
 
     publish = command(_publish, "warehouse", "url")
     publish.add_argument("--layer", default="gold", choices=["bronze", "silver", "audit", "gold"])
     publish.add_argument("--connections", type=int, default=Database.connections)
 
-    commands.add_parser("jobs", help="List the jobs and reports that can be run by name.")
+
+def _add_job_commands(command: Callable[..., argparse.ArgumentParser]) -> None:
     run = command(_run)
     run.add_argument("job", choices=jobs.catalog(), metavar="job")
     run.add_argument("source", help="a folder of raw inputs, or a warehouse for reports")
@@ -189,6 +199,7 @@ def build_parser() -> argparse.ArgumentParser:
     for flag in ("--age-groups", "--cities", "--brands"):
         filters.add_argument(flag, nargs="+")
     filters.add_argument("--years", type=int, nargs="+")
+
     for query in (run, command(_sql, "warehouse", "query")):
         query.add_argument("--output", help="write the result to this new Parquet folder")
         query.add_argument("--show", type=int, default=20, help="rows to print otherwise")
@@ -200,12 +211,9 @@ def build_parser() -> argparse.ArgumentParser:
     stream.add_argument("--silver", help="another warehouse to read customers and products from")
     stream.add_argument("--interval", help='keep running, with a batch every "1 minute", say')
 
-    command(_compact, "warehouse", "table")
-    command(_unlisted, "warehouse")
-    return parser
-
 
 def main(argv: Sequence[str] | None = None) -> int:
+    """Run one command, and return the exit status."""
     args = build_parser().parse_args(argv)
     if args.command == "jobs":
         for name, job in jobs.catalog().items():

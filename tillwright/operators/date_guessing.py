@@ -35,16 +35,8 @@ def guess_dates(cells: DataFrame, column: Sequence[str], text: str) -> DataFrame
     * 'ambiguous' if the column's votes chose between several;
     * 'unreadable' otherwise, also for incomplete dates such as a month without a day.
     """
-    undated = F.regexp_replace(F.lower(text), _TIME, "")
-    parts = F.split(F.regexp_replace(undated, _COMPACT, "$1-$2-$3"), _SEPARATOR)
-    texts = checkpoint(
-        cells.groupBy(*column, text)
-        .agg(F.count("*").alias("_cells"))
-        .withColumns({"_declared": date_value(text), "_parts": parts})
-        .withColumns({order: _read_in_order(*places) for order, places in FIELD_ORDERS.items()})
-        .withColumn("_dates", F.array_compact(F.array(*FIELD_ORDERS)))
-        .drop("_parts")
-    )
+    counted = cells.groupBy(*column, text).agg(F.count("*").alias("_cells"))
+    texts = checkpoint(_with_readings(counted, text))
     votes = texts.groupBy(*column).agg(
         *(
             F.expr(f"sum(if(size(_dates) = 1 AND {order} IS NOT NULL, _cells, 0)) AS _{order}")
@@ -76,6 +68,18 @@ def guess_dates(cells: DataFrame, column: Sequence[str], text: str) -> DataFrame
     )
 
 
+def _with_readings(texts: DataFrame, text: str) -> DataFrame:
+    """Add the `_declared` date, one date per field order, and the list of those `_dates`."""
+    day_only = F.regexp_replace(F.lower(text), _TIME, "")
+    parts = F.split(F.regexp_replace(day_only, _COMPACT, "$1-$2-$3"), _SEPARATOR)
+    return (
+        texts.withColumns({"_declared": date_value(text), "_parts": parts})
+        .withColumns({order: _read_in_order(*places) for order, places in FIELD_ORDERS.items()})
+        .withColumn("_dates", F.array_compact(F.array(*FIELD_ORDERS)))
+        .drop("_parts")
+    )
+
+
 def _read_in_order(year_at: int, month_at: int, day_at: int) -> Column:
     """The date that three `_parts` spell in one field order, or null."""
     year, month, day = (f"get(_parts, {place})" for place in (year_at, month_at, day_at))

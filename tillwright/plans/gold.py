@@ -85,6 +85,7 @@ def gold_tables(spark: SparkSession, source: str) -> dict[str, DataFrame]:
 
 
 def stored_gold(stored: Snapshot) -> dict[str, DataFrame]:
+    """Both stored aggregates by name."""
     return {name: stored.read(f"gold.{name}") for name in GOLD_KEYS}
 
 

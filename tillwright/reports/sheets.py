@@ -110,8 +110,7 @@ def _cell_fate(field: Field, sheet: Sheet) -> Column:
 
 
 def dominant_values(raw: DataFrame, columns: Sequence[str], share: float = 0.01) -> DataFrame:
-    """The trimmed values that fill at least `share` of all rows, from one pass and no shuffle
-    of keys.
+    """The trimmed values that fill at least `share` of all rows, without shuffling any of them.
 
     Frequent-item sketches count to within an eighth of `share` of the rows, so a cut at three
     quarters of `share` keeps every dominant value and none that is half as frequent.

@@ -51,6 +51,7 @@ class Sheet:
         return [self.key, *(field.name for field in self.fields if field.sql_type != TEXT)]
 
     def columns_of(self, sql_type: str) -> list[str]:
+        """The names of the columns with one stored type."""
         return [field.name for field in self.fields if field.sql_type == sql_type]
 
 

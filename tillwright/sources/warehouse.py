@@ -5,6 +5,8 @@ folders under `data/` and then publish one small JSON file under `_commits/` tha
 folders make up each table. Readers follow the newest commit and never see a half-finished job;
 a job that dies leaves only unlisted folders behind. One writer at a time is assumed, and a
 commit that finds its number taken fails.
+
+This is only bookkeeping about folders. All reading, writing and merging is plain Spark.
 """
 
 from __future__ import annotations
@@ -48,6 +50,7 @@ class Part:
     schema: StructType
 
     def select(self, *columns: str) -> Part:
+        """The same files, read with only these columns."""
         return replace(self, schema=StructType([self.schema[name] for name in columns]))
 
 
@@ -95,6 +98,7 @@ class Warehouse:
         return tx.read(name)
 
     def write_folder(self, path: str, rows: DataFrame, partition_by: Sequence[str]) -> None:
+        """Write a new data folder. Every write of a transaction goes through here."""
         rows.write.partitionBy(*partition_by).parquet(self.folder.path(path))
 
 
@@ -138,6 +142,7 @@ class Snapshot:
         return {name.removeprefix(f"{layer}."): self.read(name) for name in names}
 
     def read_part(self, part: Part) -> DataFrame:
+        """The rows of a part, whether or not a table lists it."""
         return self._scan({part.path: part.row_count}, part.schema)
 
     def generation(self, name: str) -> str | None:
@@ -267,6 +272,7 @@ class Transaction(Snapshot):
         self.tables.pop(name, None)
 
     def commit(self) -> None:
+        """Publish all changes and marks at once, as the next commit file."""
         version = self.version + 1
         tables = {name: asdict(table) for name, table in sorted(self.tables.items())}
         commit = json.dumps({"version": version, "marks": self.marks, "tables": tables})
