@@ -40,7 +40,7 @@ SHAPES = {
     "ssn": r"\d{3}-\d\d-\d{4}",
     "card": r"\d{13,19}|\d{4}(?: \d{4}){3}|\d{4}(?:-\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}",
     "phone": r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}"
-    r"|\+\d{1,3}(?:[ .-]\(?\d{1,8}\)?){1,5}|\+\d{8,15}",
+    r"|\+\d{1,3}(?:[ .-](?:\(\d{1,4}\)|\d{1,8})){1,5}|\+\d{8,15}",
 }
 _NAMED_SHAPES = "|".join(f"(?P<{kind}>{shape})" for kind, shape in SHAPES.items())
 _VALUE = re.compile(rf"(?<!\w)(?:{_NAMED_SHAPES})(?:(?!\w)|(?=T\d\d:))", re.ASCII)
