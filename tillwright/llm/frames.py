@@ -25,9 +25,17 @@ def keyed(docs: DataFrame, *more: Column) -> DataFrame:
     return docs.select(document_key(docs).alias("doc"), text.alias("text"), *more)
 
 
+def hashed(per_document: DataFrame) -> DataFrame:
+    """Store narrow rows for a join to the texts, as the side that tasks hold in a hash table.
+
+    They grow with the corpus, so they are not broadcast, and the texts stream past unsorted.
+    """
+    return stored(per_document).hint("shuffle_hash")
+
+
 def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The rows of `docs`, with all their columns, whose key is not in `unwanted.doc`."""
-    keys = stored(unwanted.select("doc"))
+    keys = hashed(unwanted.select("doc").distinct())
     return docs.join(keys, document_key(docs) == keys["doc"], "left_anti")
 
 

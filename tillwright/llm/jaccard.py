@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from tillwright.llm.batches import list_array, map_batches, text_bytes
-from tillwright.llm.frames import DOC, CountedKeys, document_key, keyed, stored, without
+from tillwright.llm.frames import DOC, CountedKeys, document_key, hashed, keyed, stored
 from tillwright.llm.hashing import is_space, mix, window_hashes, word_hashes
 from tillwright.operators.components import connected_components
 from tillwright.operators.joins import lookup, note_hot_keys
@@ -105,9 +105,9 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
     Of rows with the same id and text, one stays.
     """
-    firsts = without(docs, similarity_classes(docs, similarity).where("doc != first"))
-    packed = firsts.select(document_key(firsts).alias("doc"), F.struct("*").alias("row"))
-    return first_per_group(packed, ["doc"], ["doc"]).select("row.*")
+    later = hashed(similarity_classes(docs, similarity).where("doc != first").select("doc"))
+    packed = docs.select(document_key(docs).alias("doc"), F.struct("*").alias("row"))
+    return first_per_group(packed.join(later, "doc", "left_anti"), ["doc"], ["doc"]).select("row.*")
 
 
 def _describe(batch: pa.RecordBatch, similarity: Similarity) -> list:

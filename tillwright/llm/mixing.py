@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwright.llm.frames import document_key, stored
+from tillwright.llm.frames import document_key, hashed, stored
 from tillwright.operators.frames import repeat_rows
 from tillwright.operators.joins import lookup, note_hot_keys
 from tillwright.operators.ranking import scan_in_order
@@ -75,8 +75,8 @@ class Mix:
         half of it is taken. Repeated rows get the mean of their counts.
         """
         times = F.round(F.try_divide(F.sum("taken"), F.sum("size"))).cast("int").alias("times")
-        counts = stored(self.usage().groupBy("doc").agg(times).where("times > 0"))
-        copies = counts.select(F.explode(F.array_repeat("doc", "times")).alias("doc"))
+        counts = self.usage().groupBy("doc").agg(times)
+        copies = hashed(counts.select(F.explode(F.array_repeat("doc", "times")).alias("doc")))
         return docs.join(copies, document_key(docs) == copies["doc"]).select(docs["*"])
 
 
