@@ -148,4 +148,4 @@ def _looks_live(value: str) -> bool:
 def _looks_random(value: str) -> bool:
     """Whether capitals, small letters and digits all occur, and alternate more than in a name."""
     has_all = all(re.search(kind, value) for kind in ("[A-Z]", "[a-z]", "[0-9]"))
-    return has_all and len(re.findall("[A-Z]?[a-z]+|[A-Z]+|[0-9]+", value)) >= 0.3 * len(value)
+    return has_all and len(re.findall("[A-Z]?[a-z]+|[A-Z]+|[0-9]+", value)) >= len(value) / 3
