@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tillwright.session import checkpoint_table, shuffle_partitions
@@ -60,17 +60,26 @@ class CountedKeys:
     """
 
     def __init__(self, counts: DataFrame, key: str):
-        self.table, self.key = stored(counts), key
-        self.total = self.table.agg(F.sum("n_rows")).first()[0] or 0
+        seen = Observation()
+        figures = F.sum("n_rows").alias("total"), F.max("n_rows").alias("most")
+        self.table, self.key = stored(counts.observe(seen, *figures)), key
+        self.total, self.most = seen.get["total"] or 0, seen.get["most"] or 0
         slots = 4 * shuffle_partitions(counts.sparkSession)
-        self._salts = F.ceil(F.col("n_rows") / max(self.total / slots, FEWEST_ROWS_PER_SALT))
+        rows_per_salt = max(self.total / slots, FEWEST_ROWS_PER_SALT)
+
+        self._salts = F.lit(1)
+        if self.most > rows_per_salt:
+            # Each of these keys holds more than 1/slots of the rows, which bounds their number.
+            hot = self.table.where(F.col("n_rows") > rows_per_salt)
+            tiers = hot.groupBy(F.ceil(F.log2(F.col("n_rows") / rows_per_salt)))
+            for power, hashes in tiers.agg(F.collect_list(F.xxhash64(key))).collect():
+                listed = ", ".join(f"{value}L" for value in hashes)
+                in_tier = F.expr(f"xxhash64({key}) IN ({listed})")
+                self._salts = F.when(in_tier, 2**power).otherwise(self._salts)
 
     def join(self, rows: DataFrame, salt_by: str, other: DataFrame | None = None) -> DataFrame:
-        """Inner join of `rows` to the table, or to `other` rows that carry its `n_rows`."""
-        # A key with several salts holds more than 1/slots of the rows: at most `slots` keys do.
-        hot = self.table.select(self.key, self._salts.alias("_salts")).where("_salts > 1")
-        salt = F.pmod(F.xxhash64(salt_by), F.coalesce("_salts", F.lit(1)))
-        salted = rows.join(F.broadcast(hot), self.key, "left").withColumn("_salt", salt)
+        """Inner join of `rows` to the table, or to `other` rows with the same key."""
+        salted = rows.withColumn("_salt", F.pmod(F.hash(salt_by), self._salts))
         every_salt = F.explode(F.sequence(F.lit(0), self._salts - 1))
         copied = (self.table if other is None else other).withColumn("_salt", every_salt)
-        return salted.drop("_salts").join(copied, [self.key, "_salt"]).drop("_salt")
+        return salted.join(copied, [self.key, "_salt"]).drop("_salt")

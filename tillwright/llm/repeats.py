@@ -15,7 +15,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
@@ -90,7 +90,7 @@ def repeat_groups(
     )
 
 
-def _row_count():
+def _row_count() -> Column:
     return F.count("*").alias("n_rows")
 
 
@@ -111,11 +111,10 @@ def _occurrences(texts: DataFrame, report: Report, min_bytes: int, most: int) ->
     # Where all suffixes of a bucket are equal, its one interval is known without their bytes.
     alone = F.col("n_rows") == F.col("bucket_size")
     whole = variants.table.where(alone).selectExpr(
-        "variant", "variant AS repeat", "0 AS offset", "length AS n_bytes", "n_rows"
+        "variant", "variant AS repeat", "0 AS offset", "length AS n_bytes"
     )
-    differing = variants.table.where(~alone)
-    scanned = _scan(_with_text(differing, texts), report, min_bytes, most, _PART_WINDOWS)
-    found = stored(scanned.join(differing.select("variant", "n_rows"), "variant"))
+    differing = _with_text(variants.table.where(~alone), texts)
+    found = _scan(differing, report, min_bytes, most, _PART_WINDOWS)
     return variants.join(segments, "doc", found.unionByName(whole)).selectExpr(
         "doc",
         "repeat",
@@ -143,21 +142,19 @@ def _scan(
     variants: DataFrame, report: Report, min_bytes: int, most: int, steps: Sequence[int]
 ) -> DataFrame:
     """Scan the buckets of up to `most` variants; split the others and scan their parts."""
-    sizes = variants.groupBy("bucket").agg(_row_count())
-    crowded = CountedKeys(sizes.where(F.col("n_rows") > most), "bucket")
-    if not crowded.total or not steps:
+    sizes = CountedKeys(variants.groupBy("bucket").agg(_row_count()), "bucket")
+    if sizes.most <= most or not steps:
         return _scan_buckets(variants, report, min_bytes)
 
-    sized = CountedKeys(sizes, "bucket").join(variants, "variant")
-    found = stored(_scan_buckets(sized.where(F.col("n_rows") <= most), report, min_bytes))
+    sized = sizes.join(variants, "variant")
+    found = _scan_buckets(sized.where(F.col("n_rows") <= most), report, min_bytes)
     split = partial(_split, min_bytes=min_bytes, windows=steps[0])
-    parts = stored(map_rows(crowded.join(variants, "variant").select(*_VARIANT), split, _PARTS))
+    parts = stored(map_rows(sized.where(F.col("n_rows") > most).select(*_VARIANT), split, _PARTS))
     distinct = parts.groupBy("bucket", "variant", "lead", "text").agg(
         F.sum("n_copies").alias("n_copies"), _row_count()
     )
     distinct = CountedKeys(distinct, "variant")
     in_parts = _scan(distinct.table.drop("n_rows"), report, min_bytes, most, steps[1:])
-    in_parts = in_parts.join(distinct.table.select("variant", "n_rows"), "variant")
     in_parents = distinct.join(parts.select("parent", "shift", "variant"), "parent", in_parts)
     return found.unionByName(
         in_parents.selectExpr("parent AS variant", "repeat", "shift + offset AS offset", "n_bytes")
@@ -173,7 +170,7 @@ def _scan_buckets(variants: DataFrame, report: Report, min_bytes: int) -> DataFr
 
     buckets = variants.groupBy("bucket").agg(F.collect_list(F.struct(*_VARIANT)).alias("members"))
     lists = buckets.selectExpr(*(f"members.{name} AS {name}_list" for name in _VARIANT))
-    return map_rows(lists, scan, _FOUND)
+    return stored(map_rows(lists, scan, _FOUND))
 
 
 def _repeat_members(stretches, names: list[bytes], texts: list[bytes]) -> Iterator[tuple]:
