@@ -2,7 +2,7 @@
 
 Every cell is a function of the seed, the table, the row number and the column. The result does
 not depend on partitioning or retries, and a child recomputes its parent's date instead of
-joining to it, so generating needs no shuffle at all. All names are invented.
+joining to it, so generating needs no shuffle at all. Labels are numbered, as in "category 07".
 """
 
 from __future__ import annotations
@@ -17,22 +17,14 @@ from pyspark.sql import functions as F
 from tillwright.schemas import SHEET_ROW, SHEETS
 from tillwright.session import concurrently
 
-FIRST_NAMES = ("Ansa", "Bero", "Cilia", "Davo", "Elvi", "Farin", "Gita", "Holm", "Ines", "Joris")
-LAST_NAMES = ("Aldry", "Brenk", "Corve", "Dunmor", "Esker", "Falk", "Grell", "Hask", "Ivo", "Jarn")
-CITIES = (
-    *("Ashmere", "Brindle Bay", "Coldharrow", "Dunwick", "Elmsgate"),
-    *("Fernhollow", "Greystow", "Highmarsh", "Ironford", "Juniper Cross"),
-)
-STYLES = ("Everyday", "Tailored", "Relaxed", "Vintage", "Light", "Padded", "Woven", "Slim")
-ARTICLES = ("Tee", "Jeans", "Blouse", "Gown", "Boot", "Tote", "Watch", "Scarf", "Coat", "Cap")
-CATEGORIES = (
-    *("Tops", "Denim", "Shirts", "Dresses", "Shoes"),
-    *("Bags", "Watches", "Scarves", "Coats", "Hats"),
-)
-BRANDS = ("Arvo", "Belk & Dorn", "Cindra", "Dovra", "Eske", "Fjor", "Galen", "Hexa", "Iver", "Juno")
-PAYMENT_TYPES = ("Credit Card", "Debit Card", "Wallet", "Bank Transfer", "Cash")
-CARRIERS = ("Kestrel Post", "Longhaul", "Mapleway", "Northline")
-GRADES = ("Poor", "Average", "Good", "Excellent")
+# How many different values each kind of label has.
+LABEL_COUNTS = {
+    **dict.fromkeys(["first", "last", "city", "category", "brand"], 10),
+    "article": 8_000,
+    "method": 5,
+    "carrier": 4,
+    "grade": 4,
+}
 
 # The status values that the reports know, and the placeholder of junk rows.
 ORDER_STATUSES = ("Delivered", "Pending", "Cancelled")
@@ -95,12 +87,13 @@ class SheetGenerator:
         )
 
     def _customer(self, row: _Draws) -> tuple[dict, dict]:
-        first, last = row.choice("first_name", FIRST_NAMES), row.choice("last_name", LAST_NAMES)
+        first, last = row.label("first"), row.label("last")
+        address = F.format_string("%s.%s.%d@shop.example", first, last, row.number)
         sound = {
             "first_name": first,
             "last_name": last,
-            "email": F.lower(F.format_string("%s.%s%d@shop.example", first, last, row.number)),
-            "city": row.choice("city", CITIES),
+            "email": F.replace(address, F.lit(" ")),
+            "city": row.label("city"),
             "signup_date": row.day,
             "age": row.integer("age", 18, 70),
             "customer_satisfaction_score": row.integer("score", 1, 10),
@@ -110,16 +103,15 @@ class SheetGenerator:
         return sound, {"email": bad_email, "age": row.integer("age", 100, 999)}
 
     def _product(self, row: _Draws) -> tuple[dict, dict]:
-        words = row.choice("style", STYLES), row.choice("article", ARTICLES), row.number % 100
         sound = {
-            "name": F.concat_ws(" ", *words),
-            "category": row.choice("category", CATEGORIES),
+            "name": row.label("article"),
+            "category": row.label("category"),
             "price": row.decimal("price", *USUAL_MONEY, places=2),
             "stock": row.integer("stock", 0, 500),
             "rating": row.decimal("rating", 1, 5, places=1),
             "discount_percent": row.integer("discount", 0, 50),
             "return_rate": row.decimal("returns", 0, 10, places=1),
-            "brand": row.choice("brand", BRANDS),
+            "brand": row.label("brand"),
         }
         return sound, {"name": PLACEHOLDER, "price": row.decimal("price", *JUNK_MONEY, places=2)}
 
@@ -129,7 +121,7 @@ class SheetGenerator:
             "product_id": row.pick("products").key,
             "order_date": row.day,
             "total_amount": row.decimal("amount", *USUAL_MONEY, places=2),
-            "payment_type": row.choice("type", PAYMENT_TYPES),
+            "payment_type": row.label("method"),
             "order_status": row.choice("status", ORDER_STATUSES),
             "repeat_customer": row.chance("repeat", 0.3).cast("int"),
             "cancellation_flag": row.chance("cancelled", 0.1).cast("int"),
@@ -141,7 +133,7 @@ class SheetGenerator:
         sound = {
             "order_id": row.same_row("orders").key,
             "paymnt_date": row.day,
-            "payment_type": row.choice("type", PAYMENT_TYPES),
+            "payment_type": row.label("method"),
             "payment_status": row.choice("status", PAYMENT_STATUSES),
             "refund_flag": row.chance("refund", 0.05).cast("int"),
         }
@@ -151,9 +143,9 @@ class SheetGenerator:
         sound = {
             "order_id": row.same_row("orders").key,
             "deliver_date": row.day,
-            "delivery_partner": row.choice("carrier", CARRIERS),
+            "delivery_partner": row.label("carrier"),
             "delivery_status": row.choice("status", DELIVERY_STATUSES),
-            "customer_feedback": row.choice("grade", GRADES),
+            "customer_feedback": row.label("grade"),
         }
         return sound, {"delivery_status": PLACEHOLDER}
 
@@ -197,6 +189,9 @@ class _Draws:
     def choice(self, what: str, values: Sequence[str]) -> Column:
         return F.get(F.lit(list(values)), self.integer(what, 0, len(values) - 1).cast("int"))
 
+    def label(self, kind: str) -> Column:
+        return F.format_string(f"{kind} %02d", self.integer(kind, 1, LABEL_COUNTS[kind]))
+
     def pick(self, table: str) -> _Draws:
         """Any one row of another table, junk or not."""
         return _Draws(self.settings, table, self.integer(table, 1, self.settings.rows))
