@@ -43,6 +43,7 @@ SCHEMAS = {
         *((name, pa.list_(pa.string())) for name in ("age_groups", "cities", "brands")),
         ("years", pa.list_(pa.int32())),
     ],
+    "partner_dates": [("cell_id", pa.int64()), ("feed_id", pa.int64()), *_texts("cell")],
 }
 
 
@@ -178,6 +179,8 @@ def hostile_tables(seed: int) -> dict[str, list[dict]]:
         {"cities": [None]},
         {"brands": ["Nobody"]},
     ]
+    cells = [None, *_PADDING, *_ODD_DATES, *_ODD_NUMBERS]
+    tables["partner_dates"] = [{"feed_id": n % 3, "cell": cell} for n, cell in enumerate(cells)]
     return tables
 
 

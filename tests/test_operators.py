@@ -101,6 +101,16 @@ def test_dates_are_guessed_by_the_habit_of_their_column(spark):
         ("eu", "2022-06"): (None, None, "unreadable"),
         ("eu", "30.02.2021"): (None, None, "unreadable"),
         ("eu", "not so soon"): (None, None, "unreadable"),
+        ("eu", "12 junk 2020"): (None, None, "unreadable"),
+        ("eu", "3 Marbles 21"): (None, None, "unreadable"),
+        ("iso", "2021-01-11"): (date(2021, 1, 11), "year_first", "declared"),
+        ("iso", "2021-01-12"): (date(2021, 1, 12), "year_first", "declared"),
+        ("iso", "2021-01-13"): (date(2021, 1, 13), "year_first", "declared"),
+        ("iso", "12/25/2020"): (date(2020, 12, 25), "month_first", "declared"),
+        ("iso", "11/12/21"): (date(2021, 11, 12), "month_first", "ambiguous"),
+        ("iso", "25.12.2020"): (date(2020, 12, 25), "day_first", "recovered"),
+        ("iso", "26.12.2020"): (date(2020, 12, 26), "day_first", "recovered"),
+        ("iso", "11.12.21"): (date(2021, 12, 11), "day_first", "ambiguous"),
     }
     cells = literal_frame(spark, expected, "sheet string, cell string")
     assert {row[:2]: row[2:] for row in rows_of(guess_dates(cells, ["sheet"], "cell"))} == expected

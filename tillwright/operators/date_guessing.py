@@ -11,15 +11,23 @@ from tillwright.functions.cells import date_value
 from tillwright.operators.joins import lookup
 from tillwright.session import checkpoint
 
-_MONTHS = ["jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec"]
+_MONTHS = (
+    "january february march april may june july august september october november december"
+).split()
+_MONTH_NUMBERS = {"sept": 9} | {
+    spelling: number for number, name in enumerate(_MONTHS, 1) for spelling in (name, name[:3])
+}
 _TIME = r"[ t]\d\d?:\d\d(:\d\d(\.\d+)?)? ?([ap]m|z|[+-]\d\d:?\d\d)?\z"
 _COMPACT = r"^(\d{4})(\d\d)(\d\d)\z"
 _SEPARATOR = r"((?<=\d)(st|nd|rd|th))?[-./, ]+"
 # Two-digit years up to this one are taken as 20xx, later ones as 19xx.
 _LAST_RECENT_YEAR = 68
 
-# Where the year, the month and the day stand among a date's three parts.
-FIELD_ORDERS = {"year_first": (0, 1, 2), "month_first": (2, 0, 1), "day_first": (2, 1, 0)}
+# Where the year, the month and the day stand among a date's three parts. Without any vote, the
+# earlier order wins.
+FIELD_ORDERS = {"month_first": (2, 0, 1), "day_first": (2, 1, 0), "year_first": (0, 1, 2)}
+# The cells that vote on a text: those of its shape, then those with its separators, then all.
+_ELECTORATES = {"shape": ["_shape"], "separators": ["_separators"], "column": []}
 
 
 def guess_dates(cells: DataFrame, column: Sequence[str], text: str) -> DataFrame:
@@ -28,7 +36,8 @@ def guess_dates(cells: DataFrame, column: Sequence[str], text: str) -> DataFrame
     `column` names the columns that say which date column a cell belongs to. Each distinct text
     is read in all three field orders, with any separators, month names and short years. Texts
     that only one order can read vote for it, and a text that several can read takes the one
-    with most votes in its column. The status is
+    with most votes among the cells of its column that are written most like it. A leading
+    four-digit year says nothing about other shapes, so such cells do not vote. The status is
 
     * 'declared' if the ordinary typing reads the cell, which is never overruled;
     * 'recovered' if it has just one possible date;
@@ -37,18 +46,14 @@ def guess_dates(cells: DataFrame, column: Sequence[str], text: str) -> DataFrame
     """
     counted = cells.groupBy(*column, text).agg(F.count("*").alias("_cells"))
     texts = checkpoint(_with_readings(counted, text))
-    votes = texts.groupBy(*column).agg(
-        *(
-            F.expr(f"sum(if(size(_dates) = 1 AND {order} IS NOT NULL, _cells, 0)) AS _{order}")
-            for order in FIELD_ORDERS
-        )
-    )
     readings = [
-        f"nvl2({order}, struct(_{order} AS votes, '{order}' AS name, {order} AS date), NULL)"
-        for order in FIELD_ORDERS
+        f"""nvl2({order}, struct(
+                array({", ".join(f"_by_{name}.{order}" for name in _ELECTORATES)}) AS votes,
+                {-place} AS precedence, '{order}' AS name, {order} AS date), NULL)"""
+        for place, order in enumerate(FIELD_ORDERS)
     ]
     decided = (
-        lookup(texts, votes, column, "inner")
+        _with_votes(texts, column, text)
         .withColumn("_best", F.expr(f"greatest({', '.join(readings)})"))
         .selectExpr(
             *column,
@@ -68,12 +73,26 @@ def guess_dates(cells: DataFrame, column: Sequence[str], text: str) -> DataFrame
     )
 
 
+def _with_votes(texts: DataFrame, column: Sequence[str], text: str) -> DataFrame:
+    """Add, per electorate, a struct of the votes for each field order."""
+    casts_vote = "size(_dates) = 1 AND NOT startswith(_shape, '99')"
+    sums = (f"sum(if({casts_vote} AND {o} IS NOT NULL, _cells, 0)) AS {o}" for o in FIELD_ORDERS)
+    tally, voted = F.struct(*map(F.expr, sums)), texts
+    for name, alike in _ELECTORATES.items():
+        keys = [*column, *alike]
+        votes = texts.groupBy(*keys).agg(tally.alias(f"_by_{name}"))
+        voted = checkpoint(lookup(voted, votes, keys, "inner", salt_by=text, find_hot_keys=True))
+    return voted
+
+
 def _with_readings(texts: DataFrame, text: str) -> DataFrame:
     """Add the `_declared` date, one date per field order, and the list of those `_dates`."""
     day_only = F.regexp_replace(F.lower(text), _TIME, "")
     parts = F.split(F.regexp_replace(day_only, _COMPACT, "$1-$2-$3"), _SEPARATOR)
+    shape = F.regexp_replace(F.regexp_replace(day_only, "[a-z]+", "a"), r"\d\d?", "9")
     return (
-        texts.withColumns({"_declared": date_value(text), "_parts": parts})
+        texts.withColumns({"_declared": date_value(text), "_parts": parts, "_shape": shape})
+        .withColumn("_separators", F.translate("_shape", "a9", ""))
         .withColumns({order: _read_in_order(*places) for order, places in FIELD_ORDERS.items()})
         .withColumn("_dates", F.array_compact(F.array(*FIELD_ORDERS)))
         .drop("_parts")
@@ -85,7 +104,8 @@ def _read_in_order(year_at: int, month_at: int, day_at: int) -> Column:
     year, month, day = (f"get(_parts, {place})" for place in (year_at, month_at, day_at))
     century = f"if({year} <= '{_LAST_RECENT_YEAR}', '20', '19')"
     full_year = f"if(length({year}) = 2, {century} || {year}, {year})"
-    by_name = f"string(find_in_set(left({month}, 3), '{','.join(_MONTHS)}'))"
+    numbers = ", ".join(f"'{name}', '{number}'" for name, number in _MONTH_NUMBERS.items())
+    by_name = f"coalesce(map({numbers})[{month}], '0')"
     month_number = rf"if({month} RLIKE r'^\d\d?\z', {month}, {by_name})"
     return F.expr(
         rf"""CASE WHEN size(_parts) = 3

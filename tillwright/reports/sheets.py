@@ -15,7 +15,7 @@ from tillwright.operators.frames import literal_frame, stack, stack_tables
 from tillwright.operators.joins import lookup
 from tillwright.schemas import DATE, FLAG, SHEET_ROW, SHEETS, TEXT, Field, Sheet
 from tillwright.session import checkpoint_table, concurrently
-from tillwright.sources.inputs import read_sheet, read_sheets
+from tillwright.sources.inputs import read_input, read_sheet, read_sheets
 
 
 def repeated_keys(raw: DataFrame, sheet: Sheet) -> DataFrame:
@@ -169,3 +169,9 @@ def coerce_free_form_dates(spark: SparkSession, source: str) -> DataFrame:
         for column in SHEETS[name].columns_of(DATE)
     )
     return guess_dates(cells.where("cell IS NOT NULL"), ["table_name", "column_name"], "cell")
+
+
+def partner_feed_dates(spark: SparkSession, source: str) -> DataFrame:
+    """Every filled cell of the partners' date feeds, read the way its feed usually is."""
+    cells = read_input(spark, source, "partner_dates").withColumn("cell", trimmed("cell"))
+    return guess_dates(cells.where("cell IS NOT NULL"), ["feed_id"], "cell")
