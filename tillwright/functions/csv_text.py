@@ -25,10 +25,15 @@ def fields(record: Column) -> Column:
     return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
 
 
+def is_well_formed(content: Column) -> Column:
+    """Whether every quote and line break in the text stands where one may."""
+    return content.rlike(_WELL_FORMED)
+
+
 def records(content: Column) -> Column:
     """A file as an array of `fields`, without its empty lines; null if the form is broken."""
     lines = F.regexp_extract_all(content, F.lit(_RECORD), 0)
-    return F.when(content.rlike(_WELL_FORMED), F.transform(lines, fields))
+    return F.when(is_well_formed(content), F.transform(lines, fields))
 
 
 def unquote(field: Column) -> Column:

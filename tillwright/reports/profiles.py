@@ -15,7 +15,7 @@ from tillwright.plans.cleaning import clean_tables
 from tillwright.plans.gold import GOLD_KEYS, gold_tables
 from tillwright.plans.publish import export_csv, export_path
 from tillwright.session import checkpoint, concurrently
-from tillwright.sources.csv_files import read_csv
+from tillwright.sources.csv_files import inferred_columns, read_csv
 from tillwright.sources.warehouse import Transaction, Warehouse
 
 PERCENTS = (1, 5, 25, 50, 75, 95, 99)
@@ -56,18 +56,19 @@ def profile_exports(tx: Transaction) -> None:
     """Profile the gold CSV exports as another tool would find them, into `profile.*` tables."""
 
     def read(name: str) -> DataFrame:
-        return checkpoint(read_csv(tx.spark, export_path(tx.warehouse, name)))
+        texts = checkpoint(read_csv(tx.spark, export_path(tx.warehouse, name)))
+        return texts.select(*inferred_columns(texts), F.col(GOLD_KEYS[name]).alias("key_text"))
 
     tables = concurrently(tx.spark, read, GOLD_KEYS)
     profile = Profile(tables)
     results = {
-        "profile.columns": overview(tables),
+        "profile.columns": overview({name: rows.drop("key_text") for name, rows in tables.items()}),
         "profile.summary": profile.describe(),
         "profile.correlation": _correlations(tables),
         "profile.histogram": profile.histogram(),
         "profile.density": profile.density(),
         "profile.box": profile.box(),
-        "profile.outliers": profile.outliers(GOLD_KEYS),
+        "profile.outliers": profile.outliers(dict.fromkeys(tables, "key_text")),
     }
     concurrently(tx.spark, lambda name: tx.replace(name, results[name]), results)
 

@@ -2,105 +2,121 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillwright.functions import csv_text
+from tillwright.functions import cells, csv_text
 from tillwright.operators.coercion import HeaderError
 from tillwright.operators.joins import lookup
-from tillwright.operators.ranking import scan_in_order
+from tillwright.operators.ranking import first_per_group, scan_in_order
 from tillwright.schemas import SHEET_ROW, Sheet
 from tillwright.session import checkpoint_table
+from tillwright.sources.csv_records import fail_on_fault, read_records
 
 # Quotes are doubled, an empty field is null, and nothing is trimmed.
 DIALECT = {
+    "header": True,
+    "lineSep": "\n",
     "encoding": "UTF-8",
     "escape": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
 
-# A file is read from start to end by one task, so this number rises with its records.
-_MOST_RECORDS = 2**33
-_PLACE_IN_TASK = f"monotonically_increasing_id() % {_MOST_RECORDS}"
+_MOST_RECORDS = 2**40
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write a new folder of CSV files, each with a header. The folder must not exist."""
-    rows.write.csv(path, header=True, emptyValue="", lineSep="\n", **DIALECT)
+    rows.write.options(**DIALECT).csv(path, emptyValue="")
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    """Read a folder from `write_csv`. Without a `schema`, types are inferred from all rows."""
-    return spark.read.csv(
-        path,
-        schema,
-        header=True,
-        inferSchema=schema is None,
-        enforceSchema=False,
-        multiLine=True,
-        lineSep="\n",
-        mode="FAILFAST",
-        **DIALECT,
-    )
+    """Read a folder from `write_csv`. Without a `schema`, every column is text."""
+    reader = spark.read.options(**DIALECT)
+    return reader.csv(path, schema, enforceSchema=False, multiLine=True, mode="FAILFAST")
+
 
+def inferred_columns(texts: DataFrame) -> list[Column]:
+    """Each text column as the first of bigint, double and date that all its values read as.
 
-def read_sheet_csv(
-    spark: SparkSession, path: str, sheet: Sheet, line_end: str | None = None
-) -> DataFrame:
+    Numbers and dates are those of the worksheets. Spark's own inference takes `1D` for a number.
+    """
+    readings = {
+        name: [
+            cells.number_text(name).try_cast("bigint"),
+            cells.number_text(name).try_cast("double"),
+            cells.date_value(name),
+            F.col(cells.quoted(name)),
+        ]
+        for name in texts.columns
+    }
+    counts = texts.agg(*(F.array(*map(F.count, own)) for own in readings.values())).first()
+    return [
+        own[read.index(read[-1]) if read[-1] else -1].alias(name)
+        for (name, own), read in zip(readings.items(), counts, strict=True)
+    ]
+
+
+def read_sheet_csv(spark: SparkSession, path: str, sheet: Sheet) -> DataFrame:
     """Read a worksheet export, one file or a folder of them, as `sheet_row` and text cells.
 
-    Every file's first row is its own header, in any case, padding and order. Spark's reader
-    would apply one file's header to all, so fields are read by position and matched to columns
-    per file. Unless all files have a `sheet_row` column, rows are numbered in the order of the
-    file names and their records.
+    Every file's first record is its own header, in any case, padding and order. Unless all files
+    have a `sheet_row` column, rows are numbered in the order of the file names and their records.
 
-    Line ends are detected per file, which turns CRLF inside the cells of a CRLF file into LF;
-    name the `line_end` to keep them. As cells span lines, a file cannot be split over tasks, so
-    the export is parsed just once, into a scratch table.
+    Nothing is repaired or skipped. A header that does not fit raises `HeaderError`. Broken
+    quoting, a record with more or fewer fields than its header, and a missing or repeated
+    `sheet_row` raise `CsvFormatError`. Both name the file.
     """
-    one_too_many = range(len(sheet.columns) + 2)
-    by_position = ", ".join(f"_{number} string" for number in one_too_many)
-    records = spark.read.csv(
-        path, by_position, header=True, multiLine=True, lineSep=line_end, **DIALECT
-    ).selectExpr("array(*) AS record", "_metadata.file_path", f"{_PLACE_IN_TASK} AS place")
-
-    headers = _file_headers(spark, path, sheet)
+    records = read_records(spark, path)
+    headers = _file_headers(records, sheet)
     if headers.where(f"positions.{SHEET_ROW} < 0").isEmpty():
-        sheet_row = F.get("record", f"positions.{SHEET_ROW}").cast("bigint")
+        sheet_row = _cell(SHEET_ROW).try_cast("bigint")
     else:
-        numbered = scan_in_order(headers, [], ["file_path"], totals={"file_no": F.lit(1)})
-        headers = checkpoint_table(numbered)
-        sheet_row = (F.col("file_no") - 1) * _MOST_RECORDS + F.col("place") + 1
-
-    fits = F.expr("width IS NOT NULL AND get(record, width) IS NULL")
-    misfit = F.raise_error(F.concat(F.lit("A record does not match a header in "), "file_path"))
-    cells = lookup(records, headers, "file_path").select(
-        F.when(fits, sheet_row).otherwise(misfit).alias(SHEET_ROW),
-        *(F.get("record", f"positions.{name}").alias(name) for name in sheet.columns),
+        headers = checkpoint_table(scan_in_order(headers, [], ["file"], totals={"no": F.lit(1)}))
+        sheet_row = F.expr(f"(no - 1) * {_MOST_RECORDS} + record_no - header_no")
+
+    ragged = F.format_string("%d fields, but the header has %d", F.size("fields"), "width")
+    fault = F.when(F.size("fields") != F.col("width"), ragged).when(
+        sheet_row.isNull(), f"{SHEET_ROW} is not a whole number"
     )
-    return checkpoint_table(cells)
+    rows = checkpoint_table(
+        lookup(records, headers, "file", "inner", salt_by="record_no", find_hot_keys=True)
+        .where("record_no > header_no")
+        .withColumn("fields", csv_text.fields(F.col("text")))
+        .select(
+            *("file", "record_no", fault.alias("fault"), sheet_row.alias(SHEET_ROW)),
+            *(_cell(name).alias(name) for name in sheet.columns),
+        )
+    )
+    fail_on_fault(rows)
+    if repeated := rows.groupBy(SHEET_ROW).count().where("count > 1").first():
+        fault = F.when(F.col(SHEET_ROW) == repeated[0], f"{SHEET_ROW} {repeated[0]} is repeated")
+        fail_on_fault(rows.withColumn("fault", fault))
+    return rows.select(SHEET_ROW, *sheet.columns)
+
 
+def _cell(name: str) -> Column:
+    return F.nullif(csv_text.unquote(F.get("fields", f"positions.{name}")), F.lit(""))
 
-def _file_headers(spark: SparkSession, path: str, sheet: Sheet) -> DataFrame:
+
+def _file_headers(records: DataFrame, sheet: Sheet) -> DataFrame:
     """Where each file has the sheet's columns. A header that does not fit raises `HeaderError`."""
     columns = [SHEET_ROW, *sheet.columns]
-    candidates = (
-        spark.read.text(path)
-        .where(f"_metadata.file_block_start = 0 AND contains(lower(value), '{sheet.key}')")
-        .selectExpr("_metadata.file_path", "value", f"{_PLACE_IN_TASK} AS place")
-    )
-    names = csv_text.header_names(csv_text.fields(F.min_by("value", "place")))
-    headers = checkpoint_table(candidates.groupBy("file_path").agg(names.alias("names")))
+    names = csv_text.header_names(csv_text.fields(F.col("text"))).alias("names")
+    firsts = first_per_group(records, ["file"], ["record_no"])
+    headers = checkpoint_table(firsts.select("file", "record_no", names))
     fits = csv_text.header_fits(F.col("names"), columns, sheet.required_columns)
     if misfit := headers.where(~fits).first():
         raise HeaderError(
-            f"{misfit.file_path} has the header {misfit.names}. It needs "
+            f"{misfit.file} has the header {misfit.names}. It needs "
             f"{sheet.required_columns}, and may have each of {columns} once."
         )
     return headers.select(
-        "file_path",
+        "file",
+        F.col("record_no").alias("header_no"),
         F.size("names").alias("width"),
         csv_text.positions(F.col("names"), columns).alias("positions"),
     )
