@@ -56,7 +56,7 @@ def test_append_matches_columns_by_name_and_refuses_others(spark, warehouse):
     assert rows_of(warehouse.read("t.a"))[-2:] == [(99, "old"), (100, "new")]
 
 
-def test_merges_equal_a_dictionary_before_and_after_compaction(spark, warehouse):
+def test_merges_equal_a_dictionary_before_and_after_folding(spark, warehouse):
     expected = dict.fromkeys(range(100), "old")
     for step in range(MAX_PATCHES + 2):
         changes = [(step, f"back {step}"), (step + 1, None), (500, f"new {step}")]
@@ -65,7 +65,29 @@ def test_merges_equal_a_dictionary_before_and_after_compaction(spark, warehouse)
             tx.merge("t.a", rows, "id", remove=F.isnull("label"))
         expected.update(changes)
         assert rows_of(warehouse.read("t.a")) == [row for row in expected.items() if row[1]]
-    assert len(warehouse.snapshot().tables["t.a"].patches) == 1
+    assert len(warehouse.snapshot().tables["t.a"].patches) == 2
+
+
+def test_small_merges_leave_the_table_alone_until_they_add_up(spark, warehouse):
+    base = warehouse.snapshot().tables["t.a"].parts
+    with warehouse.transaction() as tx:
+        for key in range(50):
+            tx.merge("t.a", literal_frame(spark, [(key, "new")], "id bigint, label string"), "id")
+            assert len(tx.tables["t.a"].patches) <= MAX_PATCHES
+        assert tx.tables["t.a"].parts == base
+        assert [label for _, label in rows_of(tx.read("t.a"))] == ["new"] * 50 + ["old"] * 50
+        tx.merge("t.a", literal_frame(spark, [(50, "new")], "id bigint, label string"), "id")
+        assert tx.tables["t.a"].parts != base and not tx.tables["t.a"].patches
+
+
+def test_the_newest_commit_is_found_in_few_steps(spark, target, monkeypatch):
+    Path(target, "_commits").mkdir(parents=True)
+    for version in range(1, 1_001):
+        Path(target, "_commits", f"{version:012d}.json").write_text("{}")
+    exists, probes = Folder.exists, []
+    monkeypatch.setattr(Folder, "exists", lambda *args: probes.append(args) or exists(*args))
+    assert Warehouse(spark, target).snapshot().version == 1_000
+    assert len(probes) < 40
 
 
 def test_a_row_appended_after_its_key_was_deleted_is_visible(spark, warehouse):

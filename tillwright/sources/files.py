@@ -31,12 +31,8 @@ class Folder:
 
     def children(self, name: str) -> list[str]:
         """The sorted names of the entries of a subfolder."""
-        return [status.getPath().getName() for status in self._entries(name)]
-
-    def last_child(self, name: str) -> str | None:
-        """The last of `children`, without fetching the others from the JVM."""
-        entries = self._entries(name)
-        return entries[len(entries) - 1].getPath().getName() if len(entries) else None
+        entries = self._fs.globStatus(self._resolve(f"{name}/*"))
+        return [status.getPath().getName() for status in entries]
 
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._resolve(name))
@@ -67,9 +63,6 @@ class Folder:
     def _resolve(self, name: str):
         return self._hadoop_path(self.path(name))
 
-    def _entries(self, name: str):
-        return self._fs.globStatus(self._resolve(f"{name}/*"))
-
 
 @contextmanager
 def temporary_folder(spark: SparkSession) -> Iterator[str]:

@@ -29,7 +29,8 @@ from tillwright.sources.files import Folder
 
 log = logging.getLogger(__name__)
 
-# A merged table is rewritten once its patches pass this number, or this share of its rows.
+# Patches beyond this number are folded into each other. The table under them is rewritten only
+# once they pass this share of its rows.
 MAX_PATCHES = 8
 MAX_PATCH_SHARE = 0.5
 MAX_PARTS = 64
@@ -41,6 +42,10 @@ class MissingTableError(LookupError):
     """A job needs a table that no earlier job has stored."""
 
 
+def _commit_file(version: int) -> str:
+    return f"_commits/{version:012d}.json"
+
+
 @dataclass(frozen=True)
 class Part:
     """Rows that have been written to a folder, and that a table can be made of."""
@@ -63,7 +68,7 @@ class Table:
     generation: str
     parts: dict[str, int] = field(default_factory=dict)
     patches: dict[str, int] = field(default_factory=dict)
-    key: str | None = None
+    key: str | list[str] | None = None
 
 
 class Warehouse:
@@ -76,10 +81,20 @@ class Warehouse:
         self.spark = spark
         self.folder = Folder(spark, root or scratch_folder(spark, "warehouse"))
         self.run_id = run_id or uuid.uuid4().hex
+        self._known_version = 0
 
-    def snapshot(self) -> Snapshot:
-        """All tables as the newest commit has them."""
-        return Snapshot(self)
+    def snapshot(self, version: int | None = None) -> Snapshot:
+        """All tables as a commit has them, by default the newest."""
+        return Snapshot(self, version)
+
+    def newest_version(self) -> int:
+        """Commits are numbered without gaps, so doubling steps find the last without a listing."""
+        version, step = self._known_version, 1
+        while step:
+            found = self.folder.exists(_commit_file(version + step))
+            version, step = (version + step, step * 2) if found else (version, step // 2)
+        self._known_version = version
+        return version
 
     def read(self, name: str, or_empty: str | None = None) -> DataFrame:
         return self.snapshot().read(name, or_empty)
@@ -105,12 +120,11 @@ class Warehouse:
 class Snapshot:
     """A consistent view of all tables, and of the `marks` by which jobs note their progress."""
 
-    def __init__(self, warehouse: Warehouse):
+    def __init__(self, warehouse: Warehouse, version: int | None = None):
         self.warehouse = warehouse
         self.spark = warehouse.spark
-        newest = warehouse.folder.last_child("_commits")
-        commit = json.loads(warehouse.folder.read_text(f"_commits/{newest}")) if newest else {}
-        self.version: int = commit.get("version", 0)
+        self.version = version = warehouse.newest_version() if version is None else version
+        commit = json.loads(warehouse.folder.read_text(_commit_file(version))) if version else {}
         self.marks: dict = commit.get("marks", {})
         self.tables = {name: Table(**entry) for name, entry in commit.get("tables", {}).items()}
 
@@ -124,14 +138,9 @@ class Snapshot:
         rows = self._scan(table.parts, StructType.fromJson(table.schema))
         if not table.patches:
             return rows
-        patch_schema = StructType.fromJson(table.schema).add(_REMOVED, "boolean")
-        patches = stack(
-            self._scan({path: count}, patch_schema).withColumn("_patch", F.lit(number))
-            for number, (path, count) in enumerate(table.patches.items())
-        )
-        untouched = rows.join(patches.select(table.key), table.key, "left_anti")
-        if len(table.patches) > 1:
-            patches = first_per_group(patches, [table.key], [F.desc("_patch")])
+        patched_keys = self._scan(table.patches, rows.select(table.key).schema)
+        untouched = rows.join(patched_keys, table.key, "left_anti")
+        patches = self._folded(table, table.patches)
         return stack([untouched, patches.where(~F.col(_REMOVED))]).select(*rows.columns)
 
     def read_layer(self, layer: str) -> dict[str, DataFrame]:
@@ -165,6 +174,17 @@ class Snapshot:
         used = {path.split("/")[1] for path in self.folders(self.tables)}
         return [folder.path(f"data/{name}") for name in folder.children("data") if name not in used]
 
+    def _folded(self, table: Table, patches: dict[str, int]) -> DataFrame:
+        """Of consecutive patches, the newest row of each key."""
+        schema = StructType.fromJson(table.schema).add(_REMOVED, "boolean")
+        rows = stack(
+            self._scan({path: count}, schema).withColumn("_patch", F.lit(number))
+            for number, (path, count) in enumerate(patches.items())
+        )
+        if len(patches) > 1:
+            rows = first_per_group(rows, rows.select(table.key).columns, [F.desc("_patch")])
+        return rows.drop("_patch")
+
     def _scan(self, folders: dict[str, int], schema: StructType) -> DataFrame:
         paths = [self.warehouse.folder.path(path) for path, count in folders.items() if count]
         if not paths:
@@ -232,7 +252,9 @@ class Transaction(Snapshot):
         self.append(name, part)
         return self.read_part(part)
 
-    def merge(self, name: str, changes: DataFrame, key: str, remove: Column | None = None) -> None:
+    def merge(
+        self, name: str, changes: DataFrame, key: str | list[str], remove: Column | None = None
+    ) -> None:
         """Insert or replace rows by a unique, non-null `key`; delete them where `remove` holds.
 
         Only the changes are written, as a patch that readers lay over the table.
@@ -249,9 +271,10 @@ class Transaction(Snapshot):
             return
         table.patches[patch.path] = patch.row_count
         table.key, table.run_id = key, self.warehouse.run_id
-        patched, stored = sum(table.patches.values()), sum(table.parts.values())
-        if len(table.patches) > MAX_PATCHES or patched > MAX_PATCH_SHARE * stored:
+        if sum(table.patches.values()) > MAX_PATCH_SHARE * sum(table.parts.values()):
             self.compact(name)
+        elif len(table.patches) > MAX_PATCHES:
+            self._fold_newest_patches(name)
 
     def compact(self, name: str) -> None:
         """Rewrite a table's parts and patches as one part."""
@@ -276,7 +299,7 @@ class Transaction(Snapshot):
         version = self.version + 1
         tables = {name: asdict(table) for name, table in sorted(self.tables.items())}
         commit = json.dumps({"version": version, "marks": self.marks, "tables": tables})
-        self.warehouse.folder.create_text(f"_commits/{version:012d}.json", commit)
+        self.warehouse.folder.create_text(_commit_file(version), commit)
 
     def _write(
         self, name: str, rows: DataFrame, partition_by: Sequence[str], counters: Sequence[Column]
@@ -287,6 +310,15 @@ class Transaction(Snapshot):
         self.warehouse.write_folder(path, rows.observe(observation, *named), partition_by)
         return path, list(observation.get.values())
 
+    def _fold_newest_patches(self, name: str) -> None:
+        """Start at the first patch that the newer ones outweigh, so large ones are left alone."""
+        table = self.tables[name]
+        counts = list(table.patches.values())
+        first = next((n for n, count in enumerate(counts) if count <= sum(counts[n + 1 :])), -2)
+        newest = {path: table.patches.pop(path) for path in list(table.patches)[first:]}
+        folded = self.write(name, self._folded(table, newest))
+        table.patches[folded.path] = folded.row_count
+
     def _matching_table(self, name: str, schema: StructType) -> Table:
         table = self.tables[name]
         stored, given = (
