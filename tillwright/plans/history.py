@@ -70,8 +70,10 @@ def update_history(tx: Transaction, edits: DataFrame) -> None:
     rebuilt = versions(
         lookup(known, touched, "customer_id", "left_semi", salt_by="edit_id", find_hot_keys=True)
     )
-    untouched = lookup(tx.read(HISTORY), touched, "customer_id", "left_anti", salt_by="version")
-    tx.replace(HISTORY, stack([untouched, rebuilt]))
+    key = ["customer_id", "version"]
+    stored = lookup(tx.read(HISTORY), touched, "customer_id", "left_semi", salt_by="version")
+    changes = rebuilt.withColumn("rebuilt", F.lit(True)).join(stored.select(key), key, "full")
+    tx.merge(HISTORY, changes, key, remove=F.isnull("rebuilt"))
 
 
 def customer_history(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
