@@ -11,7 +11,7 @@ from tests.helpers import ask, assert_same_table, rows_of
 from tests.shops import arrow_table, customer, order
 from tillwright import jobs
 from tillwright.plans.audit import AUDIT_TABLE
-from tillwright.plans.silver import silver_customers
+from tillwright.plans.silver import silver_customers, silver_load
 from tillwright.sources.warehouse import Transaction, Warehouse
 from tillwright.streaming import runner
 from tillwright.streaming.live import start_live
@@ -81,3 +81,29 @@ def test_live_orders_are_routed_to_silver_audit_and_quarantine(spark, shop, targ
     ]
     audited = rows_of(warehouse.read(AUDIT_TABLE)["id", "reason"])
     assert [reason for _, reason in audited] == ["Invalid customer_id FK", "NULL order_id"]
+
+
+def test_a_live_order_does_not_double_one_that_a_refresh_stored(spark, shop, target, tmp_path):
+    stored = [order("O1 "), order("O2", total_amount="0")]
+    silver_load(spark, shop(customers=[customer("C1")], orders=stored), target)
+    warehouse, inbox = Warehouse(spark, target), Path(tmp_path, "inbox", "orders")
+    inbox.mkdir(parents=True)
+    pq.write_table(arrow_table("orders", map(order, ["O1", "O2", "O3"])), inbox / "0.parquet")
+    query = start_live(warehouse, "order_validation", str(inbox.parent))
+    query.awaitTermination()
+
+    assert rows_of(warehouse.read("silver.orders").select("order_id")) == [("O1",), ("O3",)]
+    assert [row[1] for row in rows_of(warehouse.read("bronze.orders"))] == ["O1 ", "O2", "O3"]
+    assert warehouse.read("quarantine.orders").where("reason = 'repeated key'").count() == 2
+    assert "rocksdbSstFileSize" in query.lastProgress.stateOperators[0].customMetrics
+
+
+def test_a_backlog_is_worked_off_in_several_batches(spark, target, tmp_path):
+    Path(tmp_path, "inbox").mkdir()
+    for number in range(3):
+        pq.write_table(arrow_table("orders", [order("O1")]), f"{tmp_path}/inbox/{number}.parquet")
+    warehouse = Warehouse(spark, target)
+    stream = runner.read_inbox(spark, f"{tmp_path}/inbox", "order_id string", batch_bytes=1)
+    query = runner.start_stream(warehouse, "copy", stream, lambda tx, rows: tx.append("t.a", rows))
+    query.awaitTermination()
+    assert (warehouse.snapshot().version, warehouse.read("t.a").count()) == (3, 3)

@@ -44,7 +44,9 @@ def validate_orders(
 ) -> StreamingQuery:
     """Route a stream of order sheet rows, in sheet order, to silver, audit or quarantine.
 
-    Each key's first loadable row is remembered for good, as a repeat may come at any time.
+    Each key's first loadable row is remembered for good, as a repeat may come at any time. A key
+    that another job has stored is a repeat too. Where there is a bronze table, it gets the
+    loadable rows, so that later jobs on bronze know them.
     """
     keyed = with_row_key(orders, ORDERS)
     typed = type_keeping_cells(keyed, ORDERS, trim=True)
@@ -53,14 +55,17 @@ def validate_orders(
     def route(tx: Transaction, batch: DataFrame) -> None:
         rows, state = runner.split_state(batch)
         rows, state = rows.select(*typed.columns), state.select(*firsts.columns)
+        state = state.join(_stored_keys(tx, state), "row_key", "left")
         judged = _judge_arrivals(rows, state, customers).withColumn("route", F.col("outcome"))
         routes = [KEPT, REJECTED, DROPPED, SET_ASIDE]
         parts = tx.write_split("silver.orders", judged, "route", routes)
         tx.append("silver.orders", parts[KEPT].select(*ORDERS.columns))
         tx.append("quarantine.orders", parts[SET_ASIDE].select(SHEET_ROW, "reason", "cells"))
         append_audit(tx, audit_entries({"orders": tx.read_part(parts[REJECTED])}, {}))
-        for part in parts.values():
+        for outcome, part in parts.items():
             tx.append(ORDER_OUTCOMES, part.select(SHEET_ROW, "order_id", "outcome", "reason"))
+            if outcome != SET_ASIDE and "bronze.orders" in tx.tables:
+                tx.append("bronze.orders", part.select(SHEET_ROW, *ORDERS.columns))
 
     stream = runner.beside_state(typed, firsts)
     return runner.start_stream(
@@ -68,11 +73,18 @@ def validate_orders(
     )
 
 
+def _stored_keys(tx: Transaction, arrived: DataFrame) -> DataFrame:
+    """Those `row_key`s of a batch that bronze or silver already has, marked `is_stored`."""
+    tables = (tx.read(f"{layer}.orders", "order_id string") for layer in ("bronze", "silver"))
+    keys = stack(with_row_key(rows, ORDERS).select("row_key") for rows in tables)
+    return only_keys_of(keys, arrived, "row_key").distinct().withColumn("is_stored", F.lit(True))
+
+
 def _judge_arrivals(typed: DataFrame, firsts: DataFrame, customers: DataFrame) -> DataFrame:
     """A batch's rows with their outcome, which is `SET_ASIDE` before any rule applies."""
     typed = note_hot_keys(typed, ["row_key", "customer_id"])
     matched = lookup(typed, firsts, "row_key", salt_by=SHEET_ROW)
-    tagged = with_fault(matched, is_repeat=F.col(SHEET_ROW) > F.col("first_position"))
+    tagged = with_fault(matched, is_repeat=F.expr(f"is_stored OR {SHEET_ROW} > first_position"))
     parents = {"customers": only_keys_of(customers, typed, "customer_id")}
     return judge("orders", tagged.withColumnRenamed("reason", "fault"), parents).selectExpr(
         *(SHEET_ROW, *ORDERS.columns, "parent_date", "cells"),
@@ -131,7 +143,8 @@ def stream_order_validation(spark: SparkSession, source: str) -> DataFrame:
     warehouse, orders = Warehouse(spark), read_sheet(spark, source, "orders")
     clean = clean_tables(spark, source, customers=["customer_id", "signup_date"])
     job = partial(validate_orders, warehouse, customers=checkpoint(clean["customers"]))
-    runner.replay(spark, job, {"orders": (orders, runner.batch_by_range(orders, SHEET_ROW))})
+    in_order = {"orders": (orders, runner.batch_by_range(orders, SHEET_ROW))}
+    runner.replay(spark, job, in_order, batch_bytes=None)
     return warehouse.read(ORDER_OUTCOMES, ORDER_OUTCOMES_SCHEMA)
 
 

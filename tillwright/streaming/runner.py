@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
@@ -16,14 +17,28 @@ from tillwright.sources.files import Folder, temporary_folder
 from tillwright.sources.warehouse import Transaction, Warehouse
 
 REPLAY_BATCHES = 3
+# A backlog is worked off in batches of at most this size.
+BATCH_BYTES = 16 << 30
+# State grows with the keys, so it is kept on disk and checkpointed by its changes. These apply
+# unless the session has settings of its own.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 _IS_STATE = "_is_state"
+_STARTING = threading.Lock()
 _PARTITIONS = "spark.sql.shuffle.partitions"
 
 
-def read_inbox(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+def read_inbox(
+    spark: SparkSession, path: str, schema: StructType | str, batch_bytes: int | None = BATCH_BYTES
+) -> DataFrame:
     """The Parquet files that arrive in a folder or its subfolders, as a stream."""
-    return spark.readStream.schema(schema).parquet(f"{path}/*")
+    limit = {"maxBytesPerTrigger": batch_bytes} if batch_bytes else {}
+    return spark.readStream.schema(schema).options(**limit).parquet(f"{path}/*")
 
 
 def start_stream(
@@ -65,21 +80,25 @@ def start_stream(
         .option("checkpointLocation", warehouse.folder.path(f"streams/{name}"))
         .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
     )
-    with _local_partitions(stream.sparkSession):
+    with _STARTING, _stream_defaults(stream.sparkSession):
         return writer.start()
 
 
 @contextmanager
-def _local_partitions(spark: SparkSession) -> Iterator[None]:
-    """Give an untuned local session one state partition per core, as streams never coalesce."""
-    untuned = runs_in_one_process(spark) and spark.conf.get(_PARTITIONS, None) is None
-    if untuned:
-        spark.conf.set(_PARTITIONS, spark.sparkContext.defaultParallelism)
+def _stream_defaults(spark: SparkSession) -> Iterator[None]:
+    """Fill in the settings that a starting stream copies, and take them back afterwards."""
+    defaults = dict(STATE_SETTINGS)
+    if runs_in_one_process(spark):
+        # Streams never coalesce, so an untuned local session gets one state partition per core.
+        defaults[_PARTITIONS] = spark.sparkContext.defaultParallelism
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, defaults[key])
     try:
         yield
     finally:
-        if untuned:
-            spark.conf.unset(_PARTITIONS)
+        for key in unset:
+            spark.conf.unset(key)
 
 
 def beside_state(rows: DataFrame, state: DataFrame) -> DataFrame:
@@ -112,11 +131,13 @@ def replay(
     spark: SparkSession,
     start: Callable[..., StreamingQuery],
     feeds: Mapping[str, tuple[DataFrame, Column]],
+    batch_bytes: int | None = BATCH_BYTES,
 ) -> None:
     """Backfill a streaming job from whole tables, each given with its rows' batch numbers.
 
     `start` takes one stream per feed, by name. It is started anew for each batch and so resumes
-    from its checkpoint, just as a scheduled run would.
+    from its checkpoint, just as a scheduled run would. A batch above `batch_bytes` arrives in
+    pieces, in no particular order.
     """
     folder = Folder(spark, scratch_folder(spark, "replay"))
 
@@ -126,7 +147,7 @@ def replay(
 
     concurrently(spark, stage, feeds)
     streams = {
-        name: read_inbox(spark, folder.path(f"inbox/{name}"), rows.schema)
+        name: read_inbox(spark, folder.path(f"inbox/{name}"), rows.schema, batch_bytes)
         for name, (rows, _) in feeds.items()
     }
     for number in range(REPLAY_BATCHES):
