@@ -19,6 +19,7 @@ from tillwright.plans import bronze, refresh, silver
 from tillwright.plans.audit import AUDIT_TABLE
 from tillwright.plans.cleaning import judge
 from tillwright.reports.audit_history import restore_payloads
+from tillwright.reports.fulfilment import order_fulfilment_mart
 from tillwright.schemas import ORDERS, PAYMENTS, SHEETS
 from tillwright.sources.inputs import read_input
 from tillwright.sources.warehouse import Warehouse
@@ -101,6 +102,26 @@ def test_the_first_failing_rule_decides_and_rejections_cascade(spark, shop, targ
     assert "2 entries for delivery, deliver_date < paymnt_date" in caplog.text
 
 
+def test_loading_one_silver_table_leaves_no_orphans_and_audits_nothing_twice(spark, shop, target):
+    others = {
+        "customers": [customer("C1"), customer("C2", age="300")],
+        "payments": [payment("Y1"), payment("Y2", "O2")],
+        "delivery": [shipment("D1"), shipment("D2", "O2")],
+    }
+    silver.silver_load(spark, shop(orders=[order("O1"), order("O2")], **others), target)
+    silver.silver_orders(spark, shop(orders=[order("O1")], **others), target)
+    stored = Warehouse(spark, target).snapshot()
+    for name in ("orders", "payments", "delivery"):
+        assert rows_of(stored.read(f"silver.{name}").select("order_id")) == [("O1",)]
+    mart = order_fulfilment_mart(spark, target)
+    assert rows_of(mart["order_id", "stage"]) == [("O1", "delivered")]
+    assert rows_of(stored.read(AUDIT_TABLE)["table_name", "reason"]) == [
+        ("customers", "Invalid age"),
+        ("delivery", "Invalid order_id FK"),
+        ("payments", "Invalid order_id FK"),
+    ]
+
+
 def test_cleaning_silver_again_removes_nothing(refreshed):
     clean = refreshed.snapshot().read_layer("silver")
     for name, rows in clean.items():
@@ -143,6 +164,9 @@ def test_an_odd_json_member_leaves_the_others_intact(spark):
         "{'order_id': 'O1'}": (None, None),
         '{"order_id": "O1"}}': (None, None),
         '{"order_id": "O1"': (None, None),
+        '{"order_id": "O1"}, "x": 1': (None, None),
+        '{"order_id": "O1"}, {"_seal": "1"}]': (None, None),
+        '[{"order_id": "O1"}]': (None, None),
     }
     rows = [(number, "orders", "any", text) for number, text in enumerate(expected)]
     schema = "id int, table_name string, reason string, row_data string"

@@ -16,17 +16,23 @@ _ISO_DATE = r"^(?!0000)\d{4}-\d\d-\d\d\z"
 def parse_members(text: str, names: Iterable[str]) -> Column:
     """The named members of the JSON object in the column `text`, for `member` to read.
 
-    Spark's parser stops after the first value and ignores any rest, so the text is parsed inside
-    a wrapper in which an end marker has to follow it.
+    Spark's parser stops after the first value and ignores any rest. So the text is parsed as the
+    first entry of a list whose second must be the text's own hash, which no text can supply.
     """
     members = ", ".join(f"{name} variant" for name in dict.fromkeys(names))
-    wrapped = F.concat(F.lit('{"object":'), text, F.lit(',"complete":true}'))
-    return F.from_json(wrapped, f"object struct<{members}>, complete boolean", _STRICT)
+    seal = F.xxhash64(text).cast(TEXT)
+    wrapped = F.concat(F.lit("["), text, F.lit(',{"_seal":"'), seal, F.lit('"}]'))
+    entries = F.from_json(wrapped, f"array<struct<{members}, _seal string>>", _STRICT)
+
+    def sealed(parsed: Column) -> Column:
+        return F.when(F.get(parsed, 1)["_seal"] == seal, F.get(parsed, 0))
+
+    return F.transform(F.array(entries), sealed)[0]
 
 
 def member(parsed: Column, name: str, sql_type: str) -> Column:
     """Text and dates from JSON strings, flags from booleans, anything else from numbers."""
-    value = F.when(parsed["complete"], parsed["object"][name])
+    value = parsed[name]
     json_type = F.schema_of_variant(value)
     if sql_type in (TEXT, DATE):
         text = F.when(json_type == "STRING", value.try_cast(TEXT))

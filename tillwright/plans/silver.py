@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Container, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,11 +21,14 @@ from tillwright.sources.warehouse import Part, Transaction, Warehouse
 log = logging.getLogger(__name__)
 
 
-def load_silver(tx: Transaction, bronze: Mapping[str, DataFrame]) -> dict[str, dict[str, Part]]:
+def load_silver(
+    tx: Transaction, bronze: Mapping[str, DataFrame], audited: Container[str] = SHEETS
+) -> dict[str, dict[str, Part]]:
     """Replace the silver tables of trimmed `bronze`, parents first, and audit the rejections.
 
     Each table is judged and written once, split by outcome. The kept part is the silver table
-    and the parent of the next; the rejected part feeds the audit table. Returns those parts.
+    and the parent of the next; the rejected part of an `audited` table feeds the audit table.
+    Returns those parts.
     """
     parts, clean = {}, {}
 
@@ -41,7 +44,7 @@ def load_silver(tx: Transaction, bronze: Mapping[str, DataFrame]) -> dict[str, d
 
     # Products have no parent and no child, so they are cleaned beside the chain of the others.
     concurrently(tx.spark, load, ["products", "delivery"])
-    rejected = {name: tx.read_part(parts[name][REJECTED]) for name in bronze}
+    rejected = {name: tx.read_part(parts[name][REJECTED]) for name in bronze if name in audited}
     audit.append_audit(tx, audit.audit_entries(rejected, clean))
     return parts
 
@@ -67,9 +70,18 @@ def silver_load(spark: SparkSession, source: str, target: str | None = None) ->
 
 
 def _load_one(spark: SparkSession, source: str, target: str | None, name: str) -> DataFrame:
-    """Replace a silver table along with its ancestors, so that its references stay valid."""
+    """Replace a silver table and its ancestors, and judge its stored descendants again.
+
+    So every reference stays valid. The ancestors' rejections are left to their own jobs.
+    """
+    tables = derived_bronze(read_sheets(spark, source, with_ancestors([name])))
     with Warehouse(spark, target).transaction() as tx:
-        load_silver(tx, derived_bronze(read_sheets(spark, source, with_ancestors([name]))))
+        descendants = {
+            other: tx.read(f"silver.{other}").withColumn(SHEET_ROW, F.xxhash64(sheet.key))
+            for other, sheet in SHEETS.items()
+            if other != name and name in with_ancestors([other]) and f"silver.{other}" in tx.tables
+        }
+        load_silver(tx, tables | descendants, audited=[name, *descendants])
     return tx.read(f"silver.{name}")
 
 

@@ -16,8 +16,8 @@ from tillwright.sources.warehouse import Warehouse
 def follow_orders(orders: DataFrame, payments: DataFrame, delivery: DataFrame) -> DataFrame:
     """Each order's payments, deliveries and `stage`, and whether the three records `conflict`.
 
-    Clean payments and deliveries always have a clean order, so the three tables are stacked and
-    aggregated by order in a single shuffle.
+    The three tables are stacked and aggregated by order in a single shuffle. Payments and
+    deliveries without an order are left out.
     """
     records = stack(
         [
@@ -38,7 +38,7 @@ def follow_orders(orders: DataFrame, payments: DataFrame, delivery: DataFrame) -
         (F.count_if(done) > 0).alias("delivered"),
         (F.count_if(F.col("delivery_status") == "Returned") > 0).alias("returned"),
     )
-    return per_order.selectExpr(
+    return per_order.where("cancelled IS NOT NULL").selectExpr(
         *("order_id", "payment_count", "success_count", "paid_date"),
         *("delivery_count", "delivered_date"),
         """CASE WHEN cancelled THEN 'cancelled'
