@@ -8,12 +8,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tillwright.functions.cells import trimmed
 from tillwright.operators.coercion import OVER_LIMIT, type_rows
-from tillwright.operators.joins import lookup
+from tillwright.operators.joins import FEWEST_HOT_ROWS, lookup, note_counted_keys
 from tillwright.operators.ranking import first_per_group
 from tillwright.schemas import SHEET_ROW, Sheet
 from tillwright.session import checkpoint_table
@@ -43,13 +43,13 @@ def with_row_key(raw: DataFrame, sheet: Sheet) -> DataFrame:
 
 
 def first_positions(keyed: DataFrame, sheet: Sheet, position: Column) -> DataFrame:
-    """Per `row_key`, the `first_position` and the `copies` among rows within their limits."""
+    """Per `row_key`, the `first_position` among rows within their limits."""
     place = F.when(~F.col(OVER_LIMIT), position).alias("place")
     return (
         type_rows(keyed, sheet)
         .select("row_key", place)
         .groupBy("row_key")
-        .agg(F.min("place").alias("first_position"), F.count("place").alias("copies"))
+        .agg(F.min("place").alias("first_position"))
     )
 
 
@@ -63,13 +63,21 @@ def with_fault(typed: DataFrame, is_repeat: Column) -> DataFrame:
 def tag_faults(raw: DataFrame, sheet: Sheet, position: Sequence[str] = (SHEET_ROW,)) -> DataFrame:
     """Type every row. Those to set aside also get a `reason` and their raw `cells`.
 
-    A window over the key would send all copies of a hot key to one task. The repeated keys are
-    instead found by a narrow aggregate and stored; if they are few, Spark broadcasts them and
-    the wide rows are never shuffled.
+    A window over the key would send all copies of a hot key to one task. The keys are instead
+    counted alone, and only the rows of repeated keys are typed twice, to find their first. If
+    those keys are few, Spark broadcasts them and the wide rows are never shuffled.
     """
     place = F.struct(*position) if len(position) > 1 else F.col(position[0])
-    keyed = with_row_key(raw, sheet)
-    repeated = checkpoint_table(first_positions(keyed, sheet, place).where("copies > 1"))
-    matched = lookup(keyed, repeated, "row_key", salt_by=position[0], find_hot_keys=True)
-    tagged = with_fault(type_keeping_cells(matched, sheet), place > F.col("first_position"))
+    keyed, is_repeat, seen = with_row_key(raw, sheet), F.lit(False), Observation()
+    most = F.max(F.when(F.isnotnull("row_key"), F.col("count"))).alias("most")
+    counts = keyed.groupBy("row_key").count().observe(seen, F.sum("count").alias("total"), most)
+    repeated = checkpoint_table(counts.where("count > 1 AND row_key IS NOT NULL"))
+    if (most_copies := seen.get["most"] or 0) > 1:
+        if most_copies >= FEWEST_HOT_ROWS:
+            keyed = note_counted_keys(keyed, "row_key", repeated, seen.get["total"])
+        rivals = lookup(keyed, repeated, "row_key", "left_semi", salt_by=position[0])
+        firsts = checkpoint_table(first_positions(rivals, sheet, place))
+        keyed = lookup(keyed, firsts, "row_key", salt_by=position[0])
+        is_repeat = place > F.col("first_position")
+    tagged = with_fault(type_keeping_cells(keyed, sheet), is_repeat)
     return tagged.selectExpr(*position, *sheet.columns, "reason", "cells")

@@ -82,13 +82,24 @@ def note_hot_keys(
     return rows
 
 
+def note_counted_keys(rows: DataFrame, column: str, counts: DataFrame, total: int) -> DataFrame:
+    """`note_hot_keys` without a pass over the `total` rows, from a stored `count` per value."""
+    largest = counts.where(F.col("count") >= _fewest_hot_rows(rows, total)).orderBy(F.desc("count"))
+    hot = largest.select(F.xxhash64(column), "count").take(MOST_HOT_KEYS)
+    return rows.withMetadata(column, {_HOT: {str(value): count / total for value, count in hot}})
+
+
+def _fewest_hot_rows(rows: DataFrame, total: int) -> float:
+    return max(total / shuffle_partitions(rows.sparkSession) / 2, FEWEST_HOT_ROWS)
+
+
 def _hot_shares(rows: DataFrame, hashes: Sequence[Column]) -> list[dict[str, float]]:
     """The hot values of each hash with their shares of the rows, from fixed-size sketches."""
     named = rows.select(*(column.alias(f"_{number}") for number, column in enumerate(hashes)))
     total, *sketches = named.selectExpr(
         "count(*)", *(f"approx_top_k({name}, {MOST_HOT_KEYS})" for name in named.columns)
     ).first()
-    fewest = max(total / shuffle_partitions(rows.sparkSession) / 2, FEWEST_HOT_ROWS)
+    fewest = _fewest_hot_rows(rows, total)
     return [
         {str(value): count / total for value, count in sketch if count >= fewest}
         for sketch in sketches

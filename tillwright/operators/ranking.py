@@ -38,6 +38,7 @@ def scan_in_order(
     totals: Mapping[str, Column | str] | None = None,
     previous: Mapping[str, Column | str] | None = None,
     following: Mapping[str, Column | str] | None = None,
+    many_groups: bool = False,
 ) -> DataFrame:
     """Running sums, lags and leads per group, without putting a whole group in one task.
 
@@ -48,6 +49,7 @@ def scan_in_order(
     The rows are cut into evenly sized, consecutive blocks by range partitioning, and windows
     run within a block. What crosses a block border is worked out from per-block subtotals.
     The blocks are checkpointed because range borders are sampled anew on every evaluation.
+    With `many_groups`, one more scan of them saves shuffling a subtotal for every group.
     """
     totals, previous, following = totals or {}, previous or {}, following or {}
     labels = {"_block": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}
@@ -72,7 +74,8 @@ def scan_in_order(
         **{name: neighbour(F.lead, name, value) for name, value in following.items()},
     }
     # Only a block's first and last group can cross a border: at most two rows per partition.
-    carries = F.broadcast(_border_carries(blocks, group, totals, previous, following))
+    crossing = _outer_groups(blocks, group) if many_groups else blocks
+    carries = F.broadcast(_border_carries(crossing, group, totals, previous, following))
     one_per_task = blocks.repartitionById(shuffle_partitions(rows.sparkSession), "_block")
     return join_null_safe(one_per_task, carries, piece, "left").select(
         *rows.columns, *(column.alias(name) for name, column in scanned.items())
@@ -83,6 +86,14 @@ def _carry(name: str) -> str:
     return f"_carry_{name}"
 
 
+def _outer_groups(blocks: DataFrame, group: Sequence[str]) -> DataFrame:
+    """The rows of each block's first and last group."""
+    key = F.struct(*group)
+    ends = blocks.groupBy("_block").agg(F.min(key).alias("_lowest"), F.max(key).alias("_highest"))
+    at_end = (key == F.col("_lowest")) | (key == F.col("_highest"))
+    return blocks.join(F.broadcast(ends), "_block").where(at_end)
+
+
 def _border_carries(
     blocks: DataFrame, group: Sequence[str], totals: Mapping, previous: Mapping, following: Mapping
 ) -> DataFrame:

@@ -80,6 +80,7 @@ def order_sequence(orders: DataFrame) -> DataFrame:
         ["order_date", "order_id"],
         totals={"order_no": F.lit(1), "spend": "total_amount"},
         previous={"previous_date": "order_date"},
+        many_groups=True,
     )
     return sequenced.select(
         *("order_id", "customer_id", "order_date", "order_no"),
