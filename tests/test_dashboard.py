@@ -52,7 +52,8 @@ def test_stored_facts_are_used_until_silver_changes(spark, hostile_shop, shop, t
     dashboard.dashboard_source_refresh(spark, target, target)
     assert "Join" not in executed_plan(dashboard.dashboard_kpi_cube(spark, target))
     slices = read_input(spark, hostile_shop, "dashboard_slices")
-    for job in (dashboard.dashboard_kpis, dashboard.dashboard_net_revenue):
+    for name in ("kpis", "net_revenue", "revenue_by_category"):
+        job = getattr(dashboard, f"dashboard_{name}")
         assert_same_table(job(spark, target, slices), ask(hostile_shop, f"FROM {job.__name__}"))
 
     later = shop(customers=[customer("C1")], orders=[order("O1")])

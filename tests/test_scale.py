@@ -8,12 +8,18 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import executed_plan, settings
+from tillwright.models.recommendations import chart_scores
 from tillwright.operators.constraints import loadable_rows, tag_faults
 from tillwright.operators.joins import lookup
 from tillwright.plans.cleaning import clean_sheets, clean_tables, derived_bronze, judge, read_clean
-from tillwright.plans.silver import load_silver
+from tillwright.plans.silver import load_silver, silver_load
 from tillwright.reports.customers import order_sequence
-from tillwright.reports.dashboard import dashboard_source_refresh, order_facts
+from tillwright.reports.dashboard import (
+    dashboard_kpis,
+    dashboard_source_refresh,
+    one_slice,
+    order_facts,
+)
 from tillwright.schemas import ORDERS, SHEETS
 from tillwright.session import checkpoint
 from tillwright.sources.inputs import read_sheet
@@ -123,6 +129,23 @@ def test_a_filter_passes_a_salted_join_to_reach_the_scan(spark, sheets):
     assert "EqualTo(order_status,Pending)" in executed_plan(orders)
 
 
-def test_a_year_filter_prunes_the_stored_dashboard_table(spark, small_shop):
-    one_year = dashboard_source_refresh(spark, small_shop).where("order_year = 2024")
-    assert re.search(r"PartitionFilters: \[[^]]*order_year", executed_plan(one_year))
+def test_the_filters_of_a_slice_reach_the_scans(spark, small_shop, target):
+    silver_load(spark, small_shop, target)
+    known = dashboard_source_refresh(spark, target).dropna().first()
+    chosen = one_slice(spark, cities=[known.city], years=[known.order_year], brands=[known.brand])
+    with settings(spark, {"spark.sql.maxMetadataStringLength": 10_000}):
+        from_silver = executed_plan(dashboard_kpis(spark, target, chosen))
+        dashboard_source_refresh(spark, target, target)
+        from_facts = executed_plan(dashboard_kpis(spark, target, chosen))
+    assert f"GreaterThanOrEqual(order_date,{known.order_year}-01-01)" in from_silver
+    (scan,) = (line for line in from_facts.splitlines() if "dashboard.orders" in line)
+    assert re.search(rf"PartitionFilters: \[[^]]*order_year#\d+ = {known.order_year}", scan)
+    for plan in (from_silver, scan):
+        assert f"EqualTo(city,{known.city})" in plan and f"EqualTo(brand,{known.brand})" in plan
+
+
+def test_the_top_of_the_overall_chart_is_read_by_many_tasks(spark, large_cluster):
+    owned = spark.range(ROWS // 2).selectExpr(
+        "id AS customer_id", "id % 2 AS product_id", "string(NULL) AS brand"
+    )
+    assert_balanced(chart_scores(owned, count=1))

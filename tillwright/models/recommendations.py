@@ -33,13 +33,26 @@ def recommend(purchases: DataFrame, count: int = 10) -> DataFrame:
     the customer's brands and on the overall chart, and no other product needs a score.
     """
     owned = checkpoint(purchases.select("customer_id", "product_id", "brand").distinct())
+    scored = chart_scores(owned, count)
+    candidates = (
+        stack([scored, owned.selectExpr("customer_id", "product_id", "true AS is_owned")])
+        .groupBy("customer_id", "product_id")
+        .agg(F.max("score").alias("score"), F.max("is_owned").alias("is_owned"))
+        .where("is_owned IS NULL")
+    )
+    best = top_per_group(candidates, ["customer_id"], [F.desc("score"), "product_id"], count)
+    return best.select("customer_id", "place", "product_id")
+
+
+def chart_scores(owned: DataFrame, count: int) -> DataFrame:
+    """The `score` of the products at the top of each customer's charts, owned ones included."""
     buyers = checkpoint(owned.groupBy("product_id", "brand").agg(F.count("*").alias("buyers")))
     entries = buyers.selectExpr("product_id", "buyers", _ON_CHARTS)
     charts = scan_in_order(
         entries, ["chart"], [F.desc("buyers"), "product_id"], totals={"position": F.lit(1)}
     )
     sizes = entries.groupBy("chart").agg(F.sum("buyers").alias("chart_buyers"))
-    charts = lookup(charts, sizes, "chart").selectExpr(
+    charts = lookup(charts, sizes, "chart", salt_by="product_id", find_hot_keys=True).selectExpr(
         *("chart", "position", "product_id"),
         "if(chart = '', 0, buyers / chart_buyers) AS brand_share",
         f"buyers / {owned.count() or 1} AS overall_share",
@@ -51,20 +64,15 @@ def recommend(purchases: DataFrame, count: int = 10) -> DataFrame:
         .groupBy("customer_id", "chart")
         .agg(F.count("*").alias("bought"), (F.count("*") + count).alias("depth"))
     )
-    positions = repeat_rows(tastes, "depth", "position")
-    scored = lookup(positions, checkpoint(charts), ["chart", "position"], "inner").selectExpr(
+    positions, charts = checkpoint(repeat_rows(tastes, "depth", "position")), checkpoint(charts)
+    # Every customer reads the top of the overall chart, which makes those places hot keys.
+    place = ["chart", "position"]
+    scored = lookup(positions, charts, place, "inner", salt_by="customer_id", find_hot_keys=True)
+    return scored.selectExpr(
         "customer_id",
         "product_id",
         f"bought * brand_share + {PRIOR_PURCHASES} * overall_share AS score",
     )
-    candidates = (
-        stack([scored, owned.selectExpr("customer_id", "product_id", "true AS is_owned")])
-        .groupBy("customer_id", "product_id")
-        .agg(F.max("score").alias("score"), F.max("is_owned").alias("is_owned"))
-        .where("is_owned IS NULL")
-    )
-    best = top_per_group(candidates, ["customer_id"], [F.desc("score"), "product_id"], count)
-    return best.select("customer_id", "place", "product_id")
 
 
 def product_recommendations(

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from datetime import MAXYEAR, MINYEAR
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,37 +12,70 @@ from tillwright.operators.joins import lookup
 
 # Slices are broadcast up to this size as JSON, and joined by a salted shuffle beyond it.
 BROADCAST_BYTES = 8 << 20
+# A filter with more values than this is not worth handing to the scan.
+MOST_LITERALS = 1_000
 
 
-def in_slices(rows: DataFrame, slices: DataFrame, filters: Mapping[str, str]) -> DataFrame:
+def in_slices(
+    rows: DataFrame,
+    slices: DataFrame,
+    filters: Mapping[str, str],
+    years_of: Mapping[str, str] | None = None,
+) -> DataFrame:
     """Each row once per slice that it passes, with that `slice_id`.
 
     `filters` maps a list column of `slices` to the column of `rows` that it restricts. A null
     or empty list lets everything pass; otherwise the value must equal an entry, so null fails.
+    `years_of` maps a year column to the date column that it comes from.
 
-    The first filter is an equi-join: a row asks for its own value and for the wildcard, and a
-    slice offers its entries or else the wildcard. The other filters are tested on the matches.
+    Where all slices restrict a column, the union of their values becomes a literal filter, which
+    reaches the scan. Then each slice is matched by an equi-join on the first column that it
+    restricts, and its other filters are tested on the matches. So only a slice without any filter
+    meets every row.
     """
-    (entries, value), *others = filters.items()
-    wildcard = F.lit("*")
-    keys = F.when(_is_open(entries), F.array(wildcard)).otherwise(
-        F.transform(F.array_distinct(entries), _as_key)
-    )
-    offers = slices.select("slice_id", *dict(others), F.explode(keys).alias("_key"))
-    asks = rows.withColumn("_key", F.explode(F.array(wildcard, _as_key(F.col(value)))))
-    (size,) = offers.selectExpr("nvl(sum(octet_length(to_json(struct(*)))), 0)").first()
+    leads = [F.when(~_is_open(entries), entries) for entries in filters]
+    slices = slices.select("slice_id", *filters, F.coalesce(*leads, F.lit("*")).alias("_lead"))
+    size, used_leads, *closed = slices.agg(
+        F.expr("nvl(sum(octet_length(to_json(struct(*)))), 0)"),
+        F.collect_set("_lead"),
+        *(F.every(~_is_open(entries)) for entries in filters),
+    ).first()
+    for (entries, column), is_closed in zip(filters.items(), closed, strict=True):
+        if is_closed:
+            values = slices.select(F.explode(entries)).dropna().distinct()
+            rows = _only_values(rows, column, values, (years_of or {}).get(column))
+
+    asked, offered = [F.lit("*")], F.array(F.lit("*"))
+    for entries, column in filters.items():
+        if entries in used_leads:
+            asked.append(_key_maker(entries)(F.col(column)))
+            keys = F.transform(F.array_distinct(entries), _key_maker(entries))
+            offered = F.when(F.col("_lead") == entries, keys).otherwise(offered)
+    asks = rows.withColumn("_key", F.explode(F.array(*asked)))
+    offers = slices.select("slice_id", F.explode(offered).alias("_key"))
     if size <= BROADCAST_BYTES:
-        matched = asks.join(F.broadcast(offers), "_key")
+        matched = asks.join(F.broadcast(offers), "_key").join(F.broadcast(slices), "slice_id")
     else:
         matched = lookup(asks, offers, "_key", "inner", find_hot_keys=True)
-    for entries, value in others:
-        matched = matched.where(_is_open(entries) | F.array_contains(entries, F.col(value)))
+        matched = lookup(matched, slices, "slice_id", "inner", find_hot_keys=True)
+    for entries, column in filters.items():
+        matched = matched.where(_is_open(entries) | F.array_contains(entries, F.col(column)))
     return matched.select("slice_id", *rows.columns)
 
 
+def _only_values(rows: DataFrame, column: str, values: DataFrame, day: str | None) -> DataFrame:
+    literals = [value for (value,) in values.take(MOST_LITERALS + 1)]
+    if len(literals) > MOST_LITERALS:
+        return rows
+    if day and literals and MINYEAR <= min(literals) and max(literals) <= MAXYEAR:
+        first, last = f"DATE '{min(literals):04}-01-01'", f"DATE '{max(literals):04}-12-31'"
+        rows = rows.where(f"{day} >= {first} AND {day} <= {last}")
+    return rows.where(F.col(column).isin(literals))
+
+
 def _is_open(entries: str) -> Column:
     return F.coalesce(F.array_size(entries), F.lit(0)) == 0
 
 
-def _as_key(value: Column) -> Column:
-    return F.concat(F.lit("="), value.cast("string"))
+def _key_maker(entries: str) -> Callable[[Column], Column]:
+    return lambda value: F.concat(F.lit(f"{entries}="), value.cast("string"))

@@ -61,6 +61,7 @@ def order_facts(orders: DataFrame, products: DataFrame) -> DataFrame:
     """Orders with their age group, their year and, if it is clean, their product's columns."""
     labelled = orders.withColumns({"age_group": age_group(), "order_year": F.year("order_date")})
     products = products.withColumnRenamed("name", "product_name")
+    products = products.withColumn("has_product", F.lit(True))
     return lookup(labelled, products, "product_id", salt_by="order_id")
 
 
@@ -68,6 +69,10 @@ def _slice_customers(customers: DataFrame, slices: DataFrame) -> DataFrame:
     return in_slices(customers.withColumn("age_group", age_group()), slices, CUSTOMER_FILTERS)
 
 
+def _slice_orders(facts: DataFrame, slices: DataFrame) -> DataFrame:
+    return in_slices(facts, slices, ORDER_FILTERS, years_of={"order_year": "order_date"})
+
+
 def kpis(slices: DataFrame, customers: DataFrame, facts: DataFrame) -> DataFrame:
     """The headline figures. Repeat customers are those with two orders, whatever their flag."""
     population = (
@@ -79,7 +84,7 @@ def kpis(slices: DataFrame, customers: DataFrame, facts: DataFrame) -> DataFrame
         )
     )
     activity = (
-        in_slices(facts, slices, ORDER_FILTERS)
+        _slice_orders(facts, slices)
         .groupBy("slice_id", "customer_id")
         .agg(
             F.count("*").alias("orders"),
@@ -142,7 +147,7 @@ def orders_vs_deliveries(
     )
     events = order_facts(stack([placed, delivered]).where("month IS NOT NULL"), products)
     return (
-        in_slices(events, slices, ORDER_FILTERS)
+        _slice_orders(events, slices)
         .groupBy("slice_id", "month")
         .agg(
             count_sum("orders").alias("total_orders"),
@@ -151,13 +156,12 @@ def orders_vs_deliveries(
     )
 
 
-def revenue_by_category(slices: DataFrame, products: DataFrame, orders: DataFrame) -> DataFrame:
+def revenue_by_category(slices: DataFrame, facts: DataFrame) -> DataFrame:
     """Revenue of clean products per product name, with category and overall totals."""
-    sold = order_facts(orders, products.withColumn("is_clean", F.lit(True))).where("is_clean")
     levels = ["slice_id", "category", "product_name"]
     level = F.expr("decode(grouping_id(), 0, 'product', 1, 'category', 'total')")
     return (
-        in_slices(sold, slices, ORDER_FILTERS)
+        _slice_orders(facts.where("has_product"), slices)
         .groupBy(*levels)
         .agg(F.count("*").alias("orders"), F.sum("total_amount").alias("amount"))
         .groupingSets([levels, levels[:2], levels[:1]], *levels)
@@ -191,7 +195,7 @@ def category_ratings(slices: DataFrame, products: DataFrame) -> DataFrame:
 def net_revenue(slices: DataFrame, products: DataFrame, facts: DataFrame) -> DataFrame:
     """Revenue beside list price per product, unsold ones included, and summed per brand."""
     sales = (
-        in_slices(facts, slices, ORDER_FILTERS)
+        _slice_orders(facts, slices)
         .groupBy("slice_id", "product_id")
         .agg(F.count("*").alias("orders"), F.sum("total_amount").alias("amount"))
     )
@@ -326,12 +330,12 @@ def dashboard_source_refresh(
     facts = order_facts(**_inputs(spark, source, "products", "orders")).select(
         *("order_id", "customer_id", "product_id", "order_date", "order_year", "total_amount"),
         *("order_status", "age_group", "city", "customer_satisfaction_score"),
-        *("product_name", "category", "brand", "rating"),
+        *("product_name", "category", "brand", "rating", "has_product"),
     )
     with Warehouse(spark, target).transaction() as tx:
         tx.replace(FACTS_TABLE, tx.write(FACTS_TABLE, facts, partition_by=["order_year"]))
         tx.marks[FACTS_TABLE] = built_from
-    return tx.read(FACTS_TABLE)
+    return tx.read(FACTS_TABLE).drop("has_product")
 
 
 def dashboard_kpis(
@@ -366,7 +370,7 @@ def dashboard_revenue_by_category(
     spark: SparkSession, source: str, slices: DataFrame | None = None
 ) -> DataFrame:
     """Each slice's revenue by category and product name, with totals."""
-    return revenue_by_category(**_sliced(spark, source, slices, "products", "orders"))
+    return revenue_by_category(**_sliced(spark, source, slices, "facts"))
 
 
 def dashboard_category_ratings(
