@@ -1,21 +1,21 @@
-"""Data going in and out: CSV folders, CSV exports held in rows, and the database."""
+"""Data going in and out: CSV folders, and CSV exports held in rows."""
 
 import csv
 from pathlib import Path
 
 import pytest
-from pyspark.errors import PySparkException
 
-from tests.helpers import ask, assert_same_table, rows_of
-from tests.shops import customer
+from tests.helpers import ask, assert_same_table, rows_of, settings
+from tests.shops import customer, payment, write_shop
 from tillwright.operators.coercion import HeaderError
 from tillwright.operators.frames import literal_frame
 from tillwright.plans import bronze, export_files, publish
 from tillwright.plans.refresh import full_refresh
+from tillwright.reports.profiles import eda_report
 from tillwright.schemas import PAYMENTS, SHEETS
 from tillwright.sources.csv_files import read_csv, read_sheet_csv, write_csv
-from tillwright.sources.database import Database
-from tillwright.sources.warehouse import Warehouse
+from tillwright.sources.csv_records import CsvFormatError
+from tillwright.sources.warehouse import MissingTableError, Warehouse
 
 # Deliberately awkward text, made up for the tests.
 AWKWARD = [
@@ -68,7 +68,8 @@ def test_plain_exports_are_numbered_by_file_name_and_record(spark, tmp_path):
 
 def test_a_refresh_reads_one_csv_file_per_worksheet(spark, tmp_path):
     for name, sheet in SHEETS.items():
-        (tmp_path / f"{name}.csv").write_text(",".join(sheet.columns) + "\nK1\n")
+        record = "K1" + "," * (len(sheet.columns) - 1)
+        (tmp_path / f"{name}.csv").write_text(f"{','.join(sheet.columns)}\n{record}\n")
     counts = {row[:2]: row[2] for row in rows_of(full_refresh(spark, str(tmp_path)))}
     assert (counts["csv", "customer_agg"], counts["audit", "rejected_rows"]) == (1, 3)
 
@@ -76,22 +77,50 @@ def test_a_refresh_reads_one_csv_file_per_worksheet(spark, tmp_path):
 def test_a_file_with_a_byte_order_mark_and_crlf_line_ends(spark, tmp_path):
     text = f'sheet_row,{HEADER}\r\n7,"a\r\nb",,1\r\n'
     (tmp_path / "a.csv").write_bytes(text.encode("utf-8-sig"))
-    cells = read_sheet_csv(spark, str(tmp_path), PAYMENTS, line_end="\r\n")
+    cells = read_sheet_csv(spark, str(tmp_path), PAYMENTS)
     assert rows_of(cells) == [(7, "a\r\nb", None, None, None, None, "1")]
 
 
-@pytest.mark.parametrize(
-    ("text", "error"),
-    [
-        (f"sheet_row,{HEADER},note\n1,Y1,,,x\n", HeaderError),
-        (f"sheet_row,{HEADER}\n1,Y1,,,surplus\n", PySparkException),
-        ("1,Y1,,\n2,Y2,,\n", PySparkException),
-    ],
-)
-def test_a_csv_file_that_does_not_fit_fails_the_load(spark, tmp_path, text, error):
-    (tmp_path / "a.csv").write_text(text)
-    with pytest.raises(error, match="a.csv"):
-        read_sheet_csv(spark, str(tmp_path), PAYMENTS)
+# Deliberately broken files, made up for the test.
+BROKEN_FILES = {
+    "unknown column": f"{HEADER},note\nY1,,,x\n",
+    "no header": "Y1,,\n",
+    "header after a record": f"Y1,,\n{HEADER}\nY2,,\n",
+    "quote never closed": f'{HEADER}\nY1,,"1\nY2,,\nY3,,\n',
+    "stray quotes": f'{HEADER}\nY"1,,\nY2,,\nY"3,,\n',
+    "surplus after an empty field": f"{HEADER}\nY1,,1,,LOST,LOST2\n",
+    "empty surplus": f"{HEADER}\nY1,,1,\n",
+    "cut off": f"{HEADER}\nY1,,\nY2,2021-0",
+    "blank position": f"sheet_row,{HEADER}\n1,Y1,,\n,Y1,,\n",
+    "repeated position": f"sheet_row,{HEADER}\n1,Y1,,\n1,Y1,,\n",
+    "other encoding": f"{HEADER}\nYé,,\n",
+}
+
+
+@pytest.fixture(scope="module")
+def loaded(spark, tmp_path_factory):
+    warehouse = Warehouse(spark)
+    source = write_shop(tmp_path_factory.mktemp("shop"), payments=[payment("Y0")])
+    bronze.bronze_payments(spark, source, warehouse.folder.root)
+    return warehouse
+
+
+@pytest.mark.parametrize("fault", BROKEN_FILES)
+def test_a_broken_csv_file_fails_the_load_by_name(spark, tmp_path, loaded, fault):
+    (tmp_path / "payments.csv").write_bytes(BROKEN_FILES[fault].encode("latin-1"))
+    with pytest.raises((HeaderError, CsvFormatError), match="payments.csv"):
+        bronze.bronze_payments(spark, str(tmp_path), loaded.folder.root)
+    assert loaded.snapshot().version == 1
+
+
+def test_one_file_is_read_by_many_tasks_whatever_its_cells_hold(spark, tmp_path):
+    cells = [*AWKWARD, '"\n' * 300, "\r\n\r\n"] * 5
+    with (tmp_path / "a.csv").open("w", newline="", encoding="utf-8") as file:
+        records = ([cell, None, number] for number, cell in enumerate(cells))
+        csv.writer(file).writerows([[], HEADER.split(","), *records, []])
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 200}):
+        rows = read_sheet_csv(spark, str(tmp_path), PAYMENTS)
+    assert rows_of(rows["sheet_row", "payment_id"]) == list(enumerate(cells, 1))
 
 
 def test_export_files_are_checked_and_the_bad_ones_quarantined(spark, shop, target, caplog):
@@ -132,12 +161,29 @@ def test_an_export_replaces_the_earlier_one(spark, shop, target):
     ]
 
 
-def test_a_database_table_is_replaced_whole_and_read_in_parallel(spark):
-    database = Database.embedded(spark)
-    database.replace_table("probe", spark.range(3))
-    numbers = [None, -(2**31), *range(-3, database.connections)]
-    rows = literal_frame(spark, zip(AWKWARD, numbers, strict=True), "label string, n int")
-    database.replace_table("probe", rows)
-    stored = database.read_table(spark, "probe")
-    assert_same_table(stored, rows)
-    assert stored.selectExpr("spark_partition_id()").distinct().count() == database.connections
+def test_any_table_is_exported_without_loss_in_place_of_the_last(spark, hostile_shop, tmp_path):
+    warehouse, location = Warehouse(spark), f"{tmp_path}/export"
+    full_refresh(spark, hostile_shop, warehouse.folder.root)
+    warehouse.publish("gold.nothing", spark.range(0))
+    stored = warehouse.snapshot()
+    for name in ("bronze.delivery", "silver.orders", "audit.rejected_rows", "gold.nothing"):
+        publish.export_table(stored, name, location)
+        assert_same_table(read_csv(spark, location, stored.read(name).schema), stored.read(name))
+    with pytest.raises(MissingTableError):
+        publish.export_table(stored, "gold.unknown", location)
+    with pytest.raises(FileExistsError):
+        publish.export_table(stored, "silver.orders", str(tmp_path))
+    assert [path.read_text() for path in Path(location).glob("*.csv")] == ["id\n"]
+
+
+def test_profiling_takes_no_text_for_a_number_and_keeps_keys_as_written(spark, shop, target):
+    cells = [("1D", "1"), ("2F", "2"), ("3d", "3"), ("4", "5000"), ("5", "4")]
+    customers = [
+        customer(f"00{number}", city=city, loyalty_points=points)
+        for number, (city, points) in enumerate(cells, 1)
+    ]
+    report = eda_report(spark, shop(customers=customers), target)
+    numeric = dict(rows_of(report["column_name", "is_numeric"]))
+    assert [numeric[name] for name in ("city", "signup_date", "age")] == [False, False, True]
+    outliers = Warehouse(spark, target).read("profile.outliers")
+    assert rows_of(outliers["column_name", "row_key"]) == [("loyalty_points", "004")]

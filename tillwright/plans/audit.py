@@ -86,6 +86,11 @@ def last_audit_id(tx: Transaction) -> int | None:
     return tx.marks.get(_LAST_ID)
 
 
+def continue_ids_after(tx: Transaction, last_id: int | None) -> None:
+    """Number new entries after those of an audit table that is kept elsewhere."""
+    tx.marks[_LAST_ID] = last_id
+
+
 def _append_counted(tx: Transaction, rows: DataFrame) -> None:
     counters = [
         F.expr(f"count_if(table_name = '{name}' AND reason = '{rule.reason}')").alias(
