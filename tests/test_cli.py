@@ -15,6 +15,9 @@ def test_each_stage_runs_alone_on_what_the_one_before_stored(spark, tmp_path, ta
         *([stage, target] for stage in ("silver", "gold", "export", "profile")),
         ["compact", target, "silver.orders"],
         ["publish", target, database.url],
+        ["refresh-database", source, database.url, f"{tmp_path}/csv", "--stages", "csv"],
+        ["export-table", target, "quarantine", "orders", f"{tmp_path}/held"],
+        ["changes", target, target, "--earlier-version", "2"],
         ["run", "customer_order_sequence", target, "--output", output],
         ["sql", target, "SELECT sum(total_orders) FROM gold_customer_agg"],
         ["unlisted", target],
@@ -25,14 +28,16 @@ def test_each_stage_runs_alone_on_what_the_one_before_stored(spark, tmp_path, ta
     assert "data/silver.orders-" in printed
     assert spark.read.parquet(output).count() == 300
     stored = Warehouse(spark, target).read("gold.product_agg")
-    assert_same_table(database.read_table(spark, "product_agg"), stored)
+    assert_same_table(database.read_table(spark, "gold.product_agg"), stored)
 
 
 def test_a_refused_load_and_a_missing_layer_are_failures(spark, shop, target, caplog):
     source = shop(customers=[customer("C1"), customer("C1")])
     assert main(["bronze", source, target, "--strict"]) == 1
     assert "customers has 1 bad rows (row 2: repeated key)" in caplog.text
+    assert main(["run", "bronze_load_strict", source]) == 1
     assert main(["silver", target]) == 1
+    assert main(["apply-edits", source, target]) == 1
 
 
 def test_dashboard_filters_replace_the_saved_slices(spark, shop, target):

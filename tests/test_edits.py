@@ -3,16 +3,23 @@
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests import shops
 from tests.helpers import ask, assert_same_table, rows_of
-from tests.shops import customer, edit, order, payment, shipment
+from tests.shops import customer, edit, order, payment, product, shipment
 from tillwright.plans.audit import AUDIT_TABLE
+from tillwright.plans.change_feed import store_change_feed
+from tillwright.plans.cleaning import stored_bronze
 from tillwright.plans.edits import gold_incremental_refresh, orders_upsert
+from tillwright.plans.gold import load_gold
 from tillwright.plans.history import customer_history
-from tillwright.plans.refresh import full_refresh
+from tillwright.plans.incremental import incremental_refresh
+from tillwright.plans.refresh import STORED_TABLES, full_refresh
 from tillwright.plans.release import CHAIN, quarantine_release
-from tillwright.sources.warehouse import Warehouse
+from tillwright.plans.silver import load_silver, silver_load
+from tillwright.schemas import SHEETS
+from tillwright.sources.warehouse import Transaction, Warehouse
 
 
 @pytest.fixture
@@ -111,3 +118,79 @@ def test_edits_start_afresh_from_a_reloaded_bronze(spark, shop, target):
         full_refresh(spark, source, target)
         assert [row[1] for row in rows_of(quarantine_release(spark, source, target))] == ["C1", key]
         assert [row[0] for row in rows_of(orders_upsert(spark, source, target))] == [key, "O9"]
+
+
+def test_all_layers_follow_edits_as_a_rebuild_would_and_then_stay(
+    spark, half_the_edits, hostile_shop, target
+):
+    warehouse = Warehouse(spark, target)
+    incremental_refresh(spark, half_the_edits, target)
+    incremental_refresh(spark, hostile_shop, target)
+    edited, rebuilt = warehouse.snapshot(), Transaction(warehouse)
+    load_silver(rebuilt, bronze := stored_bronze(rebuilt))
+    load_gold(rebuilt)
+    for name in STORED_TABLES:
+        if name.startswith(("silver", "gold")):
+            assert_same_table(edited.read(name), rebuilt.read(name))
+    upserted = ask(hostile_shop, "SELECT * EXCLUDE (last_edit_id) FROM orders_upsert")
+    assert_same_table(bronze["orders"].drop("sheet_row").dropna(subset="order_id"), upserted)
+
+    incremental_refresh(spark, hostile_shop, target)
+    assert warehouse.snapshot().folders(edited.tables) == edited.folders(edited.tables)
+
+
+def test_edits_move_release_and_withdraw_rows_and_audit_only_new_reasons(spark, shop, target):
+    source = shop(
+        customers=[customer("C1"), customer(" C2 ", age="300"), customer("C3")],
+        products=[product("P1"), product("P2")],
+        orders=[order("O1"), order("O2", "C2"), order("O3", "C3"), order("O4", total_amount="0")],
+        payments=[payment("Y1"), payment("Y2", "O2"), payment("Y3", "O3")],
+        delivery=[shipment("D1"), shipment("D2", "O2", deliver_date="2021-01-01")],
+        customer_edits=[edit(1, customer("C2")), edit(1, {"customer_id": "C3"}, "delete")],
+        order_edits=[
+            edit(1, order("O1", "C2", product_id="P2", total_amount="30")),
+            edit(1, order("O4", total_amount="-1")),
+        ],
+    )
+    assert [(row[0], *row[-4:]) for row in rows_of(incremental_refresh(spark, source, target))] == [
+        ("C1", 0, 0.0, 0, 0),
+        ("C2", 2, 20.0, 2, 1),
+    ]
+    stored = Warehouse(spark, target).snapshot()
+    assert [row[-2:] for row in rows_of(stored.read("gold.product_agg"))] == [(1, 10), (1, 30)]
+    assert rows_of(stored.read("bronze.customers").select("customer_id")) == [("C1",), ("C2",)]
+    earlier = stored.warehouse.snapshot(stored.version - 1).read(AUDIT_TABLE)
+    assert rows_of(stored.read(AUDIT_TABLE).exceptAll(earlier)["table_name", "reason"]) == [
+        ("delivery", "deliver_date < paymnt_date"),
+        ("orders", "Invalid customer_id FK"),
+        ("payments", "Invalid order_id FK"),
+    ]
+
+
+def test_the_change_feed_turns_the_earlier_snapshot_into_the_later(spark, shop, target):
+    loads = [
+        shop(
+            customers=[customer("C1"), customer("C2"), customer("C3", age=None)],
+            orders=[order("O1"), order("O2", "C2")],
+        ),
+        shop(
+            customers=[customer(" C3", age=" "), customer("C1", city="ashby", age=None)],
+            orders=[order("O1", total_amount="10.00"), order("O2", "C2"), order("O3")],
+        ),
+    ]
+    warehouse, snapshots = Warehouse(spark, target), []
+    for source in loads:
+        silver_load(spark, source, target)
+        snapshots.append(Transaction(warehouse))
+    earlier, later = snapshots
+    assert rows_of(store_change_feed(earlier, later, warehouse)) == [
+        ("customers", "C1", "update", "city,age"),
+        ("customers", "C2", "delete", None),
+        ("orders", "O2", "delete", None),
+        ("orders", "O3", "insert", None),
+    ]
+    for name, sheet in SHEETS.items():
+        feed = warehouse.read(f"changes.{name}")
+        earlier.merge(f"silver.{name}", feed, sheet.key, remove=F.col("change") == "delete")
+        assert_same_table(earlier.read(f"silver.{name}"), later.read(f"silver.{name}"))
+    assert store_change_feed(earlier, later, warehouse).isEmpty()

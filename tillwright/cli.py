@@ -13,15 +13,24 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillwright import jobs
 from tillwright.operators.coercion import HeaderError
-from tillwright.plans.bronze import LoadRefusedError, load_bronze, load_bronze_strictly
+from tillwright.plans.bronze import (
+    LoadRefusedError,
+    bronze_load_strict,
+    load_bronze,
+    load_bronze_strictly,
+)
+from tillwright.plans.change_feed import store_change_feed
 from tillwright.plans.cleaning import stored_bronze
+from tillwright.plans.database_layers import refresh_database
 from tillwright.plans.gold import load_gold, stored_gold
-from tillwright.plans.publish import export_csv, publish_to_database
-from tillwright.plans.refresh import refresh
+from tillwright.plans.incremental import apply_edits, read_edits
+from tillwright.plans.publish import LAYERS, export_csv, export_table, publish_layers
+from tillwright.plans.refresh import STAGES, refresh
 from tillwright.plans.silver import load_silver
 from tillwright.reports.dashboard import ORDER_FILTERS, one_slice
 from tillwright.reports.profiles import profile_exports
 from tillwright.session import build_session
+from tillwright.sources.csv_records import CsvFormatError
 from tillwright.sources.database import Database
 from tillwright.sources.inputs import read_sheets
 from tillwright.sources.synthetic import SheetGenerator
@@ -41,6 +50,8 @@ class UsageError(ValueError):
 # Faults in the input or the arguments, which need a message rather than a stack trace.
 _EXPECTED_ERRORS = (
     AnalysisException,
+    CsvFormatError,
+    FileExistsError,
     FileNotFoundError,
     HeaderError,
     LoadRefusedError,
@@ -90,16 +101,41 @@ def _profile(spark: SparkSession, args: argparse.Namespace) -> None:
         profile_exports(tx)
 
 
-def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Copy the tables of one layer to a relational database."""
+def _export_table(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Export any stored table as CSV, in place of an earlier export."""
     stored = Warehouse(spark, args.warehouse).snapshot()
+    export_table(stored, f"{args.layer}.{args.table}", args.output)
+
+
+def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Copy whole layers to a relational database, all together or not at all."""
+    publish_layers(Warehouse(spark, args.warehouse).snapshot(), _database(args), args.layers)
+
+
+def _refresh_database(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run the refresh, or some of its stages, with all layers in a relational database."""
+    refresh_database(spark, _database(args), args.source, args.exports, args.stages)
+
+
+def _database(args: argparse.Namespace) -> Database:
     credentials = {
         name: os.environ[variable]
         for name, variable in CREDENTIAL_VARIABLES.items()
         if variable in os.environ
     }
-    database = Database(args.url, credentials, args.connections)
-    publish_to_database(spark, database, stored.read_layer(args.layer))
+    return Database(args.url, credentials, args.connections)
+
+
+def _apply_edits(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Carry customer and order edits through all stored layers."""
+    apply_edits(Warehouse(spark, args.warehouse), read_edits(spark, args.source))
+
+
+def _changes(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Store the changes between the clean tables of two warehouses, or two commits of one."""
+    earlier, later = Warehouse(spark, args.earlier), Warehouse(spark, args.later)
+    snapshots = earlier.snapshot(args.earlier_version), later.snapshot(args.later_version)
+    _deliver(store_change_feed(*snapshots, later), args)
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -114,7 +150,9 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     options = {name: value for name, value in given.items() if value is not None}
     if unknown := [name for name in options if not jobs.accepts(job, name)]:
         raise UsageError(f"{args.job} takes no {' or '.join(unknown)}")
-    _deliver(job(spark, args.source, **options), args)
+    _deliver(result := job(spark, args.source, **options), args)
+    if job is bronze_load_strict and not result.first().published:
+        raise LoadRefusedError("Bronze is as it was.", result)
 
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -158,8 +196,11 @@ def build_parser() -> argparse.ArgumentParser:
     )
     commands = parser.add_subparsers(dest="command", required=True)
 
+    def name_of(action: Callable) -> str:
+        return action.__name__.lstrip("_").replace("_", "-")
+
     def command(action: Callable, *positional: str) -> argparse.ArgumentParser:
-        added = commands.add_parser(action.__name__.lstrip("_"), help=action.__doc__)
+        added = commands.add_parser(name_of(action), help=action.__doc__)
         added.set_defaults(action=action)
         for name in positional:
             added.add_argument(name)
@@ -183,10 +224,15 @@ def _add_layer_commands(command: Callable[..., argparse.ArgumentParser]) -> None
     for action in (_silver, _gold, _export, _profile, _unlisted):
         command(action, "warehouse")
     command(_compact, "warehouse", "table")
+    command(_apply_edits, "source", "warehouse")
+    command(_export_table, "warehouse", "layer", "table", "output")
 
     publish = command(_publish, "warehouse", "url")
-    publish.add_argument("--layer", default="gold", choices=["bronze", "silver", "audit", "gold"])
-    publish.add_argument("--connections", type=int, default=Database.connections)
+    publish.add_argument("--layers", nargs="+", default=["gold"], choices=LAYERS)
+    in_database = command(_refresh_database, "source", "url", "exports")
+    in_database.add_argument("--stages", nargs="+", default=STAGES, choices=STAGES)
+    for connecting in (publish, in_database):
+        connecting.add_argument("--connections", type=int, default=Database.connections)
 
 
 def _add_job_commands(command: Callable[..., argparse.ArgumentParser]) -> None:
@@ -200,7 +246,11 @@ def _add_job_commands(command: Callable[..., argparse.ArgumentParser]) -> None:
         filters.add_argument(flag, nargs="+")
     filters.add_argument("--years", type=int, nargs="+")
 
-    for query in (run, command(_sql, "warehouse", "query")):
+    changes = command(_changes, "earlier", "later")
+    for flag in ("--earlier-version", "--later-version"):
+        changes.add_argument(flag, type=int, help="a commit number; the newest by default")
+
+    for query in (run, changes, command(_sql, "warehouse", "query")):
         query.add_argument("--output", help="write the result to this new Parquet folder")
         query.add_argument("--show", type=int, default=20, help="rows to print otherwise")
 
