@@ -17,6 +17,8 @@ from tillwright import crosscheck
 
 
 def data_folder(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01.")
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
