@@ -37,6 +37,12 @@ LAYOUTS = {
         <div class="c">{body}</div><div class="d"><p>{notice}</p></div>""",
     "posts inside": """<div>{menu}</div><div class="x"><h1>{title}</h1>{body}
         <h3>{count} remarks</h3>{comments}</div>""",
+    "captioned insets": """<div class="x"><h1>{title}</h1><div class="y"><h4>Advertisement</h4>
+        <p>{advert}</p></div>{body}<div class="z"><h3>Read on</h3><p>{teaser}</p></div></div>""",
+    "column beside the body": """<div><h1>{title}</h1><div class="k1">{body}</div>
+        <div class="k2"><p>{teaser}</p><p>{advert}</p></div></div><div>{notice}</div>""",
+    "no headline": """<div class="with-sidebar"><div class="m">{menu}</div><div class="n">{body}
+        </div><div class="o">{comments}{comments}{comments}{comments}</div></div>""",
 }
 
 
@@ -48,7 +54,7 @@ def site(layout: str, n_pages: int) -> list[tuple[str, str]]:
         title = prose(("title", number), 5)
         paragraphs = [prose((number, n), rng.randint(20, 60)) for n in range(rng.randint(1, 6))]
         comments = [
-            f"<div><b>{prose((number, 'by', n), 1)}</b><p>{prose((number, 'says', n), 30)}</p></div>"
+            f"<div><b>{prose((number, 'by', n), 1)}</b><p>{prose((number, 'on', n), 30)}</p></div>"
             for n in range(number % 4)
         ]
         body = LAYOUTS[layout].format(
@@ -62,7 +68,8 @@ def site(layout: str, n_pages: int) -> list[tuple[str, str]]:
             count=len(comments),
         )
         page = f"<html><head><title>{title} - The Site</title></head><body>{body}"
-        pages.append((page, "\n\n".join([title, *paragraphs])))
+        headline = [title] if "{title}" in LAYOUTS[layout] else []
+        pages.append((page, "\n\n".join(headline + paragraphs)))
     return pages
 
 
@@ -85,6 +92,27 @@ def test_a_lone_page_and_its_copies_are_read_by_their_markup(layout, copies):
     assert articles([page] * copies) == [expected] * copies
 
 
+@pytest.mark.parametrize(
+    "form",
+    [
+        "<h1>{}</h1><p>{}<h2>{}</h2><ul><li>{}<li>{}</ul><blockquote><p>{}</blockquote><pre>{}",
+        "<h1>{}</h1><section><h2>{}</h2><p>{}</section><section><h2>{}</h2><p>{}<ol><li>{}</ol>",
+        "<h1>{}</h1><div class=lead><p>{}</p></div><div class=rest><p>{}<p>{}</div>",
+        "<div class=h>{}</div><div class=t>{}</div><div class=t>{}</div><div class=t>{}</div>",
+        "<h2>{}</h2>{}<br><br>{}<BR><BR>{}<table><tr><td>{}<td>{}</table>",
+    ],
+    ids=range(5),
+)
+def test_all_blocks_of_an_article_stay(form):
+    pages, expected = [], []
+    for number in range(6):
+        blocks = [prose((number, n), 20) for n in range(form.count("{}"))]
+        frame = f"<title>{blocks[0]}</title><div><a href=/>Home</a></div><div>All rights</div>"
+        pages.append(f"{frame}<div class=w><div class=a>{form.format(*blocks)}</div></div>")
+        expected.append("\n\n".join(blocks))
+    assert articles(pages) == expected
+
+
 def test_tree_matching_keeps_order_and_parents():
     def slot(label, *children):
         made = Slot(label)

@@ -10,7 +10,7 @@ import re
 from collections import Counter, defaultdict
 from collections.abc import Hashable, Iterator, Sequence
 
-from tillwright.llm.html_trees import TEXT, Node
+from tillwright.llm.html_trees import Node
 
 # The share of a slot's pages, or of its text, from which it counts as constant or as links.
 MOSTLY = 0.8
@@ -124,7 +124,7 @@ class Wrapper:
         else:
             chars = sum(map(self._weigh, node.children))
         slot.varying_chars += chars / len(slot.stories)
-        return 0 if node.furniture else chars
+        return 0 if node.furniture or self._is_post(node) else chars
 
     def _weight(self, nodes: Sequence[Node]) -> float:
         return sum(slot.varying_chars for slot in dict.fromkeys(map(self._slots.get, nodes)))
@@ -150,15 +150,28 @@ class Wrapper:
 
     def _parts(self, node: Node, trail: Sequence[Node]) -> list[Node]:
         """The children that may belong to the article."""
-        return [
-            child
-            for child in node.children
-            if (
-                not child.furniture or self._wraps_article(trail)
-                if child in trail
-                else not child.furniture and not self._is_post(child)
-            )
-        ]
+
+        def belongs(child: Node) -> bool:
+            if child in trail:
+                return not child.furniture or self._wraps_article(trail)
+            if child.furniture:
+                return not trail and self._is_misnamed(child, node)
+            return not self._is_post(child) and not self._is_box(child, node)
+
+        return list(filter(belongs, node.children))
+
+    def _is_misnamed(self, node: Node, parent: Node) -> bool:
+        """Whether an area with a name like "with-sidebar" is all that varies in its parent."""
+        return parent.tag == "body" and node.is_area() and not self._weight([parent])
+
+    def _is_box(self, node: Node, parent: Node) -> bool:
+        """Whether this is an inset under a constant caption, among the article's own paragraphs."""
+        if node.tag not in ("div", "section") or not node.is_area():
+            return False
+        caption = next(leaf for leaf in node.walk() if leaf.text)
+        if not (self._slots[caption].constant and self._slots[caption].is_template(caption)):
+            return False
+        return self._weight([group[0] for group in parent.groups if group[0].tag == "p"]) > 0
 
     def _is_post(self, node: Node) -> bool:
         """Whether this is one of several records that start with a short field, like comments."""
@@ -174,9 +187,8 @@ class Wrapper:
     def _areas(self, node: Node, trail: Sequence[Node]) -> list[Node]:
         """Descend towards the slots with the most varying text, as long as they are one area."""
         parts = self._parts(node, trail)
-        holds_headline = len(trail) > 2 and node is trail[-2]
-        if not parts or holds_headline or node.tag == "article":
-            return [node]
+        if not parts or node.tag == "article" or (len(trail) > 2 and node is trail[-2]):
+            return self._up_to_body(parts)
         main = max(parts, key=lambda part: self._weight([part]))
         for part in parts:
             prose = self._weight([part]) - self._weight(trail[-1:])
@@ -191,15 +203,27 @@ class Wrapper:
         ]
         if main.is_area() and (len(kin) == 1 or main in trail):
             beside = [part for part in parts if part.tag == "p" and node.tag != "body"]
-            return [node] if self._weight(beside) else self._areas(main, trail)
-        return kin if tag == "td" or (node.tag == "body" and tag == "div") else [node]
+            return parts if self._weight(beside) else self._areas(main, trail)
+        return kin if tag == "td" or (tag == "div" and node.tag == "body") else parts
+
+    def _up_to_body(self, parts: list[Node]) -> list[Node]:
+        """The parts of an article element. Where its body is an area, later areas are additions."""
+        least = HEADLINE_AREA_SHARE * self._weight(parts)
+        body = next((part for part in parts if self._weight([part]) >= least), None)
+        if body is None or not body.is_area() or not self._slots[body.children[-1]].repeats:
+            return parts
+        later = set(parts[parts.index(body) :])
+        return [
+            part
+            for part in parts
+            if part not in later or part.tag not in ("div", "section") or part.label == body.label
+        ]
 
     def _content(self, node: Node, trail: Sequence[Node]) -> Iterator[Node]:
+        if node.text and not self._slots[node].is_template(node):
+            yield node
         for part in self._parts(node, trail):
-            if part.tag != TEXT:
-                yield from self._content(part, trail)
-            elif not self._slots[part].is_template(part):
-                yield part
+            yield from self._content(part, trail)
 
 
 def _extend(slot: Slot, shape: tuple, pairs: dict) -> dict:
