@@ -70,6 +70,11 @@ def test_one_day_has_one_pseudonym_in_every_notation():
     assert pseudonym("March 4, 2021") == f"{day:%B} {day.day}, {day.year}"
 
 
+def test_accented_letters_of_an_address_are_replaced_too():
+    hidden = pseudonym("éñüé@mail.example")
+    assert hidden != "éñüé@mail.example" == pseudonym(hidden, restore=True)
+
+
 def test_what_fails_validation_stays():
     text = "2023-02-29 1850-01-01 999.1.1.1 000-12-3456 DE00370400440532013000 version 2.0 in 1999"
     assert replace_values(text, Feistel(KEY)) == (text, [])

@@ -26,13 +26,14 @@ MONTHS = (
 # The parts of a US social security number, and the values of an IPv4 octet by its digits.
 SSN_PARTS = ([area for area in range(1, 900) if area != 666], range(1, 100), range(1, 10_000))
 OCTETS = {1: range(10), 2: range(10, 100), 3: range(100, 256)}
+NAME_ALPHABETS = (ascii_lowercase, digits, "àáâãäåæçèéêëìíîïðñòóôõöøùúûüýþ")
 # What a digit adds to the Luhn sum where it is doubled.
 DOUBLED = (0, 2, 4, 6, 8, 1, 3, 5, 7, 9)
 
 _MONTH = f"(?:{'|'.join(MONTHS)})"
 # Where several shapes match at one place, the first wins.
 SHAPES = {
-    "email": r"[\w.%+-]{1,64}@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63})+",
+    "email": r"[\wÀ-ÖØ-öø-ÿ.%+-]{1,64}@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63})+",
     "iban": r"[A-Z]{2}\d\d(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: \d{1,3})?)",
     "date": r"\d{4}-\d\d-\d\d|\d{4}/\d\d/\d\d|\d\d?/\d\d?/\d{4}|\d\d?\.\d\d?\.\d{4}"
     rf"|\d\d? {_MONTH} \d{{4}}|{_MONTH} \d\d?, \d{{4}}",
@@ -159,7 +160,7 @@ def _phone(value: str, cipher: Feistel) -> str | None:
 def _email(value: str, cipher: Feistel) -> str:
     name, domain = value.split("@")
     alphabets = [
-        next((alphabet for alphabet in (ascii_lowercase, digits) if symbol in alphabet), symbol)
+        next((alphabet for alphabet in NAME_ALPHABETS if symbol in alphabet), symbol)
         for symbol in name.lower()
     ]
     permuted = cipher.permute_symbols(name.lower(), alphabets, f"email {domain.lower()}")
