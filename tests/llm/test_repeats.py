@@ -30,7 +30,8 @@ def removed(spark, rows, *options) -> list[tuple]:
 def tangled_rows(count: int) -> list[tuple]:
     """Mutated stretches of one text over three letters, and periodic texts."""
     rng = random.Random(1)
-    base, texts = rng.choices("ab\x00", k=300), ["a" * 90, "a" * 24, "ab" * 40, "abc" * 9, "é" * 13]
+    base = rng.choices("ab\x00", k=300)
+    texts = ["a" * 90, "a" * 24, "ab" * 40, "abc" * 9, "é" * 13]
     for _ in range(count):
         part = base[rng.randrange(150) :][: rng.randrange(200)]
         texts.append("".join(rng.choice("abé") if rng.random() < 0.04 else c for c in part))
@@ -88,7 +89,10 @@ def test_every_group_lists_all_occurrences_and_together_they_cover_the_repeats(s
     for (_, size), places in groups.items():
         repeat = texts[places[0][0]][places[0][1] :][:size]
         assert sorted(places) == [
-            (key, at) for key, t in texts.items() for at in range(len(t)) if t.startswith(repeat, at)
+            (key, at)
+            for key, text in texts.items()
+            for at in range(len(text))
+            if text.startswith(repeat, at)
         ]
     for key, size, kept, _ in brute_force(rows, 24):
         assert len(covered[key]) == size - len(kept)

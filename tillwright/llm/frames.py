@@ -43,14 +43,16 @@ def stored(rows: DataFrame) -> DataFrame:
     """Write `rows` to the shared folder, and free the shuffle files that went into them.
 
     Otherwise those files stay until a garbage collection, and the steps of a job add up on disk.
+    A session that has its own setting for this keeps it.
     """
     settings = rows.sparkSession.conf
-    before = settings.get(_FREE_SHUFFLES)
+    if settings.get(_FREE_SHUFFLES, None) is not None:
+        return checkpoint_table(rows)
     settings.set(_FREE_SHUFFLES, "true")
     try:
         return checkpoint_table(rows)
     finally:
-        settings.set(_FREE_SHUFFLES, before)
+        settings.unset(_FREE_SHUFFLES)
 
 
 class CountedKeys:
