@@ -2,7 +2,8 @@
 WITH cells(layer, table_name, cell) AS (
     SELECT 'gold', 'customer_agg', to_json(t) FROM gold_customer_agg t
     UNION ALL SELECT 'gold', 'product_agg', to_json(t) FROM gold_product_agg t
-    UNION ALL SELECT 'audit', 'rejected_rows', json_object('table_name', table_name, 'reason', reason)
+    UNION ALL SELECT 'audit', 'rejected_rows',
+                     json_object('table_name', table_name, 'reason', reason)
               FROM audit_entries
 )
 SELECT layer, table_name, column_name, cell ->> column_name AS value,
@@ -14,5 +15,6 @@ SELECT 'bronze', table_name, column_name, b[column_name], kind = 'text'
 FROM bronze_rows JOIN sheet_columns USING (table_name)
 UNION ALL
 SELECT 'silver', table_name, column_name, v[column_name], kind = 'text'
-FROM bronze_rows JOIN silver_load USING (table_name, sheet_row) JOIN sheet_columns USING (table_name)
+FROM bronze_rows JOIN silver_load USING (table_name, sheet_row)
+JOIN sheet_columns USING (table_name)
 WHERE outcome = 'kept'
