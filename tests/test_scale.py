@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from tests.helpers import executed_plan, settings
 from tillwright.models.recommendations import chart_scores
+from tillwright.operators.coercion import trim_text
 from tillwright.operators.constraints import loadable_rows, tag_faults
 from tillwright.operators.joins import lookup
+from tillwright.plans.bronze import load_bronze
 from tillwright.plans.cleaning import clean_sheets, clean_tables, derived_bronze, judge, read_clean
 from tillwright.plans.silver import load_silver, silver_load
 from tillwright.reports.customers import order_sequence
@@ -94,6 +96,14 @@ def test_a_hot_product_is_remembered_by_the_stored_orders(spark, large_cluster,
     assert_balanced(order_facts(warehouse.read("silver.orders"), clean["products"]))
 
 
+def test_the_bronze_write_notes_hot_references_for_silver(spark, large_cluster, sheets):
+    orders = with_hot(sheets["orders"], "customer_id", "' CUST001'")
+    with Warehouse(spark).transaction() as tx:
+        load_bronze(tx, {"customers": sheets["customers"], "orders": orders})
+    stored = tx.warehouse.snapshot().read_layer("bronze")
+    assert_balanced(judge("orders", trim_text(stored["orders"], ORDERS), stored))
+
+
 def test_copies_of_one_key_are_cut_before_the_shuffle_or_spread(large_cluster, sheets):
     orders = with_hot(sheets["orders"], "order_id", "'ORD001'")
     assert re.search("WindowGroupLimit.*Partial", executed_plan(loadable_rows(orders, ORDERS)))

@@ -110,5 +110,9 @@ def type_rows(raw: DataFrame, sheet: Sheet, trim: bool = False) -> DataFrame:
 
 
 def trim_text(rows: DataFrame, sheet: Sheet) -> DataFrame:
-    """Trim every text column of a typed table, keys and references included."""
-    return rows.withColumns({name: cells.trimmed(name) for name in sheet.columns_of(TEXT)})
+    """Trim every text column of a typed table, keys and references included; keep its notes."""
+    texts = {
+        name: cells.trimmed(name).alias(name, metadata=rows.schema[name].metadata)
+        for name in sheet.columns_of(TEXT)
+    }
+    return rows.select(*(texts.get(name, name) for name in rows.columns))

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import copy
+import json
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillwright.session import shuffle_partitions
 
@@ -72,8 +75,10 @@ def note_hot_keys(
 
     The note is column metadata, so it follows the column through joins and into stored tables.
     It only steers rows to tasks: a stale or lost note never changes a result. If `rows` are
-    costly to compute, `measured_on` is a cheaper frame with about the same values.
+    costly to compute, `measured_on` is a cheaper frame with about the same values. A column that
+    has a note already is not measured again.
     """
+    columns = [name for name in columns if _HOT not in rows.schema[name].metadata]
     if not columns:
         return rows
     found = _hot_shares(measured_on or rows, [F.xxhash64(name) for name in columns])
@@ -82,11 +87,41 @@ def note_hot_keys(
     return rows
 
 
+def watch_hot_keys(
+    rows: DataFrame, values: Mapping[str, Column]
+) -> tuple[DataFrame, Callable[[StructType], StructType]]:
+    """`note_hot_keys` in passing, while the returned rows are written.
+
+    `values` has each column as it will be joined on. After the write, the returned function puts
+    the notes on the columns of a schema.
+    """
+    seen = Observation()
+    hashed = rows.withColumns({f"_hash_{name}": F.xxhash64(values[name]) for name in values})
+    sketches = [
+        F.expr(f"to_json(approx_top_k(_hash_{name}, {MOST_HOT_KEYS})) AS {name}") for name in values
+    ]
+
+    def with_notes(schema: StructType) -> StructType:
+        noted, total = copy.deepcopy(schema), seen.get["total"]
+        for name in values:
+            counts = [(entry["item"], entry["count"]) for entry in json.loads(seen.get[name])]
+            noted[name].metadata = {_HOT: _shares(rows, counts, total)}
+        return noted
+
+    watched = hashed.observe(seen, F.count("*").alias("total"), *sketches)
+    return watched.select(*rows.columns), with_notes
+
+
 def note_counted_keys(rows: DataFrame, column: str, counts: DataFrame, total: int) -> DataFrame:
     """`note_hot_keys` without a pass over the `total` rows, from a stored `count` per value."""
     largest = counts.where(F.col("count") >= _fewest_hot_rows(rows, total)).orderBy(F.desc("count"))
     hot = largest.select(F.xxhash64(column), "count").take(MOST_HOT_KEYS)
-    return rows.withMetadata(column, {_HOT: {str(value): count / total for value, count in hot}})
+    return rows.withMetadata(column, {_HOT: _shares(rows, hot, total)})
+
+
+def _shares(rows: DataFrame, counts: Sequence[tuple[int, int]], total: int) -> dict[str, float]:
+    fewest = _fewest_hot_rows(rows, total)
+    return {str(value): count / total for value, count in counts if count >= fewest}
 
 
 def _fewest_hot_rows(rows: DataFrame, total: int) -> float:
@@ -99,11 +134,7 @@ def _hot_shares(rows: DataFrame, hashes: Sequence[Column]) -> list[dict[str, flo
     total, *sketches = named.selectExpr(
         "count(*)", *(f"approx_top_k({name}, {MOST_HOT_KEYS})" for name in named.columns)
     ).first()
-    fewest = _fewest_hot_rows(rows, total)
-    return [
-        {str(value): count / total for value, count in sketch if count >= fewest}
-        for sketch in sketches
-    ]
+    return [_shares(rows, sketch, total) for sketch in sketches]
 
 
 def _salt_count(key_hash: Column, shares: Mapping[str, float], partitions: int) -> Column:

@@ -8,12 +8,15 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwright.functions.cells import trimmed
 from tillwright.operators.constraints import FAULT_OVER_LIMIT, FAULT_REPEATED_KEY, tag_faults
 from tillwright.operators.frames import literal_frame, stack, stack_tables
+from tillwright.operators.joins import watch_hot_keys
 from tillwright.schemas import SHEET_ROW, SHEETS, TEXT, Sheet
 from tillwright.session import concurrently
 from tillwright.sources.inputs import read_sheets
@@ -45,11 +48,12 @@ def load_bronze(tx: Transaction, sheets: Mapping[str, DataFrame]) -> None:
     """Replace the bronze and quarantine tables of the given worksheets."""
 
     def load(name: str) -> None:
-        tagged = tag_faults(sheets[name], SHEETS[name])
+        references = {column: trimmed(column) for column in SHEETS[name].references}
+        tagged, with_notes = watch_hot_keys(tag_faults(sheets[name], SHEETS[name]), references)
         loaded, set_aside = write_tagged(tx, f"bronze.{name}", tagged, SHEETS[name])
         if not loaded.row_count + set_aside.row_count:
             log.warning("The %s sheet is empty", name)
-        tx.replace(f"bronze.{name}", loaded)
+        tx.replace(f"bronze.{name}", replace(loaded, schema=with_notes(loaded.schema)))
         tx.replace(f"quarantine.{name}", set_aside)
 
     concurrently(tx.spark, load, sheets)
