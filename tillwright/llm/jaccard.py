@@ -35,6 +35,7 @@ HUB_GROWTH = 64
 SPARE_SHARE = 0.1
 
 _SET = f"{DOC}, set_id struct<high: long, low: long>, size long"
+_MERIT = "rest / size + draw * 1e-6"
 
 
 @dataclass(frozen=True)
@@ -186,18 +187,19 @@ def _connect(sets: DataFrame, similarity: Similarity) -> DataFrame:
 
     If a shingle is the first that two sets share, they share at most the `rest` from there on.
     The smaller of two linked sets has enough left to link with its own size; only such are hubs.
+    The member with the largest share left is the likeliest to link with all, and is always one.
     """
     postings = sets.select(
         "node", "size", "shingles", F.posexplode("prefix_0").alias("place", "shingle")
     ).selectExpr("shingle", "node", "node AS component", "size", "size(shingles) - place AS rest")
     may_lead = similarity.reached(F.col("rest"), F.col("size"), F.col("size"))
     draw = F.when(may_lead, F.xxhash64("node") / 2.0**64 + 0.5)
-    postings = postings.withColumn("draw", draw)
+    postings = postings.withColumn("draw", draw).withColumn("merit", F.expr(_MERIT))
     labels, n_hubs = sets.selectExpr("node", "node AS component"), 1
 
     while (buckets := _open_buckets(postings, n_hubs)).total:
         members = stored(buckets.join(postings, "node"))
-        is_hub = F.coalesce(F.col("draw") <= F.col("last_draw"), F.lit(False))
+        is_hub = F.expr("(merit = best_merit OR draw < last_draw) IS TRUE")
         pairs = _candidates(buckets, members.drop("n_rows"), members.where(is_hub), similarity)
         links = stored(_verified(pairs, sets, similarity))
         postings = members.where(~is_hub).select(*postings.columns)
@@ -210,10 +212,10 @@ def _connect(sets: DataFrame, similarity: Similarity) -> DataFrame:
 
 def _open_buckets(postings: DataFrame, n_hubs: int) -> CountedKeys:
     """The buckets that are not done, each with the `last_draw` that makes about `n_hubs` hubs."""
-    last_draw = F.greatest(F.min("draw"), F.try_divide(F.lit(n_hubs - 1.0), F.count("draw")))
     buckets = postings.groupBy("shingle").agg(
         F.count("*").alias("n_rows"),
-        last_draw.alias("last_draw"),
+        F.max("merit").alias("best_merit"),
+        F.try_divide(F.lit(n_hubs - 1.0), F.count("draw")).alias("last_draw"),
         (F.min("component") != F.max("component")).alias("divided"),
     )
     return CountedKeys(buckets.where("divided AND last_draw IS NOT NULL"), "shingle")
