@@ -142,7 +142,7 @@ def _contenders(texts: DataFrame, rows: DataFrame, similarity: Similarity) -> Da
     sets = sets.join(own, F.col("set_id.high") == F.col("holder"), "left").fillna(0, ["count"])
     hopeful = sets.where(F.col("size") - F.col("count") >= similarity.needed()).select("doc")
     nodes = map_batches(
-        texts.join(stored(hopeful), "doc", "left_semi"),
+        texts.join(hashed(hopeful), "doc", "left_semi"),
         lambda batch: _describe(batch, similarity),
         f"{_SET}, shingles array<long>",
     )
