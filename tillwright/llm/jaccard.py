@@ -23,9 +23,9 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from tillwright.llm.batches import list_array, map_batches, text_bytes
+from tillwright.llm.components import link_components
 from tillwright.llm.frames import DOC, CountedKeys, document_key, hashed, keyed, stored
 from tillwright.llm.hashing import is_space, mix, window_hashes, word_hashes
-from tillwright.operators.components import connected_components
 from tillwright.operators.joins import lookup, note_hot_keys
 from tillwright.operators.ranking import first_per_group
 
@@ -203,8 +203,8 @@ def _connect(sets: DataFrame, similarity: Similarity) -> DataFrame:
         pairs = _candidates(buckets, members.drop("n_rows"), members.where(is_hub), similarity)
         links = stored(_verified(pairs, sets, similarity))
         postings = members.where(~is_hub).select(*postings.columns)
-        if not links.isEmpty():
-            merges = stored(connected_components(links)).toDF("component", "merged")
+        if n_links := links.count():
+            merges = link_components(links, n_links).toDF("component", "merged")
             postings, labels = _relabel(postings, merges), _relabel(labels, merges)
         n_hubs *= HUB_GROWTH
     return labels
