@@ -10,12 +10,13 @@ from tillwright.llm import components, jaccard
 from tillwright.llm.jaccard import Similarity, drop_near_duplicates, similarity_classes
 
 
+def shingles(text: str | None, width: int) -> set[tuple]:
+    words = words_of((text or "").encode().lower().decode())
+    return {tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, bool(words)))}
+
+
 def brute_force(rows, similarity: Similarity) -> list[tuple]:
-    sets = []
-    for row in rows:
-        words = words_of((row[1] or "").encode().lower().decode())
-        starts = range(max(len(words) - similarity.words + 1, bool(words)))
-        sets.append({tuple(words[at : at + similarity.words]) for at in starts})
+    sets = [shingles(row[1], similarity.words) for row in rows]
     classes = [{number} for number in range(len(rows))]
     for (i, a), (j, b) in combinations(enumerate(sets), 2):
         shared = len(a & b)
@@ -55,6 +56,19 @@ def test_no_link_is_missed_or_invented(spark, similarity):
     assert classes(spark, rows, similarity) == brute_force(rows, similarity)
 
 
+def test_the_join_gives_every_link_between_different_sets_once(spark):
+    rows = [*drifting_copies(150), *ODD_ROWS[6:]]
+    links, members = jaccard.similar_pairs(documents(spark, rows + rows[:20]))
+    set_of = dict(members.collect())
+    expected = {
+        (*sorted([set_of[left], set_of[right]]), len(a & b) / len(a | b))
+        for (left, a), (right, b) in combinations([(r[0], shingles(r[1], 5)) for r in rows], 2)
+        if a != b and 100 * len(a & b) >= 80 * len(a | b)
+    }
+    assert len(expected) > 100
+    assert sorted(map(tuple, links.collect())) == sorted(expected)
+
+
 def test_a_large_group_of_near_copies_costs_few_comparisons(spark, monkeypatch):
     verify, compared = jaccard._verified, []
 

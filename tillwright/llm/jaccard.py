@@ -35,7 +35,6 @@ HUB_GROWTH = 64
 SPARE_SHARE = 0.1
 
 _SET = f"{DOC}, set_id struct<high: long, low: long>, size long"
-_MERIT = "rest / size + draw * 1e-6"
 
 
 @dataclass(frozen=True)
@@ -83,7 +82,7 @@ def similarity_classes(docs: DataFrame, similarity: Similarity = Similarity()) -
     id links like any other; `component_id` is null only if its whole class has no id.
     """
     texts = keyed(docs)
-    rows = stored(map_batches(texts, lambda batch: _describe(batch, similarity)[:3], _SET))
+    rows = _set_ids(texts, similarity)
     worded = rows.where("size > 0")
     nodes = _contenders(texts, worded, similarity)
     labels = _connect(_shared_shingles(nodes, similarity), similarity)
@@ -101,6 +100,32 @@ def similarity_classes(docs: DataFrame, similarity: Similarity = Similarity()) -
     )
 
 
+def similar_pairs(
+    docs: DataFrame, similarity: Similarity = Similarity()
+) -> tuple[DataFrame, DataFrame]:
+    """Every link between two different sets, and which documents have which set.
+
+    The links are `left_set`, `right_set` and their `jaccard` index, each pair once. The members
+    are `doc_id` and `set_id`, one per row with words. Unlike the classes, the links of a group of
+    near copies grow with the square of its size.
+    """
+    texts = keyed(docs)
+    rows = _set_ids(texts, similarity).where("size > 0")
+    nodes = _contenders(texts, rows, similarity)
+    sets = _shared_shingles(nodes, similarity)
+    postings = _postings(sets, similarity)
+    buckets = _open_buckets(postings, n_hubs=1)
+    members = stored(buckets.join(postings, "node"))
+    pairs = _candidates(buckets, members, members.where("draw IS NOT NULL"), similarity)
+    links = note_hot_keys(stored(_verified(pairs, sets, similarity)), ["a", "b"])
+    for end, name in (("a", "left_set"), ("b", "right_set")):
+        named = nodes.select("node", "set_id").toDF(end, name)
+        links = lookup(links, named, end, "inner", salt_by="b" if end == "a" else "a")
+    ends = "least(left_set, right_set) AS left_set", "greatest(left_set, right_set) AS right_set"
+    distinct = links.where("left_set != right_set").selectExpr(*ends, "jaccard").distinct()
+    return distinct, rows.select("doc.doc_id", "set_id")
+
+
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One row of `docs` per class, that with the smallest id, with all its columns.
 
@@ -111,6 +136,10 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     return first_per_group(packed.join(later, "doc", "left_anti"), ["doc"], ["doc"]).select("row.*")
 
 
+def _set_ids(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    return stored(map_batches(texts, lambda batch: _describe(batch, similarity)[:3], _SET))
+
+
 def _describe(batch: pa.RecordBatch, similarity: Similarity) -> list:
     """The columns of `_SET`, and the shingles."""
     sets = similarity.shingle_sets(batch["text"])
@@ -184,24 +213,15 @@ def _connect(sets: DataFrame, similarity: Similarity) -> DataFrame:
     A bucket holds the nodes with one shingle in their first prefix. In each pass, some members of
     each bucket become hubs, meet all members of other components, and leave. A bucket is done when
     it lies in one component or has no possible hub left.
-
-    If a shingle is the first that two sets share, they share at most the `rest` from there on.
-    The smaller of two linked sets has enough left to link with its own size; only such are hubs.
-    The member with the largest share left is the likeliest to link with all, and is always one.
     """
-    postings = sets.select(
-        "node", "size", "shingles", F.posexplode("prefix_0").alias("place", "shingle")
-    ).selectExpr("shingle", "node", "node AS component", "size", "size(shingles) - place AS rest")
-    may_lead = similarity.reached(F.col("rest"), F.col("size"), F.col("size"))
-    draw = F.when(may_lead, F.xxhash64("node") / 2.0**64 + 0.5)
-    postings = postings.withColumn("draw", draw).withColumn("merit", F.expr(_MERIT))
+    postings = _postings(sets, similarity)
     labels, n_hubs = sets.selectExpr("node", "node AS component"), 1
 
     while (buckets := _open_buckets(postings, n_hubs)).total:
         members = stored(buckets.join(postings, "node"))
         is_hub = F.expr("(merit = best_merit OR draw < last_draw) IS TRUE")
-        pairs = _candidates(buckets, members.drop("n_rows"), members.where(is_hub), similarity)
-        links = stored(_verified(pairs, sets, similarity))
+        pairs = _candidates(buckets, members, members.where(is_hub), similarity)
+        links = stored(_verified(pairs, sets, similarity).select("a", "b"))
         postings = members.where(~is_hub).select(*postings.columns)
         if n_links := links.count():
             merges = link_components(links, n_links).toDF("component", "merged")
@@ -210,6 +230,21 @@ def _connect(sets: DataFrame, similarity: Similarity) -> DataFrame:
     return labels
 
 
+def _postings(sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """One row per node and bucket. Those that may be hubs have a random `draw` and a `merit`.
+
+    If a shingle is the first that two sets share, they share at most the `rest` from there on.
+    The smaller of two linked sets has enough left to link with its own size; only such are hubs.
+    The member with the largest share left is the likeliest to link with all, and is always one.
+    """
+    postings = sets.select(
+        "node", "size", "shingles", F.posexplode("prefix_0").alias("place", "shingle")
+    ).selectExpr("shingle", "node", "node AS component", "size", "size(shingles) - place AS rest")
+    may_lead = similarity.reached(F.col("rest"), F.col("size"), F.col("size"))
+    draw = F.when(may_lead, F.xxhash64("node") / 2.0**64 + 0.5)
+    return postings.withColumns({"draw": draw, "merit": F.expr("rest / size") + draw * 1e-6})
+
+
 def _open_buckets(postings: DataFrame, n_hubs: int) -> CountedKeys:
     """The buckets that are not done, each with the `last_draw` that makes about `n_hubs` hubs."""
     buckets = postings.groupBy("shingle").agg(
@@ -225,7 +260,7 @@ def _candidates(
     buckets: CountedKeys, members: DataFrame, hubs: DataFrame, similarity: Similarity
 ) -> DataFrame:
     described = (f"{name} AS hub_{name}" for name in ("node", "component", "size", "rest"))
-    met = buckets.join(members, "node", hubs.selectExpr("shingle", "n_rows", *described))
+    met = buckets.join(members, "node", hubs.selectExpr("shingle", *described))
     possible = similarity.reached(F.least("rest", "hub_rest"), F.col("size"), F.col("hub_size"))
     ends = (
         F.struct("node", "component"),
@@ -257,7 +292,8 @@ def _verified(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> Data
     compared = with_both(passing.select(*pairs.columns), "size", "shingles")
     overlap = F.size(F.array_intersect("left_shingles", "right_shingles"))
     linked = similarity.reached(overlap, F.col("left_size"), F.col("right_size"))
-    return compared.where(linked).select("a", "b")
+    jaccard = overlap / (F.col("left_size") + F.col("right_size") - overlap)
+    return compared.where(linked).select("a", "b", jaccard.alias("jaccard"))
 
 
 def _relabel(rows: DataFrame, merges: DataFrame) -> DataFrame:
