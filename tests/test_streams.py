@@ -31,7 +31,7 @@ def crashes(monkeypatch):
         if number <= 2:
             raise InterruptedError
 
-    def restarting_replay(spark, start, feeds):
+    def restarting_replay(spark, start, feeds, **options):
         def start_until_done(**streams):
             query = start(**streams)
             try:
@@ -43,7 +43,7 @@ def crashes(monkeypatch):
             return query
 
         monkeypatch.setattr(Transaction, "commit", unreliable_commit)
-        replay(spark, start_until_done, feeds)
+        replay(spark, start_until_done, feeds, **options)
 
     monkeypatch.setattr(runner, "replay", restarting_replay)
     return seen
