@@ -1,5 +1,6 @@
 """The mix against targets worked out in fractions, and the evenness of its schedule."""
 
+import re
 from collections import Counter, defaultdict
 from fractions import Fraction
 
@@ -67,7 +68,7 @@ def test_a_rerun_on_reordered_rows_agrees_and_needs_no_python(spark, mix):
     again = plan_mix(documents(spark, ROWS[::-1]), cyclic_weights((5, 2, 1)), block_words=BLOCK)
     columns = "slot", "slot_offset", "doc.doc_id", "first_word", "n_words"
     assert rows_of(again.pieces.select(*columns)) == rows_of(mix.pieces.select(*columns))
-    assert not {"Python", "Arrow", "Cartesian"} & {*executed_plan(again.usage()).split()}
+    assert not re.search("Python|Pandas|Arrow|Cartesian", executed_plan(again.usage()))
 
 
 def test_whole_documents_are_repeated_or_left_out(spark):
