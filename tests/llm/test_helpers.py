@@ -1,4 +1,4 @@
-"""Word hashes, spans and salted joins."""
+"""Word hashes, spans, document keys and salted joins."""
 
 import pyarrow as pa
 from hypothesis import given
@@ -7,9 +7,9 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.helpers import settings
-from tests.llm.corpora import words_of
+from tests.llm.corpora import documents, words_of
 from tillwright.llm.batches import slices, text_bytes
-from tillwright.llm.frames import CountedKeys
+from tillwright.llm.frames import CountedKeys, keyed, without
 from tillwright.llm.hashing import is_space, word_hashes
 from tillwright.llm.spans import merged
 from tillwright.session import checkpoint
@@ -36,6 +36,13 @@ def test_touching_and_nested_spans_merge():
     assert merged([(7, 9), (0, 5), (1, 2), (5, 6)]) == [(0, 6), (7, 9)]
 
 
+def test_texts_without_ids_stay_apart_although_their_short_hashes_collide(spark):
+    docs = documents(spark, [(None, "note number 256838"), (None, "note number 298595")])
+    assert docs.select(F.hash("text")).distinct().count() == 1
+    kept = without(docs, keyed(docs).where("text = 'note number 256838'"))
+    assert [row.text for row in kept.collect()] == ["note number 298595"]
+
+
 def test_a_key_with_a_third_of_the_rows_is_spread(spark):
     large_cluster = {
         "spark.sql.shuffle.partitions": 32,

@@ -7,15 +7,18 @@ from pyspark.sql import functions as F
 
 from tillwright.session import checkpoint_table, shuffle_partitions
 
-DOC = "doc struct<doc_id: long, text_hash: int>"
+DOC = "doc struct<doc_id: long, text_hash: long>"
 FEWEST_ROWS_PER_SALT = 100
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def document_key(docs: DataFrame) -> Column:
-    """A join key that is never null and tells texts apart even if they share an id."""
-    doc_id, text_hash = docs["doc_id"].cast("long"), F.hash(docs["text"])
+    """A join key that is never null and tells texts apart even if they share an id.
+
+    A third of a corpus may have no id, and 32 bits would confuse two of some 100,000 such texts.
+    """
+    doc_id, text_hash = docs["doc_id"].cast("long"), F.xxhash64(docs["text"])
     return F.struct(doc_id.alias("doc_id"), text_hash.alias("text_hash"))
 
 
