@@ -17,9 +17,14 @@ VALUES = {
     "3782-822463-10005": "card",
     "GB82 WEST 1234 5698 7654 32": "iban",
     "DE89370400440532013000": "iban",
+    "BE68 5390 0754 7034": "iban",
+    "ES91 2100 0418 4502 0005 1332": "iban",
+    "MT84 MALT 0110 0001 2345 MTLC AST0 01S": "iban",
     "123-45-6789": "ssn",
     "+1 (017) 555-0113": "phone",
     "+44 20 7946 0958": "phone",
+    "+49 (0)30 5550123": "phone",
+    "+442079460958": "phone",
     "192.0.2.15": "ip",
     "Ann.Lee7@mail.example.com": "email",
     "2024-02-29": "date",
@@ -53,6 +58,13 @@ def test_a_pseudonym_has_the_format_depends_on_the_key_and_is_undone_by_it(value
     assert pseudonym(text, restore=True) == f"é ({value})."
 
 
+@pytest.mark.parametrize("value", VALUES)
+def test_neighbouring_numbers_neither_hide_a_value_nor_change_its_pseudonym(value):
+    for before, after in [("AB12", "2024"), ("+5 points", "1500 EUR"), ("on", "4.3.2021")]:
+        expected = f"{before} {pseudonym(value)} {pseudonym(after)}"
+        assert pseudonym(f"{before} {value} {after}") == expected
+
+
 def test_check_digits_hold_and_separators_do_not_matter():
     card = pseudonym("4111111111111111")
     assert (card[0], luhn_remainder(card)) == ("4", 0)

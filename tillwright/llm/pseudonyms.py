@@ -9,6 +9,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable
 from datetime import date
+from itertools import starmap
 from string import ascii_lowercase, ascii_uppercase, digits
 
 import pyarrow as pa
@@ -29,19 +30,53 @@ OCTETS = {1: range(10), 2: range(10, 100), 3: range(100, 256)}
 NAME_ALPHABETS = (ascii_lowercase, digits, "àáâãäåæçèéêëìíîïðñòóôõöøùúûüýþ")
 # What a digit adds to the Luhn sum where it is doubled.
 DOUBLED = (0, 2, 4, 6, 8, 1, 3, 5, 7, 9)
+# The countries whose IBANs have so many characters.
+IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FK FO GL NL SD",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST",
+    26: "DZ IR IS TR",
+    27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU YE",
+    31: "MT SC",
+    32: "LC",
+    33: "RU",
+}
+
+
+def _grouped_iban(length: int, countries: str) -> str:
+    """Groups of four. Only the country tells the last of them from a number that follows."""
+    groups, rest = divmod(length - 4, 4)
+    last = f" ?[A-Z0-9]{{{rest}}}" if rest else ""
+    return rf"(?:{'|'.join(countries.split())})\d\d(?: [A-Z0-9]{{4}}){{{groups}}}{last}"
 
+
+_GROUPED_IBAN = "|".join(starmap(_grouped_iban, IBAN_COUNTRIES.items()))
 _MONTH = f"(?:{'|'.join(MONTHS)})"
+_DATE = (
+    r"\d{4}-\d\d-\d\d|\d{4}/\d\d/\d\d|\d\d?/\d\d?/\d{4}|\d\d?\.\d\d?\.\d{4}"
+    rf"|\d\d? {_MONTH} \d{{4}}|{_MONTH} \d\d?, \d{{4}}"
+)
+_PHONE_DIGIT = r"\)?[ .-]?\(?\d"
 # Where several shapes match at one place, the first wins.
 SHAPES = {
     "email": r"[\wÀ-ÖØ-öø-ÿ.%+-]{1,64}@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63})+",
-    "iban": r"[A-Z]{2}\d\d(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: \d{1,3})?)",
-    "date": r"\d{4}-\d\d-\d\d|\d{4}/\d\d/\d\d|\d\d?/\d\d?/\d{4}|\d\d?\.\d\d?\.\d{4}"
-    rf"|\d\d? {_MONTH} \d{{4}}|{_MONTH} \d\d?, \d{{4}}",
+    "iban": rf"(?=[A-Z][A-Z]\d\d)(?:[A-Z0-9]{{15,34}}|{_GROUPED_IBAN})",
+    "date": _DATE,
     "ip": r"\d{1,3}(?:\.\d{1,3}){3}",
     "ssn": r"\d{3}-\d\d-\d{4}",
     "card": r"\d{13,19}|\d{4}(?: \d{4}){3}|\d{4}(?:-\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}",
     "phone": r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}"
-    r"|\+\d{1,3}(?:[ .-](?:\(\d{1,4}\)|\d{1,8})){1,5}|\+\d{8,15}",
+    rf"|\+\d(?:{_PHONE_DIGIT}){{7}}(?:(?! (?:{_DATE})){_PHONE_DIGIT}){{0,7}}",
 }
 _NAMED_SHAPES = "|".join(f"(?P<{kind}>{shape})" for kind, shape in SHAPES.items())
 _VALUE = re.compile(rf"(?<!\w)(?:{_NAMED_SHAPES})(?:(?!\w)|(?=T\d\d:))", re.ASCII)
@@ -56,7 +91,8 @@ def pseudonymize(docs: DataFrame, key: bytes, *, restore: bool = False) -> DataF
     * IBANs and social security numbers must be valid, and stay so. IBANs keep their country.
     * Dates must be real days of 1900 to 2099, and become other days in the same notation.
     * Phone numbers keep their country code, IPv4 addresses the width of each octet, and email
-      addresses their domain and punctuation.
+      addresses their domain and punctuation. An international number has 8 to 15 digits, and
+      ends before a date or a group of digits that would make it longer.
 
     Separators do not affect a pseudonym. With `restore`, the same key gives the values back.
     A null text gives an empty one, a text without such values stays as it is, and every row,
@@ -124,7 +160,7 @@ def _card(value: str, cipher: Feistel) -> str:
 
 def _iban(value: str, cipher: Feistel) -> str | None:
     iban = value.replace(" ", "")
-    if len(iban) < 15 or iban_remainder(iban) != 1:
+    if iban_remainder(iban) != 1:
         return None
     country, account = iban[:2], iban[4:]
     alphabets = [digits if symbol in digits else ascii_uppercase for symbol in account]
@@ -148,10 +184,8 @@ def _ip(value: str, cipher: Feistel) -> str | None:
     return ".".join(map(str, cipher.permute_symbols(octets, ranges, "ip")))
 
 
-def _phone(value: str, cipher: Feistel) -> str | None:
+def _phone(value: str, cipher: Feistel) -> str:
     number = re.sub(r"\D", "", value)
-    if not 8 <= len(number) <= 15:
-        return None
     # Country codes 1 and 7 have one digit; of the others, the first two name the country or region.
     kept = (1 if number[0] in "17" else 2) if value[0] == "+" else len(number) - 10
     return _refill(value, r"\d", number[:kept] + _permute_digits(number[kept:], cipher, "phone"))
