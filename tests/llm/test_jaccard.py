@@ -5,6 +5,7 @@ from itertools import combinations
 
 import pytest
 
+from tests.helpers import executed_plan
 from tests.llm.corpora import ODD_ROWS, documents, in_order, prose, words_of
 from tillwright.llm import components, jaccard
 from tillwright.llm.jaccard import Similarity, drop_near_duplicates, similarity_classes
@@ -101,5 +102,14 @@ def test_one_row_of_each_class_stays(spark):
     assert in_order(row[:4] for row in kept.collect()) == in_order(expected)
 
 
+@pytest.mark.parametrize("copies", [1, 3])
+def test_dropping_shuffles_whole_rows_once(spark, copies):
+    kept = drop_near_duplicates(documents(spark, [(n, prose(n, 20)) for n in range(5)] * copies))
+    assert sorted(row.doc_id for row in kept.collect()) == list(range(5))
+    plan = executed_plan(kept)
+    assert plan.count("Exchange hashpartitioning") == 2, "one for the rows and one for the keys"
+    assert ("Sort " in plan) == (copies > 1)
+
+
 def test_an_empty_table(spark):
     assert classes(spark, [], Similarity()) == []

@@ -129,11 +129,17 @@ def similar_pairs(
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One row of `docs` per class, that with the smallest id, with all its columns.
 
-    Of rows with the same id and text, one stays.
+    Of rows with the same id and text, one stays. Whole rows are shuffled once, and are sorted
+    only if some of them are repeated.
     """
-    later = hashed(similarity_classes(docs, similarity).where("doc != first").select("doc"))
-    packed = docs.select(document_key(docs).alias("doc"), F.struct("*").alias("row"))
-    return first_per_group(packed.join(later, "doc", "left_anti"), ["doc"], ["doc"]).select("row.*")
+    classes = similarity_classes(docs, similarity)
+    firsts = hashed(classes.where("doc = first").groupBy("doc").count())
+    # Only with the very type of the stored keys do the window and the join share a shuffle.
+    key = document_key(docs).cast(firsts.schema["doc"].dataType)
+    packed = docs.select(key.alias("doc"), F.struct("*").alias("row"))
+    if not firsts.where("count > 1").isEmpty():
+        packed = first_per_group(packed, ["doc"], ["doc"])
+    return packed.join(firsts, "doc").select("row.*")
 
 
 def _set_ids(texts: DataFrame, similarity: Similarity) -> DataFrame:
