@@ -86,3 +86,19 @@ def executed_plan(rows: DataFrame) -> str:
     with redirect_stdout(io.StringIO()) as text:
         rows.explain()
     return text.getvalue().split("== Initial Plan ==")[0]
+
+
+def shuffled_bytes(rows: DataFrame) -> int:
+    """Run the query, and return the bytes that the shuffles of its final plan wrote."""
+
+    def total(node) -> int:
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return total(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return total(node.plan())
+        own, children = node.metrics().get("shuffleBytesWritten"), node.children()
+        below = sum(total(children.apply(number)) for number in range(children.size()))
+        return below + (own.get().value() if own.isDefined() else 0)
+
+    rows.toArrow()
+    return total(rows._jdf.queryExecution().executedPlan())

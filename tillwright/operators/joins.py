@@ -34,7 +34,7 @@ def lookup(
     """An inner, left, semi or anti join to a `parent` of any size with one row, or a few, per key.
 
     Nothing is forced to broadcast; Spark does that where it finds the parent small. Otherwise
-    both sides are shuffled by a salted hash of the key:
+    both sides are shuffled by the key and a salt, which is 0 for most rows and so compresses away:
 
     * Rows with a hot or a null key are salted, and the parent rows of hot keys are copied to
       every salt. The hot keys are those that `note_hot_keys` left on the column, or with
@@ -43,7 +43,7 @@ def lookup(
       task they come from, which is as even but keeps filters from being pushed past the join.
     * Skew that nobody measured is left to adaptive execution. That splits a partition only if
       both sides come straight from a shuffle and no later step relies on their partitioning.
-      Nothing else is partitioned by the salted hash, so this holds wherever the join stands.
+      Nothing else is partitioned by key and salt, so this holds wherever the join stands.
     """
     keys = [on] if isinstance(on, str) else list(on)
     key_hash = F.xxhash64(*keys)
@@ -53,17 +53,16 @@ def lookup(
         hot = rows.schema[keys[0]].metadata.get(_HOT)
 
     spread = F.xxhash64(salt_by) if salt_by else F.spark_partition_id()
-    route = parent_route = key_hash
+    # Spark would take a literal 0 out of the join keys.
+    route = parent_route = (key_hash == 0).cast("long")
     if hot:
         salts = _salt_count(key_hash, hot, shuffle_partitions(rows.sparkSession))
-        route = key_hash.bitwiseXOR(F.pmod(spread, salts))
-        parent = parent.withColumn(_ROUTE, F.explode(F.sequence(F.lit(0), salts - 1)))
-        parent_route = key_hash.bitwiseXOR(F.col(_ROUTE))
+        route, parent_route = F.pmod(spread, salts), F.explode(F.sequence(F.lit(0), salts - 1))
     if how in ("left", "left_anti"):
         route = F.when(F.isnull(keys[0]), spread).otherwise(route)
     return (
         rows.withColumn(_ROUTE, route)
-        .join(parent.withColumn(_ROUTE, parent_route), [_ROUTE, *keys], how)
+        .join(parent.withColumn(_ROUTE, parent_route), [*keys, _ROUTE], how)
         .drop(_ROUTE)
     )
 

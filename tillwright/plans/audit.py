@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tillwright.operators.frames import repeat_rows, stack, stack_tables
 from tillwright.operators.joins import lookup
+from tillwright.operators.key_filter import KeyFilter
 from tillwright.plans.cleaning import RULES
 from tillwright.schemas import SHEET_ROW, SHEETS
 from tillwright.sources.warehouse import Transaction
@@ -33,6 +34,7 @@ def later_payments(deliveries: DataFrame, payments: DataFrame) -> DataFrame:
 
     Payments are counted per day first, so an order with many of both is not paired row by row.
     """
+    payments = KeyFilter(deliveries, "order_id").possible(payments)
     days = payments.groupBy("order_id", "paymnt_date").agg(F.count("*").alias("payments"))
     paired = lookup(deliveries, days, "order_id", "inner", salt_by=SHEET_ROW)
     return paired.where("deliver_date < paymnt_date")

@@ -15,10 +15,12 @@ from pyspark.sql import functions as F
 from tillwright.functions.cells import trimmed
 from tillwright.operators.coercion import trim_text
 from tillwright.operators.constraints import loadable_rows
+from tillwright.operators.frames import stack
 from tillwright.operators.joins import lookup, note_hot_keys
+from tillwright.operators.key_filter import KeyFilter
 from tillwright.operators.rules import DROPPED, Rule, apply_rules, passing_rows
 from tillwright.schemas import CUSTOMERS, DATE, ORDERS, SHEET_ROW, SHEETS
-from tillwright.session import checkpoint, concurrently
+from tillwright.session import checkpoint, checkpoint_table, concurrently
 from tillwright.sources.inputs import read_sheets
 from tillwright.sources.warehouse import Snapshot, Warehouse
 
@@ -107,21 +109,63 @@ def _with_parent(
         # A delivery is before some payment exactly if it is before the order's latest one.
         latest = F.max("paymnt_date").alias("paymnt_date")
         parents = parents.join(clean["payments"].groupBy(sheet.key).agg(latest), sheet.key, "left")
-    own_id = SHEET_ROW if SHEET_ROW in rows.columns else SHEETS[name].key
-    return lookup(rows, parents, sheet.key, salt_by=own_id)
+    return lookup(rows, parents, sheet.key, salt_by=_own_id(name, rows))
+
+
+def _doubtful_references(name: str, rows: DataFrame, clean: Mapping[str, DataFrame]) -> DataFrame:
+    """The references that have no clean parent, or whose earliest row breaks the date rule."""
+    parent = PARENTS[name]
+    (own_date,) = SHEETS[name].columns_of(DATE)
+    (rule,) = (rule for rule in RULES[name] if rule.evidence)
+    # Undated rows count as late, so only a parent that nothing refers to is left without a date.
+    uses = rows.selectExpr(parent.key, f"coalesce({own_date}, DATE '9999-12-31') AS {own_date}")
+    inputs = [
+        clean[other].select(*columns, F.lit(other == parent.name).alias("found"))
+        for other, columns in RULE_INPUTS[name].items()
+    ]
+    return (
+        stack([uses, *inputs])
+        .groupBy(parent.key)
+        .agg(
+            F.min(own_date).alias(own_date),
+            F.max(rule.evidence).alias(rule.evidence),
+            F.max("found").eqNullSafe(True).alias("found"),
+        )
+        .where(f"{own_date} IS NOT NULL AND (NOT found OR {rule.violation})")
+        .drop(own_date)
+    )
+
+
+def _with_screened_parent(name: str, rows: DataFrame, clean: Mapping[str, DataFrame]) -> DataFrame:
+    """Like `_with_parent`, but with the parent's date only where a row may come before it."""
+    key = PARENTS[name].key
+    doubtful = checkpoint_table(_doubtful_references(name, rows, clean))
+    screen = KeyFilter(doubtful, key)
+    joined = lookup(screen.possible(rows), doubtful, key, salt_by=_own_id(name, rows))
+    has_parent = F.expr(f"if({key} IS NULL OR found IS FALSE, NULL, true)")
+    return stack([screen.ruled_out(rows), joined]).withColumn("has_parent", has_parent)
 
 
-def judge(name: str, rows: DataFrame, clean: Mapping[str, DataFrame]) -> DataFrame:
+def _own_id(name: str, rows: DataFrame) -> str:
+    return SHEET_ROW if SHEET_ROW in rows.columns else SHEETS[name].key
+
+
+def judge(
+    name: str, rows: DataFrame, clean: Mapping[str, DataFrame], large_parent: bool = False
+) -> DataFrame:
     """Trimmed bronze rows with their `outcome` and `reason`, given the `clean` parent tables.
 
     `parent_date` is the date that a date rule found violated, and null for other rows.
+    A `large_parent` is first compared with the references and dates alone. That takes two more
+    scans of `rows`, but only those with a doubtful reference are then shuffled whole.
     """
     parent_date = F.lit(None).cast(DATE)
     for rule in RULES[name]:
         if rule.evidence:
             fired = F.col("reason") == rule.reason
             parent_date = F.when(fired, F.col(rule.evidence)).otherwise(parent_date)
-    judged = apply_rules(_with_parent(name, rows, clean), RULES[name])
+    with_parent = _with_screened_parent if large_parent and name in PARENTS else _with_parent
+    judged = apply_rules(with_parent(name, rows, clean), RULES[name])
     return judged.withColumn("parent_date", parent_date).selectExpr(
         *rows.columns, "outcome", "reason", "parent_date"
     )

@@ -12,7 +12,7 @@ from tillwright.operators.frames import stack
 from tillwright.operators.rules import DROPPED, KEPT, REJECTED
 from tillwright.plans import audit
 from tillwright.plans.bronze import load_bronze
-from tillwright.plans.cleaning import derived_bronze, judge, stored_bronze, with_ancestors
+from tillwright.plans.cleaning import PARENTS, derived_bronze, judge, stored_bronze, with_ancestors
 from tillwright.schemas import SHEET_ROW, SHEETS
 from tillwright.session import checkpoint, concurrently
 from tillwright.sources.inputs import read_input, read_sheets
@@ -20,22 +20,30 @@ from tillwright.sources.warehouse import Part, Transaction, Warehouse
 
 log = logging.getLogger(__name__)
 
+# Up to this size, joining a parent to every row is cheaper than screening the references first.
+SMALL_PARENT_ROWS = 100_000
+
 
 def load_silver(
-    tx: Transaction, bronze: Mapping[str, DataFrame], audited: Container[str] = SHEETS
+    tx: Transaction,
+    bronze: Mapping[str, DataFrame],
+    audited: Container[str] = SHEETS,
+    stored: bool = True,
 ) -> dict[str, dict[str, Part]]:
     """Replace the silver tables of trimmed `bronze`, parents first, and audit the rejections.
 
     Each table is judged and written once, split by outcome. The kept part is the silver table
     and the parent of the next; the rejected part of an `audited` table feeds the audit table.
-    Returns those parts.
+    Returns those parts. Bronze that is not `stored` is costly to compute, and is read only once.
     """
     parts, clean = {}, {}
 
     def load(last: str) -> None:
         chain = [name for name in with_ancestors([last]) if name in bronze]
         for name in chain:
-            table, judged = f"silver.{name}", judge(name, bronze[name], clean)
+            parent_rows = parts[PARENTS[name].name][KEPT].row_count if name in PARENTS else 0
+            table = f"silver.{name}"
+            judged = judge(name, bronze[name], clean, stored and parent_rows > SMALL_PARENT_ROWS)
             parts[name] = tx.write_split(table, judged, "outcome", [KEPT, REJECTED, DROPPED])
             tx.replace(table, parts[name][KEPT].select(*SHEETS[name].columns))
             clean[name] = tx.read(table)
@@ -81,7 +89,7 @@ def _load_one(spark: SparkSession, source: str, target: str | None, name: str) -
             for other, sheet in SHEETS.items()
             if other != name and name in with_ancestors([other]) and f"silver.{other}" in tx.tables
         }
-        load_silver(tx, tables | descendants, audited=[name, *descendants])
+        load_silver(tx, tables | descendants, audited=[name, *descendants], stored=False)
     return tx.read(f"silver.{name}")
 
 

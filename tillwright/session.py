@@ -28,6 +28,10 @@ DEFAULT_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "4000",
 }
 
+PARQUET_CODEC = "zstd"
+
+_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -72,6 +76,17 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def allow_unsorted_splits(spark: SparkSession) -> None:
+    """Let a task write to three partition folders at once, unless the session has its own limit.
+
+    Spark otherwise sorts each task's rows by folder, and spills them all once they outgrow memory.
+    The setting stays: taking it back would break a write that another thread has planned with it.
+    """
+    if spark.conf.get(_OPEN_FILES, None) is None:
+        # Spark goes back to sorting as soon as this many files are open.
+        spark.conf.set(_OPEN_FILES, 4)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)
@@ -85,7 +100,7 @@ def checkpoint_table(rows: DataFrame) -> DataFrame:
     a checkpoint inherits an estimate, which a loop would compound.
     """
     path = scratch_folder(rows.sparkSession, "table")
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=PARQUET_CODEC)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -24,7 +24,7 @@ from pyspark.sql.types import StructType
 
 from tillwright.operators.frames import literal_frame, stack
 from tillwright.operators.ranking import first_per_group
-from tillwright.session import scratch_folder
+from tillwright.session import PARQUET_CODEC, allow_unsorted_splits, scratch_folder
 from tillwright.sources.files import Folder
 
 log = logging.getLogger(__name__)
@@ -114,7 +114,8 @@ class Warehouse:
 
     def write_folder(self, path: str, rows: DataFrame, partition_by: Sequence[str]) -> None:
         """Write a new data folder. Every write of a transaction goes through here."""
-        rows.write.partitionBy(*partition_by).parquet(self.folder.path(path))
+        writer = rows.write.partitionBy(*partition_by)
+        writer.parquet(self.folder.path(path), compression=PARQUET_CODEC)
 
 
 class Snapshot:
@@ -207,6 +208,7 @@ class Transaction(Snapshot):
         self, name: str, rows: DataFrame, by: str, values: Sequence[str]
     ) -> dict[str, Part]:
         """Write rows in one pass into one part for each of the `values` of the column `by`."""
+        allow_unsorted_splits(rows.sparkSession)
         counters = [F.count_if(F.col(by) == value) for value in values]
         path, counts = self._write(name, rows, [by], counters)
         schema = StructType([column for column in rows.schema.toNullable() if column.name != by])
