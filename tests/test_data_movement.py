@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import settings, shuffled_bytes
-from tillwright.operators.joins import lookup
+from tillwright.operators.joins import lookup, only_keys_of
 from tillwright.plans.audit import later_payments
 from tillwright.plans.silver import load_silver
 from tillwright.schemas import SHEETS
@@ -75,3 +75,22 @@ def test_rows_are_split_into_folders_without_a_sort(spark):
     session.read.schema("id long, lot string").parquet(folder).createTempView("split")
     plan = session.sql(f"EXPLAIN INSERT INTO split {query}").first()[0]
     assert "WriteFiles" in plan and "Sort" not in plan
+
+
+def test_a_large_patch_is_read_without_shuffling_the_table_under_it(spark):
+    orders = clean_rows(spark, "orders", 100_000)
+    changes = orders.where("sheet_row % 8 = 0").withColumn("order_status", F.lit("edited"))
+    with Warehouse(spark).transaction() as tx:
+        tx.replace("t.orders", orders)
+        tx.merge("t.orders", changes, "order_id", remove=F.expr("sheet_row % 16 = 0"))
+    stored = tx.read("t.orders")
+    assert shuffled_bytes(stored) < shuffled_bytes(orders.repartition("order_id")) / 4
+    expected = orders.where("sheet_row % 8 > 0").union(changes.where("sheet_row % 16 > 0"))
+    assert stored.count() == expected.count() and expected.exceptAll(stored).isEmpty()
+
+
+def test_the_rows_of_a_batch_are_found_without_shuffling_the_others(spark):
+    table, batch = (clean_rows(spark, "orders", count) for count in (50_000, 10))
+    found = only_keys_of(table, batch, "order_id")
+    assert shuffled_bytes(found) < 50_000
+    assert found.count() == 10

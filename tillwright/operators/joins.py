@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillwright.operators.key_filter import KeyFilter
 from tillwright.session import shuffle_partitions
 
 # A key is hot if it would fill half a shuffle partition by itself and has at least this many rows.
@@ -151,8 +152,10 @@ def only_keys_of(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
 
     Spark cannot broadcast the batch as the left side of an outer or anti join, and would shuffle
     the whole table for it. Here it can, if the batch is small, and the table is only scanned.
+    For a larger batch, only the rows that pass its `KeyFilter` are shuffled.
     """
-    return table.join(batch.select(key).distinct(), key, "left_semi")
+    candidates = KeyFilter(batch, key).possible(table)
+    return candidates.join(batch.select(key).distinct(), key, "left_semi")
 
 
 def join_null_safe(

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillwright.operators.frames import literal_frame, stack
+from tillwright.operators.key_filter import KeyFilter
 from tillwright.operators.ranking import first_per_group
 from tillwright.session import PARQUET_CODEC, allow_unsorted_splits, scratch_folder
 from tillwright.sources.files import Folder
@@ -34,6 +35,8 @@ log = logging.getLogger(__name__)
 MAX_PATCHES = 8
 MAX_PATCH_SHARE = 0.5
 MAX_PARTS = 64
+# So few keys are small enough for Spark to broadcast as they are.
+FEW_PATCHED_KEYS = 10_000
 
 _REMOVED = "_removed"
 
@@ -139,9 +142,7 @@ class Snapshot:
         rows = self._scan(table.parts, StructType.fromJson(table.schema))
         if not table.patches:
             return rows
-        patched_keys = self._scan(table.patches, rows.select(table.key).schema)
-        untouched = rows.join(patched_keys, table.key, "left_anti")
-        patches = self._folded(table, table.patches)
+        untouched, patches = self._unpatched(table, rows), self._folded(table, table.patches)
         return stack([untouched, patches.where(~F.col(_REMOVED))]).select(*rows.columns)
 
     def read_layer(self, layer: str) -> dict[str, DataFrame]:
@@ -175,6 +176,15 @@ class Snapshot:
         used = {path.split("/")[1] for path in self.folders(self.tables)}
         return [folder.path(f"data/{name}") for name in folder.children("data") if name not in used]
 
+    def _unpatched(self, table: Table, rows: DataFrame) -> DataFrame:
+        """The rows whose key is in no patch, found without shuffling all of them."""
+        keys = self._scan(table.patches, rows.select(table.key).schema)
+        if sum(table.patches.values()) <= FEW_PATCHED_KEYS:
+            return rows.join(keys, table.key, "left_anti")
+        patched = KeyFilter(keys, table.key)
+        cleared = patched.possible(rows).join(keys, table.key, "left_anti")
+        return stack([patched.ruled_out(rows), cleared])
+
     def _folded(self, table: Table, patches: dict[str, int]) -> DataFrame:
         """Of consecutive patches, the newest row of each key."""
         schema = StructType.fromJson(table.schema).add(_REMOVED, "boolean")
