@@ -7,8 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import settings, shuffled_bytes
+from tests.shops import customer, edit
 from tillwright.operators.joins import lookup, only_keys_of
+from tillwright.plans import incremental
 from tillwright.plans.audit import later_payments
+from tillwright.plans.gold import load_gold
 from tillwright.plans.silver import load_silver
 from tillwright.schemas import SHEETS
 from tillwright.sources.warehouse import Warehouse
@@ -94,3 +97,23 @@ def test_the_rows_of_a_batch_are_found_without_shuffling_the_others(spark):
     found = only_keys_of(table, batch, "order_id")
     assert shuffled_bytes(found) < 50_000
     assert found.count() == 10
+
+
+def test_what_an_edit_shuffles_does_not_follow_the_size_of_the_tables(spark, shop, monkeypatch):
+    count, sizes, store = 40_000, [], incremental.checkpoint_table
+    with Warehouse(spark).transaction() as tx:
+        for name, sheet in SHEETS.items():
+            part = tx.write(name, clean_rows(spark, name, count))
+            tx.replace(f"bronze.{name}", part)
+            tx.replace(f"silver.{name}", part.select(*sheet.columns))
+        load_gold(tx)
+
+    def metered_store(rows):
+        sizes.append(shuffled_bytes(rows))
+        return store(rows)
+
+    monkeypatch.setattr(incremental, "checkpoint_table", metered_store)
+    source = shop(customer_edits=[edit(1, customer("K7", age="300"))])
+    incremental.apply_edits(tx.warehouse, incremental.read_edits(spark, source))
+    assert tx.warehouse.read("silver.delivery").count() == count - 1
+    assert sum(sizes) < count
