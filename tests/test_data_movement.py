@@ -3,6 +3,8 @@
 All rows are made up for the tests. Hashes stand in for long texts that do not compress.
 """
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from tillwright.plans import incremental
 from tillwright.plans.audit import later_payments
 from tillwright.plans.gold import load_gold
 from tillwright.plans.silver import load_silver
+from tillwright.plans.table_export import table_csv_export
 from tillwright.schemas import SHEETS
 from tillwright.sources.warehouse import Warehouse
 
@@ -117,3 +120,10 @@ def test_what_an_edit_shuffles_does_not_follow_the_size_of_the_tables(spark, sho
     incremental.apply_edits(tx.warehouse, incremental.read_edits(spark, source))
     assert tx.warehouse.read("silver.delivery").count() == count - 1
     assert sum(sizes) < count
+
+
+def test_an_export_is_plain_text_made_from_tightly_compressed_layers(spark, shop, target):
+    table_csv_export(spark, shop(customers=[customer("C1")]), target)
+    layers, exports = (Path(target, name).rglob("part-*") for name in ("data", "exports"))
+    assert {"".join(file.suffixes[-2:]) for file in layers} == {".zstd.parquet"}
+    assert {file.suffix for file in exports} == {".csv"}
