@@ -8,8 +8,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import settings, shuffled_bytes
+from tests.helpers import rows_of, settings, shuffled_bytes
 from tests.shops import customer, edit
+from tillwright.operators import constraints
 from tillwright.operators.joins import lookup, only_keys_of
 from tillwright.plans import incremental
 from tillwright.plans.audit import later_payments
@@ -56,6 +57,29 @@ def test_salting_adds_little_to_a_shuffle(spark):
     assert shuffled_bytes(lookup(rows, parent, "key", salt_by="key")) < 1.25 * plain
 
 
+def test_rows_with_unique_keys_reach_bronze_unshuffled(spark, monkeypatch):
+    count, sizes, store = 120_000, [], constraints.checkpoint_table
+    key = """CASE sheet_row % 10 WHEN 1 THEN concat(' K', sheet_row - 1) WHEN 2 THEN NULL
+             ELSE order_id END"""
+    status = "if(sheet_row % 100 = 0, repeat('x', 51), order_status)"
+    raw = (
+        clean_rows(spark, "orders", count)
+        .select("sheet_row", *(F.col(name).cast("string") for name in SHEETS["orders"].columns))
+        .withColumns({"order_id": F.expr(key), "order_status": F.expr(status)})
+    )
+
+    def metered_store(rows):
+        sizes.append(shuffled_bytes(rows))
+        return store(rows)
+
+    monkeypatch.setattr(constraints, "checkpoint_table", metered_store)
+    tagged = constraints.tag_faults(raw, SHEETS["orders"])
+    assert sum(sizes) + shuffled_bytes(tagged) < shuffled_bytes(raw.repartition("order_id")) / 2
+    reasons = {row: "repeated key" for row in range(1, count, 10) if row % 100 != 1}
+    reasons |= dict.fromkeys(range(0, count, 100), "over limit")
+    assert rows_of(tagged["sheet_row", "reason"]) == [(n, reasons.get(n)) for n in range(count)]
+
+
 def test_orders_with_sound_references_reach_silver_unshuffled(spark):
     count, warehouse = 110_000, MeteredWarehouse(spark)
     with warehouse.transaction() as tx:

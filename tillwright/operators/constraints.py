@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 from tillwright.functions.cells import trimmed
 from tillwright.operators.coercion import OVER_LIMIT, type_rows
+from tillwright.operators.frames import stack
 from tillwright.operators.joins import FEWEST_HOT_ROWS, lookup, note_counted_keys
+from tillwright.operators.key_filter import KeyFilter
 from tillwright.operators.ranking import first_per_group
 from tillwright.schemas import SHEET_ROW, Sheet
 from tillwright.session import checkpoint_table
@@ -21,6 +23,9 @@ from tillwright.session import checkpoint_table
 FAULT_OVER_LIMIT = "over limit"
 FAULT_REPEATED_KEY = "repeated key"
 
+# So few keys are small enough for Spark to broadcast as they are.
+FEW_REPEATED_KEYS = 10_000
+
 
 def loadable_rows(raw: DataFrame, sheet: Sheet) -> DataFrame:
     """The typed rows that meet the constraints, with text trimmed: one scan and one shuffle."""
@@ -64,20 +69,31 @@ def tag_faults(raw: DataFrame, sheet: Sheet, position: Sequence[str] = (SHEET_RO
     """Type every row. Those to set aside also get a `reason` and their raw `cells`.
 
     A window over the key would send all copies of a hot key to one task. The keys are instead
-    counted alone, and only the rows of repeated keys are typed twice, to find their first. If
-    those keys are few, Spark broadcasts them and the wide rows are never shuffled.
+    counted alone, and only the rows that may repeat one are typed twice, to find their first.
+    Spark broadcasts a few repeated keys; with more, only rows that pass their filter are shuffled.
     """
     place = F.struct(*position) if len(position) > 1 else F.col(position[0])
     keyed, is_repeat, seen = with_row_key(raw, sheet), F.lit(False), Observation()
-    most = F.max(F.when(F.isnotnull("row_key"), F.col("count"))).alias("most")
-    counts = keyed.groupBy("row_key").count().observe(seen, F.sum("count").alias("total"), most)
-    repeated = checkpoint_table(counts.where("count > 1 AND row_key IS NOT NULL"))
-    if (most_copies := seen.get["most"] or 0) > 1:
-        if most_copies >= FEWEST_HOT_ROWS:
+    repeats = F.expr("count > 1 AND row_key IS NOT NULL")
+    figures = (
+        F.sum("count").alias("total"),
+        F.count_if(repeats).alias("keys"),
+        F.max(F.when(repeats, F.col("count"))).alias("most"),
+    )
+    counts = keyed.groupBy("row_key").count().observe(seen, *figures)
+    repeated = checkpoint_table(counts.where(repeats))
+    if seen.get["keys"]:
+        if seen.get["most"] >= FEWEST_HOT_ROWS:
             keyed = note_counted_keys(keyed, "row_key", repeated, seen.get["total"])
-        rivals = lookup(keyed, repeated, "row_key", "left_semi", salt_by=position[0])
+        if seen.get["keys"] <= FEW_REPEATED_KEYS:
+            unique = []
+            rivals = lookup(keyed, repeated, "row_key", "left_semi", salt_by=position[0])
+        else:
+            screen = KeyFilter(repeated, "row_key")
+            unique = [screen.ruled_out(keyed)]
+            rivals = keyed = checkpoint_table(screen.possible(keyed))
         firsts = checkpoint_table(first_positions(rivals, sheet, place))
-        keyed = lookup(keyed, firsts, "row_key", salt_by=position[0])
+        keyed = stack([*unique, lookup(keyed, firsts, "row_key", salt_by=position[0])])
         is_repeat = place > F.col("first_position")
     tagged = with_fault(type_keeping_cells(keyed, sheet), is_repeat)
     return tagged.selectExpr(*position, *sheet.columns, "reason", "cells")
