@@ -5,7 +5,8 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from tests.llm.corpora import ODD_ROWS, documents, in_order, prose
+from tests.llm.corpora import ODD_ROWS, documents, in_order, prose, words_of
+from tillwright.llm.queries import maximal_repeats
 from tillwright.llm.repeats import remove_repeats, repeat_groups
 from tillwright.llm.suffix_arrays import common_prefixes, lcp_intervals
 
@@ -57,6 +58,33 @@ def test_the_threshold_is_exact_and_odd_rows_are_defined(spark):
     assert removed(spark, []) == []
 
 
+def test_passages_of_over_50_words_are_counted_even_if_too_short_to_remove(spark, tmp_path):
+    over, exact = ([f"{letter}{n}" for n in range(size)] for letter, size in (("a", 51), ("b", 50)))
+    texts = [
+        *(" ".join(["one", *over, "two"]), "\n".join(["three", *over, "four"])),
+        *(" ".join(["five", *exact, "six"]), " ".join(["seven", *exact, "eight"])),
+    ]
+    documents(spark, enumerate(texts)).write.parquet(f"{tmp_path}/documents.parquet")
+    found = maximal_repeats(spark, str(tmp_path))["doc_id", "n_removed", "n_repeated_words"]
+    assert in_order(found.collect()) == [(0, 0, 51), (1, 0, 51), (2, 0, 0), (3, 0, 0)]
+
+
+def test_repeated_words_equal_a_count_of_every_window_and_change_no_text(spark):
+    rows = [*((key, " ".join(text)) for key, text in tangled_rows(60)), *ODD_ROWS]
+    words = [tuple(words_of(row[1])) for row in rows]
+    windows = [[own[at : at + 12] for at in range(len(own) - 11)] for own in words]
+    counts = Counter(window for own in windows for window in own)
+    expected = [
+        (row[0], len({at + n for at, run in enumerate(own) if counts[run] > 1 for n in range(12)}))
+        for row, own in zip(rows, windows, strict=True)
+    ]
+    found = remove_repeats(documents(spark, rows), passage_words=12).collect()
+    assert in_order((r.doc_id, r.n_repeated_words) for r in found) == in_order(expected)
+    cut = in_order((r.doc_id, r.n_bytes, bytes(r.kept), len(r.removed)) for r in found)
+    assert cut == brute_force(rows, 400)
+    assert remove_repeats(documents(spark, []), passage_words=12).collect() == []
+
+
 def test_the_stack_scan_finds_exactly_the_maximal_repeats_of_a_text():
     text = b"xabcyabcwabcyz mississippi"
     suffixes = sorted(range(len(text)), key=lambda at: text[at:])

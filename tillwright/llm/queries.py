@@ -44,13 +44,17 @@ def source_mix(spark: SparkSession, source: str) -> DataFrame:
 
 
 def maximal_repeats(spark: SparkSession, source: str) -> DataFrame:
-    """What each document loses when all repeats of 400 bytes or more are removed."""
-    return remove_repeats(_documents(spark, source), min_bytes=400).selectExpr(
+    """What each document loses when all repeats of 400 bytes or more are removed.
+
+    `n_repeated_words` counts its words in repeated passages of over 50 words, removed or not.
+    """
+    return remove_repeats(_documents(spark, source), min_bytes=400, passage_words=51).selectExpr(
         "doc_id",
         "n_bytes",
         "n_bytes - length(kept) AS n_removed",
         "CAST(size(removed) AS LONG) AS n_spans",
         "sha2(kept, 256) AS kept_sha256",
+        "n_repeated_words",
     )
 
 

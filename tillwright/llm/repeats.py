@@ -6,6 +6,8 @@
    Up to here only hashes move. Text is fetched for buckets that have several variants.
 3. A bucket with too many variants is split by longer and longer keys, which loses no window.
 4. A stack scan of each bucket's enhanced suffix array gives its maximal repeats.
+
+Passages that are measured in words take the same steps, with each word spelled as its hash.
 """
 
 from __future__ import annotations
@@ -20,8 +22,8 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from tillwright.llm.batches import map_batches, map_rows, text_bytes
-from tillwright.llm.frames import DOC, CountedKeys, keyed, stored
-from tillwright.llm.hashing import GOLDEN, RANDOM_ODD, window_hashes
+from tillwright.llm.frames import DOC, CountedKeys, hashed, keyed, stored
+from tillwright.llm.hashing import GOLDEN, RANDOM_ODD, is_space, window_hashes, word_hashes
 from tillwright.llm.spans import cut_spans, merge_span_rows, merged
 from tillwright.llm.suffix_arrays import maximal_repeats
 
@@ -29,6 +31,7 @@ BUCKET_VARIANTS = 1_000
 # A crowded bucket's segments are cut into parts of this many windows, and again if need be.
 _PART_WINDOWS = (64, 8, 1)
 _BLOCK_BYTES = 1 << 15
+_WORD_BYTES = 8
 
 _SEGMENTS = f"{DOC}, bucket long, variant binary, start long, length int, lead int, times int"
 _PARTS = (
@@ -41,18 +44,25 @@ Report = Callable[..., Iterator[tuple]]
 
 
 def remove_repeats(
-    docs: DataFrame, min_bytes: int = 400, bucket_variants: int = BUCKET_VARIANTS
+    docs: DataFrame,
+    min_bytes: int = 400,
+    bucket_variants: int = BUCKET_VARIANTS,
+    passage_words: int | None = None,
 ) -> DataFrame:
     """Remove all occurrences of every string of `min_bytes` UTF-8 bytes that occurs twice or more.
 
     Returns per row `doc_id`, `n_bytes`, the `kept` bytes and the maximal `removed` spans. Cuts
     may fall inside a character. Occurrences may overlap or share a document, but never cross
     from one into the next. Null and short texts lose nothing; repeated rows repeat each other.
+
+    With `passage_words`, `n_repeated_words` counts the input's words in passages of that many or
+    more that occur twice, whatever their spacing. This shows copies that are too short to remove.
     """
-    texts = keyed(docs)
-    found = _occurrences(texts, _covered_spans, min_bytes, bucket_variants)
-    end = F.expr("start + n_bytes + (times - 1) * stride")
-    return cut_spans(texts, found.select("doc", "start", end.alias("end")))
+    texts = measured = keyed(docs)
+    if passage_words:
+        counts = hashed(_repeated_words(texts, passage_words, bucket_variants))
+        measured = texts.join(counts, "doc", "left").na.fill(0, "n_repeated_words")
+    return cut_spans(measured, _repeated_spans(texts, min_bytes, bucket_variants))
 
 
 def repeat_groups(
@@ -94,6 +104,31 @@ def _row_count() -> Column:
     return F.count("*").alias("n_rows")
 
 
+def _repeated_spans(texts: DataFrame, min_bytes: int, most: int) -> DataFrame:
+    """Byte spans, which may overlap, that together cover the repeats of each document."""
+    found = _occurrences(texts, _covered_spans, min_bytes, most)
+    return found.selectExpr("doc", "start", "start + n_bytes + (times - 1) * stride AS end")
+
+
+def _repeated_words(texts: DataFrame, min_words: int, most: int) -> DataFrame:
+    """Per document that has repeated passages, the number of words in them."""
+    spelled = map_batches(texts, _spelled_as_hashes, f"{DOC}, text binary")
+    # A match may run a few bytes into the hash of a differing word on either side.
+    whole_words = _repeated_spans(spelled, min_words * _WORD_BYTES, most).selectExpr(
+        "doc",
+        f"(start + {_WORD_BYTES - 1}) div {_WORD_BYTES} AS start",
+        f"end div {_WORD_BYTES} AS end",
+    )
+    passages = merge_span_rows(whole_words.distinct(), ["doc"])
+    return passages.groupBy("doc").agg(F.expr("sum(end - start) AS n_repeated_words"))
+
+
+def _spelled_as_hashes(batch: pa.RecordBatch) -> list:
+    data, borders = text_bytes(batch["text"])
+    hashes, word_borders = word_hashes(data, borders, is_space(data))
+    return [batch["doc"], [own.tobytes() for own in np.split(hashes, word_borders[1:-1])]]
+
+
 def _occurrences(texts: DataFrame, report: Report, min_bytes: int, most: int) -> DataFrame:
     """What `report` finds in the buckets, at its `start` in each document that has the variant.
 

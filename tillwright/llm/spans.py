@@ -43,18 +43,20 @@ def cut_spans(
 
     `marks` has the key `doc` and whole numbers, by default `start` and `end`. `to_spans` turns a
     document's distinct marks into ordered, disjoint spans. A document's marks are gathered in one
-    row, so their number must be bounded by its length.
+    row, so their number must be bounded by its length. Further columns of `texts` are passed on.
     """
+    more = dict(texts.drop("doc", "text").dtypes)
     fields = [name for name in marks.columns if name != "doc"]
     numbers = F.flatten(F.collect_set(F.array(*fields)))
     gathered = marks.groupBy("doc").agg(numbers.alias("marks"))
 
-    def cut(doc_id: int | None, text: bytes, flat: list[int] | None):
+    def cut(doc_id: int | None, text: bytes, flat: list[int] | None, *others):
         columns = (flat[first :: len(fields)] for first in range(len(fields)))
         spans = to_spans(zip(*columns, strict=True)) if flat else []
         edges = [0, *(edge for span in spans for edge in span), len(text)]
         kept = b"".join(text[start:end] for start, end in zip(edges[::2], edges[1::2], strict=True))
-        yield doc_id, len(text), kept, spans
+        yield doc_id, len(text), kept, spans, *others
 
     marked = texts.join(gathered, "doc", "left")
-    return map_rows(marked.select("doc.doc_id", F.col("text").cast("binary"), "marks"), cut, _CUT)
+    rows = marked.select("doc.doc_id", F.col("text").cast("binary"), "marks", *more)
+    return map_rows(rows, cut, ", ".join([_CUT, *map(" ".join, more.items())]))
