@@ -8,8 +8,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import rows_of, settings, shuffled_bytes
-from tests.shops import customer, edit
+from tests.helpers import rows_of, rows_read, settings, shuffled_bytes
+from tests.shops import customer, edit, order
 from tillwright.operators import constraints
 from tillwright.operators.joins import lookup, only_keys_of
 from tillwright.plans import incremental
@@ -146,6 +146,26 @@ def test_what_an_edit_shuffles_does_not_follow_the_size_of_the_tables(spark, sho
     assert sum(sizes) < count
 
 
+def test_edits_are_carried_through_in_few_scans_of_the_stored_tables(spark, shop, monkeypatch):
+    monkeypatch.setattr("tillwright.sources.warehouse.FEW_PATCHED_KEYS", 0)
+    count = 5_000
+    with Warehouse(spark).transaction() as tx:
+        for name, sheet in SHEETS.items():
+            part = tx.write(name, clean_rows(spark, name, count))
+            tx.replace(f"bronze.{name}", part)
+            tx.replace(f"silver.{name}", part.select(*sheet.columns))
+        load_gold(tx)
+    source = shop(
+        customer_edits=[edit(1, customer("K7", age="300"))],
+        order_edits=[edit(1, order("K8", "K9", product_id="K1", order_date="2024-01-01"))],
+    )
+    edits = incremental.read_edits(spark, source)
+    read = rows_read(spark, lambda: incremental.apply_edits(tx.warehouse, edits))
+    assert tx.warehouse.read("silver.delivery").count() == count - 1
+    # Two scans to merge the edits, six to judge again and six for gold.
+    assert read // count == 14
+
+
 def test_an_export_is_plain_text_made_from_tightly_compressed_layers(spark, shop, target):
     table_csv_export(spark, shop(customers=[customer("C1")]), target)
     layers, exports = (Path(target, name).rglob("part-*") for name in ("data", "exports"))

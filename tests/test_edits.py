@@ -167,6 +167,28 @@ def test_edits_move_release_and_withdraw_rows_and_audit_only_new_reasons(spark,
     ]
 
 
+def test_repeated_edits_count_once_and_rows_without_a_key_are_not_audited_again(
+    spark, shop, target
+):
+    source = shop(
+        customers=[customer("C1"), customer("C2"), customer(None)],
+        orders=[order("O1"), order(None), order(" O2", "C2"), order("O2"), order("O3")],
+        payments=[payment("Y1"), payment(None), payment("Y2", None)],
+        delivery=[shipment(None), shipment("D3", "O3")],
+        customer_edits=[edit(1, customer("C1", age="300"), edit_id=1)] * 2,
+        order_edits=[edit(1, order("O2", None)), edit(1, order("O3", "C2")), edit(1, order(None))],
+    )
+    totals = rows_of(incremental_refresh(spark, source, target))
+    assert [(row[0], *row[-4:]) for row in totals] == [("C2", 1, 10.0, 0, 1)]
+    stored = Warehouse(spark, target).snapshot()
+    earlier = stored.warehouse.snapshot(stored.version - 1).read(AUDIT_TABLE)
+    assert rows_of(stored.read(AUDIT_TABLE).exceptAll(earlier)["table_name", "reason"]) == [
+        ("customers", "Invalid age"),
+        *[("orders", "Invalid customer_id FK")] * 2,
+        ("payments", "Invalid order_id FK"),
+    ]
+
+
 def test_the_change_feed_turns_the_earlier_snapshot_into_the_later(spark, shop, target):
     loads = [
         shop(

@@ -1,6 +1,7 @@
 """Screening rows before a join never changes a result. All rows are made up for the tests."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.helpers import ask, assert_same_table
 from tillwright.operators import key_filter
@@ -21,6 +22,17 @@ def test_a_roomy_or_a_full_filter_misses_no_key(spark, monkeypatch, block_bits,
     assert_same_table(possible.union(known.ruled_out(table)), table)
 
 
+def test_a_screened_read_sees_rows_that_patches_move_in_and_out(spark, target):
+    table = spark.range(100).selectExpr("id", "nullif(id % 10, 9) AS lot")
+    screen = KeyFilter(table.where("id < 3"), "lot")
+    with Warehouse(spark, target).transaction() as tx:
+        tx.replace("t.a", table)
+        tx.merge("t.a", table.where("id < 20").selectExpr("id", "lot + 1 AS lot"), "id")
+        moved = table.where("id % 9 = 0").selectExpr("id", "0L AS lot")
+        tx.merge("t.a", moved, "id", remove=F.expr("id > 50"))
+    assert_same_table(tx.read("t.a", screen=screen), screen.possible(tx.read("t.a")))
+
+
 @pytest.mark.parametrize("data", ["hostile_shop", "empty_shop"])
 def test_screened_references_give_the_same_verdicts(spark, request, monkeypatch, target, data):
     monkeypatch.setattr(silver, "SMALL_PARENT_ROWS", -1)

incremental_refresh: stop rescanning the tables it just patched

Symptom: Applying edits read the stored tables again and again, and on ten times the data the run was stopped at 1,500 MB of driver memory before it reached gold.
Evidence: Each child table was scanned for the reached keys, their old rows and their new rows, its parents twice more, and a read under a large patch took two scans. On 0.01 GB: 4,598,882 rows read, 192 scans, 246 stages. On 0.05 GB: 47,945,056 rows and 243 stages until it was stopped, with 179 MB in the largest task.
Fix: Find the reached rows in the snapshot from before the edits, and take new rows and changed parents from what the run already holds. For gold, screen a table first and lay its patches over what passes.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2593 -> 1886 s, shuffle 2.12 -> 1.93 GB, spill 0.00 -> 0.00 GB, read 4.47 -> 2.87 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 8334 -> 6920 s, shuffle 15.45 -> 16.06 GB, spill 0.00 -> 0.38 GB, read 26.41 -> 16.92 GB, longest task 32 -> 34 s, peak JVM execution memory of a task 839 -> 839 MB; with hot keys, at 1 GB of input CPU 2204 -> 1750 s, shuffle 2.07 -> 1.83 GB, spill 0.00 -> 0.00 GB, read 4.43 -> 2.88 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 319 -> 319 MB.

@@ -132,17 +132,25 @@ class Snapshot:
         self.marks: dict = commit.get("marks", {})
         self.tables = {name: Table(**entry) for name, entry in commit.get("tables", {}).items()}
 
-    def read(self, name: str, or_empty: str | None = None) -> DataFrame:
-        """A table's rows. An absent table is an error, unless `or_empty` gives its schema."""
+    def read(
+        self, name: str, or_empty: str | None = None, screen: KeyFilter | None = None
+    ) -> DataFrame:
+        """A table's rows. An absent table is an error, unless `or_empty` gives its schema.
+
+        With a `screen`, only the rows that pass it, found in one scan however large the patches.
+        """
         if name not in self.tables:
             if or_empty:
                 return literal_frame(self.spark, [], or_empty)
             raise MissingTableError(f"No table {name} in {self.warehouse.folder.root}")
         table = self.tables[name]
         rows = self._scan(table.parts, StructType.fromJson(table.schema))
+        rows = screen.possible(rows) if screen else rows
         if not table.patches:
             return rows
-        untouched, patches = self._unpatched(table, rows), self._folded(table, table.patches)
+        untouched = self._unpatched(table, rows, screened=screen is not None)
+        patches = self._folded(table, table.patches)
+        patches = screen.possible(patches) if screen else patches
         return stack([untouched, patches.where(~F.col(_REMOVED))]).select(*rows.columns)
 
     def read_layer(self, layer: str) -> dict[str, DataFrame]:
@@ -176,10 +184,10 @@ class Snapshot:
         used = {path.split("/")[1] for path in self.folders(self.tables)}
         return [folder.path(f"data/{name}") for name in folder.children("data") if name not in used]
 
-    def _unpatched(self, table: Table, rows: DataFrame) -> DataFrame:
+    def _unpatched(self, table: Table, rows: DataFrame, screened: bool) -> DataFrame:
         """The rows whose key is in no patch, found without shuffling all of them."""
         keys = self._scan(table.patches, rows.select(table.key).schema)
-        if sum(table.patches.values()) <= FEW_PATCHED_KEYS:
+        if screened or sum(table.patches.values()) <= FEW_PATCHED_KEYS:
             return rows.join(keys, table.key, "left_anti")
         patched = KeyFilter(keys, table.key)
         cleared = patched.possible(rows).join(keys, table.key, "left_anti")
