@@ -14,6 +14,7 @@ from tillwright.operators import constraints
 from tillwright.operators.joins import lookup, only_keys_of
 from tillwright.plans import incremental
 from tillwright.plans.audit import later_payments
+from tillwright.plans.bronze import load_bronze
 from tillwright.plans.gold import load_gold
 from tillwright.plans.silver import load_silver
 from tillwright.plans.table_export import table_csv_export
@@ -80,6 +81,18 @@ def test_rows_with_unique_keys_reach_bronze_unshuffled(spark, monkeypatch):
     assert rows_of(tagged["sheet_row", "reason"]) == [(n, reasons.get(n)) for n in range(count)]
 
 
+@pytest.mark.parametrize("few_keys", [0, constraints.FEW_REPEATED_KEYS])
+def test_a_worksheet_with_repeated_keys_is_scanned_twice(spark, monkeypatch, few_keys):
+    monkeypatch.setattr(constraints, "FEW_REPEATED_KEYS", few_keys)
+    count, cells = 5_000, (F.col(name).cast("string") for name in SHEETS["orders"].columns)
+    key = F.expr("if(sheet_row % 100 = 1, concat(' K', sheet_row - 1), order_id)")
+    raw = clean_rows(spark, "orders", count).select("sheet_row", *cells).withColumn("order_id", key)
+    with Warehouse(spark).transaction() as tx:
+        sheets = {"orders": tx.read_part(tx.write("sheet", raw))}
+        assert rows_read(spark, lambda: load_bronze(tx, sheets)) // count == 2
+    assert tx.read("bronze.orders").count() == count - count // 100
+
+
 def test_orders_with_sound_references_reach_silver_unshuffled(spark):
     count, warehouse = 110_000, MeteredWarehouse(spark)
     with warehouse.transaction() as tx:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.helpers import executed_plan, settings
 from tillwright.models.recommendations import chart_scores
 from tillwright.operators.coercion import trim_text
-from tillwright.operators.constraints import loadable_rows, tag_faults
+from tillwright.operators.constraints import loadable_rows, settle_faults, tag_faults
 from tillwright.operators.joins import lookup
 from tillwright.plans.bronze import load_bronze
 from tillwright.plans.cleaning import clean_sheets, clean_tables, derived_bronze, judge, read_clean
@@ -110,6 +110,13 @@ def test_copies_of_one_key_are_cut_before_the_shuffle_or_spread(large_cluster, s
     assert_balanced(tag_faults(orders, ORDERS))
 
 
+def test_copies_of_one_key_that_were_set_aside_are_settled_by_many_tasks(large_cluster, sheets):
+    orders = with_hot(sheets["orders"], "order_id", "'ORD001'")
+    tagged = checkpoint(tag_faults(orders, ORDERS, provisional=True))
+    assert_balanced(tagged)
+    assert_balanced(settle_faults(tagged, ORDERS))
+
+
 def test_the_orders_of_one_customer_on_one_day_are_sequenced_by_many_tasks(large_cluster, sheets):
     orders = with_hot(loadable_rows(sheets["orders"], ORDERS), "customer_id", "'CUST001'")
     assert_balanced(order_sequence(with_hot(orders, "order_date", "DATE '2024-01-01'")))

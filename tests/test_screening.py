@@ -3,10 +3,11 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import ask, assert_same_table
-from tillwright.operators import key_filter
+from tests.helpers import ask, assert_same_table, rows_of
+from tests.shops import order
+from tillwright.operators import constraints, key_filter
 from tillwright.operators.key_filter import KeyFilter
-from tillwright.plans import silver
+from tillwright.plans import bronze, silver
 from tillwright.plans.audit import AUDIT_TABLE
 from tillwright.sources.warehouse import Warehouse
 
@@ -20,6 +21,28 @@ def test_a_roomy_or_a_full_filter_misses_no_key(spark, monkeypatch, block_bits,
     assert possible.where("id < 1000").count() == 1_000
     assert possible.count() <= most_passing
     assert_same_table(possible.union(known.ruled_out(table)), table)
+    marked = known.marked(table, "passes")
+    assert_same_table(marked.drop("passes"), table)
+    assert_same_table(marked.where("passes").drop("passes"), possible)
+
+
+@pytest.mark.parametrize("few_keys", [0, constraints.FEW_REPEATED_KEYS])
+def test_only_true_faults_stay_set_aside(spark, shop, target, monkeypatch, few_keys):
+    monkeypatch.setattr(constraints, "FEW_REPEATED_KEYS", few_keys)
+    # One word of bits, which these keys fill, so that unique and blank keys look repeated too.
+    monkeypatch.setattr(key_filter, "_BLOCK_BITS", 0)
+    monkeypatch.setattr(key_filter, "_WORD_BITS", 0)
+    exact_copies = [order(f"K{number}", sheet_row=number) for number in range(100, 400)] * 2
+    orders = [
+        order("O1", total_amount="1e30"),
+        *map(order, [" O1", "O1", "O2", None, " ", None]),
+        order(None, total_amount="1e30"),
+        order("O1", sheet_row=None),
+        *exact_copies,
+    ]
+    assert bronze.bronze_orders(spark, shop(orders=orders), target).count() == len(orders) - 3
+    held = Warehouse(spark, target).read("quarantine.orders")["sheet_row", "reason"]
+    assert rows_of(held) == [(1, "over limit"), (3, "repeated key"), (8, "over limit")]
 
 
 def test_a_screened_read_sees_rows_that_patches_move_in_and_out(spark, target):

@@ -65,14 +65,19 @@ def with_fault(typed: DataFrame, is_repeat: Column) -> DataFrame:
     return typed.withColumns({"reason": reason, "cells": cells}).drop(OVER_LIMIT)
 
 
-def tag_faults(raw: DataFrame, sheet: Sheet, position: Sequence[str] = (SHEET_ROW,)) -> DataFrame:
+def tag_faults(
+    raw: DataFrame, sheet: Sheet, position: Sequence[str] = (SHEET_ROW,), provisional: bool = False
+) -> DataFrame:
     """Type every row. Those to set aside also get a `reason` and their raw `cells`.
 
     A window over the key would send all copies of a hot key to one task. The keys are instead
     counted alone, and only the rows that may repeat one are typed twice, to find their first.
     Spark broadcasts a few repeated keys; with more, only rows that pass their filter are shuffled.
+
+    `provisional` tags save a scan of `raw` by calling every row a repeat that may share its key.
+    Store them, and pass the rows that have a `reason` to `settle_faults`.
     """
-    place = F.struct(*position) if len(position) > 1 else F.col(position[0])
+    place = _place(position)
     keyed, is_repeat, seen = with_row_key(raw, sheet), F.lit(False), Observation()
     repeats = F.expr("count > 1 AND row_key IS NOT NULL")
     figures = (
@@ -85,7 +90,11 @@ def tag_faults(raw: DataFrame, sheet: Sheet, position: Sequence[str] = (SHEET_RO
     if seen.get["keys"]:
         if seen.get["most"] >= FEWEST_HOT_ROWS:
             keyed = note_counted_keys(keyed, "row_key", repeated, seen.get["total"])
-        if seen.get["keys"] <= FEW_REPEATED_KEYS:
+        are_few = seen.get["keys"] <= FEW_REPEATED_KEYS
+        if provisional:
+            marked = _mark_rivals(keyed, repeated, are_few, position[0])
+            return _tagged(marked, sheet, position, F.col("is_rival"))
+        if are_few:
             unique = []
             rivals = lookup(keyed, repeated, "row_key", "left_semi", salt_by=position[0])
         else:
@@ -95,5 +104,35 @@ def tag_faults(raw: DataFrame, sheet: Sheet, position: Sequence[str] = (SHEET_RO
         firsts = checkpoint_table(first_positions(rivals, sheet, place))
         keyed = stack([*unique, lookup(keyed, firsts, "row_key", salt_by=position[0])])
         is_repeat = place > F.col("first_position")
+    return _tagged(keyed, sheet, position, is_repeat)
+
+
+def settle_faults(
+    set_aside: DataFrame, sheet: Sheet, position: Sequence[str] = (SHEET_ROW,)
+) -> DataFrame:
+    """The final tags, from their raw `cells`, of the rows that provisional tags have set aside."""
+    keyed, place = with_row_key(set_aside.select(*position, "cells.*"), sheet), _place(position)
+    firsts = first_positions(keyed, sheet, place).withColumnRenamed("row_key", "first_key")
+    # With the position among the join keys, the copies of a hot key are spread over all tasks.
+    is_first = (F.col("row_key") == F.col("first_key")) & (place == F.col("first_position"))
+    is_repeat = F.isnotnull("row_key") & place.isNotNull() & F.isnull("first_key")
+    return _tagged(keyed.join(firsts, is_first, "left"), sheet, position, is_repeat)
+
+
+def _place(position: Sequence[str]) -> Column:
+    return F.struct(*position) if len(position) > 1 else F.col(position[0])
+
+
+def _mark_rivals(keyed: DataFrame, repeated: DataFrame, are_few: bool, own_id: str) -> DataFrame:
+    """Add `is_rival`, which is true for all rows with a repeated key, and maybe for some others."""
+    if are_few:
+        keys = repeated.selectExpr("row_key", "true AS is_rival")
+        return lookup(keyed, keys, "row_key", salt_by=own_id)
+    return KeyFilter(repeated, "row_key").marked(keyed, "is_rival")
+
+
+def _tagged(
+    keyed: DataFrame, sheet: Sheet, position: Sequence[str], is_repeat: Column
+) -> DataFrame:
     tagged = with_fault(type_keeping_cells(keyed, sheet), is_repeat)
     return tagged.selectExpr(*position, *sheet.columns, "reason", "cells")

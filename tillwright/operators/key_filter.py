@@ -45,6 +45,11 @@ class KeyFilter:
         """Exactly the rows that `possible` leaves out."""
         return table.join(self._blocks, self._passes, "left_anti")
 
+    def marked(self, table: DataFrame, flag: str) -> DataFrame:
+        """All rows in one scan, with the column `flag` true for those that `possible` keeps."""
+        joined = table.join(self._blocks, self._passes, "left")
+        return joined.select(*table.columns, F.isnotnull("_filter_block").alias(flag))
+
 
 def _place(key_hash: Column) -> tuple[Column, Column, list[Column]]:
     """A key's block, its word in the block, and its two bits in the word."""

@@ -14,7 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwright.functions.cells import trimmed
-from tillwright.operators.constraints import FAULT_OVER_LIMIT, FAULT_REPEATED_KEY, tag_faults
+from tillwright.operators.constraints import (
+    FAULT_OVER_LIMIT,
+    FAULT_REPEATED_KEY,
+    settle_faults,
+    tag_faults,
+)
 from tillwright.operators.frames import literal_frame, stack, stack_tables
 from tillwright.operators.joins import watch_hot_keys
 from tillwright.schemas import SHEET_ROW, SHEETS, TEXT, Sheet
@@ -45,15 +50,26 @@ def write_tagged(tx: Transaction, name: str, tagged: DataFrame, sheet: Sheet) ->
 
 
 def load_bronze(tx: Transaction, sheets: Mapping[str, DataFrame]) -> None:
-    """Replace the bronze and quarantine tables of the given worksheets."""
+    """Replace the bronze and quarantine tables of the given worksheets.
+
+    A worksheet is scanned once for its keys and once to be written. That write sets aside all
+    rows that may share a key, and the first of each key is then loaded from among those alone.
+    """
 
     def load(name: str) -> None:
-        references = {column: trimmed(column) for column in SHEETS[name].references}
-        tagged, with_notes = watch_hot_keys(tag_faults(sheets[name], SHEETS[name]), references)
-        loaded, set_aside = write_tagged(tx, f"bronze.{name}", tagged, SHEETS[name])
+        sheet, table = SHEETS[name], f"bronze.{name}"
+        references = {column: trimmed(column) for column in sheet.references}
+        tagged = tag_faults(sheets[name], sheet, provisional=True)
+        tagged, with_notes = watch_hot_keys(tagged, references)
+        loaded, set_aside = write_tagged(tx, table, tagged, sheet)
         if not loaded.row_count + set_aside.row_count:
             log.warning("The %s sheet is empty", name)
-        tx.replace(f"bronze.{name}", replace(loaded, schema=with_notes(loaded.schema)))
+        parts = [replace(loaded, schema=with_notes(loaded.schema))]
+        if set_aside.row_count:
+            settled = settle_faults(tx.read_leftovers(set_aside), sheet)
+            firsts, set_aside = write_tagged(tx, table, settled, sheet)
+            parts.append(firsts)
+        tx.replace(table, *parts)
         tx.replace(f"quarantine.{name}", set_aside)
 
     concurrently(tx.spark, load, sheets)

@@ -37,6 +37,8 @@ MAX_PATCH_SHARE = 0.5
 MAX_PARTS = 64
 # So few keys are small enough for Spark to broadcast as they are.
 FEW_PATCHED_KEYS = 10_000
+# Fewer rows than this are not worth a task and a file of their own.
+FEWEST_TASK_ROWS = 25_000
 
 _REMOVED = "_removed"
 
@@ -164,6 +166,10 @@ class Snapshot:
         """The rows of a part, whether or not a table lists it."""
         return self._scan({part.path: part.row_count}, part.schema)
 
+    def read_leftovers(self, part: Part) -> DataFrame:
+        """A part to which many tasks wrote a few rows each, in as many tasks as its size needs."""
+        return self.read_part(part).coalesce(max(part.row_count // FEWEST_TASK_ROWS, 1))
+
     def generation(self, name: str) -> str | None:
         """A token that changes when the table is replaced, but not when it is only changed."""
         return self.tables[name].generation if name in self.tables else None
@@ -235,16 +241,16 @@ class Transaction(Snapshot):
             for value, count in zip(values, counts, strict=True)
         }
 
-    def replace(self, name: str, rows: DataFrame | Part) -> None:
-        """Create the table, or replace its data and schema."""
+    def replace(self, name: str, rows: DataFrame | Part, *more: Part) -> None:
+        """Create the table, or replace its data and schema. `more` parts have the same columns."""
         part = rows if isinstance(rows, Part) else self.write(name, rows)
         self.tables[name] = Table(
             part.schema.jsonValue(),
             self.warehouse.run_id,
             generation=uuid.uuid4().hex,
-            parts={part.path: part.row_count},
+            parts={each.path: each.row_count for each in (part, *more)},
         )
-        log.info("%s: wrote %d rows", name, part.row_count)
+        log.info("%s: wrote %d rows", name, sum(self.tables[name].parts.values()))
 
     def append(self, name: str, rows: DataFrame | Part) -> None:
         """Add rows by column name, creating the table if it is absent.
