@@ -101,6 +101,20 @@ def test_orders_with_sound_references_reach_silver_unshuffled(spark):
     assert warehouse.shuffled < count
 
 
+def test_orders_are_scanned_twice_against_a_large_parent(spark, monkeypatch):
+    monkeypatch.setattr("tillwright.plans.silver.SMALL_PARENT_ROWS", -1)
+    count, known = 10_000, 100
+    reference = F.expr(f"concat('K', sheet_row % {known + 1})")
+    orders = clean_rows(spark, "orders", count).withColumn("customer_id", reference)
+    with Warehouse(spark).transaction() as tx:
+        bronze = {
+            "customers": clean_rows(spark, "customers", known),
+            "orders": tx.read_part(tx.write("orders", orders)),
+        }
+        assert rows_read(spark, lambda: load_silver(tx, bronze)) // count == 2
+    assert tx.read("silver.orders").count() == count - count // (known + 1)
+
+
 def test_only_the_payments_of_early_deliveries_are_shuffled(spark):
     early = clean_rows(spark, "delivery", 10).withColumn("deliver_date", F.expr("DATE '2023'"))
     pairs = later_payments(early, clean_rows(spark, "payments", 50_000))

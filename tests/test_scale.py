@@ -88,6 +88,14 @@ def test_judging_spreads_a_hot_reference(large_cluster, sheets, name, reference,
     assert_balanced(judge(name, bronze[name], bronze))
 
 
+def test_sifted_rows_of_a_hot_unknown_customer_are_spread(spark, large_cluster, sheets):
+    orders = with_hot(sheets["orders"], "customer_id", "'NOBODY'")
+    bronze = derived_bronze({"customers": sheets["customers"], "orders": orders})
+    warehouse = Warehouse(spark)
+    judged = judge("orders", bronze["orders"], bronze, lambda rows: warehouse.publish("t.a", rows))
+    assert_balanced(judged)
+
+
 def test_a_hot_product_is_remembered_by_the_stored_orders(spark, large_cluster, sheets):
     hot = {**sheets, "orders": with_hot(sheets["orders"], "product_id", "'PROD001'")}
     clean = clean_sheets(hot, products=["product_id", "brand"], orders=[*ORDERS.columns, "age"])
